@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithlens import defaults
 from kithlens.analytics import activity, contacts, countries, degrees, favorites, people, profiles, sessions, timeline
+from kithlens.operators import ranking, relational
+from kithlens.operators.skew import NO_HOT_KEYS
 from kithlens.sources.dataset import Dataset
 
 
@@ -164,3 +167,93 @@ def favorite_pages(spark: SparkSession, folder: str) -> DataFrame:
 def shared_favorites(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of pages that are favorites of at least three of the same people."""
     return favorites.shared_favorites(Dataset(spark, folder).access_log)
+
+
+def filter_equals(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole profile rows of everyone who is British."""
+    return relational.filter_equals(Dataset(spark, folder).profiles, "nationality", defaults.NATIONALITY)
+
+
+def profiles_in(spark: SparkSession, folder: str) -> DataFrame:
+    """All profile rows of the eight most visited pages."""
+    data = Dataset(spark, folder)
+    return profiles.profiles_in(data.profiles, activity.most_accessed(data.access_log).select("page_id"))
+
+
+def attach_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visited page's accesses with its owner's name and nationality."""
+    data = Dataset(spark, folder)
+    return profiles.attach_profiles(activity.access_counts(data.access_log), data.profiles, "page_id", hot=NO_HOT_KEYS)
+
+
+def join_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The name of everyone profiled or befriended, and how often they are named as a friend."""
+    data = Dataset(spark, folder)
+    return degrees.friend_counts(data.friendships, data.profiles)
+
+
+def top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight most visited pages with their accesses."""
+    counts = activity.access_counts(Dataset(spark, folder).access_log)
+    return ranking.top_k(counts, "accesses", defaults.TOP_K, "page_id")
+
+
+def having_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """The visitors whose accesses outnumber their different pages."""
+    return activity.repeat_visitors(Dataset(spark, folder).access_log)
+
+
+def last_access(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visitor's latest access time."""
+    return activity.last_access(Dataset(spark, folder).access_log)
+
+
+def idle_at_least(spark: SparkSession, folder: str) -> DataFrame:
+    """The visitors whose latest access is five days old or more."""
+    return activity.idle_at_least(activity.last_access(Dataset(spark, folder).access_log))
+
+
+def with_days_since(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visitor's latest access time and the days since."""
+    return activity.with_days_since(activity.last_access(Dataset(spark, folder).access_log))
+
+
+def in_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each befriended person is named as a friend."""
+    return degrees.in_degree(Dataset(spark, folder).friendships)
+
+
+def out_degree(spark: SparkSession, folder: str) -> DataFrame:
+    """How many friendships each declaring person declared."""
+    return degrees.out_degree(Dataset(spark, folder).friendships)
+
+
+def table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers of friendship rows and profile rows."""
+    data = Dataset(spark, folder)
+    return degrees.table_counts(data.friendships, data.profiles)
+
+
+def with_scalar(spark: SparkSession, folder: str) -> DataFrame:
+    """Each person's declared friendships beside the network's average."""
+    data = Dataset(spark, folder)
+    mean = degrees.mean_degree(data.friendships, data.profiles).select("mean_degree")
+    return relational.with_scalar(degrees.out_degree(data.friendships), mean)
+
+
+def above_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """The people who declared strictly more friendships than the network's average."""
+    data = Dataset(spark, folder)
+    return degrees.above_average_users(data.friendships, data.profiles)
+
+
+def edges_without_visit(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole friendship rows whose person never opened the friend's page."""
+    data = Dataset(spark, folder)
+    return contacts.edges_without_visit(data.friendships, data.access_log)
+
+
+def pairs_except(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct declared pairs that are not among the visited pairs."""
+    data = Dataset(spark, folder)
+    return contacts.unvisited_friends(data.friendships, data.access_log)

@@ -33,8 +33,8 @@ def approx_page_audience(access_log: DataFrame, precision: int = 12) -> DataFram
     )
 
 
-def save_daily_visitors(access_log: DataFrame, summary_path: str) -> None:
-    """Add accesses to the saved summaries, one sketch of at most 16 KB per day.
+def save_daily_visitors(access_log: DataFrame, summary_path: str) -> DataFrame:
+    """Add accesses to the saved summaries, one sketch of about 16 KB at most per day, and return their days.
 
     Sketches ignore repeats, so late rows can be added at any time and adding rows twice is harmless.
     """
@@ -43,6 +43,7 @@ def save_daily_visitors(access_log: DataFrame, summary_path: str) -> None:
     both = distinct_sketches(timed, ["access_day"], "person_id", DAILY_PRECISION).union(_saved_days(spark, summary_path))
     with Commits(spark, summary_path).commit() as draft:
         both.groupBy("access_day").agg(F.hll_union_agg("sketch").alias("sketch")).write.parquet(draft)
+    return _saved_days(spark, summary_path).select("access_day")
 
 
 def approx_rolling_active_users(spark: SparkSession, summary_path: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithlens.approx import audiences, friends, quantiles
 from kithlens.sources.dataset import Dataset
-from kithlens.storage.scratch import scratch_folder
+from kithlens.storage.scratch import scratch_path
 
 
 def approx_page_audience(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,6 +46,6 @@ def approx_unvisited_friends(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
     """Daily and five-day active people, estimated from small saved daily summaries."""
-    summary_path = scratch_folder(spark).path
+    summary_path = scratch_path(spark)
     audiences.save_daily_visitors(Dataset(spark, folder).access_log, summary_path)
     return audiences.approx_rolling_active_users(spark, summary_path)

@@ -1,6 +1,7 @@
-"""The ready-made queries: functions of a session and a dataset folder, by name."""
+"""What the library offers, by name: ready-made queries, the jobs behind them, and their SQL definitions."""
 
 import inspect
+import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
 
@@ -8,20 +9,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-QUERY_PACKAGES = ("plans", "analytics", "graph", "streaming", "approx")
+JOB_PACKAGES = ("plans", "analytics", "graph", "streaming", "approx", "models")
+QUERY_PACKAGES = (*JOB_PACKAGES, "sources")
 
+# The parameter names under which a job takes the network's tables.
+TABLE_PARAMETERS = {"profiles", "friendships", "access_log", "access_lines"}
 
-def queries() -> dict[str, Query]:
-    """The public functions of every package's ``queries`` module."""
-    modules = [import_module(f"kithlens.{package}.queries") for package in QUERY_PACKAGES]
+# Jobs that share their name with no ready-made query.
+FURTHER_JOBS = {
+    "current_profiles",
+    "save_daily_visitors",
+    "save_friend_counts",
+    "saved_counts",
+    "score_lost_interest",
+    "score_pages",
+    "write_person_summary",
+    "write_sorted_counts",
+}
+
+
+def _public_functions(module_name: str) -> dict[str, Callable]:
     return {
         name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        for name, function in vars(import_module(module_name)).items()
+        if inspect.isfunction(function) and function.__module__ == module_name and not name.startswith("_")
     }
 
 
+def queries() -> dict[str, Query]:
+    """The ready-made queries: functions of a session and a dataset folder."""
+    modules = [f"kithlens.{package}.queries" for package in QUERY_PACKAGES]
+    return {name: function for module in modules for name, function in _public_functions(module).items()}
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The functions that take the network's tables or files, and parameters. A whole job hides its analysis."""
+    wanted = queries().keys() | FURTHER_JOBS
+    found: dict[str, Callable[..., DataFrame]] = {}
+    for package in (import_module(f"kithlens.{name}") for name in JOB_PACKAGES):
+        modules = [module.name for module in pkgutil.iter_modules(package.__path__) if module.name != "queries"]
+        for module in modules:
+            for name, function in _public_functions(f"{package.__name__}.{module}").items():
+                parameters = inspect.signature(function).parameters.values()
+                if name in wanted and {p.name for p in parameters if p.annotation is DataFrame} <= TABLE_PARAMETERS:
+                    found.setdefault(name, function)
+    return found
+
+
 def sql_definitions() -> dict[str, str]:
     """Plain DuckDB SQL that states what a query returns, for the queries that SQL can state."""
     folders = [resources.files(f"kithlens.{package}") / "sql" for package in QUERY_PACKAGES]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.operators.skew import HotKeys, hot_keys, spread_join
+from kithlens.operators.skew import NO_HOT_KEYS, HotKeys, hot_keys, spread_join
 from kithlens.storage.scratch import materialize
 
 
@@ -51,7 +51,7 @@ class Adjacency:
         """Group ``id, neighbour`` rows, which may repeat. ``people`` adds ids that may have no arc."""
         sizes = arcs.groupBy("id").agg(F.expr(f"int(ceil(count(*) / {cls.PART_SIZE})) AS parts"))
         long_lists = materialize(sizes.where("parts > 1"))
-        hot = HotKeys({})
+        hot = NO_HOT_KEYS
         entries = arcs.withColumn("part", F.lit(0))
         if not long_lists.isEmpty():
             hot = hot_keys(arcs, "id")

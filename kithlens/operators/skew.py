@@ -46,6 +46,9 @@ class HotKeys:
         return F.when(self.contains(keys), F.expr(f"map({entries})[{_fingerprint(keys)}]")).otherwise(1)
 
 
+NO_HOT_KEYS = HotKeys({})
+
+
 def hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None) -> HotKeys:
     """Find the hot values of a key in one pass over its columns, shuffling only sketches.
 
@@ -54,7 +57,7 @@ def hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None) -> HotKe
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_OPTION, str(DEFAULT_MIN_ROWS)))
     if row_count is not None and row_count < min_rows:
-        return HotKeys({})
+        return NO_HOT_KEYS
     partitions = shuffle_partitions(spark)
     share = max(0.5 / partitions, SMALLEST_SHARE)
     frequent = frequent_values(rows, F.expr(_fingerprint(keys)), share).where(f"count >= {min_rows}")

@@ -6,11 +6,7 @@ from kithlens.plans import audit, exports, loads, merges, reports, routing
 from kithlens.sources.dataset import Dataset
 from kithlens.sources.lines import ARCHIVE_SCHEMA
 from kithlens.sources.replay import split_into_deliveries
-from kithlens.storage.scratch import scratch_folder, scratch_scope
-
-
-def _new_path(spark: SparkSession) -> str:
-    return f"{scratch_folder(spark).path}/output"
+from kithlens.storage.scratch import scratch_path, scratch_scope
 
 
 def _archive_deliveries(spark: SparkSession, archive_path: str) -> list[str]:
@@ -19,79 +15,79 @@ def _archive_deliveries(spark: SparkSession, archive_path: str) -> list[str]:
 
 def users_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
     """Report on the name and hobby of everyone who is British."""
-    return reports.users_by_nationality(spark, Dataset(spark, folder).profile_files, _new_path(spark))
+    return reports.users_by_nationality(spark, Dataset(spark, folder).profile_files, scratch_path(spark))
 
 
 def top_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Report on the eight most visited pages and their owners."""
     data = Dataset(spark, folder)
-    return reports.top_pages(spark, data.access_files, data.profile_files, _new_path(spark), _new_path(spark))
+    return reports.top_pages(spark, data.access_files, data.profile_files, scratch_path(spark), scratch_path(spark))
 
 
 def top_pages_with_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report on the top eight pages with their access counts, unvisited profiles competing too."""
     data = Dataset(spark, folder)
-    return reports.top_pages_with_counts(spark, data.access_files, data.profile_files, _new_path(spark))
+    return reports.top_pages_with_counts(spark, data.access_files, data.profile_files, scratch_path(spark))
 
 
 def pages_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """Report on the number of pages per country code."""
-    return reports.pages_by_country(spark, Dataset(spark, folder).profile_files, _new_path(spark))
+    return reports.pages_by_country(spark, Dataset(spark, folder).profile_files, scratch_path(spark))
 
 
 def friend_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report on how often each person is named as a friend."""
     data = Dataset(spark, folder)
-    return reports.friend_counts(spark, data.friendship_files, data.profile_files, _new_path(spark), _new_path(spark))
+    return reports.friend_counts(spark, data.friendship_files, data.profile_files, scratch_path(spark), scratch_path(spark))
 
 
 def repeat_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Report on the people who opened some page more than once."""
-    return reports.repeat_visitors(spark, Dataset(spark, folder).access_files, _new_path(spark))
+    return reports.repeat_visitors(spark, Dataset(spark, folder).access_files, scratch_path(spark))
 
 
 def unvisited_friends(spark: SparkSession, folder: str) -> DataFrame:
     """Report on the declared friends whose page the person never opened."""
     data = Dataset(spark, folder)
-    return reports.unvisited_friends(spark, data.friendship_files, data.access_files, _new_path(spark))
+    return reports.unvisited_friends(spark, data.friendship_files, data.access_files, scratch_path(spark))
 
 
 def inactive_users(spark: SparkSession, folder: str) -> DataFrame:
     """Report on the people who have been idle for five days or more."""
-    return reports.inactive_users(spark, Dataset(spark, folder).access_files, _new_path(spark))
+    return reports.inactive_users(spark, Dataset(spark, folder).access_files, scratch_path(spark))
 
 
 def above_average_users(spark: SparkSession, folder: str) -> DataFrame:
     """Report on the people who declared more friends than the average."""
     data = Dataset(spark, folder)
-    return reports.above_average_users(spark, data.friendship_files, data.profile_files, _new_path(spark))
+    return reports.above_average_users(spark, data.friendship_files, data.profile_files, scratch_path(spark))
 
 
 def above_average_users_named(spark: SparkSession, folder: str) -> DataFrame:
     """Report, by name, on the people who declared more friends than the average."""
     data = Dataset(spark, folder)
-    return reports.above_average_users_named(spark, data.friendship_files, data.profile_files, _new_path(spark))
+    return reports.above_average_users_named(spark, data.friendship_files, data.profile_files, scratch_path(spark))
 
 
 def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write all ten reports in one run and list their sizes."""
     data = Dataset(spark, folder)
-    return reports.run_all_reports(spark, data.profile_files, data.friendship_files, data.access_files, _new_path(spark))
+    return reports.run_all_reports(spark, data.profile_files, data.friendship_files, data.access_files, scratch_path(spark))
 
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Load the profile files into a typed table."""
-    return loads.read_profiles(spark, Dataset(spark, folder).profile_files, _new_path(spark))
+    return loads.read_profiles(spark, Dataset(spark, folder).profile_files, scratch_path(spark))
 
 
 def read_friendships(spark: SparkSession, folder: str) -> DataFrame:
     """Load the friendship files into a typed table."""
-    return loads.read_friendships(spark, Dataset(spark, folder).friendship_files, _new_path(spark))
+    return loads.read_friendships(spark, Dataset(spark, folder).friendship_files, scratch_path(spark))
 
 
 def read_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """Load the access files into a typed table stored by day."""
-    return loads.read_access_log(spark, Dataset(spark, folder).access_files, _new_path(spark))
+    return loads.read_access_log(spark, Dataset(spark, folder).access_files, scratch_path(spark))
 
 
 def input_file_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,31 +98,31 @@ def input_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_by_delimiter(spark: SparkSession, folder: str) -> DataFrame:
     """Save the friend counts as text, read them with the profile lines as one feed, and separate the two."""
-    data, counts_path = Dataset(spark, folder), _new_path(spark)
+    data, counts_path = Dataset(spark, folder), scratch_path(spark)
     routing.save_friend_counts(spark, data.friendship_files, counts_path)
-    return routing.route_by_delimiter(spark, [counts_path, data.profile_files], _new_path(spark))
+    return routing.route_by_delimiter(spark, [counts_path, data.profile_files], scratch_path(spark))
 
 
 def route_by_field_type(spark: SparkSession, folder: str) -> DataFrame:
     """Read friendship and access lines as one feed and separate them by their fourth field."""
     data = Dataset(spark, folder)
-    return routing.route_by_field_type(spark, [data.friendship_files, data.access_files], _new_path(spark))
+    return routing.route_by_field_type(spark, [data.friendship_files, data.access_files], scratch_path(spark))
 
 
 def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Write the friend counts in numeric and in text order of their ids, and give both positions."""
-    return exports.write_sorted_counts(Dataset(spark, folder).friendships, _new_path(spark), _new_path(spark))
+    return exports.write_sorted_counts(Dataset(spark, folder).friendships, scratch_path(spark), scratch_path(spark))
 
 
 def person_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Store one row per profiled person on popularity, friends, neglect and lost interest."""
     data = Dataset(spark, folder)
-    return exports.write_person_summary(data.profiles, data.friendships, data.access_log, _new_path(spark))
+    return exports.write_person_summary(data.profiles, data.friendships, data.access_log, scratch_path(spark))
 
 
 def merge_saved_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Build the saved page counts by merging in the access files over several runs."""
-    counts_path = _new_path(spark)
+    counts_path = scratch_path(spark)
     with scratch_scope():
         for delivery in _archive_deliveries(spark, Dataset(spark, folder).access_files):
             merges.merge_saved_counts(spark, delivery, counts_path)
@@ -135,7 +131,7 @@ def merge_saved_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """Build the table of current profiles by merging in the profile files over several runs."""
-    table_path = _new_path(spark)
+    table_path = scratch_path(spark)
     with scratch_scope():
         for delivery in _archive_deliveries(spark, Dataset(spark, folder).profile_files):
             merges.upsert_profiles(spark, delivery, table_path)

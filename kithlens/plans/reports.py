@@ -18,7 +18,7 @@ from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS, PROFILES
 from kithlens.sources.lines import Paths, read_lines
 from kithlens.sources.records import stage_lines
 from kithlens.storage import folders
-from kithlens.storage.scratch import scratch_folder, scratch_scope
+from kithlens.storage.scratch import scratch_path, scratch_scope
 
 
 def users_by_nationality(
@@ -196,7 +196,7 @@ def run_all_reports(
 
         def run(job) -> None:
             folders.set_aside_unfinished(spark, outputs[job])
-            counts = [f"{scratch_folder(spark).path}/counts"] if job in (top_pages, friend_counts) else []
+            counts = [scratch_path(spark)] if job in (top_pages, friend_counts) else []
             job(spark, *(records[layout.source] for layout in REPORT_INPUTS[job]), *counts, outputs[job], strict=strict)
 
         concurrently(spark, *(partial(run, job) for job in pending))

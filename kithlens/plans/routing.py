@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithlens.analytics.degrees import in_degree
 from kithlens.session import concurrently
-from kithlens.sources.counts import write_counts
+from kithlens.sources.counts import read_counts, write_counts
 from kithlens.sources.layouts import FRIENDSHIPS, Layout
 from kithlens.sources.lines import Paths, read_lines
 from kithlens.sources.records import Screened, parse_records, project_fields, screen
@@ -24,12 +24,13 @@ FRIENDSHIPS_OR_ACCESSES = Layout(
 )
 
 
-def save_friend_counts(spark: SparkSession, friendship_files: Paths, counts_path: str) -> None:
-    """Save how often each id is named as a friend, as ``id<TAB>count`` text."""
+def save_friend_counts(spark: SparkSession, friendship_files: Paths, counts_path: str) -> DataFrame:
+    """Save how often each id is named as a friend, as ``id<TAB>count`` text, and return the counts."""
     records = parse_records(read_lines(spark, friendship_files), FRIENDSHIPS, ["friend_id"])
     screened = screen(records, FRIENDSHIPS, ["friend_id"])
     counts = in_degree(screened.accepted("friend_id"))
     _publish(screened, counts_path, lambda draft: write_counts(counts, draft, "append"))
+    return read_counts(spark, counts_path, *counts.columns)
 
 
 def route_by_delimiter(spark: SparkSession, feed_files: Paths, output_path: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.storage import folders
-from kithlens.storage.scratch import scratch_folder
+from kithlens.storage.scratch import scratch_path
 
 DELIVERIES = 3
 
@@ -17,7 +17,7 @@ def split_into_deliveries(rows: DataFrame, by: str, deliveries: int = DELIVERIES
     Rows with the same value of ``by`` stay together. Nothing is shuffled.
     """
     spark = rows.sparkSession
-    root = scratch_folder(spark).path
+    root = scratch_path(spark)
     delivery = F.expr(f"concat(pmod(xxhash64(`{by}`), {deliveries:d}), '.parquet')")
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(root)
     return [f"{root}/{name}" for name in folders.child_names(spark, root) if name.startswith("delivery=")]
@@ -26,7 +26,7 @@ def split_into_deliveries(rows: DataFrame, by: str, deliveries: int = DELIVERIES
 def replay_as_stream(rows: DataFrame, batches: int = DELIVERIES) -> DataFrame:
     """A file stream that brings all rows, unchanged, in about ``batches`` batches."""
     spark = rows.sparkSession
-    inbox = scratch_folder(spark).path
+    inbox = scratch_path(spark)
     rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
     files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
     return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(inbox)

@@ -38,6 +38,11 @@ def scratch_folder(spark: SparkSession) -> OwnedFolder:
     return folder
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in scratch space, for output that the caller has named no place for."""
+    return f"{scratch_folder(spark).path}/output"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, when the block ends, all scratch folders that were made inside it."""

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from kithlens.sources.dataset import Dataset
 from kithlens.sources.lines import read_lines
 from kithlens.sources.replay import replay_as_stream
-from kithlens.storage.scratch import scratch_folder, scratch_scope
+from kithlens.storage.scratch import scratch_path, scratch_scope
 from kithlens.streaming import ingest, people, traffic
 
 
 @contextmanager
 def _replay(spark: SparkSession, folder: str) -> Iterator[tuple[Dataset, str]]:
     """Yield the dataset and a path for the stored table, which alone outlasts the block."""
-    table_path = scratch_folder(spark).path
+    table_path = scratch_path(spark)
     with scratch_scope():
         yield Dataset(spark, folder), table_path
 
