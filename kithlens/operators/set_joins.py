@@ -18,6 +18,8 @@ from kithlens.storage.scratch import keeps_only_result, materialize
 # The number of sets of one member that are held together in one row.
 BLOCK = 256
 
+PAIR_COLUMNS = ("set_a", "set_b", "overlap", "size_a", "size_b")
+
 
 def _in_cells(rows: DataFrame, block: int) -> DataFrame:
     """Deal the sets of a ``member`` into blocks and copy each to the cells, or block pairs, it is in.
@@ -89,7 +91,7 @@ def overlapping_sets(members: DataFrame, min_overlap: int, block: int = BLOCK) -
     pairs = _with_both(materialize(counted.where(f"overlap >= {min_overlap - held_back}")), sets)
     if held_back:
         pairs = _add_held_back(pairs, members, min_overlap)
-    return pairs.select("set_a", "set_b", "overlap", "size_a", "size_b")
+    return pairs.select(*PAIR_COLUMNS)
 
 
 def _add_held_back(pairs: DataFrame, members: DataFrame, min_overlap: int) -> DataFrame:
@@ -147,7 +149,7 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1, b
         .distinct()
     )
     overlaps = _count_overlaps(candidates, spread_join(members, sets, "set_id", hot=hot_sets), block)
-    return overlaps.where(F.expr("overlap / (size_a + size_b - overlap)") >= min_similarity)
+    return overlaps.where(F.expr("overlap / (size_a + size_b - overlap)") >= min_similarity).select(*PAIR_COLUMNS)
 
 
 def _count_overlaps(pairs: DataFrame, sized_members: DataFrame, block: int) -> DataFrame:
