@@ -34,31 +34,35 @@ def most_accessed(access_log: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
     return top_k(access_counts(access_log), "accesses", k, "page_id")
 
 
-def page_owners(pages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``page_id, name, nationality, has_profile`` for a short list of pages.
+def with_owners(pages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add ``name, nationality, has_profile`` to a short list of pages, after their ``page_id``.
 
     The semi join lets Spark discard the other profiles as it scans them, instead of shuffling them.
     """
-    ids = pages.select("page_id")
-    owners = identities(profiles).join(ids, "page_id", "left_semi").withColumn("has_profile", F.lit(True))
-    return ids.join(owners, "page_id", "left").fillna({"has_profile": False})
+    owners = identities(profiles).join(pages, "page_id", "left_semi").withColumn("found", F.lit(True))
+    return pages.join(owners, "page_id", "left").selectExpr(
+        "page_id", "name", "nationality", *pages.drop("page_id").columns, "found IS NOT NULL AS has_profile"
+    )
+
+
+def best_of_all_pages(counts: DataFrame, profiles: DataFrame, k: int) -> DataFrame:
+    """The top ``k`` of ``page_id, accesses`` with their owners, where unvisited profiles count 0.
+
+    Among the unvisited only the ``k`` smallest ids can win, so only those enter the comparison.
+    """
+    spare = without_nulls(profiles, "page_id").select("page_id").distinct().orderBy("page_id").limit(k)
+    contenders = join_counts(spare, top_k(counts, "accesses", k, "page_id"))
+    return with_owners(top_k(contenders, "accesses", k, "page_id"), profiles)
 
 
 def top_pages(access_log: DataFrame, profiles: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
     """The ``k`` most visited pages and their owners. Unvisited pages do not compete."""
-    return page_owners(most_accessed(access_log, k), profiles)
+    return with_owners(most_accessed(access_log, k).select("page_id"), profiles)
 
 
 def top_pages_with_counts(access_log: DataFrame, profiles: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
-    """As ``top_pages`` with ``accesses``, where unvisited profiles compete with a count of 0.
-
-    Among the unvisited only the ``k`` smallest ids can win, so only those enter the comparison.
-    """
-    spare = without_nulls(profiles, "page_id").select("page_id").distinct().orderBy("page_id").limit(k)
-    winners = top_k(join_counts(spare, most_accessed(access_log, k)), "accesses", k, "page_id")
-    owners = identities(profiles).join(winners, "page_id", "left_semi").withColumn("has_profile", F.lit(True))
-    described = winners.join(owners, "page_id", "left").fillna({"has_profile": False})
-    return described.select("page_id", "name", "nationality", "accesses", "has_profile")
+    """As ``top_pages`` with ``accesses``, where unvisited profiles compete with a count of 0."""
+    return best_of_all_pages(access_counts(access_log), profiles, k)
 
 
 def visit_counts(access_log: DataFrame) -> DataFrame:
@@ -96,10 +100,14 @@ def with_days_since(rows: DataFrame, column: str = "last_time", now: int = defau
     return rows.withColumn("days_since_access", days_since(column, now))
 
 
+def days_idle(last: DataFrame, now: int, days: float) -> DataFrame:
+    """``person_id, days_since_access`` of those whose ``last_time`` lies ``days`` or more before ``now``."""
+    return with_days_since(idle_at_least(last, now, days), now=now).drop("last_time")
+
+
 def inactive_users(access_log: DataFrame, now: int = defaults.NOW, days: float = defaults.IDLE_DAYS) -> DataFrame:
     """``person_id, days_since_access`` of people who lost interest. Those who never came are absent."""
-    idle = idle_at_least(last_access(access_log), now, days)
-    return with_days_since(idle, now=now).select("person_id", "days_since_access")
+    return days_idle(last_access(access_log), now, days)
 
 
 def visit_stats(access_log: DataFrame, now: int = defaults.NOW) -> DataFrame:

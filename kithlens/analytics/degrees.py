@@ -7,7 +7,7 @@ used by ``friend_counts``) and how many friends they declared (out-degree, used
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithlens.analytics.profiles import join_counts, names
+from kithlens.analytics.profiles import join_counts, names, with_names
 from kithlens.operators.relational import count_by, with_scalar, without_nulls
 
 
@@ -90,5 +90,4 @@ def above_average_users_named(
     friendships: DataFrame, profiles: DataFrame, threshold: float | None = None
 ) -> DataFrame:
     """As ``above_average_users`` with each person's ``name``, null without a profile."""
-    famous = above_average_users(friendships, profiles, threshold)
-    return famous.join(names(profiles, "person_id"), "person_id", "left").select("person_id", "name", "friend_count")
+    return with_names(above_average_users(friendships, profiles, threshold), profiles)

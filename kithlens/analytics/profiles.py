@@ -48,6 +48,12 @@ def names(profiles: DataFrame, key: str = "page_id") -> DataFrame:
     return profiles.groupBy("page_id").agg(F.min("name")).toDF(key, "name")
 
 
+def with_names(people: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Put ``name``, null without a profile, after the ``person_id`` of a table with one row per person."""
+    named = people.join(names(profiles, "person_id"), "person_id", "left")
+    return named.select("person_id", "name", *people.drop("person_id").columns)
+
+
 def countries(profiles: DataFrame, key: str = "page_id", value: str = "country_code") -> DataFrame:
     """Lookup from ``key`` to the person's country: their smallest non-null code."""
     return profiles.groupBy("page_id").agg(F.min("country_code")).toDF(key, value)

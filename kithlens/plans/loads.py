@@ -11,8 +11,8 @@ from kithlens.session import concurrently
 from kithlens.sources.deliveries import new_delivery
 from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS, PROFILES, Layout
 from kithlens.sources.lines import Paths
-from kithlens.sources.records import parse_records, screen
-from kithlens.sources.rejects import fail_on_rejected, write_rejected
+from kithlens.sources.records import accepted, parse_records, screen
+from kithlens.sources.rejects import fail_on_rejected, rejected_lines, write_rejected
 from kithlens.storage.scratch import scratch_scope
 from kithlens.storage.tables import COMMIT, Commits
 
@@ -42,12 +42,12 @@ def _load(spark: SparkSession, paths: Paths, layout: Layout, table_path: str, st
             screened = screen(parse_records(delivery.lines, layout), layout)
             if strict:
                 fail_on_rejected(screened)
-            rows = screened.accepted(*layout.fields, *(value.alias(name) for name, value in partitions.items()))
+            rows = accepted(screened, *layout.fields, *(value.alias(name) for name, value in partitions.items()))
             with table.commit() as draft:
                 concurrently(
                     spark,
                     lambda: rows.write.mode("append").partitionBy(*partitions).parquet(draft),
-                    lambda: write_rejected([screened], draft),
+                    lambda: write_rejected(rejected_lines(screened), draft),
                     lambda: delivery.record(draft),
                 )
     return table.scan(", ".join([layout.schema, *(f"{name} bigint" for name in partitions)])).drop(COMMIT)

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlens.analytics.activity import access_counts
 from kithlens.analytics.profiles import PROFILE_VALUES
 from kithlens.session import concurrently
 from kithlens.sources.counts import read_counts, write_counts
 from kithlens.sources.deliveries import new_delivery
 from kithlens.sources.layouts import ACCESS_LOG, PROFILES
-from kithlens.sources.lines import Paths, numbered_lines, read_lines
+from kithlens.sources.lines import Paths, read_lines
+from kithlens.sources.numbering import has_text_lines, numbered_lines
 from kithlens.sources.records import parse_records, screen
-from kithlens.sources.rejects import write_rejected
+from kithlens.sources.rejects import rejected_lines, write_rejected
+from kithlens.sources.tally import tally
 from kithlens.storage.scratch import scratch_scope
 from kithlens.storage.tables import Commits, KeyedTable
 
@@ -25,13 +26,14 @@ def merge_saved_counts(spark: SparkSession, access_files: Paths, counts_path: st
     table = Commits(spark, counts_path)
     with scratch_scope():
         if delivery := new_delivery(spark, access_files, table, known_by="file_name"):
-            screened = screen(parse_records(delivery.lines, ACCESS_LOG, ["what_page"]), ACCESS_LOG, ["what_page"])
-            both = saved_counts(spark, counts_path).union(access_counts(screened.accepted("what_page")))
+            lines = screen(parse_records(delivery.lines, ACCESS_LOG, ["what_page"]), ACCESS_LOG, ["what_page"])
+            added, rejected = tally(lines, {"page_id": "what_page"}, {"accesses": F.count("*")})
+            totals = added.union(saved_counts(spark, counts_path)).groupBy("page_id").agg(F.sum("accesses").alias("n"))
             with table.commit() as draft:
                 concurrently(
                     spark,
-                    lambda: write_counts(both.groupBy("page_id").agg(F.sum("accesses").alias("accesses")), draft, "append"),
-                    lambda: write_rejected([screened], draft),
+                    lambda: write_counts(totals, draft, "append"),
+                    lambda: write_rejected(rejected, draft),
                     lambda: delivery.record(draft),
                 )
     return saved_counts(spark, counts_path)
@@ -54,8 +56,8 @@ def upsert_profiles(spark: SparkSession, profile_files: Paths, table_path: str)
     version = ["text_file", "line_id", *PROFILE_VALUES]
     with scratch_scope():
         screened = screen(parse_records(read_lines(spark, profile_files), PROFILES), PROFILES)
-        accepted = numbered_lines(screened.lines, F.isnull("reason"))
-        from_text = F.isnotnull("block_start") if "block_start" in accepted.columns else F.lit(False)
+        accepted = numbered_lines(screened, F.isnull("reason"))
+        from_text = F.isnotnull("block_start") if has_text_lines(accepted) else F.lit(False)
         arrived = (
             accepted.withColumn("text_file", F.when(from_text, F.col("file_name")))
             .groupBy("page_id")
@@ -64,7 +66,7 @@ def upsert_profiles(spark: SparkSession, profile_files: Paths, table_path: str)
         stored = table.read().select("page_id", F.struct(*version).alias("stored"))
         newer = arrived.join(stored, "page_id", "left").where("stored IS NULL OR arrived > stored")
         with table.merging(newer.select("page_id", "arrived.*")) as draft:
-            write_rejected([screened], draft)
+            write_rejected(rejected_lines(screened), draft)
     return current_profiles(spark, table_path)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithlens.plans import audit, exports, loads, merges, reports, routing
+from kithlens.plans import all_reports, audit, exports, loads, merges, reports, routing
 from kithlens.sources.dataset import Dataset
 from kithlens.sources.lines import ARCHIVE_SCHEMA
 from kithlens.sources.replay import split_into_deliveries
@@ -72,7 +72,8 @@ def above_average_users_named(spark: SparkSession, folder: str) -> DataFrame:
 def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Write all ten reports in one run and list their sizes."""
     data = Dataset(spark, folder)
-    return reports.run_all_reports(spark, data.profile_files, data.friendship_files, data.access_files, scratch_path(spark))
+    inputs = data.profile_files, data.friendship_files, data.access_files
+    return all_reports.run_all_reports(spark, *inputs, scratch_path(spark))
 
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,58 +4,70 @@ A finished report folder holds the text in ``part-*``, the same rows with their
 the lines that were left out in ``_rejected``, and ``_SUCCESS``.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from kithlens.operators.groups import Order
+from kithlens.operators.relational import union_all
 from kithlens.session import concurrently
 from kithlens.sources.counts import read_counts, write_counts
 from kithlens.sources.layouts import Layout
 from kithlens.sources.lines import Paths, read_lines
-from kithlens.sources.records import Screened, parse_records, screen
-from kithlens.sources.rejects import fail_on_rejected, write_rejected
+from kithlens.sources.records import accepted, parse_records, screen
+from kithlens.sources.rejects import fail_on_rejected, rejected_lines, write_rejected
 from kithlens.sources.report_text import render_report, write_report
+from kithlens.sources.tally import tally
 from kithlens.storage.folders import publishing
 from kithlens.storage.scratch import scratch_scope
 
 ROWS_FOLDER = "_rows/table"
 
-# Raw files, or their lines as ``parse_records`` returns them when several reports share the parsing.
+# Raw files, or their lines as ``stage_lines`` returns them when several reports share the parsing.
 Input = Paths | DataFrame
 
 
 class ReportRun:
     """One run of a report job. Get one from ``report_run``."""
 
-    def __init__(self, spark: SparkSession, outputs: ExitStack, output_path: str, strict: bool):
+    def __init__(self, spark: SparkSession, output_path: str, draft: str, counts_draft: str | None, strict: bool):
         self._spark = spark
-        self._outputs = outputs
         self._output_path = output_path
-        self._draft = outputs.enter_context(publishing(spark, output_path))
+        self._draft = draft
+        self._counts_draft = counts_draft
         self._strict = strict
-        self._screened: list[Screened] = []
+        self._rejected: list[DataFrame] = []
+        self._schema = StructType()
 
-    def read(self, source: Input, layout: Layout, required: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-        """The fields ``required`` and ``also`` of the lines that have the required ones."""
-        screened = screen(self._parsed(source, layout, [*required, *also]), layout, required)
-        if self._strict:
-            fail_on_rejected(screened)
-        else:
-            self._screened.append(screened)
-        return screened.accepted(*required, *also)
-
-    def read_unchecked(self, source: Input, layout: Layout, fields: Sequence[str] = ()) -> DataFrame:
-        """The given fields, null where unreadable, of every line that is not empty."""
-        return self._parsed(source, layout, fields).where("field_count > 0").select(*fields)
-
-    def save_counts(self, counts: DataFrame, counts_path: str) -> DataFrame:
-        """Save counts as text, to be published along with the report, and return the saved copy."""
-        draft = self._outputs.enter_context(publishing(self._spark, counts_path))
-        write_counts(counts, draft)
-        return read_counts(self._spark, draft, *counts.columns)
-
-    def write(self, rows: DataFrame, report: str, order: Sequence[str] = ()) -> None:
+    def parse(self, source: Input, layout: Layout, fields: Sequence[str] = ()) -> DataFrame:
+        """The lines of an input with the given fields, which are null where they are unreadable."""
+        if isinstance(source, DataFrame):
+            return source
+        return parse_records(read_lines(self._spark, source), layout, fields)
+
+    def screen(self, source: Input, layout: Layout, required: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+        """Parse an input and judge its lines by the ``required`` fields, for ``tally`` or ``rows``."""
+        return screen(self.parse(source, layout, [*required, *also]), layout, required)
+
+    def tally(self, lines: DataFrame, keys: Mapping[str, str], having: str = "true", **measures: Column) -> DataFrame:
+        """Aggregate the accepted lines by ``{column: field}``, and set the others aside."""
+        totals, rejected = tally(lines, keys, measures, having)
+        self._set_aside(rejected)
+        return totals
+
+    def rows(self, lines: DataFrame, *fields: str) -> DataFrame:
+        """The given fields of the accepted lines. The others are set aside."""
+        self._set_aside(rejected_lines(lines))
+        return accepted(lines, *fields)
+
+    def save_counts(self, counts: DataFrame) -> DataFrame:
+        """Save counts as text in the run's counts folder, and return the saved copy."""
+        write_counts(counts, self._counts_draft)
+        return read_counts(self._spark, self._counts_draft, *counts.columns)
+
+    def write(self, rows: DataFrame, report: str, order: Order = ()) -> None:
         """Write the report and the rejected lines."""
         rendered = render_report(rows, report)
         self._schema = rendered.schema
@@ -64,11 +76,7 @@ class ReportRun:
             rendered.write.parquet(f"{self._draft}/{ROWS_FOLDER}")
             write_report(self._rows_in(self._draft), self._draft, order, mode="append")
 
-        def set_lines_aside() -> None:
-            if self._screened:
-                write_rejected(self._screened, self._draft)
-
-        concurrently(self._spark, write_rows_and_text, set_lines_aside)
+        concurrently(self._spark, write_rows_and_text, lambda: write_rejected(union_all(self._rejected), self._draft))
 
     def published_rows(self) -> DataFrame:
         """The rows of the finished report."""
@@ -77,17 +85,21 @@ class ReportRun:
     def _rows_in(self, folder: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(f"{folder}/{ROWS_FOLDER}")
 
-    def _parsed(self, source: Input, layout: Layout, fields: Sequence[str]) -> DataFrame:
-        if isinstance(source, DataFrame):
-            return source
-        return parse_records(read_lines(self._spark, source), layout, fields)
+    def _set_aside(self, rejected: DataFrame) -> None:
+        if self._strict:
+            fail_on_rejected(rejected)
+        self._rejected.append(rejected)
 
 
 @contextmanager
-def report_run(spark: SparkSession, output_path: str, strict: bool) -> Iterator[ReportRun]:
-    """Yield a run whose outputs are published when the block succeeds, the report folder last."""
+def report_run(
+    spark: SparkSession, output_path: str, strict: bool, counts_path: str | None = None
+) -> Iterator[ReportRun]:
+    """Yield a run whose folders are published when the block succeeds, the report's last."""
     with scratch_scope(), ExitStack() as outputs:
-        yield ReportRun(spark, outputs, output_path, strict)
+        draft = outputs.enter_context(publishing(spark, output_path))
+        counts_draft = outputs.enter_context(publishing(spark, counts_path)) if counts_path else None
+        yield ReportRun(spark, output_path, draft, counts_draft, strict)
 
 
 def read_report(spark: SparkSession, output_path: str) -> DataFrame:

@@ -4,21 +4,16 @@ Every job checks only the fields it uses and sets other lines aside, or fails on
 It refuses an existing output folder, leaves none behind if it is stopped, and returns its rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlens import defaults
-from kithlens.analytics import activity, contacts, degrees, profiles
+from kithlens.analytics import activity, degrees, profiles
+from kithlens.functions.clock import latest_time
+from kithlens.operators.ranking import top_k
 from kithlens.operators.relational import union_all
-from kithlens.plans.report_run import ROWS_FOLDER, Input, report_run
-from kithlens.session import concurrently
+from kithlens.plans.report_run import Input, ReportRun, report_run
 from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS, PROFILES
-from kithlens.sources.lines import Paths, read_lines
-from kithlens.sources.records import stage_lines
-from kithlens.storage import folders
-from kithlens.storage.scratch import scratch_path, scratch_scope
 
 
 def users_by_nationality(
@@ -30,7 +25,8 @@ def users_by_nationality(
 ) -> DataFrame:
     """Report the name and hobby of everyone with one nationality."""
     with report_run(spark, output_path, strict) as run:
-        people = run.read(profile_files, PROFILES, ["nationality"], also=["name", "hobby"])
+        lines = run.screen(profile_files, PROFILES, ["nationality"], also=["name", "hobby"])
+        people = run.rows(lines, "nationality", "name", "hobby")
         run.write(profiles.users_by_nationality(people, nationality), "users_by_nationality")
     return run.published_rows()
 
@@ -45,11 +41,10 @@ def top_pages(
     strict: bool = False,
 ) -> DataFrame:
     """Report the owners of the most visited pages, and save those pages' counts."""
-    with report_run(spark, output_path, strict) as run:
-        log = run.read(access_files, ACCESS_LOG, ["what_page"])
-        people = run.read(profile_files, PROFILES, ["page_id"], also=["name", "nationality"])
-        winners = run.save_counts(activity.most_accessed(log, k), counts_path)
-        run.write(activity.page_owners(winners, people), "top_pages", order=["page_id"])
+    with report_run(spark, output_path, strict, counts_path) as run:
+        winners = run.save_counts(top_k(_access_counts(run, access_files), "accesses", k, "page_id"))
+        owners = activity.with_owners(winners.select("page_id"), _owner_profiles(run, profile_files))
+        run.write(owners, "top_pages", order=["page_id"])
     return run.published_rows()
 
 
@@ -63,9 +58,7 @@ def top_pages_with_counts(
 ) -> DataFrame:
     """Report the most visited pages with their owners and counts, unvisited profiles competing too."""
     with report_run(spark, output_path, strict) as run:
-        log = run.read(access_files, ACCESS_LOG, ["what_page"])
-        people = run.read(profile_files, PROFILES, ["page_id"], also=["name", "nationality"])
-        best = activity.top_pages_with_counts(log, people, k)
+        best = activity.best_of_all_pages(_access_counts(run, access_files), _owner_profiles(run, profile_files), k)
         run.write(best, "top_pages_with_counts", order=[F.desc("accesses"), "page_id"])
     return run.published_rows()
 
@@ -73,8 +66,9 @@ def top_pages_with_counts(
 def pages_by_country(spark: SparkSession, profile_files: Input, output_path: str, strict: bool = False) -> DataFrame:
     """Report the number of pages per country code."""
     with report_run(spark, output_path, strict) as run:
-        people = run.read(profile_files, PROFILES, ["country_code"])
-        run.write(profiles.pages_by_country(people), "pages_by_country", order=["country_code"])
+        lines = run.screen(profile_files, PROFILES, ["country_code"])
+        counts = run.tally(lines, {"country_code": "country_code"}, page_count=F.count("*"))
+        run.write(counts, "pages_by_country", order=["country_code"])
     return run.published_rows()
 
 
@@ -87,10 +81,10 @@ def friend_counts(
     strict: bool = False,
 ) -> DataFrame:
     """Report, by name, how often each person is named as a friend, and save the counts by id."""
-    with report_run(spark, output_path, strict) as run:
-        friendships = run.read(friendship_files, FRIENDSHIPS, ["friend_id"])
-        people = run.read(profile_files, PROFILES, ["page_id"], also=["name"])
-        counts = run.save_counts(degrees.in_degree(friendships), counts_path)
+    with report_run(spark, output_path, strict, counts_path) as run:
+        lines = run.screen(friendship_files, FRIENDSHIPS, ["friend_id"])
+        counts = run.save_counts(run.tally(lines, {"page_id": "friend_id"}, friend_count=F.count("*")))
+        people = run.rows(run.screen(profile_files, PROFILES, ["page_id"], also=["name"]), "page_id", "name")
         run.write(profiles.join_counts(profiles.names(people), counts), "friend_counts", order=["page_id"])
     return run.published_rows()
 
@@ -98,8 +92,13 @@ def friend_counts(
 def repeat_visitors(spark: SparkSession, access_files: Input, output_path: str, strict: bool = False) -> DataFrame:
     """Report the people who opened some page more than once."""
     with report_run(spark, output_path, strict) as run:
-        log = run.read(access_files, ACCESS_LOG, ["by_who", "what_page"])
-        run.write(activity.repeat_visitors(log), "repeat_visitors", order=["person_id"])
+        counts = run.tally(
+            run.screen(access_files, ACCESS_LOG, ["by_who", "what_page"]),
+            {"person_id": "by_who"},
+            accesses=F.count("*"),
+            distinct_pages=F.count_distinct("what_page"),
+        )
+        run.write(activity.having_repeats(counts), "repeat_visitors", order=["person_id"])
     return run.published_rows()
 
 
@@ -108,9 +107,15 @@ def unvisited_friends(
 ) -> DataFrame:
     """Report the declared friends whose page a person never opened."""
     with report_run(spark, output_path, strict) as run:
-        friendships = run.read(friendship_files, FRIENDSHIPS, ["person_id", "friend_id"])
-        log = run.read(access_files, ACCESS_LOG, ["by_who", "what_page"])
-        run.write(contacts.unvisited_friends(friendships, log), "unvisited_friends", order=["person_id", "friend_id"])
+        declared = run.screen(friendship_files, FRIENDSHIPS, ["person_id", "friend_id"])
+        opened = run.screen(access_files, ACCESS_LOG, ["by_who", "what_page"])
+        pairs = run.tally(
+            union_all([declared, opened.withColumnsRenamed({"by_who": "person_id", "what_page": "friend_id"})]),
+            {"person_id": "person_id", "friend_id": "friend_id"},
+            visited=F.bool_or(F.col("source") == ACCESS_LOG.source),
+            having="NOT visited",
+        )
+        run.write(pairs.drop("visited"), "unvisited_friends", order=["person_id", "friend_id"])
     return run.published_rows()
 
 
@@ -124,8 +129,9 @@ def inactive_users(
 ) -> DataFrame:
     """Report the people who lost interest, with the days since their last access."""
     with report_run(spark, output_path, strict) as run:
-        log = run.read(access_files, ACCESS_LOG, ["by_who", "access_time"])
-        run.write(activity.inactive_users(log, now, days), "inactive_users", order=["person_id"])
+        lines = run.screen(access_files, ACCESS_LOG, ["by_who", "access_time"])
+        last = run.tally(lines, {"person_id": "by_who"}, last_time=latest_time("access_time"))
+        run.write(activity.days_idle(last, now, days), "inactive_users", order=["person_id"])
     return run.published_rows()
 
 
@@ -134,9 +140,7 @@ def above_average_users(
 ) -> DataFrame:
     """Report the people who declared more friends than the average per profile line."""
     with report_run(spark, output_path, strict) as run:
-        friendships = run.read(friendship_files, FRIENDSHIPS, ["person_id"])
-        people = run.read_unchecked(profile_files, PROFILES)
-        run.write(degrees.above_average_users(friendships, people), "above_average_users", order=["person_id"])
+        run.write(_above_average(run, friendship_files, profile_files), "above_average_users", order=["person_id"])
     return run.published_rows()
 
 
@@ -150,61 +154,29 @@ def above_average_users_named(
 ) -> DataFrame:
     """Report, by name, the people who declared more friends than the average or a given threshold."""
     with report_run(spark, output_path, strict) as run:
-        friendships = run.read(friendship_files, FRIENDSHIPS, ["person_id"])
-        people = run.read_unchecked(profile_files, PROFILES, ["page_id", "name"])
-        run.write(degrees.above_average_users_named(friendships, people, threshold), "above_average_users_named")
+        famous = _above_average(run, friendship_files, profile_files, threshold)
+        people = run.parse(profile_files, PROFILES, ["page_id", "name"])
+        run.write(profiles.with_names(famous, people), "above_average_users_named")
     return run.published_rows()
 
 
-# Each report with the inputs that it reads, in the order of its arguments.
-REPORT_INPUTS = {
-    users_by_nationality: (PROFILES,),
-    top_pages: (ACCESS_LOG, PROFILES),
-    top_pages_with_counts: (ACCESS_LOG, PROFILES),
-    pages_by_country: (PROFILES,),
-    friend_counts: (FRIENDSHIPS, PROFILES),
-    repeat_visitors: (ACCESS_LOG,),
-    unvisited_friends: (FRIENDSHIPS, ACCESS_LOG),
-    inactive_users: (ACCESS_LOG,),
-    above_average_users: (FRIENDSHIPS, PROFILES),
-    above_average_users_named: (FRIENDSHIPS, PROFILES),
-}
+def _access_counts(run: ReportRun, access_files: Input) -> DataFrame:
+    lines = run.screen(access_files, ACCESS_LOG, ["what_page"])
+    return run.tally(lines, {"page_id": "what_page"}, accesses=F.count("*"))
 
 
-def run_all_reports(
-    spark: SparkSession,
-    profile_files: Paths,
-    friendship_files: Paths,
-    access_files: Paths,
-    output_root: str,
-    strict: bool = False,
+def _owner_profiles(run: ReportRun, profile_files: Input) -> DataFrame:
+    lines = run.screen(profile_files, PROFILES, ["page_id"], also=["name", "nationality"])
+    return run.rows(lines, "page_id", "name", "nationality")
+
+
+def _above_average(
+    run: ReportRun, friendship_files: Input, profile_files: Input, threshold: float | None = None
 ) -> DataFrame:
-    """Write all ten reports to folders of their names, skipping those that an earlier run finished.
-
-    Each input that is still needed is parsed once, into columns that its reports share. The reports
-    then run side by side. If one fails the others still finish, and then the run fails.
-    Returns ``report, line_count, char_count`` for all ten.
-    """
-    outputs = {job: f"{output_root}/{job.__name__}" for job in REPORT_INPUTS}
-    pending = [job for job, folder in outputs.items() if not folders.is_finished(spark, folder)]
-    files = ((PROFILES, profile_files), (FRIENDSHIPS, friendship_files), (ACCESS_LOG, access_files))
-    needed = [(layout, paths) for layout, paths in files if any(layout in REPORT_INPUTS[job] for job in pending)]
-
-    with scratch_scope():
-        staged = concurrently(spark, *(partial(stage_lines, read_lines(spark, paths), layout) for layout, paths in needed))
-        records = {layout.source: table for (layout, _), table in zip(needed, staged)}
-
-        def run(job) -> None:
-            folders.set_aside_unfinished(spark, outputs[job])
-            counts = [scratch_path(spark)] if job in (top_pages, friend_counts) else []
-            job(spark, *(records[layout.source] for layout in REPORT_INPUTS[job]), *counts, outputs[job], strict=strict)
-
-        concurrently(spark, *(partial(run, job) for job in pending))
-    return union_all(_report_size(spark, job.__name__, folder) for job, folder in outputs.items())
-
-
-def _report_size(spark: SparkSession, report: str, folder: str) -> DataFrame:
-    lines = spark.read.schema("report_line string").parquet(f"{folder}/{ROWS_FOLDER}")
-    return lines.selectExpr(
-        f"'{report}' AS report", "count(*) AS line_count", "coalesce(sum(length(report_line)), 0) AS char_count"
-    )
+    """Every profile line that is not empty counts towards the average, readable or not."""
+    lines = run.screen(friendship_files, FRIENDSHIPS, ["person_id"])
+    counts = run.tally(lines, {"person_id": "person_id"}, friend_count=F.count("*"))
+    if threshold is not None:
+        return degrees.above_threshold(counts, threshold)
+    profile_lines = run.parse(profile_files, PROFILES).selectExpr("count_if(field_count > 0)").scalar()
+    return degrees.above_threshold(counts, F.try_divide(counts.selectExpr("sum(friend_count)").scalar(), profile_lines))

@@ -5,13 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlens.analytics.degrees import in_degree
 from kithlens.session import concurrently
 from kithlens.sources.counts import read_counts, write_counts
 from kithlens.sources.layouts import FRIENDSHIPS, Layout
 from kithlens.sources.lines import Paths, read_lines
-from kithlens.sources.records import Screened, parse_records, project_fields, screen
-from kithlens.sources.rejects import write_rejected
+from kithlens.sources.records import accepted, parse_records, project_fields, screen
+from kithlens.sources.rejects import rejected_lines, write_rejected
+from kithlens.sources.tally import tally
 from kithlens.storage.folders import publishing
 from kithlens.storage.scratch import scratch_scope
 
@@ -24,12 +24,13 @@ FRIENDSHIPS_OR_ACCESSES = Layout(
 )
 
 
+@scratch_scope()
 def save_friend_counts(spark: SparkSession, friendship_files: Paths, counts_path: str) -> DataFrame:
     """Save how often each id is named as a friend, as ``id<TAB>count`` text, and return the counts."""
     records = parse_records(read_lines(spark, friendship_files), FRIENDSHIPS, ["friend_id"])
-    screened = screen(records, FRIENDSHIPS, ["friend_id"])
-    counts = in_degree(screened.accepted("friend_id"))
-    _publish(screened, counts_path, lambda draft: write_counts(counts, draft, "append"))
+    lines = screen(records, FRIENDSHIPS, ["friend_id"])
+    counts, rejected = tally(lines, {"page_id": "friend_id"}, {"friend_count": F.count("*")})
+    _publish(rejected, counts_path, lambda draft: write_counts(counts, draft, "append"))
     return read_counts(spark, counts_path, *counts.columns)
 
 
@@ -56,13 +57,14 @@ def route_by_field_type(spark: SparkSession, feed_files: Paths, output_path: str
     return _write_by_kind(screen(labelled, FRIENDSHIPS_OR_ACCESSES), output_path, "person_id", "page_id")
 
 
-def _write_by_kind(screened: Screened, output_path: str, *columns: str) -> DataFrame:
-    rows = screened.accepted("kind", *columns)
-    _publish(screened, output_path, rows.write.mode("append").partitionBy("kind").parquet)
+@scratch_scope()
+def _write_by_kind(screened: DataFrame, output_path: str, *columns: str) -> DataFrame:
+    rows = accepted(screened, "kind", *columns)
+    _publish(rejected_lines(screened), output_path, rows.write.mode("append").partitionBy("kind").parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(output_path).select(*rows.columns)
 
 
-def _publish(screened: Screened, output_path: str, write: Callable[[str], None]) -> None:
-    spark = screened.lines.sparkSession
-    with scratch_scope(), publishing(spark, output_path) as draft:
-        concurrently(spark, lambda: write(draft), lambda: write_rejected([screened], draft))
+def _publish(rejected: DataFrame, output_path: str, write: Callable[[str], None]) -> None:
+    spark = rejected.sparkSession
+    with publishing(spark, output_path) as draft:
+        concurrently(spark, lambda: write(draft), lambda: write_rejected(rejected, draft))

@@ -8,10 +8,13 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# Recording the Python call site of every column expression makes building a plan several times slower.
+DEFAULT_OPTIONS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(app_name: str = "kithlens", options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session that takes its master and resources from ``spark-submit`` or ``options``."""
-    return SparkSession.builder.appName(app_name).config(map=dict(options or {})).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**DEFAULT_OPTIONS, **(options or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

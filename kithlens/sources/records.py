@@ -5,14 +5,14 @@ the fields it cannot do without; a line that lacks one is rejected, and other fi
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlens.functions.text import typed_field
 from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS, PROFILES, Layout
-from kithlens.sources.lines import Paths, read_lines, with_serials
+from kithlens.sources.lines import Paths, read_lines
+from kithlens.sources.numbering import with_serials
 from kithlens.storage.scratch import materialize
 
 EMPTY_LINE = "empty line"
@@ -22,17 +22,6 @@ BAD_INTEGER = "not an integer: "
 LAYOUTS = {"profiles": PROFILES, "friendships": FRIENDSHIPS, "access_log": ACCESS_LOG}
 
 
-class Screened(NamedTuple):
-    """All lines of one source with their typed fields and a ``reason`` that is null if accepted."""
-
-    source: str
-    lines: DataFrame
-
-    def accepted(self, *columns: str | Column) -> DataFrame:
-        """The given columns of the accepted lines."""
-        return self.lines.where("reason IS NULL").select(*columns)
-
-
 def project_fields(
     lines: DataFrame, fields: Mapping[str, tuple[int, str]], separator: str | Column = ","
 ) -> DataFrame:
@@ -76,15 +65,23 @@ def rejection_reason(layout: Layout, required: Sequence[str]) -> Column:
     return reason
 
 
-def screen(records: DataFrame, layout: Layout, required: Sequence[str] | None = None) -> Screened:
-    """Judge parsed lines by the ``required`` fields, which default to those of the layout."""
+def screen(records: DataFrame, layout: Layout, required: Sequence[str] | None = None) -> DataFrame:
+    """Add each parsed line's ``source`` and its ``reason`` for rejection, which is null if it is accepted.
+
+    ``required`` defaults to the fields that the layout requires.
+    """
     reason = rejection_reason(layout, required or layout.required)
-    return Screened(layout.source, records.withColumn("reason", reason))
+    return records.withColumns({"source": F.lit(layout.source), "reason": reason})
+
+
+def accepted(screened: DataFrame, *columns: str | Column) -> DataFrame:
+    """The given columns of the lines that ``screen`` accepted."""
+    return screened.where("reason IS NULL").select(*columns)
 
 
 def read_records(spark: SparkSession, paths: Paths, layout: Layout) -> DataFrame:
     """A lazy, typed view of the readable lines of raw files, for ad-hoc work."""
-    return screen(parse_records(read_lines(spark, paths), layout), layout).accepted(*layout.fields)
+    return accepted(screen(parse_records(read_lines(spark, paths), layout), layout), *layout.fields)
 
 
 def read_sources(spark: SparkSession, inputs: Mapping[str, Paths]) -> dict[str, DataFrame]:

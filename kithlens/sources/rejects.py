@@ -3,16 +3,13 @@
 Spark and Hadoop skip that folder when they read the output, and it is published together with it.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlens.operators.relational import union_all
-from kithlens.sources.lines import numbered_lines
-from kithlens.sources.records import Screened
+from kithlens.sources.numbering import numbered_lines
 
 REJECTED_FOLDER = "_rejected/lines"
+REJECTED_COLUMNS = ("source", "file_path", "line_id", "reason", "raw_line")
 REJECTED_SCHEMA = "source string, file_path string, line_id bigint, reason string, raw_line string"
 
 
@@ -20,22 +17,21 @@ class RejectedLineError(ValueError):
     """A strict job met a line that it cannot use."""
 
 
-def rejected_lines(screened: Screened) -> DataFrame:
-    """The rejected lines with their source, file, line number and reason."""
-    lines = numbered_lines(screened.lines, F.isnotnull("reason"))
-    return lines.select(F.lit(screened.source).alias("source"), "file_path", "line_id", "reason", "raw_line")
+def rejected_lines(screened: DataFrame) -> DataFrame:
+    """The lines that ``screen`` rejected, with their source, file, line number and reason."""
+    return numbered_lines(screened, F.isnotnull("reason")).select(*REJECTED_COLUMNS)
 
 
-def fail_on_rejected(screened: Screened) -> None:
-    """Raise ``RejectedLineError`` at the first rejected line that is found."""
-    line = screened.lines.where("reason IS NOT NULL").select("file_path", "reason", "raw_line").first()
+def fail_on_rejected(lines: DataFrame) -> None:
+    """Raise ``RejectedLineError`` as soon as a line with a ``reason`` is found."""
+    line = lines.where("reason IS NOT NULL").select("file_path", "reason", "raw_line").first()
     if line:
         raise RejectedLineError(f"{line.file_path}: {line.reason} in line {line.raw_line!r}")
 
 
-def write_rejected(inputs: Iterable[Screened], folder: str) -> None:
-    """Store the rejected lines of a job's inputs, as JSON lines, inside its output folder."""
-    union_all(map(rejected_lines, inputs)).write.json(f"{folder}/{REJECTED_FOLDER}")
+def write_rejected(rejected: DataFrame, folder: str) -> None:
+    """Store rejected lines, as JSON lines, inside an output folder."""
+    rejected.write.json(f"{folder}/{REJECTED_FOLDER}")
 
 
 def read_rejected(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,8 +7,8 @@ from kithlens.functions.clock import day_of
 from kithlens.operators.relational import pairs_except
 from kithlens.session import concurrently
 from kithlens.sources.layouts import ACCESS_LOG
-from kithlens.sources.records import screen, stage_lines
-from kithlens.sources.rejects import write_rejected
+from kithlens.sources.records import accepted, screen, stage_lines
+from kithlens.sources.rejects import rejected_lines, write_rejected
 from kithlens.storage.tables import COMMIT, Commits
 from kithlens.streaming.runner import run_stream
 
@@ -29,7 +29,7 @@ def stream_access_ingest(access_lines: DataFrame, table_path: str, every: str |
 
     def commit_batch(lines: DataFrame, number: int) -> None:
         screened = screen(stage_lines(lines, ACCESS_LOG), ACCESS_LOG)
-        arrived = screened.accepted(*ACCESS_LOG.fields, day_of("access_time").alias("access_day"))
+        arrived = accepted(screened, *ACCESS_LOG.fields, day_of("access_time").alias("access_day"))
         day = F.pmod("access_day", F.lit(DAY_CYCLE))
         stored = table.scan(STORED_SCHEMA).where(day.isin(arrived.agg(F.collect_set(day)).first()[0]))
         fresh = pairs_except(arrived, stored.select(*arrived.columns)).hint("rebalance", "access_day")
@@ -37,7 +37,7 @@ def stream_access_ingest(access_lines: DataFrame, table_path: str, every: str |
             concurrently(
                 table.spark,
                 lambda: fresh.write.mode("append").partitionBy("access_day").parquet(draft),
-                lambda: write_rejected([screened], draft),
+                lambda: write_rejected(rejected_lines(screened), draft),
             )
 
     run_stream(access_lines, table, commit_batch, every)

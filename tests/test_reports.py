@@ -7,6 +7,7 @@ import pytest
 
 from kithlens.analytics.activity import with_days_since
 from kithlens.plans import report_run, reports
+from kithlens.plans.all_reports import run_all_reports
 from kithlens.sources.rejects import RejectedLineError, read_rejected
 from tests.networks import write_text
 from tests.support import bag, failing_once, rows_of, text_lines
@@ -90,7 +91,7 @@ def files(tmp_path_factory):
 @pytest.fixture(scope="module")
 def all_reports(spark, files, tmp_path_factory):
     root = tmp_path_factory.mktemp("reports")
-    return root, rows_of(reports.run_all_reports(spark, **files, output_root=str(root)))
+    return root, rows_of(run_all_reports(spark, **files, output_root=str(root)))
 
 
 def lines_of(root, name):
@@ -114,20 +115,20 @@ def test_the_run_lists_what_it_wrote(all_reports):
 def test_a_restart_keeps_finished_reports_and_redoes_the_others(spark, files, tmp_path, monkeypatch):
     monkeypatch.setattr(report_run, "write_report", failing_once(report_run.write_report))
     with pytest.raises(OSError, match="stopped"):
-        reports.run_all_reports(spark, **files, output_root=str(tmp_path))
+        run_all_reports(spark, **files, output_root=str(tmp_path))
     finished = sorted(tmp_path.iterdir())
     assert len(finished) == 9
 
     (finished.pop() / "_SUCCESS").unlink()
     parts_before = [sorted(folder.glob("part-*")) for folder in finished]
-    assert rows_of(reports.run_all_reports(spark, **files, output_root=str(tmp_path))) == EXPECTED_SIZES
+    assert rows_of(run_all_reports(spark, **files, output_root=str(tmp_path))) == EXPECTED_SIZES
     assert [sorted(folder.glob("part-*")) for folder in finished] == parts_before
     assert {name: lines_of(tmp_path, name) for name in EXPECTED} == EXPECTED
 
 
 def test_a_finished_run_does_not_read_its_input_again(spark, all_reports):
     root, sizes = all_reports
-    assert rows_of(reports.run_all_reports(spark, "gone", "gone", "gone", str(root))) == sizes
+    assert rows_of(run_all_reports(spark, "gone", "gone", "gone", str(root))) == sizes
 
 
 def test_an_existing_output_folder_is_refused_and_untouched(spark, files, tmp_path):

@@ -12,9 +12,11 @@ from kithlens.plans.routing import route_by_delimiter, route_by_field_type
 from kithlens.session import settings
 from kithlens.sources.counts import read_counts, write_counts
 from kithlens.sources.layouts import PROFILES
-from kithlens.sources.lines import numbered_lines, read_lines
-from kithlens.sources.records import read_sources, screen, stage_lines
+from kithlens.sources.lines import read_lines
+from kithlens.sources.numbering import numbered_lines
+from kithlens.sources.records import parse_records, read_sources, screen, stage_lines
 from kithlens.sources.rejects import read_rejected, rejected_lines
+from kithlens.sources.tally import tally
 from tests.networks import write_text
 from tests.support import bag, rows_of
 
@@ -64,6 +66,15 @@ def test_staged_lines_keep_the_text_and_number_of_rejects(spark, tmp_path, tiny_
     assert rows_of(rejected) == bag((n, f"oops {n}") for n in range(20, 101, 20))
 
 
+def test_a_tally_reads_its_file_once_and_numbers_the_rejects(spark, tmp_path, tiny_blocks):
+    path = write_text(tmp_path / "profiles.csv", ["oops" if n % 20 == 0 else f"{n},,,{n % 2}" for n in range(1, 101)])
+    lines = screen(parse_records(read_lines(spark, path), PROFILES), PROFILES)
+    totals, rejected = tally(lines, {"code": "country_code"}, {"people": F.count_distinct("page_id")})
+    write_text(path, [])
+    assert rows_of(totals) == bag([(0, 45), (1, 50)])
+    assert rows_of(rejected.select("line_id", "raw_line")) == bag((n, "oops") for n in range(20, 101, 20))
+
+
 def test_each_source_gets_its_own_layout(spark, tmp_path):
     path = write_text(tmp_path / "feed.csv", ["1,2,3,4,5"])
     tables = read_sources(spark, dict.fromkeys(["profiles", "friendships", "access_log"], path))
