@@ -2,14 +2,18 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.graph.links import declared_arcs, everyone, linked_pairs
+from kithlens.functions.aggregates import best_by
+from kithlens.graph.links import both_ways, declared_arcs, everyone, linked_pairs
 from kithlens.operators.relational import union_all
 from kithlens.operators.skew import HotKeys, hot_ids, hot_keys, spread_join
 from kithlens.storage.scratch import RollingState, keeps_only_result, materialize
 
+SMALLEST_ID = -(2**63)
+POINTERS_FOLLOWED = 4
+
 
 @keeps_only_result
 def connected_groups(friendships: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -26,20 +30,25 @@ def strongly_connected_groups(friendships: DataFrame, profiles: DataFrame) -> Da
     """
     links = materialize(linked_pairs(friendships))
     partners = materialize(component_labels(links.where("forth AND back").select("id", "neighbour")))
-    one_way = links.where("forth != back").selectExpr("if(forth, id, neighbour) AS id", "if(forth, neighbour, id) AS neighbour")
-    merged = _relabelled(one_way, partners, hot_ids(links, "id", "neighbour"))
-    # On 64-bit integers this hash is one-to-one, so it shuffles the order of the ids and merges none.
-    cycles = _cycle_labels(merged.selectExpr("xxhash64(id) AS id", "xxhash64(neighbour) AS neighbour").distinct())
-    people = materialize(_labelled(everyone(friendships, profiles), partners).selectExpr("id", "xxhash64(label) AS label"))
+    one_way = links.where("forth != back").selectExpr("if(forth, id, neighbour)", "if(forth, neighbour, id)")
+    merged = _relabelled(one_way.toDF("id", "neighbour"), partners, hot_ids(links, "id", "neighbour"))
+    largest = partners.groupBy("label").count().agg(F.xxhash64(best_by("label", "count"))).first()[0]
+
+    def shuffled(column: str) -> Column:
+        """Ids in random order, the largest group's first. On 64-bit integers this hash is one-to-one."""
+        return F.xxhash64(column).bitwiseXOR(F.lit(largest ^ SMALLEST_ID)).alias(column)
+
+    cycles = _cycle_labels(merged.select(shuffled("id"), shuffled("neighbour")).distinct())
+    people = materialize(_labelled(everyone(friendships, profiles), partners).select("id", shuffled("label")))
     return _named_groups(_followed(people, cycles, hot_keys(people, "label")))
 
 
 def component_labels(arcs: DataFrame) -> DataFrame:
     """``id, label`` for all ends of ``arcs``, with one label per connected component.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): everyone joins whichever of themselves
-    and their neighbours has the least hash, and the graph is rebuilt on those leaders. It shrinks by
-    a constant factor each time, so even a long chain takes a logarithmic number of steps.
+    Randomised contraction, after Bögeholz, Brand and Todor (2020): everyone joins a nearby leader who
+    is chosen by hash, and the graph is rebuilt on the leaders. It shrinks by a constant factor each
+    time, so even a long chain takes a logarithmic number of steps.
     """
     state = RollingState()
     steps: list[tuple[DataFrame, int]] = []
@@ -49,12 +58,10 @@ def component_labels(arcs: DataFrame) -> DataFrame:
         size = links.count()
         if steps and not size:
             break
-        first = f"if(xxhash64({step}, id) < xxhash64({step}, neighbour), id, neighbour)"
-        offers = links.selectExpr(f"{first} AS label", "explode(array(id, neighbour)) AS member")
-        leaders = offers.groupBy(F.col("member").alias("id")).agg(F.expr(f"min_by(label, xxhash64({step}, label)) AS label"))
-        leaders = materialize(leaders)
+        hot = hot_ids(links, "id", "neighbour", row_count=size)
+        leaders = materialize(_leaders(links, step, hot))
         steps.append((leaders, size))
-        arcs = _relabelled(links, leaders, hot_ids(links, "id", "neighbour", row_count=size))
+        arcs = _relabelled(links, leaders, hot)
 
     labels, _ = steps.pop()
     for leaders, size in reversed(steps):
@@ -62,6 +69,20 @@ def component_labels(arcs: DataFrame) -> DataFrame:
     return labels
 
 
+def _leaders(links: DataFrame, seed: int, hot: HotKeys) -> DataFrame:
+    """``id, label``: where each person's pointers lead.
+
+    Everyone points to their neighbour with the least hash. Following the pointers soon ends at two
+    people who point to each other, and the lesser of two successive stops names that pair.
+    """
+    pointers = both_ways(links).groupBy("id").agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour))"))
+    pointers = pointers.toDF("stop", "next_stop").where("stop IS NOT NULL")
+    walks = pointers.toDF("id", "next_stop")
+    for _ in range(POINTERS_FOLLOWED - 1):
+        walks = spread_join(walks.selectExpr("id", "next_stop AS stop"), pointers, "stop", hot=hot)
+    return walks.selectExpr("id", f"if(xxhash64({seed}, stop) < xxhash64({seed}, next_stop), stop, next_stop) AS label")
+
+
 def _labelled(people: DataFrame, labels: DataFrame) -> DataFrame:
     """``id, label`` of all people; someone without a label gets their own id."""
     return people.join(labels, "id", "left").selectExpr("id", "coalesce(label, id) AS label")
@@ -96,18 +117,17 @@ def _cycle_labels(arcs: DataFrame) -> DataFrame:
 
     Everyone learns the least id that reaches them and the least id that they reach. Where the two
     agree, that id names their component. Elsewhere an arc whose ends learnt different things is on
-    no cycle and is dropped, which splits the graph for the next pass. With ids in random order, few
-    passes are needed.
+    no cycle and is dropped, as are those of people with no way in or no way out. That splits the
+    graph for the next pass, and with ids in random order few passes are needed.
     """
     state = RollingState()
-    found = [arcs.sparkSession.createDataFrame([], "id bigint, label bigint")]
+    found = [arcs.sparkSession.range(0).selectExpr("id", "id AS label")]
     arcs = state.advance(arcs)
     while size := arcs.count():
-        ends = _least_reachable(arcs, size).groupBy("id").agg(
-            F.expr("struct(min(if(forward, label, null)) AS source, min(if(forward, null, label)) AS target) AS label")
-        )
+        both = "struct(min(if(forward, label, null)) AS source, min(if(forward, null, label)) AS target) AS label"
+        ends = _least_reachable(arcs, size).groupBy("id").agg(F.expr(both), F.expr("bool_and(is_fed) AS is_passable"))
         found.append(ends.where("label.source = label.target").selectExpr("id", "label.source AS label"))
-        unsettled = ends.where("label.source != label.target")
+        unsettled = ends.where("is_passable AND label.source != label.target").select("id", "label")
         joined = _with_end_labels(arcs, unsettled, "inner", hot_ids(arcs, "id", "neighbour", row_count=size))
         arcs = state.advance(joined.where("label = neighbour_label").select("id", "neighbour"))
     return union_all(found)
@@ -134,7 +154,9 @@ def _least_reachable(arcs: DataFrame, size: int, steps_per_save: int = 4) -> Dat
             offers = spread_join(flows, labels.select(*node, "label"), node, hot=hot)
             offers = offers.selectExpr("receiver AS id", "forward", "label", "id = receiver AS own")
             labels = offers.groupBy(*node).agg(
-                F.min("label").alias("label"), F.expr("min(label) < min(if(own, label, null)) AS changed")
+                F.expr("min(label) AS label"),
+                F.expr("min(label) < min(if(own, label, null)) AS changed"),
+                F.expr("count(*) > 1 AS is_fed"),
             )
         labels = state.advance(labels)
         if labels.where("changed").isEmpty():

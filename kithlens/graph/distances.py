@@ -7,10 +7,14 @@ from kithlens.analytics.degrees import in_degree
 from kithlens.graph.links import Adjacency, both_ways, declared_arcs, everyone
 from kithlens.operators.ranking import top_k
 from kithlens.operators.relational import union_all
-from kithlens.storage.scratch import keeps_only_result, materialize
+from kithlens.operators.skew import spread_join
+from kithlens.storage.scratch import RollingState, keeps_only_result, materialize
 
 STEPS_PER_SAVE = 4
 
+# A search that is still going at this depth is following long chains, which are then crossed in leaps.
+LONG_SEARCH_DEPTH = 24
+
 
 @keeps_only_result
 def degrees_of_separation(friendships: DataFrame, profiles: DataFrame, centre: int | None = None) -> DataFrame:
@@ -27,19 +31,72 @@ def degrees_of_separation(friendships: DataFrame, profiles: DataFrame, centre: i
 
     settled, depth = [], 0
     while not active.where(f"hops = {depth}").isEmpty():
+        if depth >= LONG_SEARCH_DEPTH:
+            active = _finish_in_leaps(graph, active)
+            break
         remaining = graph.of(active) if depth else graph
-        for depth in range(depth + 1, depth + 1 + STEPS_PER_SAVE):
-            active = _reach(remaining, active, depth)
+        for _ in range(STEPS_PER_SAVE):
+            active = _reach_from(remaining, active, depth)
+            depth += 1
         stored = materialize(active)
         settled.append(stored.where(f"hops < {depth}"))
         active = stored.where(f"hops IS NULL OR hops = {depth}")
     return union_all([*settled, active]).withColumnRenamed("id", "person_id")
 
 
-def _reach(graph: Adjacency, active: DataFrame, depth: int) -> DataFrame:
-    """Let the people at ``depth - 1`` reach their neighbours."""
-    inbox = graph.exchange(active, senders=f"hops = {depth - 1}")
-    return inbox.groupBy("id").agg(
-        F.expr("min(if(own, hops, hops + 1)) AS hops"),
-        F.expr("if(bool_or(own AND hops IS NOT NULL), min(if(own, via_id, null)), min(if(own, null, sender))) AS via_id"),
+def _reach_from(graph: Adjacency, active: DataFrame, depth: int) -> DataFrame:
+    """Let the people at ``depth`` reach their neighbours."""
+    reached_before = "bool_or(own AND hops IS NOT NULL)"
+    return (
+        graph.exchange(active, senders=f"hops = {depth}")
+        .groupBy("id")
+        .agg(
+            F.expr("min(if(own, hops, hops + 1)) AS hops"),
+            F.expr(f"if({reached_before}, min(if(own, via_id, null)), min(if(own, null, sender))) AS via_id"),
+        )
     )
+
+
+def _finish_in_leaps(graph: Adjacency, active: DataFrame) -> DataFrame:
+    """Complete the search by relaxing distances along leaps, until nothing changes."""
+    staying = active.where("hops IS NOT NULL").selectExpr("id", "via_id", "id AS goal", "0 AS length")
+    leaps = _leaps(graph, active.where("hops IS NULL")).union(staying)
+    state = RollingState()
+    reached, progress = active.where("hops IS NOT NULL"), None
+    while True:
+        for _ in range(STEPS_PER_SAVE):
+            offers = spread_join(leaps, reached.selectExpr("id AS goal", "hops"), "goal", hot=graph.hot)
+            best = offers.groupBy("id").agg(F.expr("min(struct(hops + length AS hops, via_id)) AS best"))
+            reached = best.select("id", "best.*")
+        reached = state.advance(reached)
+        before, progress = progress, reached.selectExpr("count(*)", "sum(hops)").first()
+        if progress == before:
+            return active.select("id").join(reached, "id", "left")
+
+
+def _leaps(graph: Adjacency, unreached: DataFrame) -> DataFrame:
+    """``id, via_id, goal, length``: where each link leads when followed on through people with just two links.
+
+    Each pass joins a leap to the one that continues it, which doubles its length. While any chain is
+    unfinished some leap arrives in every pass; those left when none does are circling a closed ring.
+    """
+    remaining = graph.of(unreached)
+    passages = remaining.degrees().where("degree = 2").selectExpr("id", "true AS from_passage")
+    leaps = remaining.arcs().selectExpr("id", "neighbour AS via_id", "neighbour AS goal", "id AS came_from", "1 AS length")
+    leaps = spread_join(leaps, passages, "id", "left", graph.hot)
+    leaps = spread_join(leaps, passages.toDF("goal", "goes_on"), "goal", "left", graph.hot)
+    state, unfinished = RollingState(), None
+    while True:
+        leaps = state.advance(leaps)
+        arrived = leaps.where("goes_on IS NULL")
+        before, unfinished = unfinished, leaps.where("goes_on").count()
+        if unfinished in (0, before):
+            return arrived.select("id", "via_id", "goal", "length")
+        continues = F.expr("next.id = leap.goal AND next.via_id != leap.came_from")
+        joined = leaps.where("goes_on").alias("leap").join(leaps.where("from_passage").alias("next"), continues)
+        longer = joined.selectExpr(
+            *(f"leap.{name}" for name in ("id", "via_id", "from_passage")),
+            *(f"next.{name}" for name in ("goal", "came_from", "goes_on")),
+            "leap.length + next.length AS length",
+        )
+        leaps = arrived.unionByName(longer)

@@ -1,5 +1,7 @@
 """PageRank: fame that weighs who names a person as a friend, not just how many do."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from kithlens.graph.links import Adjacency, declared_arcs, everyone
 from kithlens.storage.scratch import RollingState, keeps_only_result
 
 STEPS_PER_SAVE = 6
+EXTRAPOLATE_AFTER_SAVE = 3
 
 
 @keeps_only_result
@@ -16,28 +19,45 @@ def fame_rank(friendships: DataFrame, profiles: DataFrame, damping: float = 0.85
     The steps solve ``score = base + damping * received``. Any positive ``base`` gives the same scores
     once they are scaled, so the share of people who declared nobody is folded into it only when the
     state is saved. If no score moves by more than ``e * base`` in a step, none is further than the
-    fraction ``e`` from the solution, so stopping rests on a proof and not on a step count.
+    fraction ``e`` from the solution, so stopping rests on a bound and not on a step count.
     """
+    if not (0 <= damping < 1 and tolerance > 0):
+        raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     graph = Adjacency.of_arcs(declared_arcs(friendships), everyone(friendships, profiles))
     state = RollingState()
     scores = graph.degrees().withColumn("score", F.lit(1.0))
     base = 1 - damping
-    while True:
+    for save in count(1):
+        earlier = scores
         for _ in range(STEPS_PER_SAVE):
             scores = _step(graph, scores, base, damping)
+        if save == EXTRAPOLATE_AFTER_SAVE:
+            scores = _extrapolated(scores, earlier, damping**STEPS_PER_SAVE)
         scores = state.advance(scores)
-        mean, spare, move = scores.selectExpr(
-            "avg(score)", "avg(if(degree = 0, score, 0))", "max(abs(score - previous))"
-        ).first()
+        mean, spare, move = scores.selectExpr("avg(score)", "avg(if(degree = 0, score, 0))", "max(move)").first()
         if mean is None or move <= base * tolerance / (2 + tolerance):
             return scores.select(F.col("id").alias("person_id"), (F.col("score") / (mean or 1.0)).alias("score"))
-        base = (1 - damping) * mean + damping * spare
+        base = max((1 - damping) * mean + damping * spare, 1 - damping)
 
 
 def _step(graph: Adjacency, scores: DataFrame, base: float, damping: float) -> DataFrame:
-    inbox = graph.exchange(scores.select("id", "degree", "score"))
-    return inbox.groupBy("id").agg(
-        F.expr("max(if(own, degree, 0)) AS degree"),
-        F.expr(f"{base!r}D + {damping!r}D * sum(if(own, 0, score / degree)) AS score"),
-        F.expr("sum(if(own, score, 0)) AS previous"),
+    score = f"{base!r}D + {damping!r}D * sum(if(own, 0, score / degree))"
+    return (
+        graph.exchange(scores.select("id", "degree", "score"))
+        .groupBy("id")
+        .agg(
+            F.expr("max(if(own, degree, 0)) AS degree"),
+            F.expr(f"abs({score} - sum(if(own, score, 0))) AS move"),
+            F.expr(f"{score} AS score"),
+        )
     )
+
+
+def _extrapolated(scores: DataFrame, earlier: DataFrame, decay: float) -> DataFrame:
+    """Cancel the slowest error, that of closed groups, which shrank by exactly ``decay`` (Haveliwala et al., 2003).
+
+    This is not a step, so it says nothing about convergence and its ``move`` is infinite.
+    """
+    both = scores.join(earlier.selectExpr("id", "score AS earlier"), "id")
+    limit = (F.col("score") - decay * F.col("earlier")) / (1 - decay)
+    return both.select("id", "degree", F.lit(float("inf")).alias("move"), limit.alias("score"))

@@ -79,10 +79,14 @@ class Adjacency:
         """The lists of only those ids that are in ``people``, which has one row per id."""
         return Adjacency(spread_join(self.lists, people.select("id"), "id", "left_semi", self.hot), self.hot)
 
+    def with_lists(self, state: DataFrame) -> DataFrame:
+        """Join a table that has few rows per ``id`` to the lists."""
+        return spread_join(self.lists, state, "id", hot=self.hot)
+
     def send(self, state: DataFrame) -> DataFrame:
         """Copy each row of ``state`` to its person's neighbours; ``id`` becomes the receiver."""
         values = [name for name in state.columns if name != "id"]
-        return spread_join(self.lists, state, "id", hot=self.hot).selectExpr("explode(neighbours) AS id", *values)
+        return self.with_lists(state).selectExpr("explode(neighbours) AS id", *values)
 
     def exchange(self, state: DataFrame, senders: str = "true") -> DataFrame:
         """Like ``send`` for the rows where ``senders`` holds; everyone also gets their ``own`` row back.
@@ -92,6 +96,7 @@ class Adjacency:
         """
         values = [name for name in state.columns if name != "id"]
         receivers = f"concat(if(part = 0, array(id), array()), if({senders}, neighbours, array()))"
-        joined = spread_join(self.lists, state, "id", hot=self.hot)
+        # The step before left the state partitioned by id, so broadcasting it would only add a stage.
+        joined = self.with_lists(state.hint("merge"))
         copies = joined.selectExpr("id AS sender", f"explode({receivers}) AS receiver", *values)
         return copies.selectExpr("receiver AS id", "sender", "receiver = sender AS own", *values)

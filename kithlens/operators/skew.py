@@ -71,7 +71,12 @@ def hot_ids(rows: DataFrame, *columns: str, row_count: int | None = None) -> Hot
 
 
 def spread_join(
-    many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner", hot: HotKeys | None = None
+    many: DataFrame,
+    few: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    hot: HotKeys | None = None,
+    also_on: Sequence[str] = (),
 ) -> DataFrame:
     """Join a table that may have hot keys to one that has few rows per key.
 
@@ -80,13 +85,14 @@ def spread_join(
     side only if it measures it to be small. Key columns must have the same types on both sides.
 
     Pass ``hot`` when ``many`` is costly to compute twice and a cheaper table has the same hot keys.
+    The columns ``also_on`` must match too, but play no part in what is hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the copied rows")
     keys = [on] if isinstance(on, str) else list(on)
     hot = hot_keys(many, *keys) if hot is None else hot
     if not hot:
-        return many.join(few, keys, how)
+        return many.join(few, [*keys, *also_on], how)
     if [many.schema[key].dataType for key in keys] != [few.schema[key].dataType for key in keys]:
         raise TypeError(f"the types of {keys} differ between the two sides")
     pieces = hot.piece_count(keys)
@@ -94,4 +100,4 @@ def spread_join(
     piece = F.pmod(F.hash(F.spark_partition_id(), *many.columns), pieces)
     dealt = many.withColumn("_piece", F.when(hot.contains(keys), piece).otherwise(0))
     copied = few.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
+    return dealt.join(copied, [*keys, *also_on, "_piece"], how).drop("_piece")

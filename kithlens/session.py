@@ -8,8 +8,12 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Recording the Python call site of every column expression makes building a plan several times slower.
-DEFAULT_OPTIONS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+DEFAULT_OPTIONS = {
+    # Recording the Python call site of every column expression makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs come back to more generated classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def build_session(app_name: str = "kithlens", options: Mapping[str, str] | None = None) -> SparkSession:

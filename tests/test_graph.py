@@ -6,6 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from kithlens.graph import cores
 from kithlens.graph.bridges import bridge_people
 from kithlens.graph.communities import friend_communities
 from kithlens.graph.components import connected_groups, strongly_connected_groups
@@ -87,7 +88,12 @@ def test_nobody_is_reached_from_an_absent_or_lonely_centre(spark, profiles, few_
     assert rows_of(result) == bag([*expected, (LONER, None, None)])
 
 
-def test_core_numbers(spark, pairs):
+@pytest.fixture(params=[cores.SMALL_LEVEL, 60], ids=["small levels", "large levels"])
+def either_cascade(request, monkeypatch):
+    monkeypatch.setattr(cores, "SMALL_LEVEL", request.param)
+
+
+def test_core_numbers(spark, pairs, either_cascade):
     assert dict(core_numbers(friendships_of(spark, pairs)).collect()) == plain_graphs.core_numbers(pairs)
 
 
@@ -106,7 +112,7 @@ def test_distances_along_long_chains(spark, profiles):
     assert rows_of(degrees_of_separation(friendships_of(spark, chains), profiles, centre=4)) == bag(expected)
 
 
-def test_core_numbers_along_long_chains(spark):
+def test_core_numbers_along_long_chains(spark, either_cascade):
     chains = long_chains()
     assert dict(core_numbers(friendships_of(spark, chains)).collect()) == plain_graphs.core_numbers(chains)
 
