@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from kithlens import defaults
 from kithlens.analytics.activity import idle_at_least, last_access, visits
-from kithlens.functions.clock import DAY, elapsed, period_of
+from kithlens.functions.clock import DAY
+from kithlens.operators.periods import in_periods
 from kithlens.operators.relational import pairs_except, without_nulls
 from kithlens.operators.skew import spread_join
 
@@ -101,26 +102,24 @@ def returned_visits(access_log: DataFrame, within: int = DAY) -> DataFrame:
     """Per page, the visits it had, how many its owner returned ``within`` seconds, and how fast.
 
     This is an as-of join, done with a window over the visits between two people in one period of
-    time. Such a group has at most two rows a second, however often the two meet. Visits early in a
-    period are also lent to the period before, as possible answers.
+    time. Such a group has at most two rows a second, however often the two meet.
     """
-    length = 4 * within
-    distinct = visits(access_log, "access_time").where("person_id != page_id")
-    periods = F.expr(f"explode(if(pmod(access_time, {length}) < {within}, array(0, 1), array(0)))")
-    between = ["least(person_id, page_id) AS low", "greatest(person_id, page_id) AS high"]
-    group = ["low", "high", "period"]
-    events = (
-        distinct.withColumns({"own_period": period_of("access_time", length), "lent": periods})
-        .selectExpr(*between, "own_period - lent AS period", "page_id > person_id AS upward", "access_time", "lent")
-        .distinct()
+    between = visits(access_log, "access_time").where("person_id != page_id")
+    events = between.selectExpr(
+        "least(person_id, page_id) AS low",
+        "greatest(person_id, page_id) AS high",
+        "page_id > person_id AS upward",
+        "access_time",
     )
-    later = Window.partitionBy(*group).orderBy(F.desc("access_time")).rangeBetween(Window.unboundedPreceding, -1)
-    next_upward = F.expr("min(if(upward, access_time, null))").over(later)
-    next_downward = F.expr("min(if(upward, null, access_time))").over(later)
-    wait = elapsed("access_time", F.when(F.col("upward"), next_downward).otherwise(next_upward))
+    placed = in_periods(events.distinct(), "access_time", length=4 * within, look_ahead=within)
+    pair_period = Window.partitionBy("low", "high", "period").orderBy(F.desc("second"))
+    later = pair_period.rangeBetween(Window.unboundedPreceding, -1)
+    next_upward = F.expr("min(if(upward, second, null))").over(later)
+    next_downward = F.expr("min(if(upward, null, second))").over(later)
+    wait = F.when(F.col("upward"), next_downward).otherwise(next_upward) - F.col("second")
     return (
-        events.withColumn("wait", wait)
-        .where("lent = 0")
+        placed.withColumn("wait", wait)
+        .where("is_own")
         .selectExpr("if(upward, high, low) AS page_id", f"if(wait <= {within}, wait, null) AS wait")
         .groupBy("page_id")
         .agg(

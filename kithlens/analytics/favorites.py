@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kithlens.analytics.activity import visits
 from kithlens.operators.groups import Groups, per_group
-from kithlens.operators.set_joins import overlapping_sets
+from kithlens.operators.set_joins import JACCARD_INDEX, overlapping_sets
 
 
 def _opened(access_log: DataFrame) -> DataFrame:
@@ -31,8 +31,5 @@ def shared_favorites(access_log: DataFrame, min_shared: int = 3) -> DataFrame:
     fans = _opened(access_log).groupBy("page_id", "person_id").count().where("count > 1")
     pairs = overlapping_sets(fans.selectExpr("page_id AS set_id", "person_id AS member"), min_shared)
     return pairs.selectExpr(
-        "set_a AS page_a",
-        "set_b AS page_b",
-        "overlap AS shared_fans",
-        "overlap / (size_a + size_b - overlap) AS similarity",
+        "set_a AS page_a", "set_b AS page_b", "overlap AS shared_fans", f"{JACCARD_INDEX} AS similarity"
     )

@@ -11,6 +11,7 @@ from kithlens import defaults
 from kithlens.analytics.activity import visits
 from kithlens.functions.aggregates import best_by, smallest_row
 from kithlens.functions.clock import DAY, day_of, elapsed, period_of
+from kithlens.operators.periods import in_periods
 from kithlens.operators.ranking import top_k_per_group
 
 
@@ -92,26 +93,18 @@ def comebacks(access_log: DataFrame, days: float = defaults.IDLE_DAYS) -> DataFr
 def peak_visit_rate(access_log: DataFrame, seconds: int = 60) -> DataFrame:
     """Each visitor's most accesses within ``seconds``, and when that peak was first reached.
 
-    The sliding count runs per visitor and period. A period's last seconds are also lent to the next
-    one, so that counts near a boundary are complete.
+    The sliding count runs per visitor and period over counts per second, so its groups stay small.
     """
-    length = 100 * seconds
     per_second = visits(access_log, "person_id", "access_time").groupBy("person_id", "access_time").count()
-    periods = F.expr(f"explode(if(pmod(access_time, {length}) > {length - seconds}, array(0, 1), array(0)))")
-    placed = per_second.withColumn("lent", periods).withColumns(
-        {
-            "period": period_of("access_time", length) + F.col("lent"),
-            "second": F.expr(f"pmod(access_time, {length}) - lent * {length}"),
-        }
-    )
     sliding = Window.partitionBy("person_id", "period").orderBy("second").rangeBetween(1 - seconds, 0)
-    peaks = (
-        placed.withColumn("rate", F.sum("count").over(sliding))
-        .where("lent = 0")
+    return (
+        in_periods(per_second, "access_time", length=100 * seconds, look_back=seconds - 1)
+        .withColumn("rate", F.sum("count").over(sliding))
+        .where("is_own")
         .groupBy("person_id")
-    )
-    return peaks.agg(
-        F.max("rate").alias("peak_accesses"),
-        best_by("access_time", "rate").alias("peak_time"),
-        F.sum("count").alias("accesses"),
+        .agg(
+            F.max("rate").alias("peak_accesses"),
+            best_by("access_time", "rate").alias("peak_time"),
+            F.sum("count").alias("accesses"),
+        )
     )

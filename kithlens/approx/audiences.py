@@ -40,7 +40,8 @@ def save_daily_visitors(access_log: DataFrame, summary_path: str) -> DataFrame:
     """
     spark = access_log.sparkSession
     timed = visits(access_log, "person_id", "access_time").withColumn("access_day", day_of("access_time"))
-    both = distinct_sketches(timed, ["access_day"], "person_id", DAILY_PRECISION).union(_saved_days(spark, summary_path))
+    added = distinct_sketches(timed, ["access_day"], "person_id", DAILY_PRECISION)
+    both = added.union(_saved_days(spark, summary_path))
     with Commits(spark, summary_path).commit() as draft:
         both.groupBy("access_day").agg(F.hll_union_agg("sketch").alias("sketch")).write.parquet(draft)
     return _saved_days(spark, summary_path).select("access_day")
@@ -89,4 +90,5 @@ def approx_audience_overlap(access_log: DataFrame, k: int = defaults.TOP_K) -> D
         "hll_sketch_estimate(a.sketch) + hll_sketch_estimate(b.sketch) AS apart",
         "hll_sketch_estimate(hll_union(a.sketch, b.sketch)) AS combined_estimate",
     )
-    return sizes.selectExpr("page_a", "page_b", "greatest(apart - combined_estimate, 0) AS shared_estimate", "combined_estimate")
+    shared = "greatest(apart - combined_estimate, 0) AS shared_estimate"
+    return sizes.selectExpr("page_a", "page_b", shared, "combined_estimate")

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from kithlens.graph.links import Adjacency, declared_arcs
 from kithlens.operators.relational import without_nulls
-from kithlens.operators.set_joins import similar_sets
+from kithlens.operators.set_joins import JACCARD_INDEX, similar_sets
 from kithlens.session import shuffle_partitions
 from kithlens.storage.scratch import keeps_only_result, materialize
 
+# The Bloom filter has at least 16 bits per visited pair, which makes about 0.4% of its answers false.
 ACCESSES_PER_WORD = 4
 BITS_PER_PAIR = 6
 FEWEST_WORDS = 2**16
@@ -33,13 +34,16 @@ def approx_friend_reach(friendships: DataFrame, precision: int = 9) -> DataFrame
 
 
 def _widened(graph: Adjacency, reach: DataFrame, nearer: str, name: str) -> DataFrame:
-    kept = [F.expr(f"max(if(own, {column}, null)) AS {column}") for column in reach.columns if column not in ("id", "sketch")]
+    """Extend everyone's sketch by one link and add its estimate, which cannot be below the ``nearer`` one."""
+    kept = [F.expr(f"max(if(own, {column}, null)) AS {column}") for column in reach.drop("id", "sketch").columns]
     inbox = graph.exchange(reach.repartition(shuffle_partitions(reach.sparkSession), "id"))
     merged = inbox.groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"), *kept)
     return merged.withColumn(name, F.expr(f"greatest(hll_sketch_estimate(sketch) - 1, {nearer})"))
 
 
-def approx_similar_friend_lists(friendships: DataFrame, min_similarity: float = 0.5, min_friends: int = 10) -> DataFrame:
+def approx_similar_friend_lists(
+    friendships: DataFrame, min_similarity: float = 0.5, min_friends: int = 10
+) -> DataFrame:
     """``person_a, person_b, similarity`` of people who declared largely the same friends.
 
     The similarity is the Jaccard index. Candidates come from rare shared friends and not from MinHash
@@ -47,7 +51,7 @@ def approx_similar_friend_lists(friendships: DataFrame, min_similarity: float =
     """
     lists = declared_arcs(friendships).distinct().toDF("set_id", "member")
     pairs = similar_sets(lists, min_similarity, min_friends)
-    return pairs.selectExpr("set_a AS person_a", "set_b AS person_b", "overlap / (size_a + size_b - overlap) AS similarity")
+    return pairs.selectExpr("set_a AS person_a", "set_b AS person_b", f"{JACCARD_INDEX} AS similarity")
 
 
 def approx_unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
@@ -62,7 +66,9 @@ def approx_unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> D
         bits = " | ".join(f"(1L << int((pattern >> {6 * i}) & 63))" for i in range(BITS_PER_PAIR))
         complete = without_nulls(pairs.toDF("person_id", "friend_id"), "person_id", "friend_id")
         placed = complete.selectExpr(
-            "*", f"pmod(xxhash64(person_id, friend_id), {words}L) AS word", "xxhash64(1, person_id, friend_id) AS pattern"
+            "*",
+            f"pmod(xxhash64(person_id, friend_id), {words}L) AS word",
+            "xxhash64(1, person_id, friend_id) AS pattern",
         )
         return placed.selectExpr("word", "person_id", "friend_id", f"{bits} AS bits")
 

@@ -162,5 +162,6 @@ def _least_reachable(arcs: DataFrame, size: int, steps_per_save: int = 4) -> Dat
         if labels.where("changed").isEmpty():
             return labels
         onward = labels.selectExpr("id AS label", "forward", "label AS onward")
-        jumped = spread_join(labels, onward, ["label", "forward"], hot=hot_keys(labels, "label", "forward", row_count=size))
+        hot_labels = hot_keys(labels, "label", "forward", row_count=size)
+        jumped = spread_join(labels, onward, ["label", "forward"], hot=hot_labels)
         labels = jumped.selectExpr(*node, "onward AS label")

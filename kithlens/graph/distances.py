@@ -82,7 +82,9 @@ def _leaps(graph: Adjacency, unreached: DataFrame) -> DataFrame:
     """
     remaining = graph.of(unreached)
     passages = remaining.degrees().where("degree = 2").selectExpr("id", "true AS from_passage")
-    leaps = remaining.arcs().selectExpr("id", "neighbour AS via_id", "neighbour AS goal", "id AS came_from", "1 AS length")
+    leaps = remaining.arcs().selectExpr(
+        "id", "neighbour AS via_id", "neighbour AS goal", "id AS came_from", "1 AS length"
+    )
     leaps = spread_join(leaps, passages, "id", "left", graph.hot)
     leaps = spread_join(leaps, passages.toDF("goal", "goes_on"), "goal", "left", graph.hot)
     state, unfinished = RollingState(), None

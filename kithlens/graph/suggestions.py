@@ -17,7 +17,8 @@ from kithlens.operators.skew import HotKeys, hot_ids, spread_join
 from kithlens.session import shuffle_partitions
 from kithlens.storage.scratch import keeps_only_result, materialize
 
-# Someone is a hub when treating them as one saves at least this many chains.
+# A hub declared at least this many friends, and at least this many chains lead through them.
+HUB_FRIENDS = 256
 HUB_CHAINS = 5_000_000
 
 # This bounds the broadcast list of hubs. Chains through anyone else are all followed one by one.
@@ -25,12 +26,12 @@ MOST_HUBS = 4096
 
 
 @keeps_only_result
-def friend_suggestions(friendships: DataFrame, k: int = defaults.TOP_K, hub_chains: int = HUB_CHAINS) -> DataFrame:
+def friend_suggestions(friendships: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
     """``person_id, place, candidate_id, via_friends``: up to ``k`` undeclared friends of friends each."""
     graph = Adjacency.of_arcs(declared_arcs(friendships))
     declared = graph.arcs().toDF("person_id", "id")
     hot = hot_ids(declared, "person_id", "id")
-    hubs = materialize(_hubs(declared, hub_chains))
+    hubs = materialize(_hubs(declared))
     if hubs.isEmpty():
         return _suggest_directly(declared, graph, k, hot)
 
@@ -41,13 +42,13 @@ def friend_suggestions(friendships: DataFrame, k: int = defaults.TOP_K, hub_chai
     return direct.union(_suggest_in_circles(marked.where("circle IS NOT NULL"), circles, graph, k, hot))
 
 
-def _hubs(declared: DataFrame, hub_chains: int) -> DataFrame:
+def _hubs(declared: DataFrame) -> DataFrame:
     ends = declared.selectExpr("stack(2, person_id, 1D, 0D, id, 0D, 1D) AS (id, declares, is_declared)")
-    savings = ends.groupBy("id").agg(
-        F.expr("sum(declares) * sum(is_declared) AS chains"), F.expr("sum(declares + is_declared) AS arcs")
+    people = ends.groupBy("id").agg(
+        F.expr("sum(declares) AS friends"), F.expr("sum(declares) * sum(is_declared) AS chains")
     )
-    savings = savings.selectExpr("id", f"chains - arcs * least(64, {hub_chains} / 64) AS saved")
-    return top_k(savings.where(f"saved >= {hub_chains}"), "saved", MOST_HUBS, "id").select("id")
+    hubs = people.where(f"friends >= {HUB_FRIENDS} AND chains >= {HUB_CHAINS}")
+    return top_k(hubs, "chains", MOST_HUBS, "id").select("id")
 
 
 def _with_lists(declared: DataFrame, graph: Adjacency, hot: HotKeys) -> DataFrame:

@@ -36,4 +36,5 @@ def infer_country(profiles: DataFrame, friendships: DataFrame, steps: int = 2) -
 
     most_common = known.groupBy("code").count().agg(best_by("code", "count")).scalar()
     asked = people.where(~teaches).toDF("id", "known_code").join(guesses, "id", "left")
-    return asked.select(F.col("id").alias("page_id"), "known_code", F.coalesce("code", most_common).alias("predicted_code"))
+    predicted = F.coalesce("code", most_common).alias("predicted_code")
+    return asked.select(F.col("id").alias("page_id"), "known_code", predicted)

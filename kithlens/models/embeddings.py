@@ -27,5 +27,6 @@ def person_embeddings(friendships: DataFrame, dimensions: int = 32, steps: int =
             F.expr("max(if(own, pull, 0)) AS pull"), *(F.expr(f"sum({axis} * pull) AS {axis}") for axis in axes)
         )
         measured = sums.withColumn("length", F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"))
-        vectors = state.advance(measured.selectExpr("id", "pull", *(f"float({axis} / length) AS {axis}" for axis in axes)))
+        unit = [f"float({axis} / length) AS {axis}" for axis in axes]
+        vectors = state.advance(measured.selectExpr("id", "pull", *unit))
     return vectors.select(F.col("id").alias("person_id"), F.array(*axes).cast("array<double>").alias("embedding"))

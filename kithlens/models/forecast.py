@@ -43,8 +43,8 @@ def forecast_page_traffic(access_log: DataFrame, model_path: str, day: int = def
         .where("array_max(history) > 0")
     )
     windows = pages.selectExpr("history", f"explode(sequence(1, {TRAINING_DAYS})) AS start")
-    examples = _with_features(windows.selectExpr(f"slice(history, start, {WEEK}) AS week", f"history[start + {WEEK - 1}] AS next"))
-    save_model(pages.sparkSession, _least_absolute_error(examples), model_path)
+    weeks = windows.selectExpr(f"slice(history, start, {WEEK}) AS week", f"history[start + {WEEK - 1}] AS next")
+    save_model(pages.sparkSession, _least_absolute_error(_with_features(weeks)), model_path)
 
     latest = _with_features(pages.selectExpr("page_id", "actual", f"slice(history, -{WEEK}, {WEEK}) AS week"))
     forecasts = PipelineModel.load(model_path).transform(latest)

@@ -72,7 +72,8 @@ def predict_lost_interest(
     people = materialize(person_features(access_log, friendships, cutoff).join(outcomes, "person_id"))
     model = fit_classifier(people.where(~is_held_out("person_id")), list(FEATURES), "lost")
     save_model(people.sparkSession, model, model_path)
-    return with_probability(people.where(is_held_out("person_id")), model_path).select("person_id", "lost", "probability")
+    scored = with_probability(people.where(is_held_out("person_id")), model_path)
+    return scored.select("person_id", "lost", "probability")
 
 
 @keeps_only_result
@@ -80,4 +81,5 @@ def score_lost_interest(
     access_log: DataFrame, friendships: DataFrame, model_path: str, now: int = defaults.NOW
 ) -> DataFrame:
     """``person_id, probability``: a saved model's risk that each visitor loses interest from ``now`` on."""
-    return with_probability(person_features(access_log, friendships, now), model_path).select("person_id", "probability")
+    scored = with_probability(person_features(access_log, friendships, now), model_path)
+    return scored.select("person_id", "probability")

@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithlens.models import anomalies, country, embeddings, forecast, hidden_friends, lost_interest, recommender, segments
+from kithlens.models import (
+    anomalies,
+    country,
+    embeddings,
+    forecast,
+    hidden_friends,
+    lost_interest,
+    recommender,
+    segments,
+)
 from kithlens.sources.dataset import Dataset
 from kithlens.storage.scratch import scratch_path
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from kithlens.operators.groups import Groups, per_group
 from kithlens.operators.ranking import top_k_per_group
 from kithlens.operators.skew import hot_ids, hot_keys, spread_join
-from kithlens.session import concurrently, shuffle_partitions
+from kithlens.session import shuffle_partitions
 from kithlens.storage.scratch import keeps_only_result, materialize
 
 # The number of sets of one member that are held together in one row.
 BLOCK = 256
 
 PAIR_COLUMNS = ("set_a", "set_b", "overlap", "size_a", "size_b")
+JACCARD_INDEX = "overlap / (size_a + size_b - overlap)"
 
 
 def _in_cells(rows: DataFrame, block: int) -> DataFrame:
@@ -75,7 +76,8 @@ def overlapping_sets(members: DataFrame, min_overlap: int, block: int = BLOCK) -
     spreads = members.groupBy("member").agg(F.count("*").alias("spread"))
     widespread = materialize(spreads.where(f"spread > {block}"))
     sets = members.groupBy("set_id").agg(F.count("*").alias("size"))
-    held_back = min(min_overlap - 1, widespread_count := widespread.count())
+    widespread_count = widespread.count()
+    held_back = min(min_overlap - 1, widespread_count)
 
     pairing = members.withColumn("spread", F.lit(1))
     if widespread_count:
@@ -121,9 +123,8 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1, b
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    spark = members.sparkSession
     members = materialize(members)
-    hot_sets, hot_members = concurrently(spark, lambda: hot_keys(members, "set_id"), lambda: hot_keys(members, "member"))
+    hot_sets, hot_members = hot_keys(members, "set_id"), hot_keys(members, "member")
     # Thresholds are eased by a hair, so that floating-point error never discards a borderline pair.
     threshold = f"{min_similarity * (1 - 1e-9)!r}D"
 
@@ -131,10 +132,9 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1, b
         rows = sets.place(rows, ["spread", "member"], "place")
         return rows.withColumn("rest", F.expr("size - place + 1")).where(f"rest >= size * {threshold} AND spread > 1")
 
-    sets = members.groupBy("set_id").agg(
-        F.count("*").alias("size"),
-        *(F.expr(f"bit_xor(if((hash(member) & 1) = {i}, 1L << int(xxhash64(member) & 63), 0L)) AS bits{i}") for i in (0, 1)),
-    )
+    bit = "1L << int(xxhash64(member) & 63)"
+    bitmap = [F.expr(f"bit_xor(if((hash(member) & 1) = {word}, {bit}, 0L)) AS bits{word}") for word in (0, 1)]
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *bitmap)
     spreads = members.groupBy("member").agg(F.count("*").alias("spread"))
     described = spread_join(members, spreads, "member", hot=hot_members)
     described = spread_join(described, sets.where(f"size >= {min_size}"), "set_id", hot=hot_sets)
@@ -149,7 +149,7 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1, b
         .distinct()
     )
     overlaps = _count_overlaps(candidates, spread_join(members, sets, "set_id", hot=hot_sets), block)
-    return overlaps.where(F.expr("overlap / (size_a + size_b - overlap)") >= min_similarity).select(*PAIR_COLUMNS)
+    return overlaps.where(F.expr(JACCARD_INDEX) >= min_similarity).select(*PAIR_COLUMNS)
 
 
 def _count_overlaps(pairs: DataFrame, sized_members: DataFrame, block: int) -> DataFrame:

@@ -18,9 +18,9 @@ def input_file_audit(
 
 
 def audit_lines(lines: DataFrame, layout: Layout) -> DataFrame:
-    """Per file name, how the loaders would judge its lines. Wide lines are good ones with extra fields."""
-    judged = screen(parse_records(lines, layout, layout.required), layout)
-    return judged.groupBy(F.lit(layout.source).alias("source"), "file_name").agg(
+    """Per file name, how the loaders would classify its lines. Wide lines are good ones with extra fields."""
+    screened = screen(parse_records(lines, layout, layout.required), layout)
+    return screened.groupBy(F.lit(layout.source).alias("source"), "file_name").agg(
         F.expr("count(*) AS line_count"),
         F.expr(f"count_if(reason = '{EMPTY_LINE}') AS empty_lines"),
         F.expr(f"count_if(reason = '{SHORT_LINE}') AS short_lines"),

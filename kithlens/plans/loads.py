@@ -35,7 +35,9 @@ def read_access_log(spark: SparkSession, access_files: Paths, table_path: str, s
     return _load(spark, access_files, ACCESS_LOG, table_path, strict, access_day=day_of("access_time"))
 
 
-def _load(spark: SparkSession, paths: Paths, layout: Layout, table_path: str, strict: bool, **partitions: Column) -> DataFrame:
+def _load(
+    spark: SparkSession, paths: Paths, layout: Layout, table_path: str, strict: bool, **partitions: Column
+) -> DataFrame:
     table = Commits(spark, table_path)
     with scratch_scope():
         if delivery := new_delivery(spark, paths, table):

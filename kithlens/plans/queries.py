@@ -20,8 +20,8 @@ def users_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Report on the eight most visited pages and their owners."""
-    data = Dataset(spark, folder)
-    return reports.top_pages(spark, data.access_files, data.profile_files, scratch_path(spark), scratch_path(spark))
+    data, counts_path = Dataset(spark, folder), scratch_path(spark)
+    return reports.top_pages(spark, data.access_files, data.profile_files, counts_path, scratch_path(spark))
 
 
 def top_pages_with_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +37,8 @@ def pages_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def friend_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Report on how often each person is named as a friend."""
-    data = Dataset(spark, folder)
-    return reports.friend_counts(spark, data.friendship_files, data.profile_files, scratch_path(spark), scratch_path(spark))
+    data, counts_path = Dataset(spark, folder), scratch_path(spark)
+    return reports.friend_counts(spark, data.friendship_files, data.profile_files, counts_path, scratch_path(spark))
 
 
 def repeat_visitors(spark: SparkSession, folder: str) -> DataFrame:

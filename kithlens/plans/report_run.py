@@ -48,7 +48,7 @@ class ReportRun:
         return parse_records(read_lines(self._spark, source), layout, fields)
 
     def screen(self, source: Input, layout: Layout, required: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-        """Parse an input and judge its lines by the ``required`` fields, for ``tally`` or ``rows``."""
+        """Parse an input and check its lines by the ``required`` fields, for ``tally`` or ``rows``."""
         return screen(self.parse(source, layout, [*required, *also]), layout, required)
 
     def tally(self, lines: DataFrame, keys: Mapping[str, str], having: str = "true", **measures: Column) -> DataFrame:

@@ -26,7 +26,8 @@ class Delivery:
 
 def recorded_files(table: Commits) -> DataFrame:
     """``file_path, file_name`` of every file that a table has taken in."""
-    return table.spark.read.schema(FILES_SCHEMA).json([f"{table.folder(n)}/{FILES_FOLDER}" for n in table.numbers()])
+    lists = [f"{table.folder(number)}/{FILES_FOLDER}" for number in table.numbers()]
+    return table.spark.read.schema(FILES_SCHEMA).json(lists)
 
 
 def new_delivery(spark: SparkSession, paths: Paths, table: Commits, known_by: str = "file_path") -> Delivery | None:
@@ -36,8 +37,11 @@ def new_delivery(spark: SparkSession, paths: Paths, table: Commits, known_by: st
     that scan. Old text files are thus never opened, and no line is shuffled to find out its age.
     """
     unseen = list_files(spark, paths).join(recorded_files(table), known_by, "left_anti")
-    files = unseen.groupBy(known_by).agg(F.expr("min(struct(file_path, file_name)) AS file")).select("file.*").toArrow()
+    first_copies = unseen.groupBy(known_by).agg(F.expr("min(struct(file_path, file_name)) AS file"))
+    files = first_copies.select("file.*").toArrow()
     if not files.num_rows:
         return None
-    lines = read_lines(spark, paths).where(F.col("file_path").isin(files["file_path"].to_pylist()))
+    lines = read_lines(spark, paths)
+    for column in ("file_name", "file_path"):
+        lines = lines.where(F.col(column).isin(files[column].to_pylist()))
     return Delivery(spark.createDataFrame(files).coalesce(1), lines)

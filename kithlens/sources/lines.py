@@ -7,7 +7,9 @@ a path ending in ``.parquet`` that holds many delivered files as ``line_id, file
 from collections.abc import Sequence
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from kithlens.operators.relational import union_all
 from kithlens.storage import folders
@@ -15,9 +17,7 @@ from kithlens.storage import folders
 Paths = str | Sequence[str]
 
 ARCHIVE_SCHEMA = "line_id bigint, file_name string, raw_line string"
-ARCHIVE_COLUMNS = ("file_name AS file_path", "file_name", "line_id", "raw_line")
 FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_name")
-TEXT_COLUMNS = (*FILE_COLUMNS, "_metadata.file_block_start AS block_start", "value AS raw_line")
 
 
 def is_archive(path: str) -> bool:
@@ -25,6 +25,19 @@ def is_archive(path: str) -> bool:
     return str(path).rstrip("/").endswith(".parquet")
 
 
+def scan_text(reader: DataFrameReader | DataStreamReader, paths: Paths) -> DataFrame:
+    """The lines of text files, as a table or a stream."""
+    lines = reader.text(paths)
+    return lines.selectExpr(*FILE_COLUMNS, "_metadata.file_block_start AS block_start", "value AS raw_line")
+
+
+def scan_archive(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """The lines of one archive, as a table or a stream. Its files' paths lie under its own."""
+    lines = reader.schema(ARCHIVE_SCHEMA).parquet(path)
+    inside = F.concat(F.lit(f"{folders.qualified(lines.sparkSession, path)}/"), "file_name")
+    return lines.select(inside.alias("file_path"), "file_name", "line_id", "raw_line")
+
+
 def _by_format(spark: SparkSession, paths: Paths) -> tuple[list[str], list[str]]:
     """Text paths and archive paths, without those named twice or together with their folder."""
     named = [str(paths)] if isinstance(paths, (str, PathLike)) else [str(path) for path in paths]
@@ -43,20 +56,16 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     ``numbered_lines`` works out their number when it is needed.
     """
     texts, archives = _by_format(spark, paths)
-    parts = []
+    parts = [scan_archive(spark.read, path) for path in archives]
     if texts:
-        parts.append(spark.read.text(texts).selectExpr(*TEXT_COLUMNS))
-    if archives:
-        parts.append(spark.read.schema(ARCHIVE_SCHEMA).parquet(*archives).selectExpr(*ARCHIVE_COLUMNS))
+        parts.append(scan_text(spark.read, texts))
     return union_all(parts)
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
     """``file_path`` and ``file_name`` of an input's files. Text files are listed, not opened."""
     texts, archives = _by_format(spark, paths)
-    parts = []
+    parts = [scan_archive(spark.read, path).select("file_path", "file_name") for path in archives]
     if texts:
         parts.append(spark.read.format("binaryFile").load(texts).selectExpr(*FILE_COLUMNS))
-    if archives:
-        parts.append(read_lines(spark, archives).select("file_path", "file_name"))
     return union_all(parts).distinct()

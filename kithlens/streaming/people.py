@@ -36,16 +36,18 @@ def stream_unvisited_friends(
     friendships: DataFrame, access_log: DataFrame, table_path: str, every: str | None = None
 ) -> DataFrame:
     """Keep the list of never-visited friends, whichever of a friendship and a visit arrives first."""
-    table = KeyedTable(friendships.sparkSession, table_path, "person_id bigint, friend_id bigint", ["person_id", "friend_id"])
+    schema = "person_id bigint, friend_id bigint"
+    table = KeyedTable(friendships.sparkSession, table_path, schema, ["person_id", "friend_id"])
     declared = pair_status(friendships, access_log).where("declared")
     return maintain(declared.selectExpr("person_id", "page_id AS friend_id", "visited AS removed"), table, every=every)
 
 
 def stream_repeat_visitors(access_log: DataFrame, table_path: str, every: str | None = None) -> DataFrame:
-    """Keep every visitor's accesses and different pages, and return those for whom the two differ.
+    """Keep the list of people who opened some page more than once.
 
-    The stream's state has one row per person and page, and one per person. A page is new to a person
-    when the first and the latest batch that held the pair are the same.
+    The stream's state has one count per person and page, and one per person. For someone on the list,
+    the pages first seen in a batch are added to the stored number. Anyone else had no repeat before
+    the batch, so their different pages are their accesses less the repeats that it shows.
     """
     schema = "person_id bigint, accesses bigint, distinct_pages bigint"
     table = KeyedTable(access_log.sparkSession, table_path, schema, ["person_id"])
@@ -59,12 +61,15 @@ def stream_repeat_visitors(access_log: DataFrame, table_path: str, every: str |
 
     def changes(updated: DataFrame) -> DataFrame:
         people = updated.groupBy("person_id").agg(
-            F.max("accesses").alias("accesses"), F.expr("count_if(is_new AND page_id IS NOT NULL) AS new_pages")
+            F.expr("count_if(is_new AND page_id IS NOT NULL) AS new_pages"),
+            F.expr("sum(if(page_id IS NULL, 0, accesses - 1)) AS repeats"),
+            F.expr("max(accesses) AS accesses"),
         )
         known = people.join(table.read().drop("accesses"), "person_id", "left")
-        return known.selectExpr("person_id", "accesses", "coalesce(distinct_pages, 0) + new_pages AS distinct_pages")
+        pages = "coalesce(distinct_pages + new_pages, accesses - repeats) AS distinct_pages"
+        return having_repeats(known.selectExpr("person_id", "accesses", pages))
 
-    return having_repeats(maintain(totals, table, changes, every))
+    return maintain(totals, table, changes, every)
 
 
 def stream_above_average_users(
@@ -77,7 +82,9 @@ def stream_above_average_users(
     """
     table = KeyedTable(friendships.sparkSession, table_path, "person_id bigint, friend_count bigint", ["person_id"])
     profile_rows = profiles.count()
-    counts = friendships.rollup("person_id").agg(F.count("*").alias("friend_count"), F.expr("grouping_id() = 1 AS is_total"))
+    counts = friendships.rollup("person_id").agg(
+        F.count("*").alias("friend_count"), F.expr("grouping_id() = 1 AS is_total")
+    )
 
     def changes(updated: DataFrame) -> DataFrame:
         updated = materialize(updated)

@@ -7,23 +7,28 @@ from pyspark.sql.streaming import DataStreamReader
 
 from kithlens.session import settings
 from kithlens.sources.layouts import Layout
-from kithlens.sources.lines import ARCHIVE_COLUMNS, ARCHIVE_SCHEMA, TEXT_COLUMNS, is_archive
+from kithlens.sources.lines import is_archive, scan_archive, scan_text
 from kithlens.storage import folders
 from kithlens.storage.scratch import scratch_scope
 from kithlens.storage.tables import Commits, KeyedTable
 
 CHECKPOINT_FOLDER = "_checkpoint"
 
-# State is never evicted, so it is kept on disk, and each batch uploads only what it changed.
+# State is never evicted, so it is kept on disk and each batch uploads only what it changed.
+# Where the session sets one of these options itself, its value stands.
 STATE_OPTIONS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    return spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
+    # By default Spark skips a newly arrived file whose timestamp is a week behind the newest it has seen.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def watch_table(spark: SparkSession, folder: str, layout: Layout, files_per_batch: int | None = None) -> DataFrame:
@@ -33,10 +38,8 @@ def watch_table(spark: SparkSession, folder: str, layout: Layout, files_per_batc
 
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines that arrive in a folder of text files, or in a line archive."""
-    reader = _reader(spark, files_per_batch)
-    if is_archive(folder):
-        return reader.schema(ARCHIVE_SCHEMA).parquet(folder).selectExpr(*ARCHIVE_COLUMNS)
-    return reader.text(folder).selectExpr(*TEXT_COLUMNS)
+    scan = scan_archive if is_archive(folder) else scan_text
+    return scan(_reader(spark, files_per_batch), folder)
 
 
 def run_stream(
@@ -61,7 +64,7 @@ def run_stream(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-    with settings(spark, STATE_OPTIONS):
+    with settings(spark, {key: spark.conf.get(key, value) for key, value in STATE_OPTIONS.items()}):
         query = writer.foreachBatch(on_batch).trigger(**trigger).start()
     try:
         query.awaitTermination()

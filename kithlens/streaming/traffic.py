@@ -98,7 +98,11 @@ def stream_visit_sessions(
     def changes(batch: DataFrame) -> DataFrame:
         stretches = materialize(
             batch.groupBy("person_id", period_of("access_time", gap).alias("period"))
-            .agg(F.expr("min(access_time) AS start_time"), F.expr("max(access_time) AS end_time"), F.expr("count(*) AS accesses"))
+            .agg(
+                F.min("access_time").alias("start_time"),
+                F.max("access_time").alias("end_time"),
+                F.count("*").alias("accesses"),
+            )
             .drop("period")
         )
         stored = sessions.read(matching=stretches.select("person_id")).withColumn("stored_start", F.col("start_time"))

@@ -21,7 +21,8 @@ TABLE_FIELDS = {
 
 
 def arrow_table(rows, fields):
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[fields[name]]) for i, name in enumerate(fields)})
+    schema = pa.schema({name: ARROW_TYPES[sql_type] for name, sql_type in fields.items()})
+    return pa.Table.from_pylist([dict(zip(fields, row)) for row in rows], schema)
 
 
 def write_dataset(folder, **tables):
@@ -98,9 +99,10 @@ def _as_line(row, chance):
     fields = ["" if value is None else str(value) for value in row]
     if chance.random() < 0.15:
         at = chance.randrange(len(fields))
-        spellings = ["+{}", "00{}", " {}", "{} ", "{}.0", '"{}"', "﻿{}", "n/a", "2147483648", "9" * 20, "٣", "-"]
+        spellings = ["+{}", "00{}", " {}", "{} ", "{}.0", '"{}"', "\ufeff{}", "n/a", "2147483648", "9" * 20, "٣", "-"]
         fields[at] = chance.choice(spellings).format(fields[at])
     line = ",".join(fields)
     if chance.random() < 0.1:
-        return chance.choice(["", "   ", ",,,,", line + ",", line + ",x,y", ";".join(fields), ",".join(fields[:3]), fields[0]])
+        cut_short = [",".join(fields[:3]), fields[0]]
+        return chance.choice(["", "   ", ",,,,", line + ",", line + ",x,y", ";".join(fields), *cut_short])
     return line

@@ -15,7 +15,7 @@ def rows_of(table):
 
 def bag(rows):
     """A multiset of tuples, with floats cut to twelve significant digits."""
-    return Counter(tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(float(f"{cell:.12g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
 def database(dataset):

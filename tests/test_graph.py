@@ -6,7 +6,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from kithlens.graph import cores
+from kithlens.graph import cores, suggestions
 from kithlens.graph.bridges import bridge_people
 from kithlens.graph.communities import friend_communities
 from kithlens.graph.components import connected_groups, strongly_connected_groups
@@ -122,8 +122,10 @@ def test_friend_communities(spark, pairs):
 
 
 @pytest.mark.parametrize("hub_chains", [10**9, 500, 12], ids=["no hub", "one hub", "many hubs"])
-def test_friend_suggestions_do_not_depend_on_who_counts_as_a_hub(spark, pairs, hub_chains):
-    result = friend_suggestions(friendships_of(spark, pairs), k=4, hub_chains=hub_chains)
+def test_friend_suggestions_do_not_depend_on_who_counts_as_a_hub(spark, pairs, monkeypatch, hub_chains):
+    monkeypatch.setattr(suggestions, "HUB_FRIENDS", 2)
+    monkeypatch.setattr(suggestions, "HUB_CHAINS", hub_chains)
+    result = friend_suggestions(friendships_of(spark, pairs), k=4)
     assert rows_of(result) == bag(plain_graphs.suggestions(pairs, k=4))
 
 

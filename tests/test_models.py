@@ -68,7 +68,8 @@ def test_friendship_from_visits(data, tmp_path):
     pairs, declared = ask(data.folder, sql), set(ask(data.folder, "SELECT person_id, friend_id FROM friendships"))
 
     def predict(friendships, name):
-        return sorted(predict_friendship_from_visits(data.access_log, friendships, data.profiles, f"{tmp_path}/{name}").collect())
+        scored = predict_friendship_from_visits(data.access_log, friendships, data.profiles, str(tmp_path / name))
+        return sorted(scored.collect())
 
     rows = predict(data.friendships, "a")
     assert [row[:3] for row in rows] == [(a, b, (a, b) in declared) for a, b, _ in pairs]

@@ -124,7 +124,8 @@ def all_pairs(sets):
 
 
 def members_of(spark, sets):
-    return spark.createDataFrame([(i, m) for i, members in sets.items() for m in members], "set_id bigint, member bigint")
+    rows = [(set_id, member) for set_id, members in sets.items() for member in members]
+    return spark.createDataFrame(rows, "set_id bigint, member bigint")
 
 
 @pytest.mark.parametrize(("min_overlap", "block"), [(1, 8), (3, 8), (4, 20), (3, 256)])

@@ -28,7 +28,8 @@ SPELLINGS = {
     "0" * 30 + "7": 7,
     "9223372036854775807": 2**63 - 1,
     "-9223372036854775808": -(2**63),
-    **dict.fromkeys(["9223372036854775808", "", "+", " 7", "7 ", "7\n", "7.0", "7.", "1e3", "７", "﻿7", '"7"', "+-7"]),
+    **dict.fromkeys(["9223372036854775808", "", "+", " 7", "7 ", "7\n", "7.0", "7.", "1e3", "+-7"]),
+    **dict.fromkeys(["７", "\ufeff7", '"7"']),
 }
 
 
@@ -78,7 +79,8 @@ def test_a_tally_reads_its_file_once_and_numbers_the_rejects(spark, tmp_path, ti
 def test_each_source_gets_its_own_layout(spark, tmp_path):
     path = write_text(tmp_path / "feed.csv", ["1,2,3,4,5"])
     tables = read_sources(spark, dict.fromkeys(["profiles", "friendships", "access_log"], path))
-    assert [tuple(table.first()) for table in tables.values()] == [(1, "2", "3", 4, "5"), (1, 2, 3, "4"), (1, 2, 3, 4, 5)]
+    records = [tuple(table.first()) for table in tables.values()]
+    assert records == [(1, "2", "3", 4, "5"), (1, 2, 3, "4"), (1, 2, 3, 4, 5)]
 
 
 def test_counts_survive_a_trip_through_text_and_damage_is_noticed(spark, tmp_path):
@@ -91,7 +93,8 @@ def test_counts_survive_a_trip_through_text_and_damage_is_noticed(spark, tmp_pat
 
 def test_the_fourth_field_tells_accesses_from_friendships(spark, tmp_path):
     fourth = ["3", "+3", "003", "work", "2147483648", " 3 ", ""]
-    feed = write_text(tmp_path / "feed.csv", [*(f"0,{i},9,{text}" for i, text in enumerate(fourth)), "0,7,9", "0,x,9,3"])
+    lines = [f"0,{i},9,{text}" for i, text in enumerate(fourth)]
+    feed = write_text(tmp_path / "feed.csv", [*lines, "0,7,9", "0,x,9,3"])
     routed = route_by_field_type(spark, feed, str(tmp_path / "out"))
     assert rows_of(routed) == bag(("access" if i < 3 else "friendship", i, 9) for i in range(8))
     assert rows_of(read_rejected(spark, str(tmp_path / "out")).select("line_id", "raw_line")) == bag([(9, "0,x,9,3")])
@@ -100,12 +103,14 @@ def test_the_fourth_field_tells_accesses_from_friendships(spark, tmp_path):
 def test_a_comma_tells_profiles_from_counts(spark, tmp_path):
     feed = write_text(tmp_path / "feed", ["1,Ada,B", "2\t15", "3,Tab\tby", "4", "5\t6,7", "6;Ada"])
     routed = route_by_delimiter(spark, feed, str(tmp_path / "out"))
-    assert rows_of(routed) == bag([("profile", 1, "Ada"), ("count", 2, "15"), ("profile", 3, "Tab\tby"), ("count", 4, None)])
+    expected = [("profile", 1, "Ada"), ("count", 2, "15"), ("profile", 3, "Tab\tby"), ("count", 4, None)]
+    assert rows_of(routed) == bag(expected)
     assert read_rejected(spark, str(tmp_path / "out")).count() == 2
 
 
 def test_the_audit_puts_each_line_in_the_first_class_that_fits(spark, tmp_path):
-    path = write_text(tmp_path / "any.csv", ["", " ", "1,2,3", "1,2,3,4", "1,2,3,4,5", "1,2,3,4,5,", "1,2,3,2147483648,5"])
+    lines = ["", " ", "1,2,3", "1,2,3,4", "1,2,3,4,5", "1,2,3,4,5,", "1,2,3,2147483648,5"]
+    path = write_text(tmp_path / "any.csv", lines)
     assert rows_of(input_file_audit(spark, path, path, path)) == bag(
         [
             ("profiles", "any.csv", 7, 1, 2, 1, 3, 1),

@@ -6,7 +6,7 @@ from kithlens.plans import exports, loads, merges
 from kithlens.session import settings
 from kithlens.sources.rejects import RejectedLineError, read_rejected
 from kithlens.storage import folders
-from tests.networks import access_log_of, friendships_of, profiles_of, write_text
+from tests.networks import access_log_of, friendships_of, profiles_of, write_dataset, write_text
 from tests.support import bag, failing_once, rows_of, text_lines
 
 
@@ -62,6 +62,12 @@ def test_saved_counts_take_each_file_name_once(spark, tmp_path, monkeypatch):
     assert read_rejected(spark, f"{counts}/commit=*").count() == 1
 
 
+def test_a_file_in_two_archives_is_counted_once(spark, tmp_path):
+    write_dataset(tmp_path, access_lines=[(1, "a.csv", "0,0,1")], profile_lines=[(1, "a.csv", "0,0,1")])
+    archives = [str(tmp_path / "access_lines.parquet"), str(tmp_path / "profile_lines.parquet")]
+    assert rows_of(merges.merge_saved_counts(spark, archives, str(tmp_path / "counts"))) == bag([(1, 1)])
+
+
 @pytest.mark.parametrize("order", ["ab", "bab"])
 def test_the_last_delivered_profile_wins_in_any_merge_order(spark, tmp_path, order):
     files = {
@@ -70,7 +76,8 @@ def test_the_last_delivered_profile_wins_in_any_merge_order(spark, tmp_path, ord
     }
     for name in order:
         table = merges.upsert_profiles(spark, files[name], str(tmp_path / "table"))
-    assert rows_of(table) == bag([(1, "Ada", "B", 1, "golf", 2), (2, None, None, 3, None, 1), (3, "Cy", "B", 1, "judo", 3)])
+    expected = [(1, "Ada", "B", 1, "golf", 2), (2, None, None, 3, None, 1), (3, "Cy", "B", 1, "judo", 3)]
+    assert rows_of(table) == bag(expected)
 
 
 def test_a_stopped_upsert_leaves_the_previous_profiles(spark, tmp_path, monkeypatch):

@@ -1,5 +1,6 @@
 """The streams give their SQL definition's answer after every batch, across restarts and crashes."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -87,7 +88,8 @@ def test_a_late_access_joins_two_sessions_and_an_earlier_one_moves_the_start(spa
 
 
 def test_the_rising_mean_overtakes_someone_who_did_nothing(spark, tmp_path):
-    inbox, job = Inbox(spark, tmp_path, [(i, None, None, None, None) for i in range(2)]), people.stream_above_average_users
+    two_profiles = [(page_id, None, None, None, None) for page_id in range(2)]
+    inbox, job = Inbox(spark, tmp_path, two_profiles), people.stream_above_average_users
     inbox.deliver(friendships=[(0, 1, 9, None)] * 2)
     assert inbox.catch_up(job) == bag([(1, 2)])
     inbox.deliver(friendships=[(0, None, 9, None)] * 2)
@@ -105,6 +107,22 @@ def test_text_files_are_ingested_once_with_their_rejects_kept(spark, tmp_path):
     assert rows_of(rejected.select("line_id", "reason")) == bag([(3, "not an integer: access_type")])
 
 
+def test_a_file_with_an_old_timestamp_is_not_skipped(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path), people.stream_inactive_users
+    inbox.deliver(access_log=accesses((1, 9, 5)))
+    assert inbox.catch_up(job) == bag([(1, 5, 999_995)])
+    inbox.deliver(access_log=accesses((1, 9, 900_000)))
+    os.utime(inbox.watched("access_log") / "2.parquet", (1000, 1000))
+    assert inbox.catch_up(job) == bag([])
+
+
+def test_a_repeat_is_noticed_across_batches(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path), people.stream_repeat_visitors
+    for pages, expected in (([7, 8, 9], []), ([7, 10], [(1, 5, 4)]), ([8, 11, 11], [(1, 8, 5)])):
+        inbox.deliver(access_log=accesses(*((1, page, None) for page in pages)))
+        assert inbox.catch_up(job) == bag(expected)
+
+
 def test_a_table_that_has_lost_its_checkpoint_is_refused(spark, tmp_path):
     write_text(tmp_path / "table" / "commit=0" / "_SUCCESS", [])
     with pytest.raises(FileExistsError, match="checkpoint"):
