@@ -4,14 +4,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer is an optional sign and ASCII digits. A plain cast would also accept padding.
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+# Overlong numbers are turned away here because a cast that overflows is very slow.
+INTEGER_PATTERNS = {"int": r"\A[+-]?0*[0-9]{1,10}\z", "bigint": r"\A[+-]?0*[0-9]{1,19}\z"}
 
 
 def typed_field(text: Column, sql_type: str) -> Column:
     """Read a raw field as ``string``, ``int`` or ``bigint``; null if it is empty or does not fit."""
     if sql_type == "string":
         return F.nullif(text, F.lit(""))
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(sql_type))
+    return F.when(text.rlike(INTEGER_PATTERNS[sql_type]), text.try_cast(sql_type))
 
 
 def as_text(column: str) -> Column:
