@@ -21,7 +21,7 @@ def access_counts(access_log: DataFrame) -> DataFrame:
 
 
 def page_view_counts(access_log: DataFrame) -> DataFrame:
-    """``page_id, accesses, visitors``: traffic and exact audience of every visited page."""
+    """``page_id, accesses, visitors``: how often, and by how many different people, each page was opened."""
     return (
         visits(access_log, "page_id")
         .groupBy("page_id")
@@ -80,7 +80,7 @@ def having_repeats(counts: DataFrame) -> DataFrame:
 
 
 def repeat_visitors(access_log: DataFrame) -> DataFrame:
-    """People with favorites: those who opened some page more than once."""
+    """The visitors who went back to a page, with their ``accesses`` and ``distinct_pages``."""
     return having_repeats(visit_counts(access_log))
 
 

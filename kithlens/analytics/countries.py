@@ -28,7 +28,7 @@ def top_pages_per_country(access_log: DataFrame, profiles: DataFrame, k: int = d
 def country_engagement(
     profiles: DataFrame, access_log: DataFrame, now: int = defaults.NOW, days: float = defaults.IDLE_DAYS
 ) -> DataFrame:
-    """Per country, how many people are active, have lost interest or never came, and their accesses."""
+    """Each country's members, split into active, inactive and never seen, and the accesses they made."""
     browsing = (
         visits(access_log, "person_id")
         .groupBy("person_id")

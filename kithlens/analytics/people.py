@@ -22,7 +22,7 @@ def engagement_status(now: int, days: float) -> Column:
 def inactive_user_profiles(
     profiles: DataFrame, access_log: DataFrame, now: int = defaults.NOW, days: float = defaults.IDLE_DAYS
 ) -> DataFrame:
-    """All profile rows of the people who lost interest, for a win-back campaign."""
+    """All profile rows of visitors who have been idle for ``days``, as a mailing list to bring them back."""
     return profiles_in(profiles, idle_at_least(last_access(access_log), now, days).select("person_id"))
 
 

@@ -10,162 +10,162 @@ from kithlens.sources.dataset import Dataset
 
 
 def page_view_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Accesses and exact number of visitors of every visited page."""
+    """Counts each page's accesses and different visitors, to tell wide reach from heavy use."""
     return activity.page_view_counts(Dataset(spark, folder).access_log)
 
 
 def visit_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much, how widely and how recently each visitor browsed."""
+    """Measures how much, how widely and how recently each visitor browsed."""
     return activity.visit_stats(Dataset(spark, folder).access_log)
 
 
 def person_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    """Everyone's friends declared and times named as a friend, side by side."""
+    """Sets friendships made beside friendships received, to tell the outgoing from the popular."""
     data = Dataset(spark, folder)
     return degrees.person_degrees(data.friendships, data.profiles)
 
 
 def mean_degree(spark: SparkSession, folder: str) -> DataFrame:
-    """The size of the network and its average number of friends per profile."""
+    """Gives friendships per profile, the yardstick for being above average."""
     data = Dataset(spark, folder)
     return degrees.mean_degree(data.friendships, data.profiles)
 
 
 def degree_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """How many people have each friend count, in both directions."""
+    """Draws the histogram of friend counts each way, to show how little the mean says."""
     data = Dataset(spark, folder)
     return degrees.degree_distribution(data.friendships, data.profiles)
 
 
 def interactions(spark: SparkSession, folder: str) -> DataFrame:
-    """All friendships and accesses as one person-to-page feed."""
+    """Stacks friendships and accesses as person-to-page rows, for jobs that treat both as contact."""
     data = Dataset(spark, folder)
     return contacts.interactions(data.friendships, data.access_log)
 
 
 def pair_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each person in contact with a page befriended it, opened it, or both."""
+    """Marks each person and page in contact as befriended, opened or both."""
     data = Dataset(spark, folder)
     return contacts.pair_status(data.friendships, data.access_log)
 
 
 def visited_non_friends(spark: SparkSession, folder: str) -> DataFrame:
-    """Visits between people of whom neither declared the other."""
+    """Counts visits between people with no friendship either way, a sign of new interest."""
     data = Dataset(spark, folder)
     return contacts.visited_non_friends(data.access_log, data.friendships)
 
 
 def page_audience_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's traffic from its owner, friends, strangers and unknown visitors."""
+    """Shows whether a page lives on its owner, friends, strangers or anonymous visitors."""
     data = Dataset(spark, folder)
     return contacts.page_audience_mix(data.access_log, data.friendships)
 
 
 def friend_attention(spark: SparkSession, folder: str) -> DataFrame:
-    """How many of their friends each person neglects, and how many have lost interest."""
+    """Measures how stale each friend list is: friends never visited and friends gone idle."""
     data = Dataset(spark, folder)
     return contacts.friend_attention(data.friendships, data.access_log)
 
 
 def returned_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """How often and how quickly each person returns a visit."""
+    """Measures courtesy: the visits that an owner answers within a day, and the mean delay."""
     return contacts.returned_visits(Dataset(spark, folder).access_log)
 
 
 def one_profile_per_id(spark: SparkSession, folder: str) -> DataFrame:
-    """One profile per id, with the number of rows and versions it stands for."""
+    """Picks a single profile row for each id, and flags ids whose rows disagree."""
     return profiles.one_profile_per_id(Dataset(spark, folder).profiles)
 
 
 def nationality_hobby_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Hobbies by nationality with subtotals, ignoring padding and case."""
+    """Cross-tabulates cleaned nationalities and hobbies with subtotals, to compare tastes."""
     return profiles.nationality_hobby_totals(Dataset(spark, folder).profiles)
 
 
 def inactive_user_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The full profiles of the people who lost interest."""
+    """Fetches all profile rows of idle visitors, as a mailing list to bring them back."""
     data = Dataset(spark, folder)
     return people.inactive_user_profiles(data.profiles, data.access_log)
 
 
 def enriched_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Every access with its visitor's and its page owner's name and nationality."""
+    """Spells out who visited whom in every access, for readers of the raw log."""
     data = Dataset(spark, folder)
     return people.enriched_access_log(data.access_log, data.profiles)
 
 
 def inactive_famous_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Well-connected people who lost interest, and the visits they have missed."""
+    """Finds sociable members gone idle and the visits they have missed, as the first to win back."""
     data = Dataset(spark, folder)
     return people.inactive_famous_users(data.friendships, data.profiles, data.access_log)
 
 
 def ids_without_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The ids that friendships or accesses use but that have no profile."""
+    """Checks integrity: ids that are in use but unknown to the profiles, and where they occur."""
     data = Dataset(spark, folder)
     return people.ids_without_profile(data.profiles, data.friendships, data.access_log)
 
 
 def top_pages_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """The eight pages that each country's people visit most."""
+    """Ranks the top eight pages for visitors from each country, for local front pages."""
     data = Dataset(spark, folder)
     return countries.top_pages_per_country(data.access_log, data.profiles)
 
 
 def country_engagement(spark: SparkSession, folder: str) -> DataFrame:
-    """Active, inactive and never-seen people per country."""
+    """Compares countries by their active, idle and never-seen members."""
     data = Dataset(spark, folder)
     return countries.country_engagement(data.profiles, data.access_log)
 
 
 def country_flows(spark: SparkSession, folder: str) -> DataFrame:
-    """Friendships and visits from each country to each other."""
+    """Builds the country-to-country matrix of friendships and visits, to see cross-border ties."""
     data = Dataset(spark, folder)
     return countries.country_flows(data.profiles, data.friendships, data.access_log)
 
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily traffic with active, new and last-seen people."""
+    """Gives each day's key figures: accesses, visitors, pages, arrivals and departures."""
     return timeline.daily_activity(Dataset(spark, folder).access_log)
 
 
 def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
-    """The share of each day's newcomers who are back on later days."""
+    """Follows first-time visitors day by day, to see how many keep coming."""
     return timeline.retention_cohorts(Dataset(spark, folder).access_log)
 
 
 def trending_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's eight pages with the largest rise in traffic."""
+    """Spots fads: per day, the eight pages that gained most since yesterday."""
     return timeline.trending_pages(Dataset(spark, folder).access_log)
 
 
 def comebacks(spark: SparkSession, folder: str) -> DataFrame:
-    """Every return after five or more idle days, and the page returned to."""
+    """Finds returns after five or more idle days, and the page that brought the person back."""
     return timeline.comebacks(Dataset(spark, folder).access_log)
 
 
 def peak_visit_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Each visitor's busiest minute, to spot scripts."""
+    """Finds the most accesses each visitor made in 60 seconds, which gives scripts away."""
     return timeline.peak_visit_rate(Dataset(spark, folder).access_log)
 
 
 def visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Each person's accesses cut into browsing sessions."""
+    """Groups a visitor's accesses into sittings that end after half an hour of silence."""
     return sessions.visit_sessions(Dataset(spark, folder).access_log)
 
 
 def page_transitions(spark: SparkSession, folder: str) -> DataFrame:
-    """Where visitors go next from each page."""
+    """Counts the steps from page to page within sessions, as a map of navigation."""
     return sessions.page_transitions(Dataset(spark, folder).access_log)
 
 
 def favorite_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each repeat visitor's favorite pages in order, with their share of attention."""
+    """Ranks the pages that each person returned to, with their share of that person's browsing."""
     return favorites.favorite_pages(Dataset(spark, folder).access_log)
 
 
 def shared_favorites(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of pages that are favorites of at least three of the same people."""
+    """Links pages that three or more people keep returning to, for see-also lists."""
     return favorites.shared_favorites(Dataset(spark, folder).access_log)
 
 

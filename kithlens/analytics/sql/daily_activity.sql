@@ -1,4 +1,4 @@
--- Daily traffic with active, new and last-seen people.
+-- Each day's accesses, visitors, pages, arrivals and departures.
 WITH timed AS (
     SELECT by_who, what_page, floor(access_time / 86400)::BIGINT AS access_day
     FROM access_log WHERE access_time IS NOT NULL

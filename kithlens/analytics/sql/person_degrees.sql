@@ -1,4 +1,4 @@
--- Everyone's friends declared and times named as a friend.
+-- Everyone's friendships made and friendships received.
 WITH everyone AS (
     SELECT id FROM (SELECT page_id AS id FROM profiles UNION SELECT unnest([person_id, friend_id]) FROM friendships)
     WHERE id IS NOT NULL

@@ -1,4 +1,4 @@
--- The number and share of each day's newcomers who are back on later days.
+-- Of the people first seen on a day, the number and share seen on each later one.
 WITH timed AS (
     SELECT by_who, what_page, floor(access_time / 86400)::BIGINT AS access_day
     FROM access_log WHERE access_time IS NOT NULL

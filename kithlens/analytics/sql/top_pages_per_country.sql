@@ -1,4 +1,4 @@
--- The eight pages that each country's people visit most.
+-- The top eight pages for visitors from each country.
 WITH countries AS (
     SELECT page_id AS id, min(country_code) AS country_code FROM profiles GROUP BY 1
 )

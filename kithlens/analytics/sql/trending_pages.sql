@@ -1,4 +1,4 @@
--- Each day's eight pages with the largest rise in accesses.
+-- Per day, the eight pages that gained most since yesterday.
 WITH timed AS (
     SELECT by_who, what_page, floor(access_time / 86400)::BIGINT AS access_day
     FROM access_log WHERE access_time IS NOT NULL

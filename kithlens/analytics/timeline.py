@@ -1,4 +1,4 @@
-"""Activity over time. Negative and future times count as they are.
+"""Activity over time. Times before 0 or after now are not corrected.
 
 Accesses are first aggregated into periods. A window over one person or page then holds one row per
 period, so its size follows the length of the log in time and not the traffic of a crawler.
@@ -41,7 +41,7 @@ def daily_activity(access_log: DataFrame) -> DataFrame:
 
 
 def retention_cohorts(access_log: DataFrame) -> DataFrame:
-    """The number and share of each day's newcomers who are back ``day_offset`` days later."""
+    """Of the people first seen on ``cohort_day``, the number and share seen ``day_offset`` days later."""
     returning = (
         _by_day(access_log, "person_id")
         .select("person_id", "access_day")

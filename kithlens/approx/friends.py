@@ -44,7 +44,7 @@ def _widened(graph: Adjacency, reach: DataFrame, nearer: str, name: str) -> Data
 def approx_similar_friend_lists(
     friendships: DataFrame, min_similarity: float = 0.5, min_friends: int = 10
 ) -> DataFrame:
-    """``person_a, person_b, similarity`` of people who declared largely the same friends.
+    """``person_a, person_b, similarity`` of people whose friend lists mostly agree.
 
     The similarity is the Jaccard index. Candidates come from rare shared friends and not from MinHash
     bands, which a famous friend would flood; on lists this short that is cheaper and misses no pair.

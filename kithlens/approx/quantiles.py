@@ -1,4 +1,4 @@
-"""Percentiles of per-person measures, for choosing better thresholds than the mean or five days."""
+"""Percentiles of per-person measures, which show where to set the reports' thresholds."""
 
 from collections.abc import Sequence
 

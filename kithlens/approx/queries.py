@@ -8,44 +8,44 @@ from kithlens.storage.scratch import scratch_path
 
 
 def approx_page_audience(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of each page's number of different visitors."""
+    """Sketches each page's different visitors in one shuffle."""
     return audiences.approx_page_audience(Dataset(spark, folder).access_log)
 
 
 def approx_heavy_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The pages that draw at least 0.2% of all traffic."""
+    """Sketches the pages with 0.2% or more of the traffic, in fixed memory."""
     return audiences.approx_heavy_pages(Dataset(spark, folder).access_log)
 
 
 def approx_audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of the visitors that each two of the eight top pages share."""
+    """Sketches the audiences of the top eight pages, to see how far they coincide."""
     return audiences.approx_audience_overlap(Dataset(spark, folder).access_log)
 
 
 def approx_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Percentiles of friend counts, activity and idle time."""
+    """Sketches how friend counts, accesses and idle time are distributed, to help set thresholds."""
     data = Dataset(spark, folder)
     return quantiles.approx_activity_quantiles(data.friendships, data.access_log)
 
 
 def approx_friend_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimate of the people within two and three friendships of each person."""
+    """Sketches how far word from each person could travel in two and three steps."""
     return friends.approx_friend_reach(Dataset(spark, folder).friendships)
 
 
 def approx_similar_friend_lists(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of people who declared largely the same friends."""
+    """Pairs people whose friend lists mostly agree, which hints at duplicate accounts."""
     return friends.approx_similar_friend_lists(Dataset(spark, folder).friendships)
 
 
 def approx_unvisited_friends(spark: SparkSession, folder: str) -> DataFrame:
-    """A list of never-visited friends that may miss a few but is never wrong."""
+    """Lists neglected friendships through a Bloom filter, which omits a few and invents none."""
     data = Dataset(spark, folder)
     return friends.approx_unvisited_friends(data.friendships, data.access_log)
 
 
 def approx_rolling_active_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily and five-day active people, estimated from small saved daily summaries."""
+    """Saves a visitor sketch per day, and merges them into one-day and five-day audiences."""
     summary_path = scratch_path(spark)
     audiences.save_daily_visitors(Dataset(spark, folder).access_log, summary_path)
     return audiences.approx_rolling_active_users(spark, summary_path)

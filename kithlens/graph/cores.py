@@ -1,4 +1,4 @@
-"""Core numbers: how deep each person sits in the densely connected part of the network.
+"""Core numbers, which tell the dense heart of the network from its fringe.
 
 Everyone holds an upper bound, at first their degree. Replacing it by the h-index of the neighbours'
 bounds converges to the core number (Montresor, De Pellegrini and Miorandi, 2013). That step sends

@@ -1,4 +1,4 @@
-"""PageRank: fame that weighs who names a person as a friend, not just how many do."""
+"""PageRank over the friendships: being befriended by someone famous counts for more."""
 
 from itertools import count
 

@@ -7,54 +7,54 @@ from kithlens.sources.dataset import Dataset
 
 
 def mutual_friend_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each friendship is returned, and how many friends the two share."""
+    """Rates each friendship by whether it goes both ways and by the friends in common."""
     return triangles.mutual_friend_counts(Dataset(spark, folder).friendships)
 
 
 def clustering_coefficients(spark: SparkSession, folder: str) -> DataFrame:
-    """How tightly knit each person's circle is."""
+    """Measures how many of a person's friends know each other."""
     return triangles.clustering_coefficients(Dataset(spark, folder).friendships)
 
 
 def friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """Up to eight friends of friends for each person."""
+    """Offers each person the eight strangers whom most of their friends declared."""
     return suggestions.friend_suggestions(Dataset(spark, folder).friendships)
 
 
 def connected_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups that any chain of friendships connects."""
+    """Finds the network's islands, ignoring the direction of friendships."""
     data = Dataset(spark, folder)
     return components.connected_groups(data.friendships, data.profiles)
 
 
 def strongly_connected_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups in which everyone reaches everyone along declared friendships."""
+    """Finds the groups that are closed into cycles by the direction of friendships."""
     data = Dataset(spark, folder)
     return components.strongly_connected_groups(data.friendships, data.profiles)
 
 
 def fame_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Everyone's PageRank over the declared friendships."""
+    """Scores everyone by PageRank, so that a famous admirer counts for more."""
     data = Dataset(spark, folder)
     return fame.fame_rank(data.friendships, data.profiles)
 
 
 def degrees_of_separation(spark: SparkSession, folder: str) -> DataFrame:
-    """Everyone's distance from the most befriended person."""
+    """Gives everyone's distance from the best-liked person, and the next step towards them."""
     data = Dataset(spark, folder)
     return distances.degrees_of_separation(data.friendships, data.profiles)
 
 
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
-    """How deep each person sits in the densely connected core."""
+    """Tells the dense heart of the network from its fringe, by k-core."""
     return cores.core_numbers(Dataset(spark, folder).friendships)
 
 
 def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Circles of friends among people who declared each other."""
+    """Detects social circles by spreading labels along two-way friendships."""
     return communities.friend_communities(Dataset(spark, folder).friendships)
 
 
 def bridge_people(spark: SparkSession, folder: str) -> DataFrame:
-    """People ranked by the share of shortest friendship chains that pass through them."""
+    """Estimates betweenness, to find the go-betweens whose loss would pull people apart."""
     return bridges.bridge_people(Dataset(spark, folder).friendships)

@@ -1,4 +1,4 @@
-"""A short vector per person that places friends close together."""
+"""Graph embeddings: a few numbers per person that are alike for friends."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

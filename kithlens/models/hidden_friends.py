@@ -1,4 +1,4 @@
-"""Which visiting patterns mark a friendship, to find friends that people have not declared."""
+"""Recognising a friendship from browsing alone, which uncovers friends that nobody declared."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

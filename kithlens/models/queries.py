@@ -17,13 +17,13 @@ from kithlens.storage.scratch import scratch_path
 
 
 def predict_lost_interest(spark: SparkSession, folder: str) -> DataFrame:
-    """For held-out people, the predicted risk of losing interest and whether they did."""
+    """Trains a churn model, and sets its risks for held-out people beside what they did."""
     data = Dataset(spark, folder)
     return lost_interest.predict_lost_interest(data.access_log, data.friendships, scratch_path(spark))
 
 
 def predict_friendship_from_visits(spark: SparkSession, folder: str) -> DataFrame:
-    """For held-out people, how likely each visited page is a friend and whether it was declared."""
+    """Trains a model to recognise friendship in browsing, and tests it on held-out people."""
     data = Dataset(spark, folder)
     return hidden_friends.predict_friendship_from_visits(
         data.access_log, data.friendships, data.profiles, scratch_path(spark)
@@ -31,32 +31,32 @@ def predict_friendship_from_visits(spark: SparkSession, folder: str) -> DataFram
 
 
 def recommend_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Eight unopened pages that each visitor is likely to open next."""
+    """Trains a recommender, and proposes eight pages that are new to each visitor."""
     return recommender.recommend_pages(Dataset(spark, folder).access_log, scratch_path(spark))
 
 
 def infer_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Countries guessed from friends, for people without one and for held-out people."""
+    """Guesses countries by a vote among friends, also for held-out people as a check."""
     data = Dataset(spark, folder)
     return country.infer_country(data.profiles, data.friendships)
 
 
 def visitor_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Visitors in five segments by the volume, breadth, regularity and recency of their visits."""
+    """Clusters visitors into five kinds, from the passer-by to the regular."""
     return segments.visitor_segments(Dataset(spark, folder).access_log, scratch_path(spark))
 
 
 def forecast_page_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's forecast and actual accesses on the last full day."""
+    """Predicts each page's traffic on the last full day, beside what it really got."""
     return forecast.forecast_page_traffic(Dataset(spark, folder).access_log, scratch_path(spark))
 
 
 def person_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """A vector of 32 numbers per linked person that places friends close together."""
+    """Describes each linked person by 32 numbers that are alike for friends, as model input."""
     return embeddings.person_embeddings(Dataset(spark, folder).friendships)
 
 
 def unusual_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Every visitor's distance from normal browsing, and its main reason."""
+    """Scores how oddly each visitor browses and says why, to flag bots and stolen accounts."""
     data = Dataset(spark, folder)
     return anomalies.unusual_visitors(data.access_log, data.friendships, scratch_path(spark))

@@ -1,9 +1,14 @@
-"""Cutting a timeline into overlapping periods, so that a window over time never needs all of it in one task."""
+"""Working on a timeline period by period, so that no task or batch needs all of it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.functions.clock import period_of
+from kithlens.functions.clock import day_of, period_of
+
+# A batch that touches more days than this is compared with all of history.
+MOST_DAYS = 200
 
 
 def in_periods(rows: DataFrame, time: str, length: int, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
@@ -19,3 +24,14 @@ def in_periods(rows: DataFrame, time: str, length: int, look_back: int = 0, look
         F.expr("_shift = 0 AS is_own"),
     )
     return placed.where(F.col("second").between(-look_back, length - 1 + look_ahead))
+
+
+def on_days_of(rows: DataFrame, time: str, condition: Callable[[int], str]) -> Column:
+    """Whether the SQL ``condition(day)`` holds for any day on which ``rows`` have a ``time``.
+
+    This is for skipping stored days that a batch cannot affect, and may be true for more than those.
+    """
+    days = [row[0] for row in rows.select(day_of(time)).distinct().take(MOST_DAYS + 1)]
+    if len(days) > MOST_DAYS:
+        return F.lit(True)
+    return F.expr(" OR ".join(f"({condition(day)})" for day in days) or "false")

@@ -1,4 +1,4 @@
-"""One restartable run that turns the three raw inputs into all ten reports."""
+"""The whole set of ten reports as a single job, which picks up where a failed attempt left off."""
 
 from collections.abc import Callable, Mapping
 from functools import partial

@@ -19,7 +19,7 @@ from kithlens.storage.tables import read_replaced_table, replace_table
 def write_sorted_counts(friendships: DataFrame, numeric_path: str, text_path: str) -> DataFrame:
     """Write how often each id is named as a friend, sorted by id as a number and as text.
 
-    A folder's files, read in name order, give its order. Returns each count with its position in both.
+    Concatenating a folder's parts by name yields the sorted list. Returns each count with its position in both.
     """
     spark = friendships.sparkSession
     with publishing(spark, numeric_path) as numeric_draft, publishing(spark, text_path) as text_draft:

@@ -14,115 +14,115 @@ def _archive_deliveries(spark: SparkSession, archive_path: str) -> list[str]:
 
 
 def users_by_nationality(spark: SparkSession, folder: str) -> DataFrame:
-    """Report on the name and hobby of everyone who is British."""
+    """Lists the British members and their hobbies, to address one national audience."""
     return reports.users_by_nationality(spark, Dataset(spark, folder).profile_files, scratch_path(spark))
 
 
 def top_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Report on the eight most visited pages and their owners."""
+    """Names the owners of the eight busiest pages, to see who draws the crowd."""
     data, counts_path = Dataset(spark, folder), scratch_path(spark)
     return reports.top_pages(spark, data.access_files, data.profile_files, counts_path, scratch_path(spark))
 
 
 def top_pages_with_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Report on the top eight pages with their access counts, unvisited profiles competing too."""
+    """Ranks the eight busiest pages with their traffic, padded with quiet profiles if too few had any."""
     data = Dataset(spark, folder)
     return reports.top_pages_with_counts(spark, data.access_files, data.profile_files, scratch_path(spark))
 
 
 def pages_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    """Report on the number of pages per country code."""
+    """Counts profiles by country code, to see where the members are."""
     return reports.pages_by_country(spark, Dataset(spark, folder).profile_files, scratch_path(spark))
 
 
 def friend_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Report on how often each person is named as a friend."""
+    """Tells how many friendships point at each person, as a measure of popularity."""
     data, counts_path = Dataset(spark, folder), scratch_path(spark)
     return reports.friend_counts(spark, data.friendship_files, data.profile_files, counts_path, scratch_path(spark))
 
 
 def repeat_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """Report on the people who opened some page more than once."""
+    """Picks out visitors who went back to a page, a sign that they have favorites."""
     return reports.repeat_visitors(spark, Dataset(spark, folder).access_files, scratch_path(spark))
 
 
 def unvisited_friends(spark: SparkSession, folder: str) -> DataFrame:
-    """Report on the declared friends whose page the person never opened."""
+    """Lists friendships that never led to a visit, to remind people of neglected friends."""
     data = Dataset(spark, folder)
     return reports.unvisited_friends(spark, data.friendship_files, data.access_files, scratch_path(spark))
 
 
 def inactive_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Report on the people who have been idle for five days or more."""
+    """Lists visitors unseen for at least five days and for how long, to track fading interest."""
     return reports.inactive_users(spark, Dataset(spark, folder).access_files, scratch_path(spark))
 
 
 def above_average_users(spark: SparkSession, folder: str) -> DataFrame:
-    """Report on the people who declared more friends than the average."""
+    """Lists the ids of the sociable: those whose declared friendships exceed the network's mean."""
     data = Dataset(spark, folder)
     return reports.above_average_users(spark, data.friendship_files, data.profile_files, scratch_path(spark))
 
 
 def above_average_users_named(spark: SparkSession, folder: str) -> DataFrame:
-    """Report, by name, on the people who declared more friends than the average."""
+    """Lists the same sociable people by name, for readers who do not know the ids."""
     data = Dataset(spark, folder)
     return reports.above_average_users_named(spark, data.friendship_files, data.profile_files, scratch_path(spark))
 
 
 def run_all_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Write all ten reports in one run and list their sizes."""
+    """Produces all ten reports from one parse of the input, and states the size of each."""
     data = Dataset(spark, folder)
     inputs = data.profile_files, data.friendship_files, data.access_files
     return all_reports.run_all_reports(spark, *inputs, scratch_path(spark))
 
 
 def read_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the profile files into a typed table."""
+    """Turns delivered profile lines into Parquet, so that later jobs need not parse text."""
     return loads.read_profiles(spark, Dataset(spark, folder).profile_files, scratch_path(spark))
 
 
 def read_friendships(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the friendship files into a typed table."""
+    """Turns delivered friendship lines into Parquet, so that later jobs need not parse text."""
     return loads.read_friendships(spark, Dataset(spark, folder).friendship_files, scratch_path(spark))
 
 
 def read_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the access files into a typed table stored by day."""
+    """Turns delivered access lines into Parquet partitioned by day, so that a day is cheap to read."""
     return loads.read_access_log(spark, Dataset(spark, folder).access_files, scratch_path(spark))
 
 
 def input_file_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Check every delivered file against its record layout."""
+    """Counts each file's good and damaged lines, to catch a bad delivery early."""
     data = Dataset(spark, folder)
     return audit.input_file_audit(spark, data.profile_files, data.friendship_files, data.access_files)
 
 
 def route_by_delimiter(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the friend counts as text, read them with the profile lines as one feed, and separate the two."""
+    """Saves the friend counts as text, reads them mixed with profile lines, and sorts the two apart."""
     data, counts_path = Dataset(spark, folder), scratch_path(spark)
     routing.save_friend_counts(spark, data.friendship_files, counts_path)
     return routing.route_by_delimiter(spark, [counts_path, data.profile_files], scratch_path(spark))
 
 
 def route_by_field_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Read friendship and access lines as one feed and separate them by their fourth field."""
+    """Sorts mingled friendship and access lines apart, for feeds that have lost their origin."""
     data = Dataset(spark, folder)
     return routing.route_by_field_type(spark, [data.friendship_files, data.access_files], scratch_path(spark))
 
 
 def sort_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the friend counts in numeric and in text order of their ids, and give both positions."""
+    """Exports the friend counts ordered by id, numerically and as text, for consumers that merge files."""
     return exports.write_sorted_counts(Dataset(spark, folder).friendships, scratch_path(spark), scratch_path(spark))
 
 
 def person_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Store one row per profiled person on popularity, friends, neglect and lost interest."""
+    """Stores a one-row overview of each member, so that dashboards need no joins."""
     data = Dataset(spark, folder)
     return exports.write_person_summary(data.profiles, data.friendships, data.access_log, scratch_path(spark))
 
 
 def merge_saved_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the saved page counts by merging in the access files over several runs."""
+    """Builds up page counts delivery by delivery, so that old files are never read twice."""
     counts_path = scratch_path(spark)
     with scratch_scope():
         for delivery in _archive_deliveries(spark, Dataset(spark, folder).access_files):
@@ -131,7 +131,7 @@ def merge_saved_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the table of current profiles by merging in the profile files over several runs."""
+    """Builds up each member's latest profile delivery by delivery."""
     table_path = scratch_path(spark)
     with scratch_scope():
         for delivery in _archive_deliveries(spark, Dataset(spark, folder).profile_files):

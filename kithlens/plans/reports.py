@@ -23,7 +23,7 @@ def users_by_nationality(
     nationality: str = defaults.NATIONALITY,
     strict: bool = False,
 ) -> DataFrame:
-    """Report the name and hobby of everyone with one nationality."""
+    """Report the members of one nationality with their hobbies."""
     with report_run(spark, output_path, strict) as run:
         lines = run.screen(profile_files, PROFILES, ["nationality"], also=["name", "hobby"])
         people = run.rows(lines, "nationality", "name", "hobby")
@@ -80,7 +80,7 @@ def friend_counts(
     output_path: str,
     strict: bool = False,
 ) -> DataFrame:
-    """Report, by name, how often each person is named as a friend, and save the counts by id."""
+    """Report, by name, how many friendships point at each person, and save the counts by id."""
     with report_run(spark, output_path, strict, counts_path) as run:
         lines = run.screen(friendship_files, FRIENDSHIPS, ["friend_id"])
         counts = run.save_counts(run.tally(lines, {"page_id": "friend_id"}, friend_count=F.count("*")))
@@ -138,7 +138,7 @@ def inactive_users(
 def above_average_users(
     spark: SparkSession, friendship_files: Input, profile_files: Input, output_path: str, strict: bool = False
 ) -> DataFrame:
-    """Report the people who declared more friends than the average per profile line."""
+    """Report the people whose declared friendships exceed the mean per profile line."""
     with report_run(spark, output_path, strict) as run:
         run.write(_above_average(run, friendship_files, profile_files), "above_average_users", order=["person_id"])
     return run.published_rows()
@@ -152,7 +152,7 @@ def above_average_users_named(
     threshold: float | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Report, by name, the people who declared more friends than the average or a given threshold."""
+    """Report, by name, the people whose declared friendships exceed the mean or a given threshold."""
     with report_run(spark, output_path, strict) as run:
         famous = _above_average(run, friendship_files, profile_files, threshold)
         people = run.parse(profile_files, PROFILES, ["page_id", "name"])

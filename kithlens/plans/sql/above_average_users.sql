@@ -1,4 +1,4 @@
--- The people who declared more friends than the average per profile line.
+-- The people whose declared friendships exceed the mean per profile line.
 WITH declared AS (
     SELECT try_cast(regexp_extract(split_part(raw_line, ',', 2), '^[+-]?[0-9]+$') AS BIGINT) AS person_id
     FROM friendship_lines

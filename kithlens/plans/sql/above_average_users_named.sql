@@ -1,4 +1,4 @@
--- The people who declared more friends than the average, with their names.
+-- The people whose declared friendships exceed the mean, with their names.
 WITH declared AS (
     SELECT try_cast(regexp_extract(split_part(raw_line, ',', 2), '^[+-]?[0-9]+$') AS BIGINT) AS person_id
     FROM friendship_lines

@@ -1,4 +1,4 @@
--- Declared friends whose page the person never opened.
+-- The friendships that never led to a visit.
 WITH declared AS (
     SELECT try_cast(regexp_extract(split_part(raw_line, ',', 2), '^[+-]?[0-9]+$') AS BIGINT) AS person_id,
            try_cast(regexp_extract(split_part(raw_line, ',', 3), '^[+-]?[0-9]+$') AS BIGINT) AS friend_id

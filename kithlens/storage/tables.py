@@ -8,7 +8,7 @@ writer at a time.
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlens.storage import folders
@@ -33,6 +33,10 @@ class Commits:
         numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{COMMIT}="))
         return numbers if numbers and self.has(numbers[-1]) else numbers[:-1]
 
+    def next_number(self) -> int:
+        """The number after that of the last finished commit."""
+        return max(self.numbers(), default=-1) + 1
+
     def has(self, number: int) -> bool:
         """Whether a commit is finished."""
         return folders.is_finished(self.spark, self.folder(number))
@@ -40,8 +44,7 @@ class Commits:
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Yield a path to write to, which becomes the next commit if the block succeeds."""
-        if number is None:
-            number = max(self.numbers(), default=-1) + 1
+        number = self.next_number() if number is None else number
         folders.set_aside_unfinished(self.spark, self.folder(number))
         with folders.publishing(self.spark, self.folder(number)) as draft:
             yield draft
@@ -75,22 +78,27 @@ class KeyedTable(Commits):
 
     A commit holds only the changed keys, so its cost follows the size of the change. Every
     ``FULL_COPY_EVERY``-th commit holds the whole table instead, which bounds what readers combine;
-    the folders before it are no longer read.
+    the folders before it are no longer read. Such a copy is sorted by ``sorted_by``, if given, so
+    that a condition on that column skips most of its files.
     """
 
     FULL_COPY_EVERY = 32
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], sorted_by: str | None = None):
         super().__init__(spark, path)
         self.schema = schema
         self.keys = list(keys)
+        self.sorted_by = sorted_by
+
+    def read(self, matching: DataFrame | None = None, where: Column | str = "true") -> DataFrame:
+        """The current rows; with ``matching``, only those that agree with it on its key columns.
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``matching``, only those that agree with it on its key columns."""
+        ``where`` is applied in the scan, so if it holds for one version of a key it must hold for all later ones.
+        """
         numbers = self.numbers()
         full_copy = max((number for number in numbers if number % self.FULL_COPY_EVERY == 0), default=0)
         live = [number for number in numbers if number >= full_copy]
-        rows = self.scan(f"{self.schema}, removed boolean", live)
+        rows = self.scan(f"{self.schema}, removed boolean", live).where(where)
         rows = self._newest(rows) if len(live) > 1 else rows.drop(COMMIT)
         columns = [name for name in rows.columns if name != "removed"]
         if matching is not None:
@@ -105,8 +113,7 @@ class KeyedTable(Commits):
     @contextmanager
     def merging(self, changes: DataFrame, number: int | None = None) -> Iterator[str]:
         """Like ``merge``, and yield the commit's path so that side files are published with it."""
-        if number is None:
-            number = max(self.numbers(), default=-1) + 1
+        number = self.next_number() if number is None else number
         if "removed" not in changes.columns:
             changes = changes.withColumn("removed", F.lit(False))
         if number % self.FULL_COPY_EVERY == 0:
@@ -117,7 +124,8 @@ class KeyedTable(Commits):
 
     def _full_copy(self, changes: DataFrame) -> DataFrame:
         current = self.read().withColumns({"removed": F.lit(False), COMMIT: F.lit(0)})
-        return self._newest(changes.withColumn(COMMIT, F.lit(1)).unionByName(current)).where("NOT removed")
+        rows = self._newest(changes.withColumn(COMMIT, F.lit(1)).unionByName(current)).where("NOT removed")
+        return rows.orderBy(self.sorted_by) if self.sorted_by else rows
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         columns = [name for name in versions.columns if name != COMMIT]

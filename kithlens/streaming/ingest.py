@@ -1,9 +1,9 @@
 """Continuous loading of access files."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kithlens.functions.clock import day_of
+from kithlens.operators.periods import on_days_of
 from kithlens.operators.relational import pairs_except
 from kithlens.session import concurrently
 from kithlens.sources.layouts import ACCESS_LOG
@@ -14,9 +14,6 @@ from kithlens.streaming.runner import run_stream
 
 STORED_SCHEMA = f"{ACCESS_LOG.schema}, access_day bigint"
 
-# Days are compared modulo this number, which bounds their list however wild a batch's times are.
-DAY_CYCLE = 4096
-
 
 def stream_access_ingest(access_lines: DataFrame, table_path: str, every: str | None = None) -> DataFrame:
     """Load arriving access lines into a table partitioned by day, storing each resent record once.
@@ -30,8 +27,7 @@ def stream_access_ingest(access_lines: DataFrame, table_path: str, every: str |
     def commit_batch(lines: DataFrame, number: int) -> None:
         screened = screen(stage_lines(lines, ACCESS_LOG), ACCESS_LOG)
         arrived = accepted(screened, *ACCESS_LOG.fields, day_of("access_time").alias("access_day"))
-        day = F.pmod("access_day", F.lit(DAY_CYCLE))
-        stored = table.scan(STORED_SCHEMA).where(day.isin(arrived.agg(F.collect_set(day)).first()[0]))
+        stored = table.scan(STORED_SCHEMA).where(on_days_of(arrived, "access_time", lambda day: f"access_day = {day}"))
         fresh = pairs_except(arrived, stored.select(*arrived.columns)).hint("rebalance", "access_day")
         with table.commit(number) as draft:
             concurrently(

@@ -23,7 +23,7 @@ def stream_inactive_users(
     days: float = defaults.IDLE_DAYS,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep the list of people who lost interest, removing a person when a recent access arrives."""
+    """Keep the list of idle visitors, striking off anyone who comes back."""
     schema = "person_id bigint, last_time bigint, idle_seconds bigint"
     table = KeyedTable(access_log.sparkSession, table_path, schema, ["person_id"])
     verdicts = last_access(access_log).withColumns(
@@ -60,12 +60,14 @@ def stream_repeat_visitors(access_log: DataFrame, table_path: str, every: str |
     )
 
     def changes(updated: DataFrame) -> DataFrame:
-        people = updated.groupBy("person_id").agg(
-            F.expr("count_if(is_new AND page_id IS NOT NULL) AS new_pages"),
-            F.expr("sum(if(page_id IS NULL, 0, accesses - 1)) AS repeats"),
-            F.expr("max(accesses) AS accesses"),
+        people = materialize(
+            updated.groupBy("person_id").agg(
+                F.expr("count_if(is_new AND page_id IS NOT NULL) AS new_pages"),
+                F.expr("sum(if(page_id IS NULL, 0, accesses - 1)) AS repeats"),
+                F.expr("max(accesses) AS accesses"),
+            )
         )
-        known = people.join(table.read().drop("accesses"), "person_id", "left")
+        known = people.join(table.read(matching=people.select("person_id")).drop("accesses"), "person_id", "left")
         pages = "coalesce(distinct_pages + new_pages, accesses - repeats) AS distinct_pages"
         return having_repeats(known.selectExpr("person_id", "accesses", pages))
 
@@ -75,7 +77,7 @@ def stream_repeat_visitors(access_log: DataFrame, table_path: str, every: str |
 def stream_above_average_users(
     friendships: DataFrame, profiles: DataFrame, table_path: str, every: str | None = None
 ) -> DataFrame:
-    """Keep the list of people with more friends than average, while new friendships raise the average.
+    """Keep the list of people above the mean friend count, which rises with every friendship.
 
     The mean never falls. So only someone with a new friendship can join the list, and of all the
     others only those on the list need a look.

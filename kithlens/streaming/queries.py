@@ -21,48 +21,48 @@ def _replay(spark: SparkSession, folder: str) -> Iterator[tuple[Dataset, str]]:
 
 
 def stream_access_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load arriving access files into a typed table, storing each resent record once."""
+    """Loads access files as they come, dropping copies however late they arrive."""
     with _replay(spark, folder) as (data, table_path):
         return ingest.stream_access_ingest(replay_as_stream(read_lines(spark, data.access_files)), table_path)
 
 
 def stream_hourly_top_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """A live board of each hour's eight most visited pages."""
+    """Maintains an hourly top eight that late accesses can still overturn."""
     with _replay(spark, folder) as (data, table_path):
         accesses = replay_as_stream(data.access_log.select("what_page", "access_time"))
         return traffic.stream_hourly_top_pages(accesses, table_path)
 
 
 def stream_country_traffic(spark: SparkSession, folder: str) -> DataFrame:
-    """Live traffic per visitor country over an hour that slides every 15 minutes."""
+    """Maintains each country's accesses per hour, in windows that start every 15 minutes."""
     with _replay(spark, folder) as (data, table_path):
         accesses = replay_as_stream(data.access_log.select("by_who", "access_time"))
         return traffic.stream_country_traffic(accesses, data.profiles, table_path)
 
 
 def stream_visit_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """Browsing sessions that late accesses extend or join."""
+    """Maintains browsing sessions, which a late access may stretch or fuse."""
     with _replay(spark, folder) as (data, table_path):
         accesses = replay_as_stream(data.access_log.select("by_who", "access_time"))
         return traffic.stream_visit_sessions(accesses, table_path)
 
 
 def stream_inactive_users(spark: SparkSession, folder: str) -> DataFrame:
-    """A live list of the people who lost interest."""
+    """Maintains the idle visitors, striking off anyone who comes back."""
     with _replay(spark, folder) as (data, table_path):
         accesses = replay_as_stream(data.access_log.select("by_who", "access_time"))
         return people.stream_inactive_users(accesses, table_path)
 
 
 def stream_repeat_visitors(spark: SparkSession, folder: str) -> DataFrame:
-    """A live list of the people who opened some page more than once."""
+    """Maintains the visitors who went back to a page, with their totals."""
     with _replay(spark, folder) as (data, table_path):
         accesses = replay_as_stream(data.access_log.select("by_who", "what_page"))
         return people.stream_repeat_visitors(accesses, table_path)
 
 
 def stream_unvisited_friends(spark: SparkSession, folder: str) -> DataFrame:
-    """A live list of never-visited friends, from a friendship stream and an access stream."""
+    """Maintains the neglected friendships, striking one off at its first visit."""
     with _replay(spark, folder) as (data, table_path):
         friendships = replay_as_stream(data.friendships.select("person_id", "friend_id"))
         accesses = replay_as_stream(data.access_log.select("by_who", "what_page"))
@@ -70,7 +70,7 @@ def stream_unvisited_friends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_above_average_users(spark: SparkSession, folder: str) -> DataFrame:
-    """A live list of the people who declared more friends than the average so far."""
+    """Maintains the sociable members against a mean that rises with every friendship."""
     with _replay(spark, folder) as (data, table_path):
         friendships = replay_as_stream(data.friendships.select("person_id"))
         return people.stream_above_average_users(friendships, data.profiles, table_path)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kithlens import defaults
 from kithlens.analytics.activity import visits
 from kithlens.analytics.profiles import countries
-from kithlens.functions.clock import HOUR, elapsed, period_of
+from kithlens.functions.clock import DAY, HOUR, elapsed, period_of
+from kithlens.operators.periods import on_days_of
 from kithlens.operators.ranking import top_k_per_group
 from kithlens.storage.scratch import materialize, scratch_scope
 from kithlens.storage.tables import KeyedTable
@@ -16,7 +17,7 @@ from kithlens.streaming.runner import maintain
 def stream_hourly_top_pages(
     access_log: DataFrame, table_path: str, k: int = defaults.TOP_K, every: str | None = None
 ) -> DataFrame:
-    """Keep a board of each hour's most visited pages, corrected when late accesses arrive.
+    """Maintain the top ``k`` pages of every hour. A late access may reorder an hour long past.
 
     Counts only grow, so the new leaders are among the old ones and the pages whose count just changed.
     """
@@ -89,11 +90,15 @@ def stream_visit_sessions(
     """Keep everyone's browsing sessions, extending or joining them when a late access arrives.
 
     Accesses in one period of ``gap`` seconds share a session, so a batch shrinks to one stretch per
-    person and period. Those are merged with the person's stored sessions, of which there is also at
-    most one per period, so a crawler's window is no larger than a regular visitor's.
+    person and period. Those are merged with the person's stored sessions around the same days, of
+    which there is also at most one per period, so a crawler's window is no larger than anyone's.
     """
     schema = "person_id bigint, start_time bigint, end_time bigint, accesses bigint"
-    sessions = KeyedTable(access_log.sparkSession, table_path, schema, ["person_id", "start_time"])
+    sessions = KeyedTable(access_log.sparkSession, table_path, schema, ["person_id", "start_time"], "end_time")
+
+    def near(day: int) -> str:
+        """Sessions that a stretch starting on this day could touch. A session's end only ever moves later."""
+        return f"end_time >= {day * DAY - gap} AND start_time <= {(day + 1) * DAY + 2 * gap}"
 
     def changes(batch: DataFrame) -> DataFrame:
         stretches = materialize(
@@ -105,7 +110,8 @@ def stream_visit_sessions(
             )
             .drop("period")
         )
-        stored = sessions.read(matching=stretches.select("person_id")).withColumn("stored_start", F.col("start_time"))
+        stored = sessions.read(matching=stretches.select("person_id"), where=on_days_of(stretches, "start_time", near))
+        stored = stored.withColumn("stored_start", F.col("start_time"))
         return _merged_sessions(stored.unionByName(stretches, allowMissingColumns=True), gap)
 
     timed = visits(access_log, "person_id", "access_time").select("person_id", "access_time")

@@ -5,10 +5,10 @@ from pathlib import Path
 
 import pytest
 
-from kithlens.operators.skew import MIN_ROWS_OPTION
 from kithlens.session import build_session, settings
 from kithlens.storage.scratch import scratch_scope
 from tests.networks import unruly_network, write_dataset
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -37,8 +37,7 @@ def scratch_per_test():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Plan small tables like huge ones: split every frequent key and broadcast nothing by size."""
-    with settings(spark, {MIN_ROWS_OPTION: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

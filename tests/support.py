@@ -5,8 +5,12 @@ from pathlib import Path
 
 import duckdb
 
+from kithlens.operators.skew import MIN_ROWS_OPTION
 from kithlens.sources.dataset import TABLE_NAMES
 
+# Session options that plan small tables like huge ones: every frequent key is split, nothing is broadcast by size.
+AS_IF_LARGE = {MIN_ROWS_OPTION: "1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 def rows_of(table):
     """A DataFrame's rows as a multiset of tuples."""

@@ -167,6 +167,11 @@ def test_identical_visitors_share_a_segment(spark, tmp_path):
     assert rows_of(visitor_segments(log, str(tmp_path / "model"))) == bag((person, 1, 0) for person in range(4))
 
 
+def test_fewer_visitors_than_segments_get_one_each(spark, tmp_path):
+    log = access_log_of(spark, [(1, 7, 0), (2, 7, 5), (2, 8, 90_000)])
+    assert rows_of(visitor_segments(log, str(tmp_path / "model"))) == bag([(1, 1, 0), (2, 2, 1)])
+
+
 def test_the_forecast_beats_yesterday_and_ignores_other_days(data, tmp_path):
     sql = """SELECT what_page, count(*) FILTER (day = 10), count(*) FILTER (day = 9)
              FROM (SELECT *, floor(access_time / 86400) AS day FROM access_log WHERE what_page IS NOT NULL)

@@ -1,9 +1,13 @@
 """Every ready-made query against its SQL definition, and on tables with no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from kithlens import catalog
-from tests.support import bag, database, rows_of
+from kithlens.session import settings
+from kithlens.storage.scratch import scratch_scope
+from tests.support import AS_IF_LARGE, bag, database, rows_of
 
 QUERIES = catalog.queries()
 DEFINITIONS = catalog.sql_definitions()
@@ -14,13 +18,41 @@ SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "string": "VARCHAR", "double"
 ROWS_WITHOUT_INPUT = {"run_all_reports": 10, "mean_degree": 1, "table_counts": 1, "nationality_hobby_totals": 1}
 
 
-def assert_matches_definition(spark, name, dataset):
-    result = QUERIES[name](spark, dataset)
+def run_selected(request, spark, dataset):
+    """Run, side by side, the queries of the selected tests that use a fixture. Each failure waits for its test."""
+
+    def run(name):
+        with scratch_scope():
+            result = QUERIES[name](spark, dataset)
+            return result.dtypes, rows_of(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_small(request, spark, small_dataset):
+    return run_selected(request, spark, small_dataset)
+
+
+@pytest.fixture(scope="module")
+def on_unruly(request, spark, unruly_dataset):
+    with settings(spark, AS_IF_LARGE):
+        return run_selected(request, spark, unruly_dataset)
+
+
+@pytest.fixture(scope="module")
+def on_empty(request, spark, empty_dataset):
+    return run_selected(request, spark, empty_dataset)
+
+
+def assert_matches_definition(runs, name, dataset):
+    columns, rows = runs[name].result()
     expected = database(dataset).sql(DEFINITIONS[name])
-    assert [(column, SQL_TYPES[kind]) for column, kind in result.dtypes] == list(
-        zip(expected.columns, map(str, expected.types))
-    )
-    assert rows_of(result) == bag(expected.fetchall())
+    assert [column for column, _ in columns] == expected.columns
+    assert [SQL_TYPES[kind] for _, kind in columns] == [str(kind) for kind in expected.types]
+    assert rows == bag(expected.fetchall())
 
 
 def test_every_definition_belongs_to_a_query():
@@ -28,15 +60,16 @@ def test_every_definition_belongs_to_a_query():
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_matches_definition(spark, small_dataset, name):
-    assert_matches_definition(spark, name, small_dataset)
+def test_matches_definition(on_small, small_dataset, name):
+    assert_matches_definition(on_small, name, small_dataset)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_matches_definition_on_unruly_rows_with_hot_keys_split(spark, unruly_dataset, as_if_large, name):
-    assert_matches_definition(spark, name, unruly_dataset)
+def test_matches_definition_on_unruly_rows_with_hot_keys_split(on_unruly, unruly_dataset, name):
+    assert_matches_definition(on_unruly, name, unruly_dataset)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_runs_on_empty_tables(spark, empty_dataset, name):
-    assert len(QUERIES[name](spark, empty_dataset).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_runs_on_empty_tables(on_empty, name):
+    _, rows = on_empty[name].result()
+    assert rows.total() == ROWS_WITHOUT_INPUT.get(name, 0)

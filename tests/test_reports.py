@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from kithlens import catalog
 from kithlens.analytics.activity import with_days_since
 from kithlens.plans import report_run, reports
 from kithlens.plans.all_reports import run_all_reports
 from kithlens.sources.rejects import RejectedLineError, read_rejected
 from tests.networks import write_text
-from tests.support import bag, failing_once, rows_of, text_lines
+from tests.support import ask, bag, failing_once, rows_of, text_lines
 
 # These people, and the damaged lines further down, are made up for the tests.
 PROFILE_LINES = [
@@ -112,6 +113,24 @@ def test_the_run_lists_what_it_wrote(all_reports):
     assert {path.name for path in root.iterdir()} == EXPECTED.keys()
 
 
+@pytest.mark.parametrize("as_text", [True, False], ids=["text files", "archives"])
+def test_the_run_agrees_with_the_sql_definitions_on_damaged_input(spark, unruly_dataset, tmp_path, as_text):
+    def delivered(table):
+        if not as_text:
+            return f"{unruly_dataset}/{table}.parquet"
+        files = f"SELECT file_name, list(raw_line ORDER BY line_id) FROM {table} GROUP BY 1"
+        for name, lines in ask(unruly_dataset, files):
+            write_text(tmp_path / table / name, lines)
+        return str(tmp_path / table)
+
+    inputs = map(delivered, ("profile_lines", "friendship_lines", "access_lines"))
+    sizes = rows_of(run_all_reports(spark, *inputs, str(tmp_path / "out")))
+    definitions = catalog.sql_definitions()
+    expected = {name: sorted(row[-1] for row in ask(unruly_dataset, definitions[name])) for name in EXPECTED}
+    assert {name: sorted(text_lines(tmp_path / "out" / name)) for name in EXPECTED} == expected
+    assert sizes == bag((name, len(lines), sum(map(len, lines))) for name, lines in expected.items())
+
+
 def test_a_restart_keeps_finished_reports_and_redoes_the_others(spark, files, tmp_path, monkeypatch):
     monkeypatch.setattr(report_run, "write_report", failing_once(report_run.write_report))
     with pytest.raises(OSError, match="stopped"):

@@ -8,10 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kithlens import catalog
+from kithlens.operators.periods import MOST_DAYS
 from kithlens.sources.dataset import Dataset
 from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS
 from kithlens.sources.rejects import read_rejected
 from kithlens.storage import folders
+from kithlens.storage.tables import KeyedTable
 from kithlens.streaming import ingest, people, traffic
 from kithlens.streaming.runner import watch_lines, watch_table
 from tests.networks import TABLE_FIELDS, arrow_table, unruly_network, write_dataset, write_text
@@ -87,6 +89,35 @@ def test_a_late_access_joins_two_sessions_and_an_earlier_one_moves_the_start(spa
     assert inbox.catch_up(job) == bag([(1, 0, 3600, 3), (1, 5401, 5401, 1), (2, -1800, 0, 2)])
 
 
+def test_sessions_grow_across_midnight_and_through_full_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "FULL_COPY_EVERY", 2)
+    inbox, job = Inbox(spark, tmp_path), traffic.stream_visit_sessions
+    days_long = range(86399, 3 * 86400, 1800)
+    for times in ([*days_long, 4 * 86400], [days_long[-1] + 1800], [4 * 86400 - 1], [4 * 86400 + 1, 2**63 - 1]):
+        inbox.deliver(access_log=accesses(*((1, 9, time) for time in times)))
+        assert inbox.catch_up(job) == bag(ask(tmp_path, catalog.sql_definitions()[job.__name__]))
+
+
+def test_ingest_reads_only_the_stored_days_that_a_batch_touches(spark, tmp_path):
+    def catch_up():
+        return ingest.stream_access_ingest(watch_lines(spark, str(tmp_path / "inbox")), str(tmp_path / "table"))
+
+    write_text(tmp_path / "inbox" / "a.csv", ["1,1,2,1,50", "2,1,2,1,90000"])
+    catch_up()
+    for old_day in (tmp_path / "table").glob("*/access_day=0/part-*"):
+        old_day.write_bytes(b"unreadable")
+    write_text(tmp_path / "inbox" / "b.csv", ["2,1,2,1,90000", "3,1,2,1,90001"])
+    catch_up()
+    assert rows_of(spark.read.parquet(str(tmp_path / "table" / "commit=1"))) == bag([(3, 1, 2, 1, 90001, 1)])
+
+
+def test_a_batch_over_very_many_days_still_finds_its_copies(spark, tmp_path):
+    inbox, lines = Inbox(spark, tmp_path), [(day, "a.csv", f"0,1,2,1,{day * 86400}") for day in range(MOST_DAYS + 5)]
+    for delivery in (lines[:MOST_DAYS], lines):
+        inbox.deliver(access_lines=delivery)
+        assert inbox.catch_up(ingest.stream_access_ingest).total() == len(delivery)
+
+
 def test_the_rising_mean_overtakes_someone_who_did_nothing(spark, tmp_path):
     two_profiles = [(page_id, None, None, None, None) for page_id in range(2)]
     inbox, job = Inbox(spark, tmp_path, two_profiles), people.stream_above_average_users
