@@ -15,7 +15,7 @@ ID_ROLES = ("as_person", "as_friend", "as_visitor", "as_page")
 
 
 def engagement_status(now: int, days: float) -> Column:
-    """``never``, ``inactive`` or ``active``, judged by the column ``last_time``."""
+    """``never``, ``inactive`` or ``active``, going by the column ``last_time``."""
     return F.when(F.isnull("last_time"), "never").when(is_idle("last_time", now, days), "inactive").otherwise("active")
 
 

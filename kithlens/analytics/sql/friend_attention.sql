@@ -1,5 +1,5 @@
 -- Each person's different friends, and how many are unvisited or inactive.
-WITH judged AS (
+WITH classified AS (
     SELECT person_id,
            EXISTS (SELECT 1 FROM access_log WHERE by_who = person_id AND what_page = friend_id) AS visited,
            (SELECT max(access_time) FROM access_log WHERE by_who = friend_id) <= 568000 AS gone
@@ -7,4 +7,4 @@ WITH judged AS (
 )
 SELECT person_id, count(*) AS friends, count(*) FILTER (NOT visited) AS unvisited,
        count(*) FILTER (gone) AS inactive, count(*) FILTER (NOT visited) / count(*) AS unvisited_share
-FROM judged GROUP BY 1
+FROM classified GROUP BY 1

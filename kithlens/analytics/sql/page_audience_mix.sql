@@ -1,5 +1,5 @@
 -- Each page's accesses by the visitor's relation to it.
-WITH judged AS (
+WITH classified AS (
     SELECT what_page,
            CASE WHEN by_who IS NULL THEN 'anonymous'
                 WHEN by_who = what_page THEN 'own'
@@ -12,4 +12,4 @@ SELECT what_page AS page_id,
        count(*) FILTER (audience = 'own') AS own_accesses,
        count(*) FILTER (audience = 'friend') AS friend_accesses,
        count(*) FILTER (audience = 'stranger') AS stranger_accesses
-FROM judged GROUP BY 1
+FROM classified GROUP BY 1

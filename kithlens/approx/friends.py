@@ -16,7 +16,7 @@ FEWEST_WORDS = 2**16
 
 
 @keeps_only_result
-def approx_friend_reach(friendships: DataFrame, precision: int = 9) -> DataFrame:
+def approx_friend_reach(friendships: DataFrame, precision: int = 10) -> DataFrame:
     """``person_id, neighbours, reach_2, reach_3``: the other people within one, two and three links.
 
     Everyone holds a HyperLogLog sketch of who they reach, and widens it by one link by merging their

@@ -13,6 +13,7 @@ from kithlens.storage.scratch import RollingState, keeps_only_result, materializ
 
 SMALLEST_ID = -(2**63)
 POINTERS_FOLLOWED = 4
+STEPS_PER_SAVE = 4
 
 
 @keeps_only_result
@@ -73,13 +74,15 @@ def _leaders(links: DataFrame, seed: int, hot: HotKeys) -> DataFrame:
     """``id, label``: where each person's pointers lead.
 
     Everyone points to their neighbour with the least hash. Following the pointers soon ends at two
-    people who point to each other, and the lesser of two successive stops names that pair.
+    people who point to each other, and the lesser of two successive stops names that pair. Walks
+    grow at their start, so that a join key can only be hot if it has many links.
     """
-    pointers = both_ways(links).groupBy("id").agg(F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour))"))
-    pointers = pointers.toDF("stop", "next_stop").where("stop IS NOT NULL")
-    walks = pointers.toDF("id", "next_stop")
+    least = F.expr(f"min_by(neighbour, xxhash64({seed}, neighbour)) AS target")
+    # The joins would add this filter to some uses only, and those would no longer share one shuffle.
+    pointers = both_ways(links).where("id IS NOT NULL").groupBy("id").agg(least)
+    walks = pointers.selectExpr("id", "id AS stop", "target AS next_stop")
     for _ in range(POINTERS_FOLLOWED - 1):
-        walks = spread_join(walks.selectExpr("id", "next_stop AS stop"), pointers, "stop", hot=hot)
+        walks = spread_join(pointers, walks.toDF("target", "stop", "next_stop"), "target", hot=hot).drop("target")
     return walks.selectExpr("id", f"if(xxhash64({seed}, stop) < xxhash64({seed}, next_stop), stop, next_stop) AS label")
 
 
@@ -133,24 +136,21 @@ def _cycle_labels(arcs: DataFrame) -> DataFrame:
     return union_all(found)
 
 
-def _least_reachable(arcs: DataFrame, size: int, steps_per_save: int = 4) -> DataFrame:
+def _least_reachable(arcs: DataFrame, size: int) -> DataFrame:
     """``id, forward, label``: the least id that flows to each id along the arcs, and against them.
 
     Between batches of steps everyone also adopts the label of their label, which carries a label
     down a long chain in a logarithmic number of batches.
     """
     node = ["id", "forward"]
-    flows = arcs.selectExpr(
-        """stack(6, id, true, neighbour, neighbour, false, id,
-                    id, true, id, id, false, id,
-                    neighbour, true, neighbour, neighbour, false, neighbour) AS (id, forward, receiver)"""
-    )
-    flows = materialize(flows.distinct())
+    along = arcs.selectExpr("stack(2, id, true, neighbour, neighbour, false, id) AS (id, forward, receiver)")
+    to_self = along.select("id").distinct().selectExpr("id", "explode(array(true, false))", "id")
+    flows = materialize(along.union(to_self))
     hot = hot_keys(flows, *node, row_count=size)
     state = RollingState()
     labels = flows.where("id = receiver").withColumnRenamed("receiver", "label")
     while True:
-        for _ in range(steps_per_save):
+        for _ in range(STEPS_PER_SAVE):
             offers = spread_join(flows, labels.select(*node, "label"), node, hot=hot)
             offers = offers.selectExpr("receiver AS id", "forward", "label", "id = receiver AS own")
             labels = offers.groupBy(*node).agg(

@@ -56,8 +56,8 @@ def _with_features(weeks: DataFrame) -> DataFrame:
 
 
 def _least_absolute_error(examples: DataFrame) -> PipelineModel:
-    judged = examples.withColumn("prediction", F.col("without_peak"))
+    fitted = examples.withColumn("prediction", F.col("without_peak"))
     for _ in range(REWEIGHTINGS):
-        model = fit_linear(judged, list(FEATURES), "next", F.expr("1 / greatest(abs(next - prediction), 0.5D)"))
-        judged = model.transform(examples)
+        model = fit_linear(fitted, list(FEATURES), "next", F.expr("1 / greatest(abs(next - prediction), 0.5D)"))
+        fitted = model.transform(examples)
     return model

@@ -1,9 +1,9 @@
 """Exact joins of a table of sets with itself, without pairing up all sets that share a member.
 
-Sets come as distinct rows of ``set_id, member``. Both joins use prefix filtering (Chaudhuri, Ganti
-and Kaushik, 2006): sets that overlap enough must share one of their rarer members, so the most
-widespread members, which would pair almost everything with everything, never produce candidates.
-Both return ``set_a, set_b, overlap, size_a, size_b`` with ``set_a < set_b``.
+Sets come as distinct rows of ``set_id, member``, and a member's ``spread`` is the number of sets it
+is in. Both joins use prefix filtering (Chaudhuri, Ganti and Kaushik, 2006): sets that overlap enough
+must share one of their rarer members, so the most widespread ones, which would pair almost
+everything with everything, produce no candidates. Both return ``PAIR_COLUMNS`` with ``set_a < set_b``.
 """
 
 from pyspark.sql import DataFrame
@@ -11,59 +11,17 @@ from pyspark.sql import functions as F
 
 from kithlens.operators.groups import Groups, per_group
 from kithlens.operators.ranking import top_k_per_group
-from kithlens.operators.skew import hot_ids, hot_keys, spread_join
+from kithlens.operators.skew import HotKeys, hot_ids, hot_keys, spread_join
 from kithlens.session import shuffle_partitions
 from kithlens.storage.scratch import keeps_only_result, materialize
 
-# The number of sets of one member that are held together in one row.
+# About this many sets of one member, or members of one set, are handled together at most.
 BLOCK = 256
 
 PAIR_COLUMNS = ("set_a", "set_b", "overlap", "size_a", "size_b")
 JACCARD_INDEX = "overlap / (size_a + size_b - overlap)"
 
 
-def _in_cells(rows: DataFrame, block: int) -> DataFrame:
-    """Deal the sets of a ``member`` into blocks and copy each to the cells, or block pairs, it is in.
-
-    Two sets of the member meet in exactly one cell where either ``low = high`` or their blocks
-    differ, and no cell holds much more than ``2 * block`` rows whatever the member's ``spread``.
-    """
-    blocks = f"int(ceil(spread / {block}))"
-    dealt = rows.selectExpr(
-        "*", f"int(pmod(xxhash64(set_id), {blocks})) AS block", f"explode(sequence(0, {blocks} - 1)) AS other"
-    )
-    cells = dealt.selectExpr("*", "least(block, other) AS low", "greatest(block, other) AS high").drop("other")
-    # The rows are few next to the pairs they expand to, so Spark must not merge their partitions.
-    return cells.repartition(shuffle_partitions(rows.sparkSession), "member", "low", "high")
-
-
-def _meetings(rows: DataFrame, value: str, block: int) -> DataFrame:
-    """``a, b`` with ``a < b``: the ``value`` of two sets, once for each given member they share."""
-    lists = (
-        _in_cells(rows, block)
-        .groupBy("member", "low", "high")
-        .agg(
-            F.expr(f"collect_list(if(block = low, {value}, null)) AS lows"),
-            F.expr(f"collect_list(if(block = high, {value}, null)) AS highs"),
-        )
-    )
-    return (
-        lists.selectExpr("low < high AS across", "highs", "explode(lows) AS x")
-        .selectExpr("across", "x", "explode(highs) AS y")
-        .where("across OR x < y")
-        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-    )
-
-
-def _with_both(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the columns of ``sets`` for both sets of each pair, ending in ``_a`` and ``_b``."""
-    hot = hot_ids(pairs, "set_a", "set_b")
-    for side in "ab":
-        renamed = sets.toDF(f"set_{side}", *(f"{name}_{side}" for name in sets.columns[1:]))
-        pairs = spread_join(pairs, renamed, f"set_{side}", hot=hot)
-    return pairs
-
-
 @keeps_only_result
 def overlapping_sets(members: DataFrame, min_overlap: int, block: int = BLOCK) -> DataFrame:
     """The pairs of sets that share at least ``min_overlap`` members.
@@ -72,30 +30,119 @@ def overlapping_sets(members: DataFrame, min_overlap: int, block: int = BLOCK) -
     than ``block`` sets. Pairs are counted over the other members, and the held-back ones are then
     looked up for just the pairs that they could lift to the threshold.
     """
+    if min_overlap < 1:
+        raise ValueError("min_overlap must be at least 1")
     members = materialize(members)
-    spreads = members.groupBy("member").agg(F.count("*").alias("spread"))
-    widespread = materialize(spreads.where(f"spread > {block}"))
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    hot_sets = hot_keys(members, "set_id")
+    widespread = materialize(_spreads(members).where(f"spread > {block}"))
     widespread_count = widespread.count()
     held_back = min(min_overlap - 1, widespread_count)
 
-    pairing = members.withColumn("spread", F.lit(1))
-    if widespread_count:
-        pairing = spread_join(members, widespread, "member", "left").fillna({"spread": 1})
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size")).where(f"size >= {min_overlap}")
+    if held_back:
+        sets = sets.join(_most_widespread(members, widespread, held_back), "set_id", "left")
+    sets = materialize(sets)
+    pairing = spread_join(members, sets, "set_id", hot=hot_sets)
     if held_back:
-        held = top_k_per_group(pairing.where("spread > 1"), ["set_id"], "spread", held_back, "member")
-        held = held.groupBy("set_id").agg(F.expr("collect_list(struct(-spread AS rarity, member)) AS held"))
-        sets = materialize(sets.where(f"size >= {min_overlap}").join(held, "set_id", "left"))
-        pairing = spread_join(pairing, sets, "set_id", hot=hot_keys(members, "set_id"))
         pairing = pairing.where("held IS NULL OR NOT array_contains(held.member, member)")
+    pairing = pairing.selectExpr("set_id", "member", "true AS leads")
+    if widespread_count:
+        pairing = _with_blocks(pairing, block)
+    else:
+        pairing = pairing.selectExpr("*", "1 AS a_blocks", "1 AS b_blocks")
 
-    counted = _meetings(pairing, "set_id", block).groupBy("a", "b").count().toDF("set_a", "set_b", "overlap")
-    pairs = _with_both(materialize(counted.where(f"overlap >= {min_overlap - held_back}")), sets)
+    counted = _meetings(pairing).where("a.set_id < b.set_id").groupBy("a.set_id", "b.set_id").count()
+    hopeful = counted.toDF("set_a", "set_b", "overlap").where(f"overlap >= {min_overlap - held_back}")
+    pairs = _with_both_sets(materialize(hopeful), sets)
     if held_back:
         pairs = _add_held_back(pairs, members, min_overlap)
     return pairs.select(*PAIR_COLUMNS)
 
 
+@keeps_only_result
+def similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1, block: int = BLOCK) -> DataFrame:
+    """The pairs of sets, of ``min_size`` or more, whose Jaccard index is at least ``min_similarity``.
+
+    Candidates must share a member early enough in both sets (Xiao et al., 2008), and their 128-bit
+    hashes, which differ in no more bits than the sets do in members, must be close (Sandes et al.,
+    2020). Neither filter loses a pair, and the few that remain are counted exactly.
+    """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    # Eased by a hair, so that floating-point error never makes a filter discard a borderline pair.
+    threshold = min_similarity * (1 - 1e-9)
+    members = materialize(members)
+    hot_sets = hot_keys(members, "set_id")
+    bit = "1L << int(xxhash64(member) & 63)"
+    bitmap = [F.expr(f"bit_xor(if((hash(member) & 1) = {word}, {bit}, 0L)) AS bits{word}") for word in (0, 1)]
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *bitmap).where(f"size >= {min_size}")
+    described = spread_join(spread_join(members, _spreads(members), "member"), sets, "set_id", hot=hot_sets)
+
+    needed = F.expr("a.size + b.size") * (threshold / (1 + threshold))
+    most_shared = F.expr("(a.size + b.size - bit_count(a.bits0 ^ b.bits0) - bit_count(a.bits1 ^ b.bits1)) / 2")
+    ends = "struct(a.set_id, a.size), struct(b.set_id, b.size)"
+    candidates = materialize(
+        _meetings(_with_blocks(_prefixes(described, threshold, hot_sets), block))
+        .where("(a.size, a.set_id) < (b.size, b.set_id)")
+        .where(F.least("a.rest", "b.rest", most_shared) >= needed)
+        .selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high")
+        .select("low.*", "high.*")
+        .toDF("set_a", "size_a", "set_b", "size_b")
+        .distinct()
+    )
+    overlaps = _count_overlaps(candidates, spread_join(members, sets, "set_id", hot=hot_sets), block)
+    return overlaps.where(F.expr(JACCARD_INDEX) >= min_similarity).select(*PAIR_COLUMNS)
+
+
+def _spreads(members: DataFrame) -> DataFrame:
+    return members.groupBy("member").agg(F.count("*").alias("spread"))
+
+
+def _with_blocks(rows: DataFrame, block: int) -> DataFrame:
+    """Add into how many blocks a member's leading rows, and all its rows, are dealt. Lone rows go."""
+    rows = materialize(rows)
+    counts = rows.groupBy("member").agg(F.count_if("leads").alias("leading"), F.count("*").alias("total"))
+    blocks = counts.where("leading > 0 AND total > 1").selectExpr(
+        "member", f"int(ceil(leading / {block})) AS a_blocks", f"int(ceil(total / {block})) AS b_blocks"
+    )
+    return spread_join(rows, blocks, "member")
+
+
+def _meetings(rows: DataFrame) -> DataFrame:
+    """Join each row that ``leads``, as ``a``, to the rows of the same member, as ``b``.
+
+    Each block of the one side meets each block of the other in a join group of its own, so a member
+    of many sets is shared among the tasks.
+    """
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.selectExpr(
+            "*",
+            f"pmod(hash(set_id), {own}_blocks) AS {own}_block",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+        )
+        keyed = placed.withColumn("cell", F.expr("bigint(a_block) * b_blocks + b_block"))
+        # The rows are few next to the pairs they expand to, so Spark must not merge their partitions.
+        return keyed.repartition(shuffle_partitions(side.sparkSession), "member", "cell").alias(own)
+
+    return dealt(rows.where("leads"), "a", "b").join(dealt(rows, "b", "a").hint("merge"), ["member", "cell"])
+
+
+def _most_widespread(members: DataFrame, widespread: DataFrame, count: int) -> DataFrame:
+    """``set_id, held``: each set's ``count`` most widespread members, which sort from common to rare."""
+    held = top_k_per_group(spread_join(members, widespread, "member"), ["set_id"], "spread", count, "member")
+    return held.groupBy("set_id").agg(F.expr("collect_list(struct(-spread AS rarity, member)) AS held"))
+
+
+def _with_both_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the columns of ``sets`` for both sets of each pair, ending in ``_a`` and ``_b``."""
+    hot = hot_ids(pairs, "set_a", "set_b")
+    for side in "ab":
+        renamed = sets.toDF(f"set_{side}", *(f"{name}_{side}" for name in sets.columns[1:]))
+        pairs = spread_join(pairs, renamed, f"set_{side}", hot=hot)
+    return pairs
+
+
 def _add_held_back(pairs: DataFrame, members: DataFrame, min_overlap: int) -> DataFrame:
     """Complete the overlaps.
 
@@ -114,42 +161,18 @@ def _add_held_back(pairs: DataFrame, members: DataFrame, min_overlap: int) -> Da
     return completed.withColumn("overlap", F.expr("overlap + found")).where(f"overlap >= {min_overlap}")
 
 
-@keeps_only_result
-def similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1, block: int = BLOCK) -> DataFrame:
-    """The pairs of sets, of ``min_size`` or more, whose Jaccard index is at least ``min_similarity``.
+def _prefixes(described: DataFrame, threshold: float, hot_sets: HotKeys) -> DataFrame:
+    """The members that can be the rarest which two similar sets share, with the ``rest`` from them on.
 
-    Candidates must share a member early enough in both sets (Xiao et al., 2008) and pass a bitmap
-    test (Sandes et al., 2020). Neither filter loses a pair, and the few that remain are counted exactly.
+    A member ``leads`` if it can be that in the smaller of the two sets, which leaves less room.
     """
-    if not 0 < min_similarity <= 1:
-        raise ValueError("min_similarity must be above 0 and at most 1")
-    members = materialize(members)
-    hot_sets, hot_members = hot_keys(members, "set_id"), hot_keys(members, "member")
-    # Thresholds are eased by a hair, so that floating-point error never discards a borderline pair.
-    threshold = f"{min_similarity * (1 - 1e-9)!r}D"
 
-    def prefixes(rows: DataFrame, sets: Groups) -> DataFrame:
-        rows = sets.place(rows, ["spread", "member"], "place")
-        return rows.withColumn("rest", F.expr("size - place + 1")).where(f"rest >= size * {threshold} AND spread > 1")
+    def early(rows: DataFrame, sets: Groups) -> DataFrame:
+        placed = sets.place(rows, ["spread", "member"], "place").withColumn("rest", F.expr("size - place + 1"))
+        share = F.expr("rest / size")
+        return placed.where(share >= threshold).withColumn("leads", share >= 2 * threshold / (1 + threshold))
 
-    bit = "1L << int(xxhash64(member) & 63)"
-    bitmap = [F.expr(f"bit_xor(if((hash(member) & 1) = {word}, {bit}, 0L)) AS bits{word}") for word in (0, 1)]
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *bitmap)
-    spreads = members.groupBy("member").agg(F.count("*").alias("spread"))
-    described = spread_join(members, spreads, "member", hot=hot_members)
-    described = spread_join(described, sets.where(f"size >= {min_size}"), "set_id", hot=hot_sets)
-    early = per_group(described, "set_id", prefixes, hot_sets)
-
-    needed = f"(a.size + b.size) * {threshold} / (1 + {threshold})"
-    differing = "bit_count(a.bits0 ^ b.bits0) + bit_count(a.bits1 ^ b.bits1)"
-    candidates = materialize(
-        _meetings(early, "struct(set_id, size, rest, bits0, bits1)", block)
-        .where(f"least(a.rest, b.rest) >= {needed} AND {differing} <= a.size + b.size - 2 * {needed}")
-        .selectExpr("a.set_id AS set_a", "b.set_id AS set_b", "a.size AS size_a", "b.size AS size_b")
-        .distinct()
-    )
-    overlaps = _count_overlaps(candidates, spread_join(members, sets, "set_id", hot=hot_sets), block)
-    return overlaps.where(F.expr(JACCARD_INDEX) >= min_similarity).select(*PAIR_COLUMNS)
+    return per_group(described, "set_id", early, hot_sets).drop("spread", "place")
 
 
 def _count_overlaps(pairs: DataFrame, sized_members: DataFrame, block: int) -> DataFrame:
@@ -162,11 +185,8 @@ def _count_overlaps(pairs: DataFrame, sized_members: DataFrame, block: int) -> D
     def parts(size: str) -> str:
         return f"(1 << int(greatest(ceil(log2({size} / {block})), 0)))"
 
-    lists = materialize(
-        sized_members.groupBy("set_id", F.expr(f"pmod(hash(member), {parts('size')}) AS part")).agg(
-            F.collect_list("member").alias("members")
-        )
-    )
+    by_part = sized_members.groupBy("set_id", F.expr(f"pmod(hash(member), {parts('size')}) AS part"))
+    lists = materialize(by_part.agg(F.collect_list("member").alias("members")))
     work = pairs.selectExpr("*", f"explode(sequence(0, {parts('greatest(size_a, size_b)')} - 1)) AS part")
     work = work.selectExpr("*", f"part % {parts('size_a')} AS part_a", f"part % {parts('size_b')} AS part_b")
     hot = hot_keys(work.selectExpr("stack(2, set_a, part_a, set_b, part_b) AS (set_id, part)"), "set_id", "part")

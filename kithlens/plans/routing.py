@@ -1,4 +1,4 @@
-"""Separate feeds in which two kinds of record arrive mixed, judging each line by its text alone."""
+"""Separate feeds in which two kinds of record arrive mixed, going by the text of each line alone."""
 
 from collections.abc import Callable
 

@@ -6,7 +6,7 @@ WITH lines AS (
 ), numbers AS (
     SELECT *, [regexp_extract(field, '^[+-]?[0-9]+$') FOR field IN string_split(raw_line, ',')] AS fields
     FROM lines
-), judged AS (
+), classified AS (
     SELECT source, file_name, len(fields) > width AS wide,
            CASE WHEN raw_line = '' THEN 'empty'
                 WHEN len(fields) < list_max(required) THEN 'short'
@@ -21,4 +21,4 @@ SELECT source, file_name, count(*) AS line_count,
        count(*) FILTER (verdict = 'bad') AS bad_integer_lines,
        count(*) FILTER (verdict = 'good') AS good_lines,
        count(*) FILTER (verdict = 'good' AND wide) AS wide_lines
-FROM judged GROUP BY 1, 2
+FROM classified GROUP BY 1, 2

@@ -14,7 +14,7 @@ from kithlens.sources.numbering import block_measures, has_text_lines, number_by
 from kithlens.sources.rejects import REJECTED_COLUMNS
 from kithlens.storage.scratch import materialize
 
-# Columns that say where a line came from and how it was judged. All others are its fields.
+# Columns that say where a line came from and whether it was accepted. All others are its fields.
 LINE_COLUMNS = {*REJECTED_COLUMNS, "file_name", "block_start", "serial", "field_count"}
 
 

@@ -22,6 +22,7 @@ class Commits:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._next_number: int | None = None
 
     def folder(self, number: int) -> str:
         """The folder of one commit."""
@@ -34,8 +35,12 @@ class Commits:
         return numbers if numbers and self.has(numbers[-1]) else numbers[:-1]
 
     def next_number(self) -> int:
-        """The number after that of the last finished commit."""
-        return max(self.numbers(), default=-1) + 1
+        """The number after that of the last finished commit. Only the first call lists the table's folder."""
+        if self._next_number is None:
+            self._next_number = max(self.numbers(), default=-1) + 1
+        while self.has(self._next_number):
+            self._next_number += 1
+        return self._next_number
 
     def has(self, number: int) -> bool:
         """Whether a commit is finished."""
@@ -95,9 +100,8 @@ class KeyedTable(Commits):
 
         ``where`` is applied in the scan, so if it holds for one version of a key it must hold for all later ones.
         """
-        numbers = self.numbers()
-        full_copy = max((number for number in numbers if number % self.FULL_COPY_EVERY == 0), default=0)
-        live = [number for number in numbers if number >= full_copy]
+        end = self.next_number()
+        live = range(max(end - 1, 0) // self.FULL_COPY_EVERY * self.FULL_COPY_EVERY, end)
         rows = self.scan(f"{self.schema}, removed boolean", live).where(where)
         rows = self._newest(rows) if len(live) > 1 else rows.drop(COMMIT)
         columns = [name for name in rows.columns if name != "removed"]

@@ -20,6 +20,8 @@ from tests import plain_graphs
 from tests.networks import friendships_of, profiles_of
 from tests.support import bag, rows_of
 
+pytestmark = pytest.mark.slow
+
 LONER = 900
 
 

@@ -20,6 +20,8 @@ from tests import plain_graphs
 from tests.networks import access_log_of, friendships_of, profiles_of
 from tests.support import ask, bag, rows_of
 
+pytestmark = pytest.mark.slow
+
 
 @pytest.fixture
 def data(spark, medium_dataset):

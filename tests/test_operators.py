@@ -151,3 +151,12 @@ def test_members_of_every_set_do_not_pair_everything_with_everything(spark):
     members = spark.range(100_000).selectExpr("id AS set_id", "explode(array(-1L, -2L, id div 2)) AS member")
     pairs = overlapping_sets(members, min_overlap=3)
     assert rows_of(pairs.groupBy(F.expr("set_b - set_a"), "overlap").count()) == bag([(1, 3, 50_000)])
+
+
+def test_sets_that_are_half_famous_members_are_not_all_compared(spark):
+    """All 100,000 sets share five of their ten members, which is too few. Only twins share more."""
+    famous, shared_by_twins, own = "sequence(-5L, -1L)", "sequence(twin, twin + 1)", "sequence(mine, mine + 2)"
+    sets = spark.range(100_000).selectExpr("id AS set_id", "(id div 2) * 20 AS twin", "id * 10 + 5 AS mine")
+    members = sets.selectExpr("set_id", f"explode(concat({famous}, {shared_by_twins}, {own})) AS member")
+    pairs = similar_sets(members, 0.5)
+    assert rows_of(pairs.groupBy(F.expr("set_b - set_a"), "overlap").count()) == bag([(1, 7, 50_000)])

@@ -6,10 +6,13 @@ from pathlib import Path
 import pytest
 
 from kithlens import catalog
-from kithlens.analytics.activity import with_days_since
+from kithlens.analytics import activity, contacts, degrees
+from kithlens.analytics.profiles import pages_by_country, users_by_nationality
 from kithlens.plans import report_run, reports
 from kithlens.plans.all_reports import run_all_reports
+from kithlens.sources.records import read_sources
 from kithlens.sources.rejects import RejectedLineError, read_rejected
+from kithlens.sources.report_text import render_report
 from tests.networks import write_text
 from tests.support import ask, bag, failing_once, rows_of, text_lines
 
@@ -73,6 +76,18 @@ EXPECTED = {
     ],
     "above_average_users_named": ["\t3", "Ada\t5", "Ben\t3", "Eli\t3"],
 }
+ANALYSES = {
+    users_by_nationality: ["profiles"],
+    activity.top_pages: ["access_log", "profiles"],
+    activity.top_pages_with_counts: ["access_log", "profiles"],
+    pages_by_country: ["profiles"],
+    degrees.friend_counts: ["friendships", "profiles"],
+    activity.repeat_visitors: ["access_log"],
+    contacts.unvisited_friends: ["friendships", "access_log"],
+    activity.inactive_users: ["access_log"],
+    degrees.above_average_users: ["friendships", "profiles"],
+    degrees.above_average_users_named: ["friendships", "profiles"],
+}
 UNORDERED = {"users_by_nationality", "above_average_users_named"}
 EXPECTED_SIZES = bag((name, len(lines), sum(map(len, lines))) for name, lines in EXPECTED.items())
 
@@ -107,6 +122,13 @@ def test_report_text(all_reports, name):
     assert (root / name / "_SUCCESS").exists()
 
 
+@pytest.mark.parametrize("analysis", ANALYSES, ids=lambda analysis: analysis.__name__)
+def test_the_analyses_of_typed_tables_give_the_same_lines(spark, files, analysis):
+    tables = read_sources(spark, dict(zip(("profiles", "friendships", "access_log"), files.values())))
+    rendered = render_report(analysis(*(tables[name] for name in ANALYSES[analysis])), analysis.__name__)
+    assert sorted(row.report_line for row in rendered.collect()) == sorted(EXPECTED[analysis.__name__])
+
+
 def test_the_run_lists_what_it_wrote(all_reports):
     root, sizes = all_reports
     assert sizes == EXPECTED_SIZES
@@ -228,5 +250,5 @@ def test_now_and_days_move_the_boundary_and_large_ages_stay_decimal(spark, files
 
 def test_days_are_rounded_in_the_order_of_the_report_format(spark):
     halfway = spark.range(432, 1_000_000, 864).selectExpr("1000000 - id AS last_time")
-    for last_time, days in with_days_since(halfway).collect():
+    for last_time, days in activity.with_days_since(halfway).collect():
         assert days == math.floor((1_000_000 - last_time) / 60 / 60 / 24 * 100 + 0.5) / 100

@@ -1,6 +1,8 @@
 """The streams give their SQL definition's answer after every batch, across restarts and crashes."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +21,8 @@ from kithlens.streaming.runner import watch_lines, watch_table
 from tests.networks import TABLE_FIELDS, arrow_table, unruly_network, write_dataset, write_text
 from tests.support import ask, bag, failing_once, rows_of
 
+pytestmark = pytest.mark.slow
+
 STREAMS = {
     ingest.stream_access_ingest: ["access_lines"],
     traffic.stream_hourly_top_pages: ["access_log"],
@@ -47,8 +51,9 @@ class Inbox:
     def deliver(self, **tables):
         for table, rows in tables.items():
             self.arrived[table] += rows
-            name = f"{len(self.arrived[table])}.parquet"
-            pq.write_table(arrow_table(rows, TABLE_FIELDS[table]), self.watched(table) / name)
+            upload = self.folder / "upload"
+            pq.write_table(arrow_table(rows, TABLE_FIELDS[table]), upload)
+            upload.rename(self.watched(table) / f"{len(self.arrived[table])}.parquet")
         write_dataset(self.folder, **self.arrived)
 
     def catch_up(self, job):
@@ -62,7 +67,7 @@ class Inbox:
 
 
 def accesses(*triples):
-    return [(0, who, page, 1, time) for who, page, time in triples]
+    return [(0, who, page, 1, second) for who, page, second in triples]
 
 
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
@@ -94,7 +99,7 @@ def test_sessions_grow_across_midnight_and_through_full_copies(spark, tmp_path,
     inbox, job = Inbox(spark, tmp_path), traffic.stream_visit_sessions
     days_long = range(86399, 3 * 86400, 1800)
     for times in ([*days_long, 4 * 86400], [days_long[-1] + 1800], [4 * 86400 - 1], [4 * 86400 + 1, 2**63 - 1]):
-        inbox.deliver(access_log=accesses(*((1, 9, time) for time in times)))
+        inbox.deliver(access_log=accesses(*((1, 9, second) for second in times)))
         assert inbox.catch_up(job) == bag(ask(tmp_path, catalog.sql_definitions()[job.__name__]))
 
 
@@ -154,6 +159,25 @@ def test_a_repeat_is_noticed_across_batches(spark, tmp_path):
         assert inbox.catch_up(job) == bag(expected)
 
 
+def test_a_running_stream_takes_in_files_until_it_is_stopped(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    arrivals, table = watch_table(spark, str(inbox.watched("access_log")), ACCESS_LOG), tmp_path / "table"
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(people.stream_inactive_users, arrivals, str(table), every="200 milliseconds")
+        try:
+            for person in (0, 1):
+                inbox.deliver(access_log=accesses((person, 9, 0)))
+                deadline = time.monotonic() + 120
+                while not (table / f"commit={person}" / "_SUCCESS").exists():
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+                spark.streams.active[0].processAllAvailable()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result()) == bag([(0, 0, 1_000_000), (1, 0, 1_000_000)])
+
+
 def test_a_table_that_has_lost_its_checkpoint_is_refused(spark, tmp_path):
     write_text(tmp_path / "table" / "commit=0" / "_SUCCESS", [])
     with pytest.raises(FileExistsError, match="checkpoint"):
