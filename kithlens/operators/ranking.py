@@ -46,6 +46,7 @@ def with_position(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """
     sliced = sorted_slices(rows, order)
     sizes = sliced.groupBy("_slice").agg(F.expr("max(_serial) AS last_serial"), F.expr("count(*) AS size"))
+    # No slice is null, so this is a single window over all of the sizes.
     up_to_slice = Window.partitionBy(F.isnull("_slice")).orderBy("_slice")
     shifts = sizes.select("_slice", (F.sum("size").over(up_to_slice) - F.col("last_serial")).alias("_shift"))
     shifted = sliced.join(F.broadcast(shifts), "_slice")
