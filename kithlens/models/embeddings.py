@@ -13,14 +13,14 @@ def person_embeddings(friendships: DataFrame, dimensions: int = 32, steps: int =
 
     Iterated random projection (Chen et al., 2019): everyone starts from a vector hashed from their id,
     and repeatedly takes the normalised sum of their own and their neighbours' vectors. Dividing by the
-    root of the sender's degree keeps famous people from pulling everybody together. The cost is linear
-    in the links, and no model has to fit in one machine's memory.
+    logarithm of the sender's degree keeps famous people near their followers without pulling everybody
+    together. The cost is linear in the links, and no model has to fit in one machine's memory.
     """
     graph = Adjacency.of_links(friendships)
     axes = [f"x{axis}" for axis in range(dimensions)]
     state = RollingState()
     vectors = graph.degrees().selectExpr(
-        "id", "1 / sqrt(degree) AS pull", *(f"xxhash64('{axis}', id) / pow(2, 63) AS {axis}" for axis in axes)
+        "id", "1 / ln(2 + degree) AS pull", *(f"xxhash64('{axis}', id) / pow(2, 63) AS {axis}" for axis in axes)
     )
     for _ in range(steps):
         sums = graph.exchange(vectors).groupBy("id").agg(

@@ -45,11 +45,12 @@ def _load(
             if strict:
                 fail_on_rejected(screened)
             rows = accepted(screened, *layout.fields, *(value.alias(name) for name, value in partitions.items()))
+            doubtful = screened.where("false") if strict else screened
             with table.commit() as draft:
                 concurrently(
                     spark,
                     lambda: rows.write.mode("append").partitionBy(*partitions).parquet(draft),
-                    lambda: write_rejected(rejected_lines(screened), draft),
+                    lambda: write_rejected(rejected_lines(doubtful), draft),
                     lambda: delivery.record(draft),
                 )
     return table.scan(", ".join([layout.schema, *(f"{name} bigint" for name in partitions)])).drop(COMMIT)

@@ -38,6 +38,12 @@ def test_a_strict_load_stores_nothing_if_a_line_is_rejected(spark, tmp_path):
     assert not (tmp_path / "table").exists()
 
 
+def test_a_strict_load_of_clean_lines_has_no_rejects(spark, tmp_path):
+    path, table = write_text(tmp_path / "profiles.csv", ["1,Ada,B  ,1,golf"]), str(tmp_path / "table")
+    assert rows_of(loads.read_profiles(spark, path, table, strict=True)) == bag([(1, "Ada", "B  ", 1, "golf")])
+    assert read_rejected(spark, f"{table}/commit=*").isEmpty()
+
+
 def test_one_day_of_the_access_log_is_read_alone(spark, tmp_path):
     path = write_text(tmp_path / "access.csv", ["1,1,2,1,-1", "2,1,2,1,86399", "3,1,2,1,86400"])
     table = loads.read_access_log(spark, path, str(tmp_path / "table"))
