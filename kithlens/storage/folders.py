@@ -57,6 +57,13 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def change_extension(spark: SparkSession, draft: str, old: str, new: str) -> None:
+    """Rename the files just written to a draft folder, where Spark's writer cannot be told their format."""
+    for name in child_names(spark, draft):
+        if name.endswith(old):
+            _rename(spark, f"{draft}/{name}", f"{draft}/{name.removesuffix(old)}{new}")
+
+
 def set_aside_unfinished(spark: SparkSession, folder: str) -> None:
     """Free the name of a folder that a stopped run left unfinished, keeping its files for inspection."""
     if exists(spark, folder) and not is_finished(spark, folder):

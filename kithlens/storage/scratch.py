@@ -8,7 +8,7 @@ import functools
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,14 +80,18 @@ def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
 
 
 class RollingState:
-    """The state of an iterative job. Storing a new state removes the one before it."""
+    """The state of an iterative job. Storing a new state removes the one before it.
+
+    The state belongs to the ``scratch_scope`` in which it was created, so a step may have a scope of its own.
+    """
 
     def __init__(self) -> None:
         self._folder: OwnedFolder | None = None
+        self._home = copy_context()
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the current state and return the stored copy."""
-        previous, self._folder = self._folder, scratch_folder(rows.sparkSession)
+        previous, self._folder = self._folder, self._home.run(scratch_folder, rows.sparkSession)
         stored = _store(rows, self._folder)
         if previous:
             previous.remove()
