@@ -10,7 +10,7 @@ from kithlens.analytics.people import engagement_status
 from kithlens.analytics.profiles import countries
 from kithlens.functions.clock import latest_time
 from kithlens.operators.ranking import top_k_per_group
-from kithlens.operators.skew import hot_ids, spread_join
+from kithlens.operators.skew import spread_join
 
 
 def top_pages_per_country(access_log: DataFrame, profiles: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
@@ -52,9 +52,11 @@ def country_engagement(
 def country_flows(profiles: DataFrame, friendships: DataFrame, access_log: DataFrame) -> DataFrame:
     """``from_country, to_country, friendship_count, accesses`` for every pair of countries in contact."""
     feed = interactions(friendships, access_log)
-    hot = hot_ids(feed, "person_id", "page_id")
-    feed = spread_join(feed, countries(profiles, "person_id", "from_country"), "person_id", "left", hot)
-    feed = spread_join(feed.drop("person_id"), countries(profiles, "page_id", "to_country"), "page_id", "left", hot)
-    return feed.groupBy("from_country", "to_country").agg(
+    located = spread_join(feed, countries(profiles, "person_id", "from_country"), "person_id", "left")
+    # This leaves a page one row per country, so none is hot in the second join.
+    audiences = located.groupBy("from_country", "page_id").agg(
         F.expr("count_if(NOT is_access) AS friendship_count"), F.count_if("is_access").alias("accesses")
     )
+    flows = audiences.join(countries(profiles, "page_id", "to_country"), "page_id", "left")
+    totals = [F.sum(name).alias(name) for name in ("friendship_count", "accesses")]
+    return flows.groupBy("from_country", "to_country").agg(*totals)

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithlens import defaults
-from kithlens.analytics import activity, contacts, countries, degrees, favorites, people, profiles, sessions, timeline
+from kithlens.analytics import (
+    activity,
+    befriending,
+    contacts,
+    countries,
+    degrees,
+    favorites,
+    people,
+    profiles,
+    sessions,
+    timeline,
+)
 from kithlens.operators import ranking, relational
 from kithlens.operators.skew import NO_HOT_KEYS
 from kithlens.sources.dataset import Dataset
@@ -257,3 +268,9 @@ def pairs_except(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct declared pairs that are not among the visited pairs."""
     data = Dataset(spark, folder)
     return contacts.unvisited_friends(data.friendships, data.access_log)
+
+
+def friendship_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Follows each day's first visits to strangers on to friendships, to see how browsing turns into ties."""
+    data = Dataset(spark, folder)
+    return befriending.friendship_funnel(data.access_log, data.friendships, data.friendship_times)

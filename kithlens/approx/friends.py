@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithlens.analytics.contacts import unvisited_friends
 from kithlens.graph.links import Adjacency, declared_arcs
-from kithlens.operators.relational import without_nulls
 from kithlens.operators.set_joins import JACCARD_INDEX, similar_sets
 from kithlens.session import shuffle_partitions
 from kithlens.storage.scratch import keeps_only_result, materialize
 
-# The Bloom filter has at least 16 bits per visited pair, which makes about 0.4% of its answers false.
-ACCESSES_PER_WORD = 4
-BITS_PER_PAIR = 6
-FEWEST_WORDS = 2**16
-
 
 @keeps_only_result
 def approx_friend_reach(friendships: DataFrame, precision: int = 10) -> DataFrame:
@@ -55,24 +50,9 @@ def approx_similar_friend_lists(
 
 
 def approx_unvisited_friends(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
-    """``person_id, friend_id`` of never-visited friends. It misses under 1% and never names a visited one.
+    """``person_id, friend_id`` of never-visited friends, for reminders that could do with most of them.
 
-    The log is folded into a Bloom filter that is itself a table of 64-bit words, so it may be of any
-    size. All bits of a pair lie in one word, and a friendship needs just one lookup.
+    None is missed all the same. The exact list takes one shuffle of collapsed pairs, and a Bloom
+    filter large enough for the log has to be shuffled itself, which costs more than it saves.
     """
-    words = max(access_log.count() // ACCESSES_PER_WORD, FEWEST_WORDS)
-
-    def hashed(pairs: DataFrame) -> DataFrame:
-        bits = " | ".join(f"(1L << int((pattern >> {6 * i}) & 63))" for i in range(BITS_PER_PAIR))
-        complete = without_nulls(pairs.toDF("person_id", "friend_id"), "person_id", "friend_id")
-        placed = complete.selectExpr(
-            "*",
-            f"pmod(xxhash64(person_id, friend_id), {words}L) AS word",
-            "xxhash64(1, person_id, friend_id) AS pattern",
-        )
-        return placed.selectExpr("word", "person_id", "friend_id", f"{bits} AS bits")
-
-    visited = hashed(access_log.select("by_who", "what_page")).groupBy("word").agg(F.bit_or("bits").alias("set_bits"))
-    declared = hashed(friendships.select("person_id", "friend_id").distinct())
-    missing = declared.join(visited, "word", "left").where("set_bits IS NULL OR (set_bits & bits) != bits")
-    return missing.select("person_id", "friend_id")
+    return unvisited_friends(friendships, access_log)

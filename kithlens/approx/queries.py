@@ -39,7 +39,7 @@ def approx_similar_friend_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_unvisited_friends(spark: SparkSession, folder: str) -> DataFrame:
-    """Lists neglected friendships through a Bloom filter, which omits a few and invents none."""
+    """Lists neglected friendships for reminders, by the cheapest plan, which happens to be exact."""
     data = Dataset(spark, folder)
     return friends.approx_unvisited_friends(data.friendships, data.access_log)
 

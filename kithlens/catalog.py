@@ -13,17 +13,20 @@ JOB_PACKAGES = ("plans", "analytics", "graph", "streaming", "approx", "models")
 QUERY_PACKAGES = (*JOB_PACKAGES, "sources")
 
 # The parameter names under which a job takes the network's tables.
-TABLE_PARAMETERS = {"profiles", "friendships", "access_log", "access_lines"}
+TABLE_PARAMETERS = {"profiles", "friendships", "friendship_times", "access_log", "access_lines"}
 
 # Jobs that share their name with no ready-made query.
 FURTHER_JOBS = {
     "current_profiles",
+    "read_shelf",
     "save_daily_visitors",
     "save_friend_counts",
     "saved_counts",
-    "score_lost_interest",
     "score_pages",
+    "stored_profile_history",
+    "train_lost_interest",
     "write_person_summary",
+    "write_risk_list",
     "write_sorted_counts",
 }
 

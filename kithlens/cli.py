@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithlens import catalog
 from kithlens.session import build_session
+from kithlens.sources.deliveries import DeliveryError
 from kithlens.sources.records import LAYOUTS
 from kithlens.sources.rejects import RejectedLineError
 from kithlens.storage.folders import publishing
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> int:
                     _run(spark, options).write.parquet(draft)
             else:
                 _run(spark, options).show(truncate=60)
-    except (FileExistsError, RejectedLineError) as refusal:
+    except (FileExistsError, RejectedLineError, DeliveryError) as refusal:
         print(f"kithlens: {refusal}", file=sys.stderr)
         return 1
     return 0

@@ -1,33 +1,26 @@
 """Core numbers, which tell the dense heart of the network from its fringe.
 
 Everyone holds an upper bound, at first their degree. Replacing it by the h-index of the neighbours'
-bounds converges to the core number (Montresor, De Pellegrini and Miorandi, 2013). That step sends
-a value along every link, and after the first few it mostly waits for thin cascades, in which one
-person's fall brings down the next on the same level. Between two full steps those cascades are
-therefore followed by cheaper means. This only saves steps; the full step alone decides the result.
+bounds converges to the core number (Montresor, De Pellegrini and Miorandi, 2013).
+
+Degrees cross every link once. From them each person keeps their ``support``: for each level up to
+their own bound, the number of neighbours whose bound reaches it. After that only a bound that fell is
+sent, and corrects those numbers. The neighbour lists are stored once and never written again.
 """
 
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.graph.components import component_labels
 from kithlens.graph.links import Adjacency
-from kithlens.operators.relational import union_all
-from kithlens.operators.skew import HotKeys, spread_join
+from kithlens.operators.screens import possibly_in
+from kithlens.operators.skew import spread_join
 from kithlens.storage.scratch import RollingState, keeps_only_result, materialize
 
-FIRST_STEPS = 3
-CASCADE_STEPS = 9
-
-# A level whose lists hold no more ids than this, 32 MB, has its cascade run to the end inside a task.
-SMALL_LEVEL = 4_000_000
-
-# Cascades that outlast this many saves may be running down long chains, which are then toppled whole.
-PATIENCE = 10
+# Falls that go on for this many steps may be running down long chains, which are then toppled whole.
+PATIENCE = 16
 
 
 @keeps_only_result
@@ -35,92 +28,46 @@ def core_numbers(friendships: DataFrame) -> DataFrame:
     """``person_id, core_number``: the largest k such that the person is in a set where all have k links inside it."""
     graph = Adjacency.of_links(friendships)
     state = RollingState()
-    bounds = graph.degrees().withColumnRenamed("degree", "bound")
-    for _ in range(FIRST_STEPS - 1):
-        bounds = _tighten(graph, bounds)
-    for save in count(1):
-        standings = state.advance(graph.with_lists(_tighten(graph, bounds)))
-        people = standings.where("part = 0")
-        small, large = _unstable_levels(standings)
-        fallen = []
-        if small:
-            fallen.append(_cascade_in_tasks(standings.where(F.col("level").isin(small))))
-        if large:
-            shaky = standings.where(F.col("level").isin(large))
-            fallen.append(_cascade_by_joins(_toppled(shaky, graph.hot) if save > PATIENCE else shaky, graph.hot))
-        if not fallen:
-            return people.selectExpr("id AS person_id", "int(bound) AS core_number")
-        marked = people.join(union_all(fallen).withColumn("fell", F.lit(True)), "id", "left")
-        bounds = marked.selectExpr("id", "if(fell, least(bound, level - 1), bound) AS bound")
-
-
-def _tighten(graph: Adjacency, bounds: DataFrame) -> DataFrame:
-    """The new ``bound``, the old one as ``level``, and how many more neighbours than needed hold that level.
-
-    Neighbours are counted per bound before they reach a person, so the window is short even for a hub.
-    """
-    inbox = graph.exchange(bounds.select("id", "bound"))
-    counts = inbox.groupBy("id", "bound").agg(F.expr("count_if(NOT own) AS people"), F.max("own").alias("own"))
-    downwards = Window.partitionBy("id").orderBy(F.desc("bound")).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        counts.withColumn("at_least", F.sum("people").over(downwards))
-        .groupBy("id")
-        .agg(
-            F.expr("max(if(own, bound, null)) AS level"),
-            F.expr("max(if(own, at_least - bound, null)) AS spare"),
-            F.expr("max(least(bound, at_least)) AS bound"),
-        )
-    )
-
-
-def _unstable_levels(standings: DataFrame) -> tuple[list[int], list[int]]:
-    """The small and the large levels that someone is falling from. No level exceeds ``sqrt(2 * links)``."""
-    levels = standings.groupBy("level").agg(F.expr("sum(size(neighbours)) AS size"), F.min("spare").alias("spare"))
-    return levels.where("spare < 0").selectExpr(
-        f"collect_list(if(size <= {SMALL_LEVEL}, level, null))", f"collect_list(if(size > {SMALL_LEVEL}, level, null))"
-    ).first()
-
-
-def _cascade_in_tasks(standings: DataFrame) -> DataFrame:
-    """The ``id`` of all who lack support for their level once those who fall from it are taken off."""
-
-    def peel(level: pa.Table) -> pa.Table:
-        ids, first_row, row_person = np.unique(level["id"].to_numpy(), return_index=True, return_inverse=True)
-        lists = level["neighbours"].combine_chunks()
-        senders, neighbours = row_person[lists.value_parent_indices().to_numpy()], lists.flatten().to_numpy()
-        on_level = np.isin(neighbours, ids)
-        by_sender = np.argsort(senders[on_level], kind="stable")
-        receivers = np.searchsorted(ids, neighbours[on_level][by_sender])
-        told = pa.ListArray.from_arrays(np.searchsorted(senders[on_level][by_sender], range(len(ids) + 1)), receivers)
-
-        spare = level["spare"].to_numpy()[first_row]
-        falling = np.flatnonzero(spare < 0)
-        while falling.size:
-            hit, losses = np.unique(told.take(falling).flatten().to_numpy(), return_counts=True)
-            falling = hit[(spare[hit] >= 0) & (spare[hit] < losses)]
-            spare[hit] -= losses
-        return pa.table({"id": ids[spare < 0]})
-
-    return standings.select("level", "id", "spare", "neighbours").groupBy("level").applyInArrow(peel, "id bigint")
-
-
-def _cascade_by_joins(standings: DataFrame, hot: HotKeys) -> DataFrame:
-    """The first steps of the same cascade on levels of any size, with messages from the fallen alone."""
-    fallen = standings.where("spare < 0")
-    for _ in range(CASCADE_STEPS):
-        losses = fallen.selectExpr("explode(neighbours) AS id", "level").groupBy("id", "level").count()
-        hit = spread_join(standings, losses, "id", "left", hot, also_on=["level"])
-        fallen = hit.where("spare < coalesce(count, 0)")
-    return fallen.where("part = 0").select("id")
+    people = state.advance(_first_standings(graph))
+    for step in count(1):
+        fallen = people.where("bound < earlier").select("id", "earlier", "bound")
+        if fallen.isEmpty():
+            return people.selectExpr("id AS person_id", "bound AS core_number")
+        people = _after_falls(graph, people, fallen)
+        people = state.advance(people if step % PATIENCE else _toppled(graph, people))
+
+
+def _first_standings(graph: Adjacency) -> DataFrame:
+    """``id, earlier, bound, support``. Neighbours arrive counted by degree, so even a hub gets a short list."""
+    degrees = materialize(graph.degrees())
+    counts = graph.send(degrees).groupBy("id", "degree").count()
+    heard = counts.groupBy("id").agg(F.expr("sort_array(collect_list(struct(degree, count)), false) AS heard"))
+    h_index = "aggregate(heard, 0L, (h, some) -> greatest(h, least(some.degree, h + some.count)))"
+    reaching = "level -> aggregate(heard, 0L, (total, some) -> total + if(some.degree >= level, some.count, 0))"
+    bounded = heard.join(degrees, "id").selectExpr("id", "degree AS earlier", f"int({h_index}) AS bound", "heard")
+    return bounded.withColumn("support", F.expr(f"transform(sequence(1, bound), {reaching})")).drop("heard")
+
+
+def _after_falls(graph: Adjacency, people: DataFrame, fallen: DataFrame) -> DataFrame:
+    """The standings once the neighbours of the ``fallen`` have heard of it."""
+    senders = Adjacency(possibly_in(graph.lists, "id", fallen), graph.hot)
+    news = senders.send(fallen).groupBy("id", "earlier", "bound").count()
+    falls = news.groupBy("id").agg(F.expr("collect_list(struct(earlier, bound, count)) AS falls"))
+    lost = "aggregate(falls, 0L, (total, fall) -> total + if(below >= fall.bound AND below < fall.earlier, fall.count, 0))"
+    held = f"filter(transform(support, (had, below) -> had - {lost}), (has, below) -> has > below)"
+    told = people.join(falls, "id", "left").withColumn("support", F.expr(f"if(falls IS NULL, support, {held})"))
+    return told.selectExpr("id", "bigint(bound) AS earlier", "size(support) AS bound", "support")
 
 
 @keeps_only_result
-def _toppled(standings: DataFrame, hot: HotKeys) -> DataFrame:
-    """Linked people on one level with no support to spare fall together; mark all whose cluster is falling."""
-    brittle = standings.where("spare <= 0")
-    arcs = brittle.selectExpr("id", "level", "explode(neighbours) AS neighbour")
-    members = brittle.where("part = 0").selectExpr("id AS neighbour", "level")
-    clusters = materialize(component_labels(spread_join(arcs, members, "neighbour", "left_semi", hot, ["level"])))
-    falling = clusters.join(brittle.where("part = 0 AND spare < 0"), "id", "left_semi").select("label").distinct()
-    marked = spread_join(standings, spread_join(clusters, falling, "label", "left_semi"), "id", "left", hot)
-    return marked.withColumn("spare", F.expr("if(label IS NULL, spare, -1)")).drop("label")
+def _toppled(graph: Adjacency, people: DataFrame) -> DataFrame:
+    """Linked people on one level with no support to spare fall together; lower all whose cluster has begun to."""
+    people = materialize(people)
+    brittle = people.where("bound < earlier OR element_at(support, -1) = bound")
+    members = brittle.selectExpr("id", "earlier AS level")
+    arcs = graph.with_lists(members).selectExpr("id AS neighbour", "level", "explode(neighbours) AS id")
+    clusters = materialize(component_labels(spread_join(arcs, members, "id", "left_semi", graph.hot, ["level"])))
+    falling = clusters.join(brittle.where("bound < earlier"), "id", "left_semi").select("label").distinct()
+    marked = people.join(spread_join(clusters, falling, "label", "left_semi"), "id", "left")
+    lowered = marked.withColumn("bound", F.expr("bound - int(label IS NOT NULL AND bound = earlier)"))
+    return lowered.selectExpr("id", "earlier", "bound", "slice(support, 1, bound) AS support")

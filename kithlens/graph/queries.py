@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithlens.graph import bridges, communities, components, cores, distances, fame, suggestions, triangles
+from kithlens.graph import bridges, cascades, communities, components, cores, distances, fame, suggestions, triangles
 from kithlens.sources.dataset import Dataset
 
 
@@ -58,3 +58,9 @@ def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
 def bridge_people(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates betweenness, to find the go-betweens whose loss would pull people apart."""
     return bridges.bridge_people(Dataset(spark, folder).friendships)
+
+
+def page_cascades(spark: SparkSession, folder: str) -> DataFrame:
+    """Traces how each page spreads from friend to friend, to find who starts the trends."""
+    data = Dataset(spark, folder)
+    return cascades.page_cascades(data.access_log, data.friendships, data.friendship_times)

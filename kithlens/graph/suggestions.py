@@ -2,8 +2,9 @@
 
 Following every chain of two friendships is quadratic at a hub, someone who both declares and is
 declared by very many. Chains through hubs are therefore not followed per person. People who
-declared the same hubs form a circle, the hubs' friends are counted and ranked once per circle, and
-each person reads only as far down that ranking as can affect their list. The result is exact.
+declared the same hubs form a circle, and people whom the same hubs declared form a cohort. Votes are
+counted once per circle and cohort, and of the best cohorts only the smallest ids that can affect a
+list are read. The result is exact.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 
 from kithlens import defaults
 from kithlens.graph.links import Adjacency, declared_arcs
-from kithlens.operators.groups import per_group
-from kithlens.operators.ranking import count_up_to, top_k, top_k_per_group
+from kithlens.operators.groups import Order, per_group
+from kithlens.operators.ranking import count_up_to, top_k_per_group
 from kithlens.operators.skew import HotKeys, hot_ids, spread_join
 from kithlens.session import shuffle_partitions
 from kithlens.storage.scratch import keeps_only_result, materialize
@@ -21,9 +22,6 @@ from kithlens.storage.scratch import keeps_only_result, materialize
 HUB_FRIENDS = 256
 HUB_CHAINS = 5_000_000
 
-# This bounds the broadcast list of hubs. Chains through anyone else are all followed one by one.
-MOST_HUBS = 4096
-
 
 @keeps_only_result
 def friend_suggestions(friendships: DataFrame, k: int = defaults.TOP_K) -> DataFrame:
@@ -35,11 +33,12 @@ def friend_suggestions(friendships: DataFrame, k: int = defaults.TOP_K) -> DataF
     if hubs.isEmpty():
         return _suggest_directly(declared, graph, k, hot)
 
-    marked = declared.join(F.broadcast(hubs.withColumn("is_hub", F.lit(True))), "id", "left")
+    marked = spread_join(declared, hubs.withColumn("is_hub", F.lit(True)), "id", "left", hot)
     circles = _circles(marked)
     marked = spread_join(marked, circles.select("person_id", "circle"), "person_id", "left", hot)
     direct = _suggest_directly(marked.where("circle IS NULL").select("person_id", "id"), graph, k, hot)
-    return direct.union(_suggest_in_circles(marked.where("circle IS NOT NULL"), circles, graph, k, hot))
+    cohorts = _cohorts(graph.of(hubs))
+    return direct.union(_suggest_in_circles(marked.where("circle IS NOT NULL"), circles, cohorts, graph, k, hot))
 
 
 def _hubs(declared: DataFrame) -> DataFrame:
@@ -47,8 +46,7 @@ def _hubs(declared: DataFrame) -> DataFrame:
     people = ends.groupBy("id").agg(
         F.expr("sum(declares) AS friends"), F.expr("sum(declares) * sum(is_declared) AS chains")
     )
-    hubs = people.where(f"friends >= {HUB_FRIENDS} AND chains >= {HUB_CHAINS}")
-    return top_k(hubs, "chains", MOST_HUBS, "id").select("id")
+    return people.where(f"friends >= {HUB_FRIENDS} AND chains >= {HUB_CHAINS}").select("id")
 
 
 def _with_lists(declared: DataFrame, graph: Adjacency, hot: HotKeys) -> DataFrame:
@@ -98,36 +96,52 @@ def _circles(marked: DataFrame) -> DataFrame:
     return materialize(spread_join(followers, named, "hubs"))
 
 
-def _circle_rankings(circles: DataFrame, graph: Adjacency) -> DataFrame:
-    """``circle, candidate_id, hub_votes, rank`` for everyone whom a circle's hubs declared."""
+def _placed(rows: DataFrame, group: str, order: Order, name: str) -> DataFrame:
+    return materialize(per_group(materialize(rows), group, lambda part, groups: groups.place(part, order, name)))
+
+
+def _cohorts(hub_lists: Adjacency) -> DataFrame:
+    """``candidate_id, hubs, cohort, size, seat`` of those whom a hub declared. Seats run from the smallest id."""
+    by_candidate = hub_lists.arcs().groupBy(F.col("neighbour").alias("candidate_id"))
+    candidates = materialize(by_candidate.agg(F.expr("sort_array(collect_list(id)) AS hubs")))
+    named = candidates.groupBy("hubs").agg(F.min("candidate_id").alias("cohort"), F.count("*").alias("size"))
+    return _placed(spread_join(candidates, named, "hubs"), "cohort", ["candidate_id"], "seat")
+
+
+def _hub_votes(circles: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """``circle, cohort, size, hub_votes, standing`` where the two have hubs in common; a circle's best stands first."""
     circle_hubs = circles.where("person_id = circle").selectExpr("circle", "explode(hubs) AS id")
-    hub_lists = spread_join(circle_hubs, graph.lists, "id")
-    counts = materialize(
-        hub_lists.repartition(shuffle_partitions(circles.sparkSession), "circle", "id", "part")
-        .selectExpr("circle", "explode(neighbours) AS candidate_id")
-        .groupBy("circle", "candidate_id")
-        .agg(F.count("*").alias("hub_votes"))
-    )
-    order = [F.desc("hub_votes"), "candidate_id"]
-    return materialize(per_group(counts, "circle", lambda rows, groups: groups.place(rows, order, "rank")))
+    cohort_hubs = cohorts.where("seat = 1").selectExpr("cohort", "size", "explode(hubs) AS id")
+    common = spread_join(circle_hubs, cohort_hubs, "id").groupBy("circle", "cohort", "size")
+    return _placed(common.agg(F.count("*").alias("hub_votes")), "circle", [F.desc("hub_votes"), "cohort"], "standing")
 
 
-def _suggest_in_circles(marked: DataFrame, circles: DataFrame, graph: Adjacency, k: int, hot: HotKeys) -> DataFrame:
-    """Suggestions for people who declared a hub.
+def _leading(circles: DataFrame, cohorts: DataFrame, hub_votes: DataFrame, k: int) -> DataFrame:
+    """Each person's best candidates by hub votes alone: enough to hold ``k`` besides the person and their friends.
 
-    Their candidates are those that an ordinary friend votes for, and the head of the circle's
-    ranking. That head is long enough to hold ``k`` people besides the person and their friends.
+    The first member of every better cohort precedes all of a cohort, which limits the seats that can matter.
     """
-    rankings = _circle_rankings(circles, graph)
     depths = circles.selectExpr("person_id", "circle", f"friends + 1 + {k:d} AS depth")
-    leading = spread_join(count_up_to(depths, "depth", "rank"), rankings, ["circle", "rank"])
+    needs = spread_join(hub_votes, depths.groupBy("circle").agg(F.max("depth").alias("depth")), "circle")
+    seats = needs.where("standing <= depth").selectExpr(
+        "circle", "cohort", "hub_votes", "least(size, depth + 1 - standing) AS seats"
+    )
+    seated = spread_join(count_up_to(seats, "seats", "seat"), cohorts.drop("hubs", "size"), ["cohort", "seat"])
+    rankings = _placed(seated.drop("cohort", "seat"), "circle", [F.desc("hub_votes"), "candidate_id"], "rank")
+    return spread_join(count_up_to(depths, "depth", "rank"), rankings, ["circle", "rank"])
+
+
+def _suggest_in_circles(
+    marked: DataFrame, circles: DataFrame, cohorts: DataFrame, graph: Adjacency, k: int, hot: HotKeys
+) -> DataFrame:
+    """Suggestions for people who declared a hub, from their leading candidates and their other friends' lists."""
+    hub_votes = _hub_votes(circles, cohorts)
+    leading = _leading(circles, cohorts, hub_votes, k).selectExpr("person_id", "circle", "candidate_id", "0", "false")
 
     ordinary = _with_lists(marked.where("is_hub IS NULL").drop("is_hub"), graph, hot)
     friend_lists = ordinary.unionByName(marked.where("is_hub").drop("is_hub"), allowMissingColumns=True)
     friend_lists = friend_lists.repartition(shuffle_partitions(marked.sparkSession), "person_id", "id")
-    votes = _votes(friend_lists, "person_id", "circle").union(
-        leading.selectExpr("person_id", "circle", "candidate_id", "0", "false")
-    )
-    tallies = materialize(_tally(votes, "person_id", "circle"))
-    complete = spread_join(tallies, rankings.drop("rank"), ["circle", "candidate_id"], "left")
+    tallies = materialize(_tally(_votes(friend_lists, "person_id", "circle").union(leading), "person_id", "circle"))
+    classed = materialize(spread_join(tallies, cohorts.select("candidate_id", "cohort"), "candidate_id", "left"))
+    complete = spread_join(classed, hub_votes, ["circle", "cohort"], "left")
     return _best(complete.withColumn("via_friends", F.expr("via_friends + coalesce(hub_votes, 0)")), k)

@@ -16,8 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.llm.screening import screen, text_hash
+from kithlens.llm.screening import text_hash
 from kithlens.llm.texts import SPACE, chunks, cut_words, folded_bytes, readable_text
+from kithlens.operators.screens import split_by_bloom
 from kithlens.operators.skew import spread_join
 from kithlens.storage.scratch import materialize
 
@@ -99,7 +100,7 @@ def _with_verdicts(documents: DataFrame, benchmark: DataFrame, overlap: Overlap
     by_text = benchmark_overlaps(documents, benchmark, overlap).groupBy(F.struct("doc_id", "text_hash").alias("key"))
     verdicts = materialize(by_text.agg(F.count("*").alias("n_items"), F.min("item_id").alias("first_item_id")))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    doubtful, clean = screen(rows, "doc_id", verdicts.select("key.doc_id"))
+    doubtful, clean = split_by_bloom(rows, "doc_id", verdicts.select("key.doc_id"))
     keyed = doubtful.withColumn("key", F.struct("doc_id", text_hash("row.text").alias("text_hash")))
     judged = keyed.join(verdicts, "key", "left").drop("key")
     return judged.unionByName(clean, allowMissingColumns=True).fillna(0, ["n_items"])

@@ -5,8 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.llm.screening import screen, text_hash, without_copies
+from kithlens.llm.screening import text_hash, without_copies
 from kithlens.llm.texts import whole_text
+from kithlens.operators.screens import possibly_in
 from kithlens.operators.skew import spread_join
 from kithlens.storage.scratch import materialize
 
@@ -58,13 +59,13 @@ def _colliding_hashes(texts: DataFrame, rows: DataFrame) -> DataFrame:
     def repeated(table: DataFrame) -> DataFrame:
         return table.groupBy("content").count().where("count > 1").select("content")
 
-    suspects, _ = screen(texts.select("content", "text"), "content", repeated(rows))
+    suspects = possibly_in(texts.select("content", "text"), "content", repeated(rows))
     return repeated(suspects.distinct())
 
 
 def _told_apart(texts: DataFrame, collisions: DataFrame) -> DataFrame:
     """The rows with colliding hashes, each different text's ``content`` lengthened by a number of its own."""
-    suspects, _ = screen(texts, "content", collisions)
+    suspects = possibly_in(texts, "content", collisions)
     variants = suspects.select("content", "text").distinct().join(collisions, "content")
     variants = materialize(variants.withColumn("variant", F.monotonically_increasing_id()))
     numbered = spread_join(suspects, variants, "content", also_on=["text"])

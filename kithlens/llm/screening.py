@@ -1,30 +1,15 @@
-"""Keeping texts out of shuffles.
+"""Applying decisions, made on narrow rows of ids and hashes, to whole documents.
 
-Decisions are made on narrow rows of ids and hashes. Most documents are touched by none of them, and
-a Bloom filter of fixed size lets those stay in the task that read them. If the filter fills up, more
-rows take the shuffled way; the result is the same.
+Most documents are touched by no decision, and a Bloom filter lets those stay in the task that read them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.llm.texts import whole_text
+from kithlens.operators.screens import split_by_bloom
 from kithlens.storage.scratch import materialize
 
-# The filter has at most this many 64-bit words, which bounds its broadcast. Each key sets three bits of one.
-FILTER_WORDS = 1 << 20
-
-
-def screen(rows: DataFrame, key: str, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows``, without a shuffle, into those whose ``key`` may be in ``members`` and those whose is not."""
-    hashed = f"xxhash64(`{key}`)"
-    word = F.expr(f"{hashed} & {FILTER_WORDS - 1}")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (40, 46, 52)))
-    words = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    looked_up = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    maybe = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
-    return looked_up.where(maybe).select(*rows.columns), looked_up.where(~maybe).select(*rows.columns)
-
 
 def text_hash(column: str = "text") -> Column:
     """Tells apart rows that share a ``doc_id``."""
@@ -40,7 +25,7 @@ def without_copies(documents: DataFrame, members: DataFrame) -> DataFrame:
     contested = members.where("group_size > 1").groupBy(F.struct("doc_id", "text_hash").alias("key"))
     verdicts = materialize(contested.agg(F.bool_or("kept").alias("kept")))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    doubtful, untouched = screen(rows, "doc_id", verdicts.select("key.doc_id"))
+    doubtful, untouched = split_by_bloom(rows, "doc_id", verdicts.select("key.doc_id"))
     keyed = doubtful.select("row", F.struct("doc_id", text_hash("row.text").alias("text_hash")).alias("key"))
     winners = keyed.dropDuplicates(["key"]).join(verdicts, "key", "left").where("kept IS NOT FALSE")
     return untouched.select("row.*").union(winners.select("row.*"))

@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithlens.llm.screening import screen
 from kithlens.llm.texts import readable_text, whole_text
+from kithlens.operators.screens import possibly_in, split_by_bloom
 from kithlens.operators.skew import spread_join
 from kithlens.storage.scratch import materialize
 from kithlens.storage.tables import Commits
@@ -100,8 +100,8 @@ def _scan_unseen(texts: DataFrame, paths: DataFrame, ledger: Commits, rules: Seq
     pending = blobs.where("size(rules) > 0").select("blob", "rules")
     if pending.isEmpty():
         return
-    familiar, new = screen(texts, "blob", blobs.where("is_familiar"))
-    unfinished, _ = screen(familiar, "blob", pending)
+    familiar, new = split_by_bloom(texts, "blob", blobs.where("is_familiar"))
+    unfinished = possibly_in(familiar, "blob", pending)
     work = new.withColumn("rules", wanted).unionByName(unfinished.dropDuplicates(["blob"]).join(pending, "blob"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kithlens.llm.screening import screen
 from kithlens.llm.texts import whole_text
 from kithlens.llm.warc_records import BLANK_LINE, GZIP_WINDOW, Gap, Record, record_bytes, salvage
+from kithlens.operators.screens import split_by_bloom
 from kithlens.operators.skew import hot_keys, spread_join
 from kithlens.storage.folders import change_extension, publishing
 from kithlens.storage.scratch import materialize
@@ -72,7 +72,7 @@ def write_warc(
     originals = contents.groupBy("content").agg(F.min("page_id").alias("original"), F.count("*").alias("copies"))
     originals = materialize(originals.where("copies > 1"))
 
-    doubtful, single = screen(rows, "content", originals)
+    doubtful, single = split_by_bloom(rows, "content", originals)
     repeat = F.row_number().over(Window.partitionBy("content", "page_id").orderBy("url")) - 1
     matched = spread_join(doubtful, originals, "content", "left", hot_keys(contents, "content"))
     is_later = F.expr("copies IS NOT NULL AND NOT page_id <=> original")

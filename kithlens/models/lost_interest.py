@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens import defaults
-from kithlens.analytics.activity import visits
+from kithlens.analytics.activity import last_access, visits
+from kithlens.analytics.befriending import dated_friendships
 from kithlens.functions.clock import DAY, HOUR, period_of
 from kithlens.graph.links import declared_arcs
 from kithlens.models.training import fit_classifier, is_held_out, save_model, with_probability
 from kithlens.operators.skew import hot_keys, spread_join
-from kithlens.storage.scratch import keeps_only_result, materialize
+from kithlens.storage.scratch import keeps_only_result, materialize, scratch_scope
+from kithlens.storage.tables import read_replaced_table, replace_table
 
 FEATURES = {
     "idle": "least(idle_days, 30)",
@@ -54,6 +56,15 @@ def person_features(access_log: DataFrame, friendships: DataFrame, cutoff: int)
     return described.selectExpr("person_id", *(f"{sql} AS {name}" for name, sql in FEATURES.items()))
 
 
+def _train(access_log: DataFrame, friendships: DataFrame, model_path: str, cutoff: int) -> DataFrame:
+    """Save a model of who made no access after ``cutoff``. Returns everyone's features and if they were ``lost``."""
+    outcomes = visits(access_log, "person_id").groupBy("person_id").agg((F.max("access_time") <= cutoff).alias("lost"))
+    people = materialize(person_features(access_log, friendships, cutoff).join(outcomes, "person_id"))
+    model = fit_classifier(people.where(~is_held_out("person_id")), list(FEATURES), "lost")
+    save_model(people.sparkSession, model, model_path)
+    return people
+
+
 @keeps_only_result
 def predict_lost_interest(
     access_log: DataFrame,
@@ -67,11 +78,7 @@ def predict_lost_interest(
     Saves the model, and returns ``person_id, lost, probability`` for the held-out people as the saved
     copy scores them.
     """
-    cutoff = now - round(days * DAY)
-    outcomes = visits(access_log, "person_id").groupBy("person_id").agg((F.max("access_time") <= cutoff).alias("lost"))
-    people = materialize(person_features(access_log, friendships, cutoff).join(outcomes, "person_id"))
-    model = fit_classifier(people.where(~is_held_out("person_id")), list(FEATURES), "lost")
-    save_model(people.sparkSession, model, model_path)
+    people = _train(access_log, friendships, model_path, now - round(days * DAY))
     scored = with_probability(people.where(is_held_out("person_id")), model_path)
     return scored.select("person_id", "lost", "probability")
 
@@ -83,3 +90,45 @@ def score_lost_interest(
     """``person_id, probability``: a saved model's risk that each visitor loses interest from ``now`` on."""
     scored = with_probability(person_features(access_log, friendships, now), model_path)
     return scored.select("person_id", "probability")
+
+
+@scratch_scope()
+def train_lost_interest(
+    access_log: DataFrame,
+    friendships: DataFrame,
+    friendship_times: DataFrame,
+    model_path: str,
+    table_path: str,
+    now: int = defaults.NOW,
+    days: float = defaults.IDLE_DAYS,
+) -> DataFrame:
+    """Save a model that knows only the accesses and friendships of ``days`` before ``now``, and write its risk list."""
+    cutoff = now - round(days * DAY)
+    declared = dated_friendships(friendships, friendship_times).where(F.col("declared_time") <= cutoff)
+    _train(access_log.where(F.col("access_time") <= now), materialize(declared), model_path, cutoff)
+    return write_risk_list(access_log, friendships, friendship_times, model_path, table_path, now, days)
+
+
+@scratch_scope()
+def write_risk_list(
+    access_log: DataFrame,
+    friendships: DataFrame,
+    friendship_times: DataFrame,
+    model_path: str,
+    table_path: str,
+    now: int = defaults.NOW,
+    days: float = defaults.IDLE_DAYS,
+) -> DataFrame:
+    """Store, in place of the previous list, a saved model's risks for everyone seen by ``now``, and return them.
+
+    The columns are ``person_id, last_time, risk, past_risk``. The past risk is what the model would
+    have said ``days`` earlier, so it can be held against what happened; it is null for newcomers.
+    Friendships count from when they were declared, and undated ones not at all.
+    """
+    dated = materialize(dated_friendships(friendships, friendship_times))
+    people = last_access(access_log.where(F.col("access_time") <= now))
+    for name, moment in (("risk", now), ("past_risk", now - round(days * DAY))):
+        risks = score_lost_interest(access_log, dated.where(F.col("declared_time") <= moment), model_path, moment)
+        people = people.join(risks.toDF("person_id", name), "person_id", "left")
+    replace_table(people, table_path)
+    return read_replaced_table(people.sparkSession, table_path)

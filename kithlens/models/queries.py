@@ -60,3 +60,10 @@ def unusual_visitors(spark: SparkSession, folder: str) -> DataFrame:
     """Scores how oddly each visitor browses and says why, to flag bots and stolen accounts."""
     data = Dataset(spark, folder)
     return anomalies.unusual_visitors(data.access_log, data.friendships, scratch_path(spark))
+
+
+def score_lost_interest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores everyone's present risk of losing interest beside a backtest, as the list for a win-back campaign."""
+    data = Dataset(spark, folder)
+    tables = data.access_log, data.friendships, data.friendship_times
+    return lost_interest.train_lost_interest(*tables, scratch_path(spark), scratch_path(spark))

@@ -1,15 +1,10 @@
 """Working on a timeline period by period, so that no task or batch needs all of it."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.functions.clock import day_of, period_of
 
-# A batch that touches more days than this is compared with all of history.
-MOST_DAYS = 200
-
 
 def in_periods(rows: DataFrame, time: str, length: int, look_back: int = 0, look_ahead: int = 0) -> DataFrame:
     """Add each row's ``period`` of ``length`` seconds and its ``second`` counted from the period's start.
@@ -26,12 +21,13 @@ def in_periods(rows: DataFrame, time: str, length: int, look_back: int = 0, look
     return placed.where(F.col("second").between(-look_back, length - 1 + look_ahead))
 
 
-def on_days_of(rows: DataFrame, time: str, condition: Callable[[int], str]) -> Column:
-    """Whether the SQL ``condition(day)`` holds for any day on which ``rows`` have a ``time``.
+def day_ranges(rows: DataFrame, time: str) -> list[tuple[int, int]]:
+    """``first, last`` of ranges that cover every day on which ``rows`` have a ``time``, to skip all other days.
 
-    This is for skipping stored days that a batch cannot affect, and may be true for more than those.
+    Days near the median are ranges of their own. Further ones share a range with those about as far
+    off, so there are under 400 for any 64-bit times, and junk times never widen the ranges near the median.
     """
-    days = [row[0] for row in rows.select(day_of(time)).distinct().take(MOST_DAYS + 1)]
-    if len(days) > MOST_DAYS:
-        return F.lit(True)
-    return F.expr(" OR ".join(f"({condition(day)})" for day in days) or "false")
+    days = rows.select(day_of(time).alias("day"))
+    offset = F.col("day") - days.select(F.percentile_approx("day", 0.5, 100)).scalar()
+    rings = days.withColumn("ring", F.signum(offset) * F.floor(4 * F.log2(F.abs(offset) + 1))).groupBy("ring")
+    return sorted(row[1:] for row in rings.agg(F.min("day"), F.max("day")).collect())

@@ -1,7 +1,8 @@
 """Load raw files into typed Parquet tables.
 
 Each run adds one commit with the rows of the files that no earlier run loaded, their rejected lines
-and the list of those files. All three appear together, so a rerun adds no row twice.
+and the list of those files. All three appear together, so a rerun adds no row twice. A file that
+has changed since it was loaded is an error.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,7 @@ from kithlens.session import concurrently
 from kithlens.sources.deliveries import new_delivery
 from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS, PROFILES, Layout
 from kithlens.sources.lines import Paths
-from kithlens.sources.records import accepted, parse_records, screen
+from kithlens.sources.records import accepted, parse_records, screen, stage_screened
 from kithlens.sources.rejects import fail_on_rejected, rejected_lines, write_rejected
 from kithlens.storage.scratch import scratch_scope
 from kithlens.storage.tables import COMMIT, Commits
@@ -41,16 +42,15 @@ def _load(
     table = Commits(spark, table_path)
     with scratch_scope():
         if delivery := new_delivery(spark, paths, table):
-            screened = screen(parse_records(delivery.lines, layout), layout)
+            screened = stage_screened(screen(parse_records(delivery.lines, layout), layout))
             if strict:
                 fail_on_rejected(screened)
             rows = accepted(screened, *layout.fields, *(value.alias(name) for name, value in partitions.items()))
-            doubtful = screened.where("false") if strict else screened
             with table.commit() as draft:
                 concurrently(
                     spark,
                     lambda: rows.write.mode("append").partitionBy(*partitions).parquet(draft),
-                    lambda: write_rejected(rejected_lines(doubtful), draft),
+                    lambda: write_rejected(rejected_lines(screened), draft),
                     lambda: delivery.record(draft),
                 )
     return table.scan(", ".join([layout.schema, *(f"{name} bigint" for name in partitions)])).drop(COMMIT)

@@ -1,21 +1,28 @@
 """Keep stored results current as files are delivered, run after run."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlens.analytics.profiles import PROFILE_VALUES
+from kithlens.operators.groups import Groups, per_group
+from kithlens.operators.screens import possibly_in
 from kithlens.session import concurrently
 from kithlens.sources.counts import read_counts, write_counts
-from kithlens.sources.deliveries import new_delivery
+from kithlens.sources.deliveries import file_places, new_delivery
 from kithlens.sources.layouts import ACCESS_LOG, PROFILES
-from kithlens.sources.lines import Paths, read_lines
-from kithlens.sources.numbering import has_text_lines, numbered_lines
-from kithlens.sources.records import parse_records, screen
+from kithlens.sources.lines import Paths
+from kithlens.sources.numbering import numbered_lines
+from kithlens.sources.records import parse_records, screen, stage_screened
 from kithlens.sources.rejects import rejected_lines, write_rejected
 from kithlens.sources.tally import tally
-from kithlens.storage.scratch import scratch_scope
+from kithlens.storage.scratch import materialize, scratch_scope
 from kithlens.storage.tables import Commits, KeyedTable
 
+DELIVERY_ORDER = ("file_place", "line_id")
+LINES_FOLDER = "_lines/table"
+
 
 def merge_saved_counts(spark: SparkSession, access_files: Paths, counts_path: str) -> DataFrame:
     """Add newly delivered access files to the saved page counts, and return those counts.
@@ -45,35 +52,89 @@ def saved_counts(spark: SparkSession, counts_path: str) -> DataFrame:
     return read_counts(spark, [table.folder(number) for number in table.numbers()[-1:]], "page_id", "accesses")
 
 
-def upsert_profiles(spark: SparkSession, profile_files: Paths, table_path: str) -> DataFrame:
+def upsert_profiles(spark: SparkSession, profile_files: Paths, table_path: str, order: str = "path") -> DataFrame:
     """Merge profile files into a table of one profile per person, and return that table.
 
     The line that was delivered last wins and replaces the whole row. Archived lines are ordered by
-    ``line_id``, and text lines by file name and then line number. As the winner does not depend on
+    ``line_id``. Text files are ordered by ``path``, with numbers read as numbers, or by the time they
+    were ``modified``; files that this cannot tell apart are refused. As the winner does not depend on
     when a file is merged, files may be merged in any order and any number of times.
     """
     table = _profile_table(spark, table_path)
-    version = ["text_file", "line_id", *PROFILE_VALUES]
-    with scratch_scope():
-        screened = screen(parse_records(read_lines(spark, profile_files), PROFILES), PROFILES)
-        accepted = numbered_lines(screened, F.isnull("reason"))
-        from_text = F.isnotnull("block_start") if has_text_lines(accepted) else F.lit(False)
-        arrived = (
-            accepted.withColumn("text_file", F.when(from_text, F.col("file_name")))
-            .groupBy("page_id")
-            .agg(F.max(F.struct(*version)).alias("arrived"))
-        )
-        stored = table.read().select("page_id", F.struct(*version).alias("stored"))
+    version = F.struct(*DELIVERY_ORDER, *PROFILE_VALUES)
+
+    def changes(lines: DataFrame) -> DataFrame:
+        arrived = materialize(lines.groupBy("page_id").agg(F.max(version).alias("arrived")))
+        stored = table.read(matching=arrived.select("page_id")).select("page_id", version.alias("stored"))
         newer = arrived.join(stored, "page_id", "left").where("stored IS NULL OR arrived > stored")
-        with table.merging(newer.select("page_id", "arrived.*")) as draft:
-            write_rejected(rejected_lines(screened), draft)
+        return newer.select("page_id", "arrived.*")
+
+    _merge_profile_files(table, profile_files, order, changes)
     return current_profiles(spark, table_path)
 
 
 def current_profiles(spark: SparkSession, table_path: str) -> DataFrame:
     """The profiles as the last finished run of ``upsert_profiles`` left them, with their ``line_id``."""
-    return _profile_table(spark, table_path).read().drop("text_file")
+    return _profile_table(spark, table_path).read().drop("file_place")
+
+
+def profile_history(spark: SparkSession, profile_files: Paths, table_path: str, order: str = "path") -> DataFrame:
+    """Merge profile files into a table of every version of each profile, and return that table.
+
+    Lines are ordered as in ``upsert_profiles``. One that differs from the person's line before starts
+    a version, which holds ``from_line`` up to the next one's, ``to_line``. A late file may split a
+    version, so all lines are kept beside the table, and the people in a new file are worked out again.
+    Their versions only ever become more, so no row has to be removed.
+    """
+    table = _history_table(spark, table_path)
+
+    def changes(lines: DataFrame) -> DataFrame:
+        kept = [f"{table.folder(number)}/{LINES_FOLDER}" for number in table.numbers()]
+        earlier = possibly_in(spark.read.schema(lines.schema).parquet(*kept), "page_id", lines)
+        return per_group(lines.union(earlier), "page_id", _versions)
+
+    _merge_profile_files(table, profile_files, order, changes, keep_lines=True)
+    return stored_profile_history(spark, table_path)
+
+
+def stored_profile_history(spark: SparkSession, table_path: str) -> DataFrame:
+    """The versions as the last finished run of ``profile_history`` left them."""
+    return _history_table(spark, table_path).read()
 
 
 def _profile_table(spark: SparkSession, table_path: str) -> KeyedTable:
-    return KeyedTable(spark, table_path, f"{PROFILES.schema}, line_id bigint, text_file string", ["page_id"])
+    return KeyedTable(spark, table_path, f"{PROFILES.schema}, line_id bigint, file_place string", ["page_id"])
+
+
+def _history_table(spark: SparkSession, table_path: str) -> KeyedTable:
+    values = ", ".join(f"{name} {PROFILES.fields[name]}" for name in PROFILE_VALUES)
+    schema = f"page_id bigint, version int, {values}, from_line bigint, to_line bigint"
+    return KeyedTable(spark, table_path, schema, ["page_id", "version"])
+
+
+@scratch_scope()
+def _merge_profile_files(
+    table: KeyedTable, paths: Paths, order: str, changes: Callable[[DataFrame], DataFrame], keep_lines: bool = False
+) -> None:
+    """Commit the ``changes`` that the accepted lines of the new files call for, if there are new files."""
+    table.bind(order=order)
+    if not (delivery := new_delivery(table.spark, paths, table)):
+        return
+    places = file_places(delivery, table, order)
+    screened = stage_screened(screen(parse_records(delivery.lines, PROFILES), PROFILES))
+    lines = numbered_lines(screened, F.isnull("reason")).join(places, "file_path")
+    lines = lines.select(*PROFILES.fields, *DELIVERY_ORDER)
+    with table.merging(changes(lines)) as draft:
+        side_files = [lambda: write_rejected(rejected_lines(screened), draft), lambda: delivery.record(draft)]
+        if keep_lines:
+            side_files.append(lambda: lines.write.parquet(f"{draft}/{LINES_FOLDER}"))
+        concurrently(table.spark, *side_files)
+
+
+def _versions(lines: DataFrame, people: Groups) -> DataFrame:
+    order = [*DELIVERY_ORDER, "profile"]
+    lines = lines.select("page_id", *DELIVERY_ORDER, F.struct(*PROFILE_VALUES).alias("profile"))
+    starts = people.previous(lines, order, "before", F.col("profile")).where("NOT profile <=> before").drop("before")
+    numbered = people.place(starts, order, "version")
+    ended = people.previous(numbered, [F.desc("version")], "to_line", F.col("line_id"))
+    return ended.selectExpr("page_id", "int(version) AS version", "profile.*", "line_id AS from_line", "to_line")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithlens.plans import all_reports, audit, exports, loads, merges, reports, routing
+from kithlens.plans import all_reports, archiving, audit, exports, loads, merges, reports, routing
 from kithlens.sources.dataset import Dataset
 from kithlens.sources.lines import ARCHIVE_SCHEMA
 from kithlens.sources.replay import split_into_deliveries
@@ -137,3 +137,24 @@ def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
         for delivery in _archive_deliveries(spark, Dataset(spark, folder).profile_files):
             merges.upsert_profiles(spark, delivery, table_path)
     return merges.current_profiles(spark, table_path)
+
+
+def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Builds up every version of each profile, and the lines between which it held, delivery by delivery."""
+    table_path = scratch_path(spark)
+    with scratch_scope():
+        for delivery in _archive_deliveries(spark, Dataset(spark, folder).profile_files):
+            merges.profile_history(spark, delivery, table_path)
+    return merges.stored_profile_history(spark, table_path)
+
+
+def mixed_feed_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Lists friendships that never led to a visit, from a feed in which friendship and access lines are mingled."""
+    data = Dataset(spark, folder)
+    return reports.mixed_feed_report(spark, [data.friendship_files, data.access_files], scratch_path(spark))
+
+
+def archive_inactive_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Moves idle members, and every row that names them, to archive tables, to keep the live ones lean."""
+    data = Dataset(spark, folder)
+    return archiving.archive_inactive_accounts(data.profiles, data.friendships, data.access_log, scratch_path(spark))

@@ -6,6 +6,7 @@ the lines that were left out in ``_rejected``, and ``_SUCCESS``.
 
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,14 +14,14 @@ from pyspark.sql.types import StructType
 from kithlens.operators.groups import Order
 from kithlens.operators.relational import union_all
 from kithlens.session import concurrently
-from kithlens.sources.counts import read_counts, write_counts
+from kithlens.sources.counts import holds_counts, read_counts, write_counts
 from kithlens.sources.layouts import Layout
 from kithlens.sources.lines import Paths, read_lines
 from kithlens.sources.records import accepted, parse_records, screen
 from kithlens.sources.rejects import fail_on_rejected, rejected_lines, write_rejected
 from kithlens.sources.report_text import render_report, write_report
 from kithlens.sources.tally import tally
-from kithlens.storage.folders import publishing
+from kithlens.storage.folders import exists, mark_finished, publishing
 from kithlens.storage.scratch import scratch_scope
 
 ROWS_FOLDER = "_rows/table"
@@ -29,14 +30,21 @@ ROWS_FOLDER = "_rows/table"
 Input = Paths | DataFrame
 
 
+class CountsFolder(NamedTuple):
+    """Where a run saves its counts: a draft, or a folder that is there already."""
+
+    path: str
+    is_draft: bool
+
+
 class ReportRun:
     """One run of a report job. Get one from ``report_run``."""
 
-    def __init__(self, spark: SparkSession, output_path: str, draft: str, counts_draft: str | None, strict: bool):
+    def __init__(self, spark: SparkSession, output_path: str, draft: str, counts: CountsFolder | None, strict: bool):
         self._spark = spark
         self._output_path = output_path
         self._draft = draft
-        self._counts_draft = counts_draft
+        self._counts = counts
         self._strict = strict
         self._rejected: list[DataFrame] = []
         self._schema = StructType()
@@ -64,8 +72,14 @@ class ReportRun:
 
     def save_counts(self, counts: DataFrame) -> DataFrame:
         """Save counts as text in the run's counts folder, and return the saved copy."""
-        write_counts(counts, self._counts_draft)
-        return read_counts(self._spark, self._counts_draft, *counts.columns)
+        path, is_draft = self._counts
+        if is_draft:
+            write_counts(counts, path)
+        elif holds_counts(path, counts):
+            mark_finished(self._spark, path)
+        else:
+            raise FileExistsError(f"{path} already exists")
+        return read_counts(self._spark, path, *counts.columns)
 
     def write(self, rows: DataFrame, report: str, order: Order = ()) -> None:
         """Write the report and the rejected lines."""
@@ -95,11 +109,17 @@ class ReportRun:
 def report_run(
     spark: SparkSession, output_path: str, strict: bool, counts_path: str | None = None
 ) -> Iterator[ReportRun]:
-    """Yield a run whose folders are published when the block succeeds, the report's last."""
+    """Yield a run whose folders are published when the block succeeds, the report's last.
+
+    A stop between the two leaves just the counts. The next run takes them over if they are its own
+    to the line, and refuses any other existing folder.
+    """
     with scratch_scope(), ExitStack() as outputs:
         draft = outputs.enter_context(publishing(spark, output_path))
-        counts_draft = outputs.enter_context(publishing(spark, counts_path)) if counts_path else None
-        yield ReportRun(spark, output_path, draft, counts_draft, strict)
+        counts = CountsFolder(counts_path, is_draft=False) if counts_path else None
+        if counts and not exists(spark, counts.path):
+            counts = CountsFolder(outputs.enter_context(publishing(spark, counts.path)), is_draft=True)
+        yield ReportRun(spark, output_path, draft, counts, strict)
 
 
 def read_report(spark: SparkSession, output_path: str) -> DataFrame:

@@ -1,19 +1,22 @@
-"""The ten standard reports, each from raw files to a folder of ``key<TAB>value`` lines.
+"""The standard reports, each from raw files to a folder of ``key<TAB>value`` lines.
 
 Every job checks only the fields it uses and sets other lines aside, or fails on them if ``strict``.
 It refuses an existing output folder, leaves none behind if it is stopped, and returns its rows.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlens import defaults
 from kithlens.analytics import activity, degrees, profiles
 from kithlens.functions.clock import latest_time
-from kithlens.operators.ranking import top_k
+from kithlens.operators.ranking import key_order, top_k
 from kithlens.operators.relational import union_all
 from kithlens.plans.report_run import Input, ReportRun, report_run
+from kithlens.plans.routing import FRIENDSHIPS_OR_ACCESSES
+from kithlens.session import concurrently
 from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS, PROFILES
+from kithlens.sources.records import stage_screened
 
 
 def users_by_nationality(
@@ -42,9 +45,12 @@ def top_pages(
 ) -> DataFrame:
     """Report the owners of the most visited pages, and save those pages' counts."""
     with report_run(spark, output_path, strict, counts_path) as run:
-        winners = run.save_counts(top_k(_access_counts(run, access_files), "accesses", k, "page_id"))
-        owners = activity.with_owners(winners.select("page_id"), _owner_profiles(run, profile_files))
-        run.write(owners, "top_pages", order=["page_id"])
+        winners, people = concurrently(
+            spark,
+            lambda: run.save_counts(top_k(_access_counts(run, access_files), "accesses", k, "page_id")),
+            lambda: _people(run, profile_files, "name", "nationality"),
+        )
+        run.write(activity.with_owners(winners.select("page_id"), people), "top_pages", order=["page_id"])
     return run.published_rows()
 
 
@@ -58,7 +64,10 @@ def top_pages_with_counts(
 ) -> DataFrame:
     """Report the most visited pages with their owners and counts, unvisited profiles competing too."""
     with report_run(spark, output_path, strict) as run:
-        best = activity.best_of_all_pages(_access_counts(run, access_files), _owner_profiles(run, profile_files), k)
+        counts, people = concurrently(
+            spark, lambda: _access_counts(run, access_files), lambda: _people(run, profile_files, "name", "nationality")
+        )
+        best = activity.best_of_all_pages(counts, people, k)
         run.write(best, "top_pages_with_counts", order=[F.desc("accesses"), "page_id"])
     return run.published_rows()
 
@@ -79,13 +88,21 @@ def friend_counts(
     counts_path: str,
     output_path: str,
     strict: bool = False,
+    text_order: bool = False,
 ) -> DataFrame:
-    """Report, by name, how many friendships point at each person, and save the counts by id."""
+    """Report, by name, how many friendships point at each person, and save the counts by id.
+
+    Lines are ordered by id: as a number, or with ``text_order`` as text, where 10 precedes 2.
+    """
     with report_run(spark, output_path, strict, counts_path) as run:
         lines = run.screen(friendship_files, FRIENDSHIPS, ["friend_id"])
-        counts = run.save_counts(run.tally(lines, {"page_id": "friend_id"}, friend_count=F.count("*")))
-        people = run.rows(run.screen(profile_files, PROFILES, ["page_id"], also=["name"]), "page_id", "name")
-        run.write(profiles.join_counts(profiles.names(people), counts), "friend_counts", order=["page_id"])
+        counts, people = concurrently(
+            spark,
+            lambda: run.save_counts(run.tally(lines, {"page_id": "friend_id"}, friend_count=F.count("*"))),
+            lambda: _people(run, profile_files, "name"),
+        )
+        everyone = profiles.join_counts(profiles.names(people), counts)
+        run.write(everyone, "friend_counts", order=[key_order("page_id", text_order)])
     return run.published_rows()
 
 
@@ -109,13 +126,19 @@ def unvisited_friends(
     with report_run(spark, output_path, strict) as run:
         declared = run.screen(friendship_files, FRIENDSHIPS, ["person_id", "friend_id"])
         opened = run.screen(access_files, ACCESS_LOG, ["by_who", "what_page"])
-        pairs = run.tally(
-            union_all([declared, opened.withColumnsRenamed({"by_who": "person_id", "what_page": "friend_id"})]),
-            {"person_id": "person_id", "friend_id": "friend_id"},
-            visited=F.bool_or(F.col("source") == ACCESS_LOG.source),
-            having="NOT visited",
-        )
-        run.write(pairs.drop("visited"), "unvisited_friends", order=["person_id", "friend_id"])
+        both = union_all([declared, opened.withColumnsRenamed({"by_who": "person_id", "what_page": "friend_id"})])
+        _write_unvisited(run, both, F.col("source") == ACCESS_LOG.source)
+    return run.published_rows()
+
+
+def mixed_feed_report(spark: SparkSession, feed_files: Input, output_path: str, strict: bool = False) -> DataFrame:
+    """Report the unvisited friends from one feed of friendship and access lines of unknown origin.
+
+    A line is an access if its fourth field is a 32-bit integer, and otherwise a friendship.
+    """
+    with report_run(spark, output_path, strict) as run:
+        lines = run.screen(feed_files, FRIENDSHIPS_OR_ACCESSES, ["person_id", "page_id"], also=["access_type"])
+        _write_unvisited(run, lines.withColumnRenamed("page_id", "friend_id"), F.isnotnull("access_type"))
     return run.published_rows()
 
 
@@ -165,9 +188,16 @@ def _access_counts(run: ReportRun, access_files: Input) -> DataFrame:
     return run.tally(lines, {"page_id": "what_page"}, accesses=F.count("*"))
 
 
-def _owner_profiles(run: ReportRun, profile_files: Input) -> DataFrame:
-    lines = run.screen(profile_files, PROFILES, ["page_id"], also=["name", "nationality"])
-    return run.rows(lines, "page_id", "name", "nationality")
+def _people(run: ReportRun, profile_files: Input, *fields: str) -> DataFrame:
+    """``page_id`` and further fields of the readable profiles, which are parsed only once."""
+    lines = run.screen(profile_files, PROFILES, ["page_id"], also=fields)
+    return run.rows(lines if isinstance(profile_files, DataFrame) else stage_screened(lines), "page_id", *fields)
+
+
+def _write_unvisited(run: ReportRun, lines: DataFrame, is_access: Column) -> None:
+    keys = {"person_id": "person_id", "friend_id": "friend_id"}
+    pairs = run.tally(lines, keys, visited=F.bool_or(is_access), having="NOT visited")
+    run.write(pairs.drop("visited"), "unvisited_friends", order=list(keys))
 
 
 def _above_average(

@@ -9,7 +9,7 @@ from kithlens.session import concurrently
 from kithlens.sources.counts import read_counts, write_counts
 from kithlens.sources.layouts import FRIENDSHIPS, Layout
 from kithlens.sources.lines import Paths, read_lines
-from kithlens.sources.records import accepted, parse_records, project_fields, screen
+from kithlens.sources.records import accepted, parse_records, project_fields, screen, stage_screened
 from kithlens.sources.rejects import rejected_lines, write_rejected
 from kithlens.sources.tally import tally
 from kithlens.storage.folders import publishing
@@ -59,6 +59,7 @@ def route_by_field_type(spark: SparkSession, feed_files: Paths, output_path: str
 
 @scratch_scope()
 def _write_by_kind(screened: DataFrame, output_path: str, *columns: str) -> DataFrame:
+    screened = stage_screened(screened)
     rows = accepted(screened, "kind", *columns)
     _publish(rejected_lines(screened), output_path, rows.write.mode("append").partitionBy("kind").parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(output_path).select(*rows.columns)

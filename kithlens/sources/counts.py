@@ -6,7 +6,17 @@ from pyspark.sql import functions as F
 
 def write_counts(counts: DataFrame, path: str, mode: str = "error") -> None:
     """Save a table of two columns, an id and its count, in the order that its rows have."""
-    counts.select(F.concat_ws("\t", *counts.columns)).write.mode(mode).text(path)
+    _lines(counts).write.mode(mode).text(path)
+
+
+def holds_counts(path: str, counts: DataFrame) -> bool:
+    """Whether a folder holds exactly what ``write_counts`` would write, in any order."""
+    saved, wanted = counts.sparkSession.read.text(path, recursiveFileLookup=True), _lines(counts)
+    return saved.exceptAll(wanted).union(wanted.exceptAll(saved)).isEmpty()
+
+
+def _lines(counts: DataFrame) -> DataFrame:
+    return counts.select(F.concat_ws("\t", *counts.columns))
 
 
 def read_counts(spark: SparkSession, path: str | list[str], key: str = "id", count: str = "n") -> DataFrame:

@@ -4,9 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS, PROFILES
+from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIP_TIMES, FRIENDSHIPS, PROFILES
 
-TABLE_NAMES = ("profiles", "friendships", "access_log", "profile_lines", "friendship_lines", "access_lines")
+TYPED_TABLES = ("profiles", "friendships", "friendship_times", "access_log")
+TABLE_NAMES = (*TYPED_TABLES, "profile_lines", "friendship_lines", "access_lines")
 
 
 @dataclass(frozen=True)
@@ -30,6 +31,11 @@ class Dataset:
         """The typed friendships."""
         return self.spark.read.schema(FRIENDSHIPS.schema).parquet(self.path("friendships"))
 
+    @property
+    def friendship_times(self) -> DataFrame:
+        """When each friendship was declared."""
+        return self.spark.read.schema(FRIENDSHIP_TIMES.schema).parquet(self.path("friendship_times"))
+
     @property
     def access_log(self) -> DataFrame:
         """The typed access log."""

@@ -1,15 +1,30 @@
 """Telling newly delivered files from those that a stored table has already taken in."""
 
+import re
 from dataclasses import dataclass
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithlens.sources.lines import Paths, list_files, read_lines
+from kithlens.operators.relational import union_all
+from kithlens.operators.skew import spread_join
+from kithlens.sources.lines import FILES_SCHEMA, Paths, by_format, list_files, scan_archive, scan_text
+from kithlens.sources.marks import with_byte_order_marks
+from kithlens.storage.scratch import materialize
 from kithlens.storage.tables import Commits
 
 FILES_FOLDER = "_files/list"
-FILES_SCHEMA = "file_path string, file_name string"
+PATHS_PER_SCAN = 10_000
+
+# What text files can be ordered by. Numbers are padded so that they compare as numbers.
+FILE_ORDERS = {"path": "file_path", "modified": "string(modified)"}
+NUMBER_WIDTH = 20
+
+
+class DeliveryError(ValueError):
+    """Files cannot be taken in without losing or doubling lines."""
 
 
 @dataclass(frozen=True)
@@ -25,7 +40,7 @@ class Delivery:
 
 
 def recorded_files(table: Commits) -> DataFrame:
-    """``file_path, file_name`` of every file that a table has taken in."""
+    """Every file that a table has taken in, as ``list_files`` saw it then."""
     lists = [f"{table.folder(number)}/{FILES_FOLDER}" for number in table.numbers()]
     return table.spark.read.schema(FILES_SCHEMA).json(lists)
 
@@ -33,15 +48,60 @@ def recorded_files(table: Commits) -> DataFrame:
 def new_delivery(spark: SparkSession, paths: Paths, table: Commits, known_by: str = "file_path") -> Delivery | None:
     """The files under ``paths`` that are new to a table by ``file_path`` or ``file_name``, if any.
 
-    The new paths, a part of the listing that Spark holds for the scan anyway, become a filter on
-    that scan. Old text files are thus never opened, and no line is shuffled to find out its age.
+    A file that is known with another length is an error. The list is a stored table, to which
+    archived lines are joined. New text files are scanned by name, so old ones are never opened.
     """
-    unseen = list_files(spark, paths).join(recorded_files(table), known_by, "left_anti")
-    first_copies = unseen.groupBy(known_by).agg(F.expr("min(struct(file_path, file_name)) AS file"))
-    files = first_copies.select("file.*").toArrow()
-    if not files.num_rows:
+    offered = list_files(spark, paths).withColumn("file", F.struct("*"))
+    copies = union_all([offered, recorded_files(table)]).groupBy(known_by)
+    files = materialize(
+        copies.agg(
+            F.min("file").alias("file"),
+            F.expr("count_if(file IS NULL) = 0 AS is_new"),
+            F.expr("count(*) > 1 AS is_repeated"),
+            F.expr("min(bytes) < max(bytes) OR min(line_count) < max(line_count) AS has_changed"),
+        ).where("file IS NOT NULL")
+    )
+    changed, any_new, any_repeated = files.selectExpr(
+        "min(if(has_changed, file.file_path, null))", "bool_or(is_new)", "bool_or(is_repeated)"
+    ).first()
+    if changed:
+        raise DeliveryError(f"{changed} has changed: it is known to {table.path} with another length")
+    if not any_new:
         return None
-    lines = read_lines(spark, paths)
-    for column in ("file_name", "file_path"):
-        lines = lines.where(F.col(column).isin(files[column].to_pylist()))
-    return Delivery(spark.createDataFrame(files).coalesce(1), lines)
+
+    new = files.where("is_new").select("file.*")
+    texts, archives = by_format(spark, paths)
+    parts = [scan_archive(spark.read, path) for path in archives]
+    if parts and any_repeated:
+        parts = [spread_join(union_all(parts), new.select("file_path"), "file_path", "left_semi")]
+    if texts:
+        parts += _text_lines(new.where("bytes IS NOT NULL").select("file_path"))
+    return Delivery(new, union_all(parts))
+
+
+def _text_lines(files: DataFrame) -> list[DataFrame]:
+    """The lines of the listed files, if any. Their paths are a part of the listing that Spark holds anyway."""
+    names = (re.sub(r"([\\{}\[\]*?])", r"\\\1", unquote(row.file_path)) for row in files.toLocalIterator())
+    scans = [scan_text(files.sparkSession.read, list(some)) for some in batched(names, PATHS_PER_SCAN)]
+    return [with_byte_order_marks(union_all(scans), files)] if scans else []
+
+
+def file_places(delivery: Delivery, table: Commits, order: str) -> DataFrame:
+    """``file_path, file_place``: text that sorts a delivery's files among all that a table has taken in.
+
+    Archived files have a null place, because their lines are numbered across files. Nothing orders
+    them against text files, so a mix is refused, as are two text files with the same place.
+    """
+    if order not in FILE_ORDERS:
+        raise ValueError(f"order must be one of {sorted(FILE_ORDERS)}, not {order!r}")
+    padded = F.regexp_replace(F.expr(FILE_ORDERS[order]), "[0-9]+", "0" * NUMBER_WIDTH + "$0")
+    place = F.when(F.isnotnull("bytes"), F.regexp_replace(padded, f"0*([0-9]{{{NUMBER_WIDTH},}})", "$1"))
+    rivals = F.explode(F.array_compact(F.array(place, F.lit(""))))
+    files = delivery.files.unionByName(recorded_files(table)).withColumn("rivals", rivals)
+    clashes = files.groupBy("rivals").agg(
+        F.expr("min(struct(bytes IS NULL AS is_archived, file_path)) AS one"),
+        F.expr("max(struct(bytes IS NULL AS is_archived, file_path)) AS other"),
+    )
+    if clash := clashes.where("if(rivals = '', one.is_archived != other.is_archived, one != other)").first():
+        raise DeliveryError(f"nothing tells whether {clash.one.file_path} or {clash.other.file_path} came later")
+    return delivery.files.select("file_path", place.alias("file_place"))

@@ -1,4 +1,4 @@
-"""The three record layouts. A person and their page share one id."""
+"""The record layouts. A person and their page share one id."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -40,6 +40,12 @@ FRIENDSHIPS = Layout(
     required=("person_id", "friend_id"),
 )
 
+FRIENDSHIP_TIMES = Layout(
+    source="friendship times",
+    fields={"friendship_id": "bigint", "declared_time": "bigint"},
+    required=("friendship_id",),
+)
+
 ACCESS_LOG = Layout(
     source="access",
     fields={

@@ -1,7 +1,7 @@
 """Delivered files as a table of lines.
 
-An input is any mix of text files, folders of them, glob patterns and line archives. An archive is
-a path ending in ``.parquet`` that holds many delivered files as ``line_id, file_name, raw_line``.
+An input is any mix of text files, folders with all their subfolders, glob patterns and line archives.
+An archive is a path ending in ``.parquet`` that holds many delivered files as ``line_id, file_name, raw_line``.
 """
 
 from collections.abc import Sequence
@@ -10,13 +10,16 @@ from os import PathLike
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from kithlens.operators.relational import union_all
+from kithlens.sources.marks import with_byte_order_marks
 from kithlens.storage import folders
 
 Paths = str | Sequence[str]
 
 ARCHIVE_SCHEMA = "line_id bigint, file_name string, raw_line string"
+FILES_SCHEMA = "file_path string, file_name string, line_count bigint, bytes bigint, modified bigint"
 FILE_COLUMNS = ("_metadata.file_path", "_metadata.file_name")
 
 
@@ -27,25 +30,29 @@ def is_archive(path: str) -> bool:
 
 def scan_text(reader: DataFrameReader | DataStreamReader, paths: Paths) -> DataFrame:
     """The lines of text files, as a table or a stream."""
-    lines = reader.text(paths)
+    lines = reader.text(paths, recursiveFileLookup=True)
     return lines.selectExpr(*FILE_COLUMNS, "_metadata.file_block_start AS block_start", "value AS raw_line")
 
 
 def scan_archive(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """The lines of one archive, as a table or a stream. Its files' paths lie under its own."""
-    lines = reader.schema(ARCHIVE_SCHEMA).parquet(path)
+    lines = reader.schema(ARCHIVE_SCHEMA).parquet(path, recursiveFileLookup=True)
     inside = F.concat(F.lit(f"{folders.qualified(lines.sparkSession, path)}/"), "file_name")
     return lines.select(inside.alias("file_path"), "file_name", "line_id", "raw_line")
 
 
-def _by_format(spark: SparkSession, paths: Paths) -> tuple[list[str], list[str]]:
-    """Text paths and archive paths, without those named twice or together with their folder."""
+def _folders_above(path: str) -> list[str]:
+    return [path[:end] for end, character in enumerate(path) if character == "/"]
+
+
+def by_format(spark: SparkSession, paths: Paths) -> tuple[list[str], list[str]]:
+    """Text paths and archive paths, without those named twice or together with a folder above them."""
     named = [str(paths)] if isinstance(paths, (str, PathLike)) else [str(path) for path in paths]
     if not named:
         raise ValueError("an input needs at least one path")
     if len(named) > 1:
         unique = {folders.qualified(spark, path) for path in named}
-        named = sorted(path for path in unique if path.rsplit("/", 1)[0] not in unique)
+        named = sorted(path for path in unique if unique.isdisjoint(_folders_above(path)))
     return [path for path in named if not is_archive(path)], [path for path in named if is_archive(path)]
 
 
@@ -55,17 +62,26 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     Archived lines also have their ``line_id``. Text lines have ``block_start`` instead, from which
     ``numbered_lines`` works out their number when it is needed.
     """
-    texts, archives = _by_format(spark, paths)
+    texts, archives = by_format(spark, paths)
     parts = [scan_archive(spark.read, path) for path in archives]
     if texts:
-        parts.append(scan_text(spark.read, texts))
+        parts.append(with_byte_order_marks(scan_text(spark.read, texts), _text_files(spark, texts)))
     return union_all(parts)
 
 
+def _text_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    return listing.selectExpr(*FILE_COLUMNS, "length AS bytes", "unix_millis(modificationTime) AS modified")
+
+
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """``file_path`` and ``file_name`` of an input's files. Text files are listed, not opened."""
-    texts, archives = _by_format(spark, paths)
-    parts = [scan_archive(spark.read, path).select("file_path", "file_name") for path in archives]
+    """An input's files, with the ``line_count`` of archived ones and the ``bytes`` and time ``modified`` of others.
+
+    Text files are listed, not opened.
+    """
+    texts, archives = by_format(spark, paths)
+    archived = (scan_archive(spark.read, path).groupBy("file_path", "file_name") for path in archives)
+    parts = [files.agg(F.count("*").alias("line_count")) for files in archived]
     if texts:
-        parts.append(spark.read.format("binaryFile").load(texts).selectExpr(*FILE_COLUMNS))
-    return union_all(parts).distinct()
+        parts.append(_text_files(spark, texts).distinct())
+    return union_all(parts).to(StructType.fromDDL(FILES_SCHEMA))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithlens.functions.text import typed_field
-from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS, PROFILES, Layout
+from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIP_TIMES, FRIENDSHIPS, PROFILES, Layout
 from kithlens.sources.lines import Paths, read_lines
 from kithlens.sources.numbering import with_serials
 from kithlens.storage.scratch import materialize
@@ -19,7 +19,12 @@ EMPTY_LINE = "empty line"
 SHORT_LINE = "too few fields"
 BAD_INTEGER = "not an integer: "
 
-LAYOUTS = {"profiles": PROFILES, "friendships": FRIENDSHIPS, "access_log": ACCESS_LOG}
+LAYOUTS = {
+    "profiles": PROFILES,
+    "friendships": FRIENDSHIPS,
+    "friendship_times": FRIENDSHIP_TIMES,
+    "access_log": ACCESS_LOG,
+}
 
 
 def project_fields(
@@ -50,9 +55,12 @@ def stage_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
     The raw text is kept only for the few lines that one of them might reject.
     """
-    records = with_serials(parse_records(lines, layout))
-    doubtful = rejection_reason(layout, layout.required).isNotNull()
-    return materialize(records.withColumn("raw_line", F.when(doubtful, F.col("raw_line"))))
+    return stage_screened(screen(parse_records(lines, layout), layout)).drop("source", "reason")
+
+
+def stage_screened(screened: DataFrame) -> DataFrame:
+    """Store screened lines, less the text of the accepted, so that rows and rejects come from one scan."""
+    return materialize(with_serials(screened).withColumn("raw_line", F.expr("if(reason IS NULL, null, raw_line)")))
 
 
 def rejection_reason(layout: Layout, required: Sequence[str]) -> Column:
@@ -79,11 +87,18 @@ def accepted(screened: DataFrame, *columns: str | Column) -> DataFrame:
     return screened.where("reason IS NULL").select(*columns)
 
 
-def read_records(spark: SparkSession, paths: Paths, layout: Layout) -> DataFrame:
-    """A lazy, typed view of the readable lines of raw files, for ad-hoc work."""
-    return accepted(screen(parse_records(read_lines(spark, paths), layout), layout), *layout.fields)
+def read_records(spark: SparkSession, paths: Paths, layout: Layout, strict: bool = False) -> DataFrame:
+    """A lazy, typed view of raw files, for ad-hoc work.
+
+    Unreadable lines are left out. If ``strict``, the first of them fails the job that reads the view.
+    """
+    screened = screen(parse_records(read_lines(spark, paths), layout), layout)
+    if not strict:
+        return accepted(screened, *layout.fields)
+    complaint = F.format_string("%s: %s in line '%s'", "file_path", "reason", "raw_line")
+    return screened.where(F.assert_true(F.isnull("reason"), complaint).isNull()).select(*layout.fields)
 
 
-def read_sources(spark: SparkSession, inputs: Mapping[str, Paths]) -> dict[str, DataFrame]:
-    """Read each of ``profiles``, ``friendships`` and ``access_log`` with its own layout."""
-    return {table: read_records(spark, paths, LAYOUTS[table]) for table, paths in inputs.items()}
+def read_sources(spark: SparkSession, inputs: Mapping[str, Paths], strict: bool = False) -> dict[str, DataFrame]:
+    """Read each of ``profiles``, ``friendships`` and ``access_log`` with its own layout, as ``read_records`` does."""
+    return {table: read_records(spark, paths, LAYOUTS[table], strict) for table, paths in inputs.items()}

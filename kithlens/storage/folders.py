@@ -64,6 +64,12 @@ def change_extension(spark: SparkSession, draft: str, old: str, new: str) -> Non
             _rename(spark, f"{draft}/{name}", f"{draft}/{name.removesuffix(old)}{new}")
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    """Declare a folder whole."""
+    file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")
+    file_system.createNewFile(marker)
+
+
 def set_aside_unfinished(spark: SparkSession, folder: str) -> None:
     """Free the name of a folder that a stopped run left unfinished, keeping its files for inspection."""
     if exists(spark, folder) and not is_finished(spark, folder):
@@ -98,6 +104,6 @@ def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
         file_system, early_marker = _locate(spark, f"{draft}/{FINISHED_MARKER}")
         file_system.delete(early_marker, False)
         _rename(spark, draft, folder)
-        file_system.createNewFile(_locate(spark, f"{folder}/{FINISHED_MARKER}")[1])
+        mark_finished(spark, folder)
     finally:
         staging.remove()

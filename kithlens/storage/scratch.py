@@ -4,7 +4,9 @@ Jobs cut lineage by writing Parquet there. Such a table outlives any executor, c
 column, and has a measured size, from which Spark decides whether it may be broadcast.
 """
 
+import atexit
 import functools
+import shutil
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -18,14 +20,16 @@ _open_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("open_scope", def
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``. A local session without one gets its own until it exits."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="kithlens-"))
+    own_root = tempfile.mkdtemp(prefix="kithlens-")
+    atexit.register(shutil.rmtree, own_root, ignore_errors=True)
+    context.setCheckpointDir(own_root)
     return context.getCheckpointDir()
 
 

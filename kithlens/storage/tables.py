@@ -11,9 +11,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithlens.operators.screens import possibly_in
 from kithlens.storage import folders
 
 COMMIT = "commit"
+PARAMETERS_FOLDER = "_parameters"
 
 
 class Commits:
@@ -34,6 +36,13 @@ class Commits:
         numbers = sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{COMMIT}="))
         return numbers if numbers and self.has(numbers[-1]) else numbers[:-1]
 
+    def last_folder(self) -> str:
+        """The folder of the last finished commit."""
+        numbers = self.numbers()
+        if not numbers:
+            raise FileNotFoundError(f"{self.path} holds no finished table")
+        return self.folder(numbers[-1])
+
     def next_number(self) -> int:
         """The number after that of the last finished commit. Only the first call lists the table's folder."""
         if self._next_number is None:
@@ -46,6 +55,18 @@ class Commits:
         """Whether a commit is finished."""
         return folders.is_finished(self.spark, self.folder(number))
 
+    def bind(self, **parameters: object) -> None:
+        """Note the parameters that the table is built with, and refuse others once it has a commit."""
+        values = {name: int(v) if isinstance(v, float) and v.is_integer() else v for name, v in parameters.items()}
+        wanted = ", ".join(f"{name} {value}" for name, value in values.items())
+        notes = f"{self.path}/{PARAMETERS_FOLDER}"
+        history = [name.partition("-")[2] for name in folders.child_names(self.spark, notes)]
+        if history[-1:] == [wanted]:
+            return
+        if history and self.numbers():
+            raise ValueError(f"{self.path} was built with {history[-1]}; use a new table for {wanted}")
+        folders.mark_finished(self.spark, f"{notes}/{len(history):06d}-{wanted}")
+
     @contextmanager
     def commit(self, number: int | None = None) -> Iterator[str]:
         """Yield a path to write to, which becomes the next commit if the block succeeds."""
@@ -71,11 +92,7 @@ def replace_table(rows: DataFrame, path: str) -> None:
 
 def read_replaced_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows last stored with ``replace_table``."""
-    commits = Commits(spark, path)
-    numbers = commits.numbers()
-    if not numbers:
-        raise FileNotFoundError(f"{path} holds no finished table")
-    return spark.read.parquet(commits.folder(numbers[-1]))
+    return spark.read.parquet(Commits(spark, path).last_folder())
 
 
 class KeyedTable(Commits):
@@ -99,10 +116,13 @@ class KeyedTable(Commits):
         """The current rows; with ``matching``, only those that agree with it on its key columns.
 
         ``where`` is applied in the scan, so if it holds for one version of a key it must hold for all later ones.
+        Rows that cannot match are also dropped there, so the shuffle follows ``matching`` and not the table.
         """
         end = self.next_number()
         live = range(max(end - 1, 0) // self.FULL_COPY_EVERY * self.FULL_COPY_EVERY, end)
         rows = self.scan(f"{self.schema}, removed boolean", live).where(where)
+        if matching is not None and live:
+            rows = possibly_in(rows, matching.columns, matching)
         rows = self._newest(rows) if len(live) > 1 else rows.drop(COMMIT)
         columns = [name for name in rows.columns if name != "removed"]
         if matching is not None:

@@ -2,4 +2,5 @@
 
 None uses a watermark, because a late row must still correct the result. Each batch becomes the
 table's commit of the same number, so a batch that is replayed after a stop is applied only once.
+A table remembers the parameters that it was built with, and a stream with others is refused.
 """

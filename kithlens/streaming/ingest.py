@@ -1,14 +1,19 @@
 """Continuous loading of access files."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 
 from kithlens.functions.clock import day_of
-from kithlens.operators.periods import on_days_of
+from kithlens.operators.periods import day_ranges
 from kithlens.operators.relational import pairs_except
+from kithlens.operators.screens import possibly_in
 from kithlens.session import concurrently
 from kithlens.sources.layouts import ACCESS_LOG
+from kithlens.sources.marks import with_byte_order_marks
 from kithlens.sources.records import accepted, screen, stage_lines
 from kithlens.sources.rejects import rejected_lines, write_rejected
+from kithlens.storage import folders
 from kithlens.storage.tables import COMMIT, Commits
 from kithlens.streaming.runner import run_stream
 
@@ -19,22 +24,41 @@ def stream_access_ingest(access_lines: DataFrame, table_path: str, every: str |
     """Load arriving access lines into a table partitioned by day, storing each resent record once.
 
     A copy may come arbitrarily late, so remembering records in stream state would duplicate the
-    whole log there. A copy has the time of its original, though, and so a batch is compared only
-    with the stored days that it touches.
+    whole log there. A copy has the time of its original, though. So a batch lists and reads only the
+    stored days that it touches, and shuffles only those of their rows that a Bloom filter takes for its own.
     """
     table = Commits(access_lines.sparkSession, table_path)
+    days = _StoredDays(table)
 
     def commit_batch(lines: DataFrame, number: int) -> None:
-        screened = screen(stage_lines(lines, ACCESS_LOG), ACCESS_LOG)
-        arrived = accepted(screened, *ACCESS_LOG.fields, day_of("access_time").alias("access_day"))
-        stored = table.scan(STORED_SCHEMA).where(on_days_of(arrived, "access_time", lambda day: f"access_day = {day}"))
-        fresh = pairs_except(arrived, stored.select(*arrived.columns)).hint("rebalance", "access_day")
+        screened = screen(stage_lines(with_byte_order_marks(lines), ACCESS_LOG), ACCESS_LOG)
+        arrived = accepted(screened, *ACCESS_LOG.fields)
+        stored = possibly_in(days.read(day_ranges(arrived, "access_time")), arrived.columns, arrived)
+        fresh = pairs_except(arrived, stored).withColumn("access_day", day_of("access_time"))
+        writer = fresh.hint("rebalance", "access_day").write.mode("append").partitionBy("access_day")
         with table.commit(number) as draft:
-            concurrently(
-                table.spark,
-                lambda: fresh.write.mode("append").partitionBy("access_day").parquet(draft),
-                lambda: write_rejected(rejected_lines(screened), draft),
-            )
+            rejected = rejected_lines(screened)
+            concurrently(table.spark, lambda: writer.parquet(draft), lambda: write_rejected(rejected, draft))
 
     run_stream(access_lines, table, commit_batch, every)
     return table.scan(STORED_SCHEMA).drop("access_day", COMMIT)
+
+
+class _StoredDays:
+    """Which commits hold each day. A commit's folder is looked into once, however long the stream runs."""
+
+    def __init__(self, table: Commits):
+        self._table = table
+        self._folders: dict[int, list[str]] = defaultdict(list)
+        self._listed = 0
+
+    def read(self, ranges: list[tuple[int, int]]) -> DataFrame:
+        """The stored records of the days in ``ranges``."""
+        for commit in map(self._table.folder, range(self._listed, self._table.next_number())):
+            for name in folders.child_names(self._table.spark, commit):
+                if name.startswith("access_day="):
+                    self._folders[int(name.partition("=")[2])].append(f"{commit}/{name}")
+            self._listed += 1
+        days = [day for day in self._folders if any(first <= day <= last for first, last in ranges)]
+        reader = self._table.spark.read.schema(ACCESS_LOG.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(folder for day in days for folder in self._folders[day]))

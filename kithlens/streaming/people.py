@@ -26,6 +26,7 @@ def stream_inactive_users(
     """Keep the list of idle visitors, striking off anyone who comes back."""
     schema = "person_id bigint, last_time bigint, idle_seconds bigint"
     table = KeyedTable(access_log.sparkSession, table_path, schema, ["person_id"])
+    table.bind(now=now, days=days)
     verdicts = last_access(access_log).withColumns(
         {"idle_seconds": now - F.col("last_time"), "removed": ~is_idle("last_time", now, days)}
     )
@@ -80,10 +81,11 @@ def stream_above_average_users(
     """Keep the list of people above the mean friend count, which rises with every friendship.
 
     The mean never falls. So only someone with a new friendship can join the list, and of all the
-    others only those on the list need a look.
+    others only those on the list need a look. A batch without rows brings no mean and changes nothing.
     """
     table = KeyedTable(friendships.sparkSession, table_path, "person_id bigint, friend_count bigint", ["person_id"])
     profile_rows = profiles.count()
+    table.bind(profile_rows=profile_rows)
     counts = friendships.rollup("person_id").agg(
         F.count("*").alias("friend_count"), F.expr("grouping_id() = 1 AS is_total")
     )
@@ -91,7 +93,7 @@ def stream_above_average_users(
     def changes(updated: DataFrame) -> DataFrame:
         updated = materialize(updated)
         mean = F.try_divide(updated.where("is_total").select("friend_count").scalar(), F.lit(profile_rows))
-        qualifies = F.coalesce(F.col("friend_count") > mean, F.lit(False))
+        qualifies = F.col("friend_count") > mean
         overtaken = table.read().where(~qualifies)
         candidates = overtaken.union(updated.where(F.isnotnull("person_id") & qualifies).drop("is_total"))
         newest = candidates.groupBy("person_id").agg(F.max("friend_count").alias("friend_count"))

@@ -27,7 +27,7 @@ STATE_OPTIONS = {
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark skips a newly arrived file whose timestamp is a week behind the newest it has seen.
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -7,8 +7,9 @@ from kithlens import defaults
 from kithlens.analytics.activity import visits
 from kithlens.analytics.profiles import countries
 from kithlens.functions.clock import DAY, HOUR, elapsed, period_of
-from kithlens.operators.periods import on_days_of
+from kithlens.operators.periods import day_ranges
 from kithlens.operators.ranking import top_k_per_group
+from kithlens.operators.screens import possibly_in
 from kithlens.storage.scratch import materialize, scratch_scope
 from kithlens.storage.tables import KeyedTable
 from kithlens.streaming.runner import maintain
@@ -23,6 +24,7 @@ def stream_hourly_top_pages(
     """
     schema = "hour_start bigint, place int, page_id bigint, accesses bigint"
     board = KeyedTable(access_log.sparkSession, table_path, schema, ["hour_start", "place"])
+    board.bind(k=k)
     counts = (
         visits(access_log, "page_id", "access_time")
         .groupBy((period_of("access_time", HOUR) * HOUR).alias("hour_start"), "page_id")
@@ -58,24 +60,25 @@ def stream_country_traffic(
 
     A batch is counted per visitor and slide before the countries are looked up, which leaves a
     crawler one row per slide, and per country before it is copied to the overlapping windows.
+    Of the lookup and the stored windows, only what the batch touches is shuffled.
     """
     if window % slide:
         raise ValueError("window must be a multiple of slide")
     schema = "window_start bigint, country_code int, accesses bigint"
     traffic = KeyedTable(access_log.sparkSession, table_path, schema, ["window_start", "country_code"])
+    traffic.bind(window=window, slide=slide)
 
     def changes(batch: DataFrame) -> DataFrame:
+        visitors = materialize(batch.groupBy("person_id", period_of("access_time", slide).alias("slide")).count())
         slides = (
-            batch.groupBy("person_id", period_of("access_time", slide).alias("slide"))
-            .count()
-            .join(lookup, "person_id", "left")
+            visitors.join(possibly_in(lookup, "person_id", visitors), "person_id", "left")
             .groupBy("slide", "country_code")
             .agg(F.sum("count").alias("accesses"))
         )
-        added = slides.withColumn("back", F.expr(f"explode(sequence(0, {window // slide - 1}))")).selectExpr(
-            f"(slide - back) * {slide} AS window_start", "country_code", "accesses", "true AS changed"
-        )
-        totals = added.unionByName(traffic.read(), allowMissingColumns=True).groupBy(*traffic.keys)
+        starts = f"explode(transform(sequence(0, {window // slide - 1}), back -> (slide - back) * {slide}))"
+        added = slides.selectExpr(f"{starts} AS window_start", "country_code", "accesses", "true AS changed")
+        touched = visitors.selectExpr(f"{starts} AS window_start").distinct()
+        totals = added.unionByName(traffic.read(matching=touched), allowMissingColumns=True).groupBy(*traffic.keys)
         totals = totals.agg(F.sum("accesses").alias("accesses"), F.max("changed").alias("changed"))
         return totals.where("changed").drop("changed")
 
@@ -95,10 +98,11 @@ def stream_visit_sessions(
     """
     schema = "person_id bigint, start_time bigint, end_time bigint, accesses bigint"
     sessions = KeyedTable(access_log.sparkSession, table_path, schema, ["person_id", "start_time"], "end_time")
+    sessions.bind(gap=gap)
 
-    def near(day: int) -> str:
-        """Sessions that a stretch starting on this day could touch. A session's end only ever moves later."""
-        return f"end_time >= {day * DAY - gap} AND start_time <= {(day + 1) * DAY + 2 * gap}"
+    def near(first: int, last: int) -> str:
+        """Sessions that a stretch starting on these days could touch. A session's end only ever moves later."""
+        return f"end_time >= {first * DAY - gap} AND start_time <= {(last + 1) * DAY + 2 * gap}"
 
     def changes(batch: DataFrame) -> DataFrame:
         stretches = materialize(
@@ -110,7 +114,8 @@ def stream_visit_sessions(
             )
             .drop("period")
         )
-        stored = sessions.read(matching=stretches.select("person_id"), where=on_days_of(stretches, "start_time", near))
+        nearby = " OR ".join(near(*days) for days in day_ranges(stretches, "start_time")) or "false"
+        stored = sessions.read(matching=stretches.select("person_id"), where=nearby)
         stored = stored.withColumn("stored_start", F.col("start_time"))
         return _merged_sessions(stored.unionByName(stretches, allowMissingColumns=True), gap)
 

@@ -47,14 +47,20 @@ def either_plan(request):
         request.getfixturevalue("as_if_large")
 
 
+def given_dataset(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the dataset {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dataset():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return given_dataset("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dataset():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return given_dataset("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -6,8 +6,9 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from kithlens.llm import queries, screening
+from kithlens.llm import queries
 from kithlens.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from kithlens.operators import screens
 from tests.llm.corpora import documents
 from tests.support import bag, rows_of
 
@@ -40,18 +41,12 @@ def test_texts_with_one_hash_are_told_apart(spark, either_plan):
     assert as_defined(table) == defined(table)
 
 
-@pytest.mark.parametrize("filter_words", [screening.FILTER_WORDS, 1])
+@pytest.mark.parametrize("filter_words", [screens.FILTER_WORDS, 1])
 def test_one_whole_row_of_each_text_stays_even_if_the_filter_is_full(odd_documents, rows, monkeypatch, filter_words):
-    monkeypatch.setattr(screening, "FILTER_WORDS", filter_words)
+    monkeypatch.setattr(screens, "FILTER_WORDS", filter_words)
     first = {}
     for doc_id, text, _ in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         first.setdefault(text or "", doc_id)
     kept = drop_exact_duplicates(odd_documents)
     assert rows_of(kept) <= rows_of(odd_documents)
     assert rows_of(kept.selectExpr("coalesce(text, '')", "doc_id")) == bag(first.items())
-
-
-def test_the_screen_misses_no_member_and_holds_back_few_others(spark):
-    maybe, others = screening.screen(spark.range(100_000), "id", spark.range(0, 100_000, 10))
-    assert others.where("id % 10 = 0").count() == 0
-    assert maybe.count() + others.count() == 100_000 and maybe.count() < 10_010

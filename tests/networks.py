@@ -6,13 +6,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS, PROFILES
+from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIP_TIMES, FRIENDSHIPS, PROFILES
 
 ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
 LINE_FIELDS = {"line_id": "bigint", "file_name": "string", "raw_line": "string"}
 TABLE_FIELDS = {
     "profiles": PROFILES.fields,
     "friendships": FRIENDSHIPS.fields,
+    "friendship_times": FRIENDSHIP_TIMES.fields,
     "access_log": ACCESS_LOG.fields,
     "profile_lines": LINE_FIELDS,
     "friendship_lines": LINE_FIELDS,
@@ -56,7 +57,7 @@ def profiles_of(spark, codes):
 
 
 def unruly_network(seed):
-    """All six tables, full of nulls, copies, ties, extreme ids, hot keys and damaged lines."""
+    """All tables, full of nulls, copies, ties, extreme ids, hot keys and damaged lines."""
     chance = random.Random(seed)
     ids = [*range(-3, 45), 1_000_002, 2**40, 2**63 - 1, -(2**63)]
     hot = 7
@@ -92,6 +93,7 @@ def unruly_network(seed):
         chance.shuffle(rows)
         lines = [(3 * i, f"{name}-{i * 5 // len(rows)}.csv", _as_line(row, chance)) for i, row in enumerate(rows)]
         tables[name] = chance.sample(lines, len(lines))
+    tables["friendship_times"] = [(i % 190, time(i) if i % 2 else -86400) for i in range(260)] + [(1, 60)] * 130
     return tables
 
 

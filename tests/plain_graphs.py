@@ -109,11 +109,11 @@ def suggestions(pairs, k):
 
 def betweenness(pairs):
     links = linked(pairs)
-    searches = {person: search(links, person) for person in links}
-    through = dict.fromkeys(links, 0.0)
-    for a, b in combinations(links, 2):
-        (from_a, chains_a), (from_b, chains_b) = searches[a], searches[b]
-        for middle in from_a.keys() - {a, b} if b in from_a else ():
-            if from_a[middle] + from_b[middle] == from_a[b]:
-                through[middle] += chains_a[middle] * chains_b[middle] / chains_a[b]
+    searches = [search(links, person) for person in links]
+    hops = np.array([[distances.get(other, np.nan) for other in links] for distances, _ in searches])
+    chains = np.array([[counts[other] for other in links] for _, counts in searches], float)
+    through = {}
+    for person, near, ways in zip(links, np.where(hops > 0, hops, np.nan), chains):
+        passes = near[:, None] + near == hops
+        through[person] = (np.outer(ways, ways)[passes] / chains[passes]).sum() / 2
     return through

@@ -133,9 +133,9 @@ def test_unvisited_friends(spark, dataset):
     assert len(exact - found) <= math.ceil(0.01 * len(exact))
 
 
-def test_a_full_bloom_filter_misses_under_one_percent(spark):
+def test_no_unvisited_friend_is_lost_in_a_large_log(spark):
     log = spark.range(1_000_000).selectExpr("id % 1000 AS by_who", "id div 1000 AS what_page")
     declared = spark.range(950_000, 1_050_000).selectExpr("id % 1000 AS person_id", "id div 1000 AS friend_id")
     smallest, found = friends.approx_unvisited_friends(declared, log).selectExpr("min(friend_id)", "count(*)").first()
     assert smallest == 1000
-    assert 0.99 * 50_000 <= found < 50_000
+    assert found == 50_000

@@ -1,13 +1,14 @@
 """The graph algorithms against plain Python versions."""
 
+import inspect
 import random
 from itertools import pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
-from kithlens.graph import cores, suggestions
+from kithlens.graph import suggestions
 from kithlens.graph.bridges import bridge_people
+from kithlens.graph.cascades import page_cascades
 from kithlens.graph.communities import friend_communities
 from kithlens.graph.components import connected_groups, strongly_connected_groups
 from kithlens.graph.cores import core_numbers
@@ -16,8 +17,9 @@ from kithlens.graph.fame import fame_rank
 from kithlens.graph.links import Adjacency
 from kithlens.graph.suggestions import friend_suggestions
 from kithlens.graph.triangles import clustering_coefficients
+from kithlens.storage.scratch import materialize
 from tests import plain_graphs
-from tests.networks import friendships_of, profiles_of
+from tests.networks import access_log_of, friendships_of, profiles_of
 from tests.support import bag, rows_of
 
 pytestmark = pytest.mark.slow
@@ -90,12 +92,7 @@ def test_nobody_is_reached_from_an_absent_or_lonely_centre(spark, profiles, few_
     assert rows_of(result) == bag([*expected, (LONER, None, None)])
 
 
-@pytest.fixture(params=[cores.SMALL_LEVEL, 60], ids=["small levels", "large levels"])
-def either_cascade(request, monkeypatch):
-    monkeypatch.setattr(cores, "SMALL_LEVEL", request.param)
-
-
-def test_core_numbers(spark, pairs, either_cascade):
+def test_core_numbers(spark, pairs):
     assert dict(core_numbers(friendships_of(spark, pairs)).collect()) == plain_graphs.core_numbers(pairs)
 
 
@@ -114,7 +111,7 @@ def test_distances_along_long_chains(spark, profiles):
     assert rows_of(degrees_of_separation(friendships_of(spark, chains), profiles, centre=4)) == bag(expected)
 
 
-def test_core_numbers_along_long_chains(spark, either_cascade):
+def test_core_numbers_along_long_chains(spark):
     chains = long_chains()
     assert dict(core_numbers(friendships_of(spark, chains)).collect()) == plain_graphs.core_numbers(chains)
 
@@ -136,6 +133,31 @@ def test_suggestions_through_a_huge_hub_are_not_quadratic(two_way_star):
     assert rows_of(suggested) == bag([(1, 99_999), (2, 99_999), (3, 2)])
 
 
+def test_the_work_for_many_hubs_grows_in_proportion_to_the_people(spark, monkeypatch):
+    def stored_rows(people):
+        pairs = spark.range(100, 100 + people).selectExpr("id", "explode(sequence(0L, 19L)) AS hub")
+        friendships = pairs.selectExpr("hub AS person_id", "id AS friend_id").union(pairs.where("hash(id, hub) > 0"))
+        tables.clear()
+        job = inspect.unwrap(friend_suggestions)
+        assert job(friendships, k=2).where("person_id >= 100").count() == 2 * people
+        return sum(table.count() for table in tables)
+
+    def counted(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    tables = []
+    monkeypatch.setattr(suggestions, "materialize", counted)
+    assert stored_rows(8000) < 2.1 * stored_rows(4000)
+
+
+def test_a_long_cascade_is_followed_to_its_origin(spark):
+    friendships = friendships_of(spark, [(person + 1, person) for person in range(300)])
+    log = access_log_of(spark, [(person, -1, 100 * person) for person in range(301)])
+    traced = page_cascades(log, friendships, friendships.selectExpr("friendship_id", "0L AS declared_time"))
+    assert rows_of(traced) == bag((-1, n, 100 * n, n - 1 if n else None, 0, n, 301) for n in range(301))
+
+
 def test_triangles_at_a_huge_hub_are_not_quadratic(spark, two_way_star):
     closed = two_way_star.union(spark.createDataFrame([(1, 2), (2, 3)], two_way_star.schema))
     found = clustering_coefficients(closed).where("triangles > 0").drop("coefficient")
@@ -143,15 +165,19 @@ def test_triangles_at_a_huge_hub_are_not_quadratic(spark, two_way_star):
 
 
 def test_betweenness_is_exact_when_everyone_is_a_source(spark, pairs):
-    ranked = bridge_people(friendships_of(spark, pairs), sources_per_group=200).orderBy("place").collect()
+    ranked = bridge_people(friendships_of(spark, pairs), tolerance=0).orderBy("place").collect()
     assert {row.person_id: row.chains for row in ranked} == pytest.approx(plain_graphs.betweenness(pairs), abs=1e-5)
     assert [row.place for row in ranked] == list(range(1, len(ranked) + 1))
     assert all(1 >= a.share >= b.share >= 0 for a, b in pairwise(ranked))
+    assert {row.error for row in ranked} == {0}
 
 
-def test_a_few_sources_find_the_bridge_between_two_crowds(spark):
+def test_estimated_betweenness_keeps_its_stated_error_and_finds_the_bridge_between_two_crowds(spark):
     chance = random.Random(0)
-    crowds = [(side + chance.randrange(200), side + chance.randrange(200)) for side in (0, 1000) for _ in range(1500)]
-    bridge = [(5000, person) for person in (1, 2, 3, 1001, 1002, 1003)]
-    best = bridge_people(friendships_of(spark, crowds + bridge)).where(F.col("place") == 1).first()
-    assert (best.person_id, best.share) == (5000, pytest.approx(0.5, abs=0.05))
+    crowds = [(side + chance.randrange(300), side + chance.randrange(300)) for side in (0, 1000) for _ in range(1500)]
+    pairs = crowds + [(5000, person) for person in (1, 2, 3, 1001, 1002, 1003)]
+    ranked = bridge_people(friendships_of(spark, pairs)).orderBy("place").collect()
+    exact, all_pairs = plain_graphs.betweenness(pairs), len(ranked) * (len(ranked) - 1) / 2
+    assert (ranked[0].person_id, ranked[0].share) == (5000, pytest.approx(0.5, abs=0.05))
+    assert all(abs(row.share - exact[row.person_id] / all_pairs) <= row.error <= 0.05 for row in ranked)
+    assert ranked[0].searches < len(ranked)

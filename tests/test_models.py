@@ -12,7 +12,7 @@ from kithlens.models.anomalies import unusual_visitors
 from kithlens.models.country import infer_country
 from kithlens.models.forecast import forecast_page_traffic
 from kithlens.models.hidden_friends import predict_friendship_from_visits
-from kithlens.models.lost_interest import predict_lost_interest, score_lost_interest
+from kithlens.models.lost_interest import predict_lost_interest, score_lost_interest, train_lost_interest
 from kithlens.models.recommender import recommend_pages, score_pages
 from kithlens.models.segments import visitor_segments
 from kithlens.sources.dataset import Dataset
@@ -57,6 +57,26 @@ def test_lost_interest(data, tmp_path):
     assert all(rescored[row.person_id] == row.probability for row in rows)
 
 
+def test_the_risk_list_is_backtested_without_a_look_at_the_future(spark, data, tmp_path):
+    sql = """SELECT by_who, greatest(max(access_time), 0), -max(access_time) FILTER (access_time <= 568000)
+             FROM access_log WHERE by_who IS NOT NULL AND access_time <= 1000000 GROUP BY 1 ORDER BY 1"""
+
+    def risks(log, times, name):
+        stored = train_lost_interest(log, data.friendships, times, f"{tmp_path}/{name}", f"{tmp_path}/list")
+        return sorted(stored.collect())
+
+    people, rows = ask(data.folder, sql), risks(data.access_log, data.friendship_times, "a")
+    assert [(*row[:2], row.past_risk is None) for row in rows] == [(*row[:2], row[2] is None) for row in people]
+    tested = [(row, idle) for row, (person, _, idle) in zip(rows, people) if person % 5 == 0 and idle is not None]
+    assert_good_classifier(*zip(*((row.last_time <= 568000, row.past_risk, idle) for row, idle in tested)))
+    assert pd.DataFrame([(row.risk, row.last_time) for row in rows]).rank().corr()[0][1] < -0.5
+
+    blinded = data.access_log.where("by_who % 5 != 0 OR access_time <= 568000")
+    again = risks(blinded, data.friendship_times.where("declared_time <= 568000"), "b")
+    past, past_again = ({row.person_id: row.past_risk for row in run if row.past_risk} for run in (rows, again))
+    assert len(again) < len(rows) and past_again == pytest.approx(past, abs=1e-7)
+
+
 def test_a_classifier_copes_with_a_single_outcome(spark, tmp_path):
     log = access_log_of(spark, [(person, None, -(2**63) if person == 5 else person) for person in range(12)])
     rows = predict_lost_interest(log, friendships_of(spark, []), str(tmp_path / "model")).collect()

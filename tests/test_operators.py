@@ -160,3 +160,17 @@ def test_sets_that_are_half_famous_members_are_not_all_compared(spark):
     members = sets.selectExpr("set_id", f"explode(concat({famous}, {shared_by_twins}, {own})) AS member")
     pairs = similar_sets(members, 0.5)
     assert rows_of(pairs.groupBy(F.expr("set_b - set_a"), "overlap").count()) == bag([(1, 7, 50_000)])
+
+
+def test_a_bloom_filter_misses_no_member_and_holds_back_few_others(spark):
+    maybe, others = split_by_bloom(spark.range(100_000), "id", spark.range(0, 100_000, 10))
+    assert others.where("id % 10 = 0").count() == 0
+    assert maybe.count() + others.count() == 100_000 and maybe.count() < 10_010
+
+
+def test_junk_times_add_few_day_ranges_and_widen_none_near_the_present(spark):
+    present = spark.range(20_000).selectExpr("86400 * 500 + id AS time")
+    junk = spark.range(5000).selectExpr("xxhash64(id) >> int(id % 32)")
+    ranges = day_ranges(present.union(junk), "time")
+    assert (500, 500) in ranges and len(ranges) < 400
+    assert all(any(first <= time // 86400 <= last for first, last in ranges) for (time,) in junk.collect())

@@ -6,27 +6,35 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from kithlens import catalog
+from kithlens.storage.tables import KeyedTable
 
 QUERIES = catalog.queries()
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == "kithlens.analytics.queries"]
 PAIRING_JOBS = ["above_average_users", "approx_audience_overlap", "approx_similar_friend_lists", "friend_suggestions"]
+ITERATIVE_JOBS = ["core_numbers", "connected_groups", "fame_rank", "page_cascades", "recommend_pages", "infer_country"]
+ONE_SHUFFLE = ["visit_sessions", "favorite_pages", "pair_status", "ids_without_profile", "approx_unvisited_friends"]
+INPUTS = {"read_profiles": 1, "route_by_field_type": 2, "top_pages": 2, "top_pages_with_counts": 2, "friend_counts": 2}
+STREAMS = ["stream_access_ingest", "stream_country_traffic", "stream_repeat_visitors", "stream_visit_sessions"]
 
 
 @pytest.fixture
 def plan_of(spark, small_dataset, capsys, monkeypatch):
-    """The plan of a query's result, together with those of the Parquet tables that it writes on the way."""
-    write = DataFrameWriter.parquet
+    """The plan of a query's result, together with those of the tables that it writes on the way."""
 
-    def explain_and_write(writer, *args, **kwargs):
-        writer._df.explain("formatted")
-        write(writer, *args, **kwargs)
+    def explaining(write):
+        def explain_and_write(writer, *args, **kwargs):
+            writer._df.explain("formatted")
+            write(writer, *args, **kwargs)
+
+        return explain_and_write
 
     def plan(name):
         capsys.readouterr()
         QUERIES[name](spark, small_dataset).explain("formatted")
         return capsys.readouterr().out
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    for form in ("parquet", "json", "text"):
+        monkeypatch.setattr(DataFrameWriter, form, explaining(getattr(DataFrameWriter, form)))
     return plan
 
 
@@ -39,6 +47,27 @@ def test_no_cross_join_and_no_python_per_row(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(name))
 
 
+@pytest.mark.slow
+@pytest.mark.parametrize("name", [*ITERATIVE_JOBS, *STREAMS])
+def test_graph_jobs_models_and_streams_have_no_cross_join_and_no_python(plan_of, name):
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas", plan_of(name))
+
+
+@pytest.mark.parametrize("name", INPUTS)
+def test_each_input_is_parsed_once(plan_of, name):
+    assert len(re.findall(r"_lines\.parquet.*\n(?:.*\n)?ReadSchema: .*raw_line", plan_of(name))) == INPUTS[name]
+
+
+def test_a_keyed_table_drops_other_keys_before_its_shuffle(spark, tmp_path, as_if_large):
+    table = KeyedTable(spark, str(tmp_path), "id bigint, value bigint", ["id"])
+    for value in range(2):
+        table.merge(spark.range(50_000).selectExpr("id", f"{value}L AS value"))
+    found = table.read(matching=spark.range(5))
+    assert sorted(found.collect()) == [(key, 1) for key in range(5)]
+    plan = found._sc._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
+    assert max(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([0-9.E+]+)", plan))) < 20
+
+
 def test_filters_and_projections_reach_the_scan(plan_of):
     assert "EqualTo(nationality,British   )" in plan_of("filter_equals")
     assert "ReadSchema: struct<by_who:bigint,what_page:bigint>" in plan_of("page_view_counts")
@@ -49,7 +78,7 @@ def test_top_lists_are_cut_before_they_are_shuffled(plan_of):
     assert "row_number(), 8, Partial" in plan_of("top_pages_per_country")
 
 
-@pytest.mark.parametrize("name", ["visit_sessions", "favorite_pages", "pair_status", "ids_without_profile"])
+@pytest.mark.parametrize("name", ONE_SHUFFLE)
 def test_one_shuffle_is_enough(plan_of, name):
     assert count_of("Exchange", plan_of(name)) == 1
 

@@ -13,6 +13,7 @@ from kithlens.plans.all_reports import run_all_reports
 from kithlens.sources.records import read_sources
 from kithlens.sources.rejects import RejectedLineError, read_rejected
 from kithlens.sources.report_text import render_report
+from kithlens.storage import folders
 from tests.networks import write_text
 from tests.support import ask, bag, failing_once, rows_of, text_lines
 
@@ -199,6 +200,30 @@ def test_a_stopped_job_leaves_nothing_in_the_way_of_a_rerun(spark, files, tmp_pa
     assert rows_of(report_run.read_report(spark, str(tmp_path / "out"))) == rows_of(rows)
 
 
+def test_a_rerun_takes_over_its_own_counts_and_no_others(spark, files, tmp_path, monkeypatch):
+    inputs, counts = (files["friendship_files"], files["profile_files"]), str(tmp_path / "counts")
+    monkeypatch.setattr(folders, "_rename", failing_once(folders._rename, on_call=2))
+    with pytest.raises(OSError, match="stopped"):
+        reports.friend_counts(spark, *inputs, counts, str(tmp_path / "out"))
+    assert [path.name for path in tmp_path.iterdir()] == ["counts"]
+    reports.friend_counts(spark, *inputs, counts, str(tmp_path / "out"))
+    assert text_lines(tmp_path / "out") == EXPECTED["friend_counts"]
+    with pytest.raises(FileExistsError, match="counts"):
+        reports.top_pages(spark, files["access_files"], files["profile_files"], counts, str(tmp_path / "other"))
+
+
+def test_friend_counts_can_be_in_the_text_order_of_their_ids(spark, files, tmp_path):
+    inputs = files["friendship_files"], files["profile_files"]
+    reports.friend_counts(spark, *inputs, str(tmp_path / "counts"), str(tmp_path / "out"), text_order=True)
+    by_id = dict(zip([*range(1, 11), 99], EXPECTED["friend_counts"]))
+    assert text_lines(tmp_path / "out") == [by_id[page_id] for page_id in sorted(by_id, key=str)]
+
+
+def test_a_mixed_feed_gives_the_report_of_unvisited_friends(spark, files, tmp_path):
+    reports.mixed_feed_report(spark, [*files["access_files"], files["friendship_files"]], str(tmp_path / "out"))
+    assert text_lines(tmp_path / "out") == EXPECTED["unvisited_friends"]
+
+
 def test_a_job_checks_only_the_fields_it_uses(spark, tmp_path):
     lines = ["1,A,B,zz,x", "1,A,B", '1,"Al",B,+03,x,extra', "", "1,A"]
     profiles = write_text(tmp_path / "profiles.csv", lines)

@@ -4,6 +4,7 @@ import gzip
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from kithlens.functions.text import typed_field
@@ -118,3 +119,30 @@ def test_the_audit_puts_each_line_in_the_first_class_that_fits(spark, tmp_path):
             ("access", "any.csv", 7, 1, 3, 1, 2, 1),
         ]
     )
+
+
+def test_subfolders_are_read_once(spark, tmp_path):
+    write_text(tmp_path / "a.csv", ["1"])
+    deep = write_text(tmp_path / "late" / "day=2" / "b.csv", ["2"])
+    write_text(tmp_path / "_rejected" / "c.csv", ["3"])
+    assert rows_of(read_lines(spark, [str(tmp_path), deep]).select("raw_line")) == bag([("1",), ("2",)])
+
+
+def test_a_byte_order_mark_stays_on_the_first_line_of_its_file(spark, tmp_path, tiny_blocks):
+    lines = [f"{n},Ada,B,1,golf" for n in range(100)]
+    write_text(tmp_path / "with mark.csv", ["\ufeff" + lines[0], *lines[1:]])
+    write_text(tmp_path / "plain.csv", [*lines, "oops"])
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress("\ufeff7,Ben,B,1,golf\n".encode()))
+    screened = screen(parse_records(read_lines(spark, str(tmp_path)), PROFILES), PROFILES)
+    totals, rejected = tally(screened, {"code": "country_code"}, {"lines": F.count("*")})
+    assert rows_of(totals) == bag([(1, 199)])
+    expected = [(1, "\ufeff0,Ada,B,1,golf"), (1, "\ufeff7,Ben,B,1,golf"), (101, "oops")]
+    assert rows_of(rejected.select("line_id", "raw_line")) == bag(expected)
+
+
+def test_a_strict_view_fails_on_an_unreadable_line_whatever_is_selected(spark, tmp_path):
+    clean = write_text(tmp_path / "clean.csv", ["1,2,3,4,5"])
+    damaged = write_text(tmp_path / "damaged.csv", ["1,2,3,4,5", "1,2,3,4,n/a"])
+    assert read_sources(spark, {"access_log": clean}, strict=True)["access_log"].count() == 1
+    with pytest.raises(SparkRuntimeException, match="damaged.csv: not an integer: access_time"):
+        read_sources(spark, {"access_log": damaged}, strict=True)["access_log"].select("by_who").collect()

@@ -1,11 +1,18 @@
 """Loads, merges and exports across reruns and stops. All records here are made up for the tests."""
 
+import gzip
+import os
+from functools import partial
+
 import pytest
 
-from kithlens.plans import exports, loads, merges
+from kithlens.plans import archiving, exports, loads, merges
 from kithlens.session import settings
+from kithlens.sources import deliveries
+from kithlens.sources.deliveries import DeliveryError
 from kithlens.sources.rejects import RejectedLineError, read_rejected
 from kithlens.storage import folders
+from kithlens.storage.tables import Commits
 from tests.networks import access_log_of, friendships_of, profiles_of, write_dataset, write_text
 from tests.support import bag, failing_once, rows_of, text_lines
 
@@ -31,6 +38,48 @@ def test_a_load_takes_each_file_once(spark, tmp_path, monkeypatch):
     assert rows_of(rejected) == bag([("friendships", 4, "not an integer: person_id", "5,,6")])
 
 
+def test_old_text_files_stay_unopened_and_new_ones_come_in_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "PATHS_PER_SCAN", 2)
+    inbox, table = tmp_path / "inbox", str(tmp_path / "table")
+    inbox.mkdir()
+    (inbox / "old.csv.gz").write_bytes(packed := gzip.compress(b"0,0,0\n"))
+    loads.read_friendships(spark, str(inbox), table)
+    (inbox / "old.csv.gz").write_bytes(bytes(len(packed)))
+    for number, name in enumerate(["a b.csv", "[c]*{d}?.csv", "100%+é.csv", "deep/e.csv", "f.csv"], 1):
+        write_text(inbox / name, [f"{number},0,0"])
+    assert rows_of(loads.read_friendships(spark, str(inbox), table).select("friendship_id")) == bag(zip(range(6)))
+
+
+def test_a_file_that_changed_after_it_was_loaded_is_an_error(spark, tmp_path):
+    def load(lines):
+        write_dataset(tmp_path, access_lines=[(n, "a.csv", line) for n, line in enumerate(lines)])
+        sources = {"text": write_text(tmp_path / "a.csv", lines), "archive": f"{tmp_path}/access_lines.parquet"}
+        return [partial(loads.read_access_log, spark, path, f"{tmp_path}/{name}") for name, path in sources.items()]
+
+    assert [run().count() for run in load(["1,1,2,1,50"])] == [1, 1]
+    for run in load(["1,1,2,1,50", "2,1,2,1,60"]):
+        with pytest.raises(DeliveryError, match="a.csv has changed"):
+            run()
+
+
+def test_the_names_in_a_large_archive_stay_out_of_the_plan(spark, tmp_path, either_plan):
+    def deliver(files):
+        write_dataset(tmp_path, friendship_lines=[(n, f"file-{n}.csv", f"{n},1,2") for n in range(files)])
+        return f"{tmp_path}/friendship_lines.parquet"
+
+    assert loads.read_friendships(spark, deliver(10), f"{tmp_path}/table").count() == 10
+    delivery = deliveries.new_delivery(spark, deliver(100_000), Commits(spark, f"{tmp_path}/table"))
+    assert "file-" not in delivery.lines._jdf.queryExecution().toString()
+    loaded = loads.read_friendships(spark, deliver(100_000), f"{tmp_path}/table")
+    assert loaded.count() == loaded.distinct().count() == 100_000
+
+
+def test_a_load_rejects_a_number_after_a_byte_order_mark(spark, tmp_path):
+    path = write_text(tmp_path / "profiles.csv", ["\ufeff1,Ada,B,1,golf", "2,Ben,B,1,golf"])
+    assert rows_of(loads.read_profiles(spark, path, f"{tmp_path}/table")) == bag([(2, "Ben", "B", 1, "golf")])
+    assert rows_of(read_rejected(spark, f"{tmp_path}/table/commit=*").select("line_id")) == bag([(1,)])
+
+
 def test_a_strict_load_stores_nothing_if_a_line_is_rejected(spark, tmp_path):
     path = write_text(tmp_path / "profiles.csv", ["1,Ada,B,1,golf", "page_id,name,nationality,country_code,hobby"])
     with pytest.raises(RejectedLineError):
@@ -86,6 +135,59 @@ def test_the_last_delivered_profile_wins_in_any_merge_order(spark, tmp_path, ord
     assert rows_of(table) == bag(expected)
 
 
+@pytest.mark.parametrize(
+    ("earlier", "later", "order"),
+    [("mon/a.csv", "tue/a.csv", "path"), ("part-9.csv", "part-10.csv", "path"), ("thu/a.csv", "fri/a.csv", "modified")],
+)
+def test_line_numbers_of_different_text_files_are_never_compared(spark, tmp_path, earlier, later, order):
+    new = write_text(tmp_path / later, ["1,New,B,1,golf"])
+    old = write_text(tmp_path / earlier, ["2,Ben,B,1,golf", "1,Old,B,1,golf"])
+    os.utime(old, (1000, 1000))
+    for path in (new, old):
+        table = merges.upsert_profiles(spark, path, str(tmp_path / "table"), order)
+    assert rows_of(table.select("name")) == bag([("New",), ("Ben",)])
+
+
+def test_files_in_no_clear_order_are_refused(spark, tmp_path):
+    table = str(tmp_path / "table")
+    merges.upsert_profiles(spark, write_text(tmp_path / "part-7.csv", ["1,Ada,B,1,golf"]), table)
+    write_dataset(tmp_path, profile_lines=[(1, "a.csv", "1,Bea,B,1,golf")])
+    for rival in (write_text(tmp_path / "part-07.csv", ["1,Bea,B,1,golf"]), f"{tmp_path}/profile_lines.parquet"):
+        with pytest.raises(DeliveryError, match="came later"):
+            merges.upsert_profiles(spark, rival, table)
+
+
+def test_a_late_file_splits_a_version_and_a_stop_keeps_the_history(spark, tmp_path, monkeypatch):
+    def merge(*lines):
+        (folder := tmp_path / str(lines[0][0])).mkdir(exist_ok=True)
+        write_dataset(folder, profile_lines=[(number, "a.csv", f"1,{name},B,1") for number, name in lines])
+        return merges.profile_history(spark, f"{folder}/profile_lines.parquet", f"{tmp_path}/table")
+
+    def versions(history):
+        return sorted(history.select("version", "name", "from_line", "to_line").collect())
+
+    assert versions(merge((10, "Ada"), (30, "Ada"))) == [(1, "Ada", 10, None)]
+    with stop_before_publishing(monkeypatch):
+        merge((5, "Ada"), (20, ""))
+    assert versions(merges.stored_profile_history(spark, f"{tmp_path}/table")) == [(1, "Ada", 10, None)]
+    for _ in range(2):
+        assert versions(merge((5, "Ada"), (20, ""))) == [(1, "Ada", 5, 20), (2, None, 20, 30), (3, "Ada", 30, None)]
+
+
+def test_live_and_archived_tables_appear_together_with_all_their_columns(spark, tmp_path, monkeypatch):
+    log = access_log_of(spark, [(1, 2, 568_000), (2, 1, 5), (2, 3, 568_001), (None, 3, 0)])
+    tables = profiles_of(spark, [(1, 44), (2, 44)]), friendships_of(spark, [(2, 1), (2, None)]), log
+    with stop_before_publishing(monkeypatch):
+        archiving.archive_inactive_accounts(*tables, f"{tmp_path}/out")
+    with pytest.raises(FileNotFoundError):
+        archiving.read_shelf(spark, f"{tmp_path}/out", "profiles")
+    assert archiving.archive_inactive_accounts(*tables, f"{tmp_path}/out").count() == 8
+    for name, table in zip(archiving.TABLES, tables):
+        rows = table.collect()
+        for archived, half in ((True, rows[: len(rows) // 2]), (False, rows[len(rows) // 2 :])):
+            assert rows_of(archiving.read_shelf(spark, f"{tmp_path}/out", name, archived)) == bag(half)
+
+
 def test_a_stopped_upsert_leaves_the_previous_profiles(spark, tmp_path, monkeypatch):
     table, later = str(tmp_path / "table"), write_text(tmp_path / "b.csv", ["1,Bea,B,1,golf"])
     merges.upsert_profiles(spark, write_text(tmp_path / "a.csv", ["1,Ada,B,1,golf"]), table)

@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,14 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kithlens import catalog
-from kithlens.operators.periods import MOST_DAYS
+from kithlens.session import concurrently, settings
 from kithlens.sources.dataset import Dataset
 from kithlens.sources.layouts import ACCESS_LOG, FRIENDSHIPS
 from kithlens.sources.rejects import read_rejected
 from kithlens.storage import folders
 from kithlens.storage.tables import KeyedTable
 from kithlens.streaming import ingest, people, traffic
-from kithlens.streaming.runner import watch_lines, watch_table
+from kithlens.streaming.runner import STATE_OPTIONS, watch_lines, watch_table
 from tests.networks import TABLE_FIELDS, arrow_table, unruly_network, write_dataset, write_text
 from tests.support import ask, bag, failing_once, rows_of
 
@@ -53,7 +54,7 @@ class Inbox:
             self.arrived[table] += rows
             upload = self.folder / "upload"
             pq.write_table(arrow_table(rows, TABLE_FIELDS[table]), upload)
-            upload.rename(self.watched(table) / f"{len(self.arrived[table])}.parquet")
+            upload.rename(self.watched(table) / f"{len(os.listdir(self.watched(table))) + 1}.parquet")
         write_dataset(self.folder, **self.arrived)
 
     def catch_up(self, job):
@@ -86,6 +87,32 @@ def test_a_stream_survives_stops_before_and_after_a_commit(spark, tmp_path, monk
         assert inbox.catch_up(job) == bag(ask(tmp_path, definition))
 
 
+def test_an_empty_file_and_a_file_of_nulls_disturb_no_stream(spark, tmp_path):
+    network, definitions = unruly_network(seed=3), catalog.sql_definitions()
+    nulls = {"friendships": [(None,) * 4], "access_log": [(None,) * 5], "access_lines": [(-1, "x", ",,,,")]}
+
+    def mismatches(job):
+        inbox, tables = Inbox(spark, tmp_path / job.__name__, network["profiles"]), set(STREAMS[job]) - {"profiles"}
+        for number, rows in enumerate((network, dict.fromkeys(tables, []), nulls)):
+            inbox.deliver(**{table: rows[table] for table in tables})
+            if inbox.catch_up(job) != bag(ask(inbox.folder, definitions[job.__name__])):
+                return job.__name__, number
+        return None
+
+    with settings(spark, STATE_OPTIONS):
+        assert set(concurrently(spark, *(partial(mismatches, job) for job in STREAMS))) == {None}
+
+
+def test_a_stream_is_not_resumed_with_other_parameters(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path)
+    arguments = watch_table(spark, str(inbox.watched("access_log")), ACCESS_LOG), str(tmp_path / "table")
+    inbox.deliver(access_log=accesses((1, 9, 5)))
+    for days in (5, 5.0):
+        assert people.stream_inactive_users(*arguments, days=days).count() == 1
+    with pytest.raises(ValueError, match="was built with now 1000000, days 5"):
+        people.stream_inactive_users(*arguments, now=2_000_000)
+
+
 def test_a_late_access_joins_two_sessions_and_an_earlier_one_moves_the_start(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path), traffic.stream_visit_sessions
     inbox.deliver(access_log=accesses((1, 9, 0), (1, 9, 3600), (1, 9, 5401), (2, 9, 0)))
@@ -111,14 +138,16 @@ def test_ingest_reads_only_the_stored_days_that_a_batch_touches(spark, tmp_path)
     catch_up()
     for old_day in (tmp_path / "table").glob("*/access_day=0/part-*"):
         old_day.write_bytes(b"unreadable")
-    write_text(tmp_path / "inbox" / "b.csv", ["2,1,2,1,90000", "3,1,2,1,90001"])
+    junk = [(4, 1, 2, 1, day * 86400, day) for day in range(100, 20_600, 100)]
+    lines = ["2,1,2,1,90000", "3,1,2,1,90001", *(",".join(map(str, record[:5])) for record in junk)]
+    write_text(tmp_path / "inbox" / "late" / "b.csv", lines)
     catch_up()
-    assert rows_of(spark.read.parquet(str(tmp_path / "table" / "commit=1"))) == bag([(3, 1, 2, 1, 90001, 1)])
+    assert rows_of(spark.read.parquet(str(tmp_path / "table" / "commit=1"))) == bag([(3, 1, 2, 1, 90001, 1), *junk])
 
 
 def test_a_batch_over_very_many_days_still_finds_its_copies(spark, tmp_path):
-    inbox, lines = Inbox(spark, tmp_path), [(day, "a.csv", f"0,1,2,1,{day * 86400}") for day in range(MOST_DAYS + 5)]
-    for delivery in (lines[:MOST_DAYS], lines):
+    inbox, lines = Inbox(spark, tmp_path), [(day, "a.csv", f"0,1,2,1,{day * 86400}") for day in range(205)]
+    for delivery in (lines[:200], lines):
         inbox.deliver(access_lines=delivery)
         assert inbox.catch_up(ingest.stream_access_ingest).total() == len(delivery)
 
