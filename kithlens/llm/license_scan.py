@@ -23,6 +23,9 @@ from kithlens.storage.scratch import materialize
 UNKNOWN = "unknown"
 MOST_GRAMS = 100_000
 
+# So many further paragraphs are drawn that even a very small sample does not fall short by chance.
+SAMPLE_MARGIN = 100
+
 # A paragraph ends at a blank line or at a line that ends a sentence, so that wrapped lines stay together.
 PARAGRAPH_END = r"\n(?:(?<=[.!?]\n|[.!?]\r\n)|[ \t\r]*\n)"
 WORD = r"[a-z0-9ß-῿]+"
@@ -139,6 +142,20 @@ def scan_licenses(documents: DataFrame, model: LicenseModel, min_similarity: flo
     )
 
 
+def sample_paragraphs(documents: DataFrame, most: int) -> DataFrame:
+    """``key, paragraph`` of the ``most`` different paragraphs of 20 to 1,000 bytes with the least hashes.
+
+    A sketch of their number tells how low those hashes lie, so all tasks together pass on only about
+    twice the sample. A paragraph counts once, however often it is repeated.
+    """
+    paragraphs = documents.select(F.explode(F.split("text", PARAGRAPH_END)).alias("paragraph"))
+    drawn = paragraphs.where("octet_length(paragraph) BETWEEN 20 AND 1000").withColumn("key", F.xxhash64("paragraph"))
+    different = drawn.agg(F.approx_count_distinct("key")).first()[0]
+    wanted = 2 * most + SAMPLE_MARGIN
+    highest_key = (2**64 - 1) * wanted // max(different, wanted) - 2**63
+    return drawn.where(F.col("key") <= highest_key).distinct().orderBy("key").limit(most)
+
+
 def _stored(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
     """A table of the model, from a literal so that no Python worker has to start."""
     parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
@@ -174,10 +191,8 @@ def _known_grams(paragraphs: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
 
 def _ordinary_prose(background: DataFrame, most: int, vocabulary: DataFrame, by_family: DataFrame) -> DataFrame:
-    """``key, paragraph``: of the paragraphs with the least hashes, those that hold under half of every template."""
-    paragraphs = background.select(F.explode(F.split("text", PARAGRAPH_END)).alias("paragraph"))
-    drawn = paragraphs.where("octet_length(paragraph) BETWEEN 20 AND 1000").withColumn("key", F.xxhash64("paragraph"))
-    sample = materialize(drawn.orderBy("key").limit(most).distinct())
+    """``key, paragraph``: of the sampled paragraphs, those that hold under half of every template."""
+    sample = materialize(sample_paragraphs(background, most))
     every_template = by_family.agg(F.flatten(F.collect_list("templates"))).scalar()
     compared = _known_grams(sample, vocabulary).withColumn("templates", every_template)
     return materialize(sample.join(compared.where(f"{SIMILARITY} >= 0.5"), "key", "left_anti"))

@@ -6,7 +6,7 @@ import re
 import pytest
 
 from kithlens.llm import queries
-from kithlens.llm.license_scan import classify_paragraphs, scan_licenses, train_license_model
+from kithlens.llm.license_scan import classify_paragraphs, sample_paragraphs, scan_licenses, train_license_model
 from kithlens.llm.license_texts import templates
 from tests.llm.corpora import documents, prose
 from tests.support import bag, rows_of
@@ -83,3 +83,10 @@ def test_query_finds_exactly_the_stated_licences(spark, medium_dataset, given_do
         for doc_id, row in given_documents.items()
     )
     assert rows_of(queries.document_licenses(spark, medium_dataset).select("doc_id", "families")) == expected
+
+
+def test_a_much_repeated_paragraph_takes_one_place_in_the_sample(spark):
+    texts = spark.range(3000).selectExpr("concat('this is paragraph number ', id) AS text")
+    least = texts.selectExpr("xxhash64(text) AS key", "text").orderBy("key")
+    copies = least.limit(1).selectExpr("explode(array_repeat(text, 1500)) AS text")
+    assert rows_of(sample_paragraphs(texts.union(copies), 50)) == rows_of(least.limit(50))
