@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithlens.llm.texts import (
@@ -27,6 +27,7 @@ from kithlens.llm.texts import (
     windows,
 )
 from kithlens.operators.ranking import top_k_per_group
+from kithlens.storage.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
@@ -52,12 +53,15 @@ def learn_profiles(labelled: DataFrame, size: int = 1000) -> LanguageProfiles:
         return summed(map(_counts_by_language, chunks(batches)), ["lang", "gram"])
 
     rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), readable_text().alias("text"))
-    counts = rows.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram")
-    best = top_k_per_group(counts.agg(F.sum("n").alias("n")), ["lang"], "n", size, "gram")
-    lists = best.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(place, gram))).gram"))
-    found = lists.orderBy("lang").limit(MOST_LANGUAGES + 1).collect()
-    if len(found) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
+    partial = rows.mapInArrow(count, "lang string, gram bigint, n bigint")
+    with scratch_scope():
+        counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+        floors = materialize(_count_floors(counts, size))
+        if floors.count() > MOST_LANGUAGES:
+            raise ValueError(f"lang has more than {MOST_LANGUAGES} different values")
+        contenders = counts.join(F.broadcast(floors), "lang").where("n >= least")
+        best = top_k_per_group(contenders, ["lang"], "n", size, "gram")
+        found = sorted(best.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(place, gram))).gram")).collect())
     return LanguageProfiles({language: np.array(grams, np.int64) for language, grams in found}, size)
 
 
@@ -90,6 +94,18 @@ def keep_known_languages(documents: DataFrame, profiles: LanguageProfiles, min_s
     return documents.where(language_of(profiles)["score"] > min_score)
 
 
+def _count_floors(counts: DataFrame, size: int) -> DataFrame:
+    """``lang, least``: a count that the language's ``size`` most frequent n-grams all reach.
+
+    Counts fall into a few hundred classes, taken from the top, so the long tail is never ranked.
+    """
+    classes = counts.groupBy("lang", F.floor(8 * F.log2("n")))
+    classes = classes.agg(F.count("*").alias("grams"), F.min("n").alias("least"))
+    above = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("least"))) - F.col("grams")
+    needed = classes.withColumn("above", above).where(F.col("above") < size)
+    return needed.groupBy("lang").agg(F.min("least").alias("least"))
+
+
 def _gram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``group, gram, count``, sorted by the first two, where text ``i`` counts for ``groups[i]``."""
     data, offsets = folded_bytes(texts, "LM")
