@@ -153,7 +153,7 @@ def sample_paragraphs(documents: DataFrame, most: int) -> DataFrame:
     different = drawn.agg(F.approx_count_distinct("key")).first()[0]
     wanted = 2 * most + SAMPLE_MARGIN
     highest_key = (2**64 - 1) * wanted // max(different, wanted) - 2**63
-    return drawn.where(F.col("key") <= highest_key).distinct().orderBy("key").limit(most)
+    return drawn.where(F.col("key") <= highest_key).select("key", "paragraph").distinct().orderBy("key").limit(most)
 
 
 def _stored(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
