@@ -116,7 +116,9 @@ def _read_record(data: bytes, start: int) -> tuple[Iterable[Record], int]:
 
 
 def _fields(header: bytes) -> dict[str, str]:
-    """Values by lower-cased name. A repeated name betrays a header that was cut and ran into the next."""
+    """Values by lower-cased name. Gzip magic or a repeated name betrays a header that ran into the next record."""
+    if GZIP_MAGIC in header:
+        raise Damage("header runs into a gzip member")
     fields: dict[str, str] = {}
     for line in header.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n"):
         name, colon, value = line.partition(":")

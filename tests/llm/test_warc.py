@@ -7,7 +7,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from kithlens.llm import queries
@@ -73,9 +73,11 @@ def test_small_payloads_can_be_exempt_from_revisits_and_folders_are_not_overwrit
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(st.tuples(*[st.booleans()] * 6), st.integers(0, 1800), st.integers(0, 300), st.binary(max_size=30))
+@example((False, True, True, False, False, False), 0, 255, b"WARC/1.0\r")
 def test_damage_costs_only_the_records_it_touches(compressed, start, removed, inserted):
     units = [gzip.compress(record(n), mtime=0) if packed else record(n) for n, packed in enumerate(compressed)]
     sound = b"".join(units)
+    # The damage is made up for the test.
     damaged = sound[:start] + inserted + sound[start + removed :]
     entries = list(salvage(damaged))
     assert [entry.start for entry in entries] + [len(damaged)] == [0] + [entry.end for entry in entries]
