@@ -9,7 +9,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from kithlens.llm.texts import chunk_bounds, cut_words, framed_bytes, is_white_space, readable_text
