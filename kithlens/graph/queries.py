@@ -56,7 +56,7 @@ def friend_communities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bridge_people(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimates betweenness, to find the go-betweens whose loss would pull people apart."""
+    """Computes exact betweenness, to find the go-betweens whose loss would pull people apart."""
     return bridges.bridge_people(Dataset(spark, folder).friendships)
 
 

@@ -172,11 +172,21 @@ def test_betweenness_is_exact_when_everyone_is_a_source(spark, pairs):
     assert {row.error for row in ranked} == {0}
 
 
+def test_the_top_hundred_and_all_scores_are_exact_by_default_where_every_share_is_small(spark):
+    chance = random.Random(0)
+    pairs = [(chance.randrange(500), chance.randrange(500)) for _ in range(2000)]
+    ranked = bridge_people(friendships_of(spark, pairs)).orderBy("place").collect()
+    exact = plain_graphs.betweenness(pairs)
+    assert [row.person_id for row in ranked[:100]] == sorted(exact, key=exact.get, reverse=True)[:100]
+    assert {row.person_id: row.chains for row in ranked} == pytest.approx(exact, abs=1e-5)
+    assert {row.error for row in ranked} == {0}
+
+
 def test_estimated_betweenness_keeps_its_stated_error_and_finds_the_bridge_between_two_crowds(spark):
     chance = random.Random(0)
     crowds = [(side + chance.randrange(300), side + chance.randrange(300)) for side in (0, 1000) for _ in range(1500)]
     pairs = crowds + [(5000, person) for person in (1, 2, 3, 1001, 1002, 1003)]
-    ranked = bridge_people(friendships_of(spark, pairs)).orderBy("place").collect()
+    ranked = bridge_people(friendships_of(spark, pairs), tolerance=0.05).orderBy("place").collect()
     exact, all_pairs = plain_graphs.betweenness(pairs), len(ranked) * (len(ranked) - 1) / 2
     assert (ranked[0].person_id, ranked[0].share) == (5000, pytest.approx(0.5, abs=0.05))
     assert all(abs(row.share - exact[row.person_id] / all_pairs) <= row.error <= 0.05 for row in ranked)
