@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from kithlens.llm.screening import text_hash
 from kithlens.llm.texts import SPACE, chunks, cut_words, folded_bytes, readable_text
 from kithlens.operators.screens import split_by_bloom
-from kithlens.operators.skew import spread_join
+from kithlens.operators.skew import hot_keys, spread_join
 from kithlens.storage.scratch import materialize
 
 # Seeds leave their task only if they pass a Bloom filter of the benchmark's, of at most this many 64-bit words.
@@ -63,14 +63,14 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Over
     """``doc_id, text_hash, item_id, first_word, end_word`` for each text and each item that it overlaps.
 
     ``benchmark`` has ``item_id`` and ``text``, and may be of any size. The word positions count from
-    0 and enclose all agreeing windows. Where several items have the same words around a seed, the
-    smallest ``item_id`` stands for them. Null and empty texts overlap nothing, and repeated rows of
-    either table count once.
+    0 and enclose all agreeing windows. A passage that several items share is compared once, and
+    counts for each of them. Null and empty texts overlap nothing, and repeated rows of either table
+    count once.
     """
     overlap = overlap or Overlap()
     items = _seeds(benchmark.select(F.col("item_id").alias("owner"), "text"), overlap)
-    items = items.groupBy("seed", F.col("context").alias("wanted"), "width").agg(F.min("owner").alias("item_id"))
-    items = materialize(items)
+    items = materialize(items.selectExpr("seed", "context AS wanted", "width", "owner AS item_id").distinct())
+    passages = items.drop("item_id").distinct()
     owned = documents.select(F.struct("doc_id", text_hash().alias("text_hash")).alias("owner"), "text")
     hits = materialize(_seeds(owned, overlap, _bloom_filter(items)).drop("width"))
 
@@ -79,10 +79,13 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Over
     allowed = f"if(width < {overlap.window}, 0, {overlap.substitutions})"
     agrees = f"shift -> aggregate(slice(costs, shift + 1, width), 0, (total, cost) -> total + cost) <= {allowed}"
     shifts = f"explode(filter(sequence(0, {overlap.reach}), {agrees}))"
-    compared = spread_join(hits, items, "seed").withColumn("costs", F.expr(costs)).withColumn("shift", F.expr(shifts))
+    hot = hot_keys(hits, "seed")
+    compared = spread_join(hits, passages, "seed", hot=hot).withColumn("costs", F.expr(costs))
+    agreed = compared.withColumn("shift", F.expr(shifts)).drop("context", "costs")
+    quoted = spread_join(agreed, items, "seed", hot=hot, also_on=["wanted", "width"])
     start = F.expr(f"position + shift - {overlap.reach}")
     extent = [F.min(start).alias("first_word"), F.max(start + F.col("width")).alias("end_word")]
-    return compared.groupBy("owner.doc_id", "owner.text_hash", "item_id").agg(*extent)
+    return quoted.groupBy("owner.doc_id", "owner.text_hash", "item_id").agg(*extent)
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap | None = None) -> DataFrame:

@@ -69,12 +69,22 @@ def test_odd_rows_on_both_sides(spark, rows):
     halves = [(501, " ".join(ITEM[:7])), (502, " ".join(ITEM[7:]))]
     items = benchmark(spark, [(7, plain), (7, plain), (5, plain), (None, None), (8, ""), (9, "Word")])
     table = documents(spark, [*rows, *leaky, *halves])
-    expected = [(row[0], False, 0, None) for row in (*rows, *halves)] + [(row[0], True, 1, 5) for row in leaky]
+    expected = [(row[0], False, 0, None) for row in (*rows, *halves)] + [(row[0], True, 2, 5) for row in leaky]
     assert rows_of(contamination(table, items)) == bag(expected)
     assert rows_of(decontaminate(table, items)) == rows_of(documents(spark, [*rows, *halves]))
     assert decontaminate(table, items.limit(0)).count() == table.count()
 
 
+def test_a_shared_passage_counts_for_every_item_that_holds_it(spark, either_plan):
+    # The items are made up for the test: two copies, and a third that shares only their middle.
+    shared = [f"shared{number}" for number in range(40)]
+    first, other = (" ".join([edge, *shared, edge]) for edge in ("first", "other"))
+    items = benchmark(spark, [(1, first), (2, first), (2, first), (3, other)])
+    table = documents(spark, [(0, " ".join(shared[12:27]))])
+    assert rows_of(benchmark_overlaps(table, items).drop("text_hash")) == bag((0, item, 0, 15) for item in (1, 2, 3))
+    assert rows_of(contamination(table, items)) == bag([(0, True, 3, 1)])
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask steps over"):
         Overlap(masks=("1111111",))
