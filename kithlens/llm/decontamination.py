@@ -32,8 +32,8 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 class Overlap:
     """What counts as an overlap, and the masks that find every one.
 
-    An item shorter than the ``window`` must occur whole and unchanged. One with fewer than
-    ``min_words`` is a phrase that any text may hold, and marks nothing.
+    An item shorter than the ``window`` must occur whole, with at most one substitution. One with fewer
+    than ``min_words`` is a phrase that any text may hold, and marks nothing.
     """
 
     window: int = 13
@@ -53,6 +53,19 @@ class Overlap:
         if min(map(len, self.masks)) > self.min_words:
             raise ValueError(f"no mask fits an item of {self.min_words} words")
 
+    @property
+    def short_substitutions(self) -> int:
+        """How many words may differ in an item shorter than the window."""
+        return min(1, self.substitutions, self.min_words - 1)
+
+    @property
+    def short_masks(self) -> tuple[str, ...]:
+        """The masks for such items: ``min_words`` positions, less each choice of substituted ones."""
+        places = range(self.min_words)
+        choices = combinations(places, self.short_substitutions)
+        masks = ("".join("0" if place in changed else "1" for place in places).strip("0") for changed in choices)
+        return tuple(dict.fromkeys(masks))
+
     @property
     def reach(self) -> int:
         """How many words before a seed a window that holds it can begin."""
@@ -68,15 +81,17 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Over
     count once.
     """
     overlap = overlap or Overlap()
-    items = _seeds(benchmark.select(F.col("item_id").alias("owner"), "text"), overlap)
+    items = _seeds(benchmark.select(F.col("item_id").alias("owner"), "text"), overlap, with_short_masks=True)
+    items = items.where(f"if(width < {overlap.window}, for_short AND width >= {overlap.min_words}, NOT for_short)")
     items = materialize(items.selectExpr("seed", "context AS wanted", "width", "owner AS item_id").distinct())
     passages = items.drop("item_id").distinct()
     owned = documents.select(F.struct("doc_id", text_hash().alias("text_hash")).alias("owner"), "text")
-    hits = materialize(_seeds(owned, overlap, _bloom_filter(items)).drop("width"))
+    has_short_items = not items.where(f"width < {overlap.window}").isEmpty()
+    hits = materialize(_seeds(owned, overlap, has_short_items, _bloom_filter(items)).drop("width", "for_short"))
 
     # Places beyond either text hold 0, and cost so much that no window may include them.
     costs = f"zip_with(context, wanted, (a, b) -> if(a = 0 OR b = 0, {overlap.window}, int(a != b)))"
-    allowed = f"if(width < {overlap.window}, 0, {overlap.substitutions})"
+    allowed = f"if(width < {overlap.window}, {overlap.short_substitutions}, {overlap.substitutions})"
     agrees = f"shift -> aggregate(slice(costs, shift + 1, width), 0, (total, cost) -> total + cost) <= {allowed}"
     shifts = f"explode(filter(sequence(0, {overlap.reach}), {agrees}))"
     hot = hot_keys(hits, "seed")
@@ -140,15 +155,21 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes.take(encoded.indices.to_numpy()), words.offsets.to_numpy()
 
 
-def _seeds(texts: DataFrame, overlap: Overlap, bloom_filter: np.ndarray | None = None) -> DataFrame:
-    """``owner, seed, position, context, width`` for each mask and place; ``width`` is the text's window."""
+def _seeds(
+    texts: DataFrame, overlap: Overlap, with_short_masks: bool, bloom_filter: np.ndarray | None = None
+) -> DataFrame:
+    """``owner, seed, position, context, width, for_short`` for each mask and place.
+
+    ``width`` is the text's window, and ``for_short`` tells the seeds of the masks for short items.
+    """
+    masks = [*overlap.masks, *(overlap.short_masks if with_short_masks else ())]
     shared = texts.sparkSession.sparkContext.broadcast(bloom_filter)
     around = np.arange(-overlap.reach, overlap.window)
 
     def seeded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words, offsets = _word_hashes(chunk["text"])
-            for number, mask in enumerate(overlap.masks):
+            for number, mask in enumerate(masks):
                 seeds = np.full(max(len(words) - len(mask) + 1, 0), number, np.uint64)
                 for shift in _marked(mask):
                     seeds ^= words[shift : shift + len(seeds)]
@@ -168,9 +189,10 @@ def _seeds(texts: DataFrame, overlap: Overlap, bloom_filter: np.ndarray | None =
                             "position": at - begin,
                             "context": pa.ListArray.from_arrays(bounds, context.ravel().view(np.int64)),
                             "width": np.minimum(end - begin, overlap.window).astype(np.int32),
+                            "for_short": np.full(len(at), number >= len(overlap.masks)),
                         }
                     )
 
     owner_type = texts.schema["owner"].dataType.simpleString()
-    schema = f"owner {owner_type}, seed bigint, position bigint, context array<bigint>, width int"
+    schema = f"owner {owner_type}, seed bigint, position bigint, context array<bigint>, width int, for_short boolean"
     return texts.withColumn("text", readable_text()).mapInArrow(seeded, schema)

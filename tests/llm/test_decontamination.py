@@ -25,7 +25,7 @@ def words_of(text):
 
 def extent(text, item):
     """Where the first agreeing window begins and the last one ends, if there is any."""
-    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
+    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 1)
     starts = [
         at
         for at in range(len(text) - width + 1)
@@ -46,6 +46,17 @@ def test_any_two_substitutions_are_tolerated_and_three_are_not(spark):
     assert rows_of(result.select("doc_id", "contaminated")) == bag((n, len(at) <= 2) for n, at in enumerate(changes))
 
 
+def test_a_short_item_tolerates_any_one_substitution_and_not_two(spark):
+    # The items and their altered copies are made up for the test.
+    items = {length: [f"item{length}word{place}" for place in range(length)] for length in range(7, 13)}
+    changes = [(length, at) for length in items for count in range(3) for at in combinations(range(length), count)]
+    texts = [["changed" if place in at else word for place, word in enumerate(items[length])] for length, at in changes]
+    table = documents(spark, enumerate(map(" ".join, texts)))
+    result = benchmark_overlaps(table, benchmark(spark, [(length, " ".join(item)) for length, item in items.items()]))
+    expected = bag((doc_id, length, 0, length) for doc_id, (length, at) in enumerate(changes) if len(at) <= 1)
+    assert rows_of(result.drop("text_hash")) == expected
+
+
 @pytest.mark.parametrize("filter_words", [decontamination.MOST_FILTER_WORDS, 1])
 def test_matches_a_comparison_of_all_windows(spark, either_plan, monkeypatch, filter_words):
     monkeypatch.setattr(decontamination, "MOST_FILTER_WORDS", filter_words)
