@@ -1,14 +1,22 @@
 """Questions about friend lists whose plain answer would compare or list far too much."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.analytics.contacts import unvisited_friends
 from kithlens.graph.links import Adjacency, declared_arcs
+from kithlens.operators.ranking import top_k
 from kithlens.operators.set_joins import JACCARD_INDEX, similar_sets
-from kithlens.session import shuffle_partitions
+from kithlens.operators.skew import spread_aggregate, spread_join
+from kithlens.session import tasks_for
 from kithlens.storage.scratch import keeps_only_result, materialize
 
+# Every task knows the sketches of up to this many people, if they have so many links for each register.
+MOST_LANDMARKS = 16
+LANDMARK_LINKS_PER_REGISTER = 2
+
+ANSWERS_PER_TASK = 2_000_000
+
 
 @keeps_only_result
 def approx_friend_reach(friendships: DataFrame, precision: int = 10) -> DataFrame:
@@ -17,23 +25,86 @@ def approx_friend_reach(friendships: DataFrame, precision: int = 10) -> DataFram
     Everyone holds a HyperLogLog sketch of who they reach, and widens it by one link by merging their
     neighbours' sketches (Boldi, Rosa and Vigna, 2011). A famous friend then costs as little as any
     other. The standard error is ``1.04 / sqrt(2 ** precision)``.
+
+    Whole sketches seldom cross a link. Most people reach the circle of a famous *landmark*, whose
+    sketch is so full that few others can raise a register of it. They ask their neighbours for only
+    those few and add the landmarks' sketches themselves, which leaves every register the same.
     """
     graph = Adjacency.of_links(friendships)
-    circles = graph.lists.selectExpr("id", "explode(array_append(neighbours, id)) AS member")
-    within_1 = circles.groupBy("id").agg(
-        F.hll_sketch_agg("member", precision).alias("sketch"), F.expr("count_if(member != id) AS reach_1")
+    members = graph.lists.selectExpr("id", "explode(array_append(neighbours, id)) AS member")
+    circles = materialize(
+        members.groupBy("id").agg(
+            F.hll_sketch_agg("member", precision).alias("sketch"),
+            F.hll_sketch_agg(F.expr("if(member = id, id, null)"), precision).alias("alone"),
+            F.expr("count_if(member != id) AS reach_1"),
+        )
     )
-    within_2 = materialize(_widened(graph, within_1, "reach_1", "reach_2"))
-    within_3 = _widened(graph, within_2, "reach_2", "reach_3")
+    totals = circles.agg(F.expr("nvl(sum(reach_1 + 1), 0)"), F.expr(f"hll_sketch_agg(bigint(null), {precision:d})"))
+    answers, nobody = totals.first()
+    tasks = tasks_for(friendships.sparkSession, answers, ANSWERS_PER_TASK)
+    hot, landmarks = graph.swamping(tasks), _Landmarks(circles, precision)
+
+    def widened(people: DataFrame, nearer: list[str], name: str, **sketches: str) -> DataFrame:
+        """Merge the neighbours' ``sketches`` and add the estimate, which cannot be below the ``nearer`` ones."""
+        sent = [f"{sql} AS {column}" for column, sql in sketches.items()]
+        kept = [f"if(own, {column}, null) AS {column}" for column in nearer]
+        inbox = _asked(graph, people).selectExpr("sender AS id", "if(own, near, 0) AS had", "near", *kept, *sent)
+        merges = {column: (F.hll_union_agg, F.coalesce(column, F.lit(nobody))) for column in sketches}
+        merges |= {column: (F.max, column) for column in ("had", *nearer)} | {"near": (F.bit_or, "near")}
+        estimate = F.hll_sketch_estimate(landmarks.added_to("sketch", "had")) - 1
+        return spread_aggregate(inbox, "id", merges, tasks, hot).withColumn(name, F.greatest(estimate, nearer[-1]))
+
+    # The lowest bit of ``known`` is the largest landmark that the asker reaches. 1 is the largest of all.
+    lacking = {"sketch": "if(known = 0, sketch, beyond[known & -known])", "beyond_first": "beyond[1]"}
+    within_2 = materialize(widened(landmarks.described(graph, circles), ["reach_1"], "reach_2", **lacking))
+    within_3 = widened(within_2, ["reach_1", "reach_2"], "reach_3", sketch="if(known & 1 = 1, beyond_first, sketch)")
     return within_3.selectExpr("id AS person_id", "reach_1 AS neighbours", "reach_2", "reach_3")
 
 
-def _widened(graph: Adjacency, reach: DataFrame, nearer: str, name: str) -> DataFrame:
-    """Extend everyone's sketch by one link and add its estimate, which cannot be below the ``nearer`` one."""
-    kept = [F.expr(f"max(if(own, {column}, null)) AS {column}") for column in reach.drop("id", "sketch").columns]
-    inbox = graph.exchange(reach.repartition(shuffle_partitions(reach.sparkSession), "id"))
-    merged = inbox.groupBy("id").agg(F.hll_union_agg("sketch").alias("sketch"), *kept)
-    return merged.withColumn(name, F.expr(f"greatest(hll_sketch_estimate(sketch) - 1, {nearer})"))
+def _asked(graph: Adjacency, people: DataFrame) -> DataFrame:
+    """Each person's row for every ``sender`` within one link, with the landmarks that are ``known`` to the sender."""
+    requests = graph.exchange(people.selectExpr("id", "near AS known"))
+    return spread_join(requests, people.hint("merge"), "id", hot=graph.hot)
+
+
+class _Landmarks:
+    """The few people with the largest circles. A set of them has a bit for each, the lowest for the largest."""
+
+    def __init__(self, circles: DataFrame, precision: int):
+        self._precision = precision
+        large = circles.where(F.col("reach_1") >= LANDMARK_LINKS_PER_REGISTER * 2**precision)
+        largest = top_k(large, "reach_1", MOST_LANDMARKS, "id")
+        self._rows = largest.selectExpr("id", "sketch", "hll_union(sketch, alone) AS unraised").collect()
+
+    def described(self, graph: Adjacency, circles: DataFrame) -> DataFrame:
+        """Add the landmarks ``near`` each person, and by landmark a sketch of their circle's members ``beyond`` it.
+
+        A member is beyond a landmark if they change its sketch. A landmark's own circle needs no such
+        sketches, since all who could ask for them are near it.
+        """
+        if not self._rows:
+            return circles.selectExpr("*", "0 AS near", "cast(null AS map<int, binary>) AS beyond")
+        bits = {row.id: 1 << place for place, row in enumerate(self._rows)}
+        is_landmark = F.col("id").isin(*bits)
+        own_bit = F.coalesce(*(F.when(F.col("id") == person, bit) for person, bit in bits.items()))
+        raised = [
+            F.when(F.hll_union(F.lit(row.sketch), "alone") != F.lit(row.unraised), bits[row.id]) for row in self._rows
+        ]
+        outsiders = circles.select("id", F.lit(0).alias("near"), F.explode(F.array(*raised)).alias("bit")).dropna()
+        news = outsiders.union(circles.where(is_landmark).select("id", own_bit, F.lit(0)))
+        heard = graph.exchange(news).where(~is_landmark | (F.col("bit") == 0))
+        by_landmark = heard.repartition("id").groupBy("id", "bit").agg(
+            F.bit_or("near").alias("near"), F.hll_sketch_agg("sender", self._precision).alias("sketch")
+        )
+        beyond = F.expr("map_from_entries(collect_list(if(bit > 0, struct(bit, sketch), null))) AS beyond")
+        by_person = by_landmark.groupBy("id").agg(F.bit_or("near").alias("near"), beyond)
+        return materialize(circles.drop("alone").join(by_person.hint("merge"), "id", "left").fillna({"near": 0}))
+
+    def added_to(self, sketch: str, landmarks: str) -> Column:
+        """A ``sketch`` together with the circles of a set of ``landmarks``."""
+        circles = F.array(*(F.lit(row.sketch) for row in self._rows)).cast("array<binary>")
+        reached = F.filter(circles, lambda _, place: F.bit_get(landmarks, place) == 1)
+        return F.aggregate(reached, F.col(sketch), lambda merged, circle: F.hll_union(merged, circle))
 
 
 def approx_similar_friend_lists(

@@ -75,6 +75,10 @@ class Adjacency:
         """The distinct ``id, neighbour`` rows."""
         return self.lists.selectExpr("id", "explode(neighbours) AS neighbour")
 
+    def swamping(self, tasks: int) -> HotKeys:
+        """The hot people whose links alone would fill half of one of so many ``tasks``."""
+        return hot_keys(self.arcs(), "id", partitions=tasks) if self.hot else NO_HOT_KEYS
+
     def of(self, people: DataFrame) -> "Adjacency":
         """The lists of only those ids that are in ``people``, which has one row per id."""
         return Adjacency(spread_join(self.lists, people.select("id"), "id", "left_semi", self.hot), self.hot)

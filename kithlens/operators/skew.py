@@ -6,7 +6,7 @@ Hot keys only steer where rows are processed. Results are the same whichever key
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,16 +49,17 @@ class HotKeys:
 NO_HOT_KEYS = HotKeys({})
 
 
-def hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None) -> HotKeys:
+def hot_keys(rows: DataFrame, *keys: str, row_count: int | None = None, partitions: int | None = None) -> HotKeys:
     """Find the hot values of a key in one pass over its columns, shuffling only sketches.
 
     A known ``row_count`` saves the pass when the whole table is too small to hold a hot key.
+    Pass ``partitions`` when the table will be shuffled into another number of them than the session's.
     """
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_ROWS_OPTION, str(DEFAULT_MIN_ROWS)))
     if row_count is not None and row_count < min_rows:
         return NO_HOT_KEYS
-    partitions = shuffle_partitions(spark)
+    partitions = partitions or shuffle_partitions(spark)
     share = max(0.5 / partitions, SMALLEST_SHARE)
     frequent = frequent_values(rows, F.expr(_fingerprint(keys)), share).where(f"count >= {min_rows}")
     pieces = PIECES_PER_PARTITION * partitions
@@ -101,3 +102,20 @@ def spread_join(
     dealt = many.withColumn("_piece", F.when(hot.contains(keys), piece).otherwise(0))
     copied = few.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, *also_on, "_piece"], how).drop("_piece")
+
+
+def spread_aggregate(
+    rows: DataFrame, key: str, merges: Mapping[str, tuple[Callable, Column | str]], tasks: int, hot: HotKeys
+) -> DataFrame:
+    """One row per ``key``, aggregated after a shuffle into ``tasks`` and not before it.
+
+    This suits rows that are smaller than their partial aggregates would be. ``merges`` gives each column
+    as a function and its argument. The function must be able to merge its own results, because the
+    rows of a hot key are aggregated in pieces first.
+    """
+    aggregates = [merge(value).alias(name) for name, (merge, value) in merges.items()]
+    if not hot:
+        return rows.repartition(tasks, key).groupBy(key).agg(*aggregates)
+    dealt = rows.withColumn("_piece", F.pmod(F.hash(*rows.columns), hot.piece_count([key])))
+    pieces = dealt.repartition(tasks, key, "_piece").groupBy(key, "_piece").agg(*aggregates)
+    return pieces.groupBy(key).agg(*(merge(name).alias(name) for name, (merge, _) in merges.items()))

@@ -1,5 +1,6 @@
 """Helpers around the Spark session."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to keep every core busy, and to give each no more than ``rows_per_task`` on average."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 @contextmanager
 def settings(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply session options inside a ``with`` block and restore the earlier ones afterwards."""

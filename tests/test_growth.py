@@ -1,12 +1,19 @@
 """What jobs shuffle, broadcast and store, on inputs just large enough to show how that grows."""
 
-from itertools import count
+import random
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import pytest
+from pyspark.sql import functions as F
 
+from kithlens.approx.friends import approx_friend_reach
 from kithlens.operators.ranking import count_up_to
+from kithlens.operators.skew import hot_keys, spread_aggregate
 from kithlens.storage import scratch
+from tests import plain_graphs
+from tests.networks import friendships_of
+from tests.support import rows_of
 
 pytestmark = pytest.mark.slow
 
@@ -56,3 +63,26 @@ def test_counted_up_rows_are_not_broadcast_for_the_size_of_their_source(spark):
     joined = ranks.join(spark.range(1, 2001).selectExpr("id AS rank", "-id AS page_id"), "rank")
     assert not any(exchange.is_broadcast for exchange in exchanges(joined))
     assert joined.count() == 200_000
+
+
+def test_an_aggregate_after_the_shuffle_is_the_same_with_hot_keys_split(spark, either_plan):
+    rows = spark.range(3000).selectExpr("if(id % 2 = 0, 0, nullif(id % 50, 7)) AS key", "id")
+    merges = {"total": (F.sum, F.col("id") * 2), "last": (F.max, "id")}
+    expected = rows.groupBy("key").agg(F.sum(F.col("id") * 2), F.max("id"))
+    assert rows_of(spread_aggregate(rows, "key", merges, 5, hot_keys(rows, "key"))) == rows_of(expected)
+
+
+def test_reach_through_famous_people_is_whole_without_a_full_sketch_on_every_link(spark, moved, either_plan):
+    chance, people = random.Random(0), range(2, 8000)
+    pairs = [(person, chance.choice(people)) for person in people for _ in range(6)]
+    pairs += [(person, star) for star, fans in enumerate((4000, 2500)) for person in chance.sample(people, fans)]
+    pairs += pairwise(range(7999, 8010))
+    links = plain_graphs.linked(pairs)
+    rows = {row.person_id: row for row in approx_friend_reach(friendships_of(spark, pairs)).collect()}
+    assert {person: row.neighbours for person, row in rows.items()} == {p: len(others) for p, others in links.items()}
+    for person in [*range(100), *range(7999, 8010)]:
+        reached = links[person] | {person}
+        for column in ("reach_2", "reach_3"):
+            reached = reached.union(*(links[other] for other in reached))
+            assert rows[person][column] == pytest.approx(len(reached) - 1, rel=0.15)
+    assert max(exchange.size for exchange in moved if not exchange.is_broadcast) < 250 * sum(map(len, links.values()))
