@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kithlens.operators.skew import HotKeys, hot_keys
-from kithlens.session import shuffle_partitions
+from kithlens.session import shuffle_partitions, tasks_for
 from kithlens.storage.scratch import materialize
 
 Order = Sequence[str | Column]
 
+# A task holds its rows once for each of a job's sorts and aggregations, at many times their shuffled size.
+ROWS_PER_TASK = 500_000
+
 
 class Groups:
     """Scans over groups that fit a task. An ``order`` must have no ties within a group."""
@@ -94,15 +97,25 @@ def sorted_slices(rows: DataFrame, order: Order, slices: int | None = None) -> D
 
 
 def per_group(
-    rows: DataFrame, key: str, job: Callable[[DataFrame, Groups], DataFrame], hot: HotKeys | None = None
+    rows: DataFrame,
+    key: str,
+    job: Callable[[DataFrame, Groups], DataFrame],
+    hot: HotKeys | None = None,
+    row_count: int | None = None,
 ) -> DataFrame:
     """Run ``job(rows, groups)``, which must treat the groups of ``key`` independently.
 
     Ordinary groups are shuffled once, after which all of the job's scans and aggregations are local.
+    The number of tasks follows the number of rows, so a task's memory does not grow with the table.
+    Pass ``hot`` and ``row_count`` when ``rows`` is costly to compute and a cheaper table tells them.
     """
-    hot = hot_keys(rows, key) if hot is None else hot
+    spark = rows.sparkSession
+    row_count = rows.count() if row_count is None else row_count
+    tasks = tasks_for(spark, row_count, ROWS_PER_TASK)
+    if hot is None:
+        hot = hot_keys(rows, key, row_count=row_count, partitions=max(tasks, shuffle_partitions(spark)))
     if not hot:
-        return job(rows.repartition(key), Groups([key]))
+        return job(rows.repartition(tasks, key), Groups([key]))
     is_hot = hot.contains([key])
-    ordinary = job(rows.where(~is_hot).repartition(key), Groups([key]))
+    ordinary = job(rows.where(~is_hot).repartition(tasks, key), Groups([key]))
     return ordinary.unionByName(job(rows.where(is_hot), SlicedGroups([key])))

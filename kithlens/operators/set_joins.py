@@ -82,7 +82,7 @@ def similar_sets(members: DataFrame, min_similarity: float, min_size: int = 1, b
     most_shared = F.expr("(a.size + b.size - bit_count(a.bits0 ^ b.bits0) - bit_count(a.bits1 ^ b.bits1)) / 2")
     ends = "struct(a.set_id, a.size), struct(b.set_id, b.size)"
     candidates = materialize(
-        _meetings(_with_blocks(_prefixes(described, threshold, hot_sets), block))
+        _meetings(_with_blocks(_prefixes(described, threshold, hot_sets, members.count()), block))
         .where("(a.size, a.set_id) < (b.size, b.set_id)")
         .where(F.least("a.rest", "b.rest", most_shared) >= needed)
         .selectExpr(f"least({ends}) AS low", f"greatest({ends}) AS high")
@@ -161,7 +161,7 @@ def _add_held_back(pairs: DataFrame, members: DataFrame, min_overlap: int) -> Da
     return completed.withColumn("overlap", F.expr("overlap + found")).where(f"overlap >= {min_overlap}")
 
 
-def _prefixes(described: DataFrame, threshold: float, hot_sets: HotKeys) -> DataFrame:
+def _prefixes(described: DataFrame, threshold: float, hot_sets: HotKeys, row_count: int) -> DataFrame:
     """The members that can be the rarest which two similar sets share, with the ``rest`` from them on.
 
     A member ``leads`` if it can be that in the smaller of the two sets, which leaves less room.
@@ -172,7 +172,7 @@ def _prefixes(described: DataFrame, threshold: float, hot_sets: HotKeys) -> Data
         share = F.expr("rest / size")
         return placed.where(share >= threshold).withColumn("leads", share >= 2 * threshold / (1 + threshold))
 
-    return per_group(described, "set_id", early, hot_sets).drop("spread", "place")
+    return per_group(described, "set_id", early, hot_sets, row_count).drop("spread", "place")
 
 
 def _count_overlaps(pairs: DataFrame, sized_members: DataFrame, block: int) -> DataFrame:

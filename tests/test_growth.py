@@ -7,7 +7,9 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
+from kithlens.analytics.sessions import visit_sessions
 from kithlens.approx.friends import approx_friend_reach
+from kithlens.operators import groups
 from kithlens.operators.ranking import count_up_to
 from kithlens.operators.skew import hot_keys, spread_aggregate
 from kithlens.storage import scratch
@@ -86,3 +88,21 @@ def test_reach_through_famous_people_is_whole_without_a_full_sketch_on_every_lin
             reached = reached.union(*(links[other] for other in reached))
             assert rows[person][column] == pytest.approx(len(reached) - 1, rel=0.15)
     assert max(exchange.size for exchange in moved if not exchange.is_broadcast) < 250 * sum(map(len, links.values()))
+
+
+@pytest.fixture
+def long_log(spark, monkeypatch):
+    """Ten accesses by each of 6,000 visitors, which is thirty times what a task may hold."""
+    monkeypatch.setattr(groups, "ROWS_PER_TASK", 2000)
+    columns = "id AS access_id", "id div 10 AS by_who", "id % 9973 AS what_page", "id % 10 AS access_time"
+    return spark.range(60_000).selectExpr(*columns)
+
+
+def sums_by_task(table, column):
+    tasks = table.withColumn("task", F.spark_partition_id()).groupBy("task")
+    return [total for _, total in tasks.sum(column).collect()]
+
+
+def test_a_task_cuts_a_bounded_number_of_accesses_into_sessions(long_log):
+    accesses = sums_by_task(visit_sessions(long_log), "accesses")
+    assert sum(accesses) == 60_000 and max(accesses) < 3000
