@@ -6,6 +6,9 @@ bounds converges to the core number (Montresor, De Pellegrini and Miorandi, 2013
 Degrees cross every link once. From them each person keeps their ``support``: for each level up to
 their own bound, the number of neighbours whose bound reaches it. After that only a bound that fell is
 sent, and corrects those numbers. The neighbour lists are stored once and never written again.
+
+In the end few people fall, but each fall sets off the next, for longer the larger the network is.
+Such runs are followed many links ahead by counting alone, so the standings are rewritten only rarely.
 """
 
 from itertools import count
@@ -22,17 +25,27 @@ from kithlens.storage.scratch import RollingState, keeps_only_result, materializ
 # Falls that go on for this many steps may be running down long chains, which are then toppled whole.
 PATIENCE = 16
 
+# Once no more than this share of the people fall in a step, falls are followed ahead, by up to so many links.
+QUIET_SHARE = 0.1
+LONGEST_RUN = 16
+
 
 @keeps_only_result
 def core_numbers(friendships: DataFrame) -> DataFrame:
     """``person_id, core_number``: the largest k such that the person is in a set where all have k links inside it."""
     graph = Adjacency.of_links(friendships)
-    state = RollingState()
+    state, ahead = RollingState(), RollingState()
     people = state.advance(_first_standings(graph))
+    quiet, run = QUIET_SHARE * people.count(), 1
     for step in count(1):
         fallen = people.where("bound < earlier").select("id", "earlier", "bound")
-        if fallen.isEmpty():
+        falls = fallen.count()
+        if not falls:
             return people.selectExpr("id AS person_id", "bound AS core_number")
+        if falls <= quiet:
+            run = min(2 * run, LONGEST_RUN)
+            fallen = ahead.advance(_falls_ahead(graph, people, run))
+            people = _lowered(people, fallen)
         people = _after_falls(graph, people, fallen)
         people = state.advance(people if step % PATIENCE else _toppled(graph, people))
 
@@ -59,6 +72,33 @@ def _after_falls(graph: Adjacency, people: DataFrame, fallen: DataFrame) -> Data
     return told.selectExpr("id", "bigint(bound) AS earlier", "size(support) AS bound", "support")
 
 
+def _falls_ahead(graph: Adjacency, people: DataFrame, run: int) -> DataFrame:
+    """``id, earlier, bound`` of the fallen, and of those on their level whom they bring down within ``run`` links.
+
+    Someone must drop a level once more of their neighbours have left it than they can spare. All links
+    of the run are in one plan, which shuffles the lists once and after that only counts of losses.
+    """
+    margins = people.selectExpr("id", "earlier", "bound", "element_at(support, -1) - bound AS spare")
+    exposed = graph.with_lists(margins.where("bound < earlier OR spare < bound").hint("merge"))
+
+    def brought_down(standing: DataFrame, falling: DataFrame) -> DataFrame:
+        losses = falling.selectExpr("explode(neighbours) AS id", "earlier").groupBy("id", "earlier").count()
+        struck = standing.join(losses.hint("shuffle_hash"), ["id", "earlier"], "left")
+        return struck.where("bound < earlier OR count > spare")
+
+    falling = exposed.where("bound < earlier")
+    for _ in range(run - 1):
+        falling = brought_down(exposed, falling)
+    return brought_down(margins, falling).selectExpr("id", "earlier", "int(least(bound, earlier - 1)) AS bound")
+
+
+def _lowered(people: DataFrame, fallen: DataFrame) -> DataFrame:
+    """The standings with the new bounds of the ``fallen``, of which their neighbours have yet to hear."""
+    marked = people.join(fallen.selectExpr("id", "bound AS lower"), "id", "left")
+    lowered = marked.withColumn("bound", F.coalesce("lower", "bound"))
+    return lowered.selectExpr("id", "earlier", "bound", "slice(support, 1, bound) AS support")
+
+
 @keeps_only_result
 def _toppled(graph: Adjacency, people: DataFrame) -> DataFrame:
     """Linked people on one level with no support to spare fall together; lower all whose cluster has begun to."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithlens.analytics.sessions import visit_sessions
 from kithlens.approx.friends import approx_friend_reach
+from kithlens.graph.cores import core_numbers
 from kithlens.operators import groups
 from kithlens.operators.ranking import count_up_to
 from kithlens.operators.skew import hot_keys, spread_aggregate
@@ -106,3 +107,15 @@ def sums_by_task(table, column):
 def test_a_task_cuts_a_bounded_number_of_accesses_into_sessions(long_log):
     accesses = sums_by_task(visit_sessions(long_log), "accesses")
     assert sum(accesses) == 60_000 and max(accesses) < 3000
+
+
+def test_core_numbers_are_not_stored_again_for_every_link_of_a_run_of_falls(spark, monkeypatch):
+    def counted(rows, folder):
+        standings.append("support" in rows.columns)
+        return store(rows, folder)
+
+    standings, store = [], scratch._store
+    monkeypatch.setattr(scratch, "_store", counted)
+    band = [(person, person + ahead) for person in range(60) for ahead in (1, 2, 3)]
+    assert dict(core_numbers(friendships_of(spark, band)).collect()) == plain_graphs.core_numbers(band)
+    assert sum(standings) < 16
