@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.graph.links import Adjacency
-from kithlens.storage.scratch import RollingState, keeps_only_result
+from kithlens.operators.skew import spread_aggregate
+from kithlens.session import tasks_for
+from kithlens.storage.scratch import keeps_only_result
+
+# A task keeps this many running sums, one for each of its people and axes.
+SUMS_PER_TASK = 32_000_000
 
 
 @keeps_only_result
@@ -15,18 +20,27 @@ def person_embeddings(friendships: DataFrame, dimensions: int = 32, steps: int =
     and repeatedly takes the normalised sum of their own and their neighbours' vectors. Dividing by the
     logarithm of the sender's degree keeps famous people near their followers without pulling everybody
     together. The cost is linear in the links, and no model has to fit in one machine's memory.
+
+    Vectors are summed by their receivers. They travel packed and to few, large tasks, so the copies for
+    one task lie side by side and compress to little more than one. The hashed ones need not travel at all.
     """
     graph = Adjacency.of_links(friendships)
+    tasks = tasks_for(friendships.sparkSession, graph.lists.count() * dimensions, SUMS_PER_TASK)
+    hot = graph.swamping(tasks)
     axes = [f"x{axis}" for axis in range(dimensions)]
-    state = RollingState()
-    vectors = graph.degrees().selectExpr(
-        "id", "1 / ln(2 + degree) AS pull", *(f"xxhash64('{axis}', id) / pow(2, 63) AS {axis}" for axis in axes)
-    )
-    for _ in range(steps):
-        sums = graph.exchange(vectors).groupBy("id").agg(
-            F.expr("max(if(own, pull, 0)) AS pull"), *(F.expr(f"sum({axis} * pull) AS {axis}") for axis in axes)
-        )
+
+    def hashed(person: str) -> list[str]:
+        return [f"xxhash64('{axis}', {person}) / pow(2, 63)" for axis in axes]
+
+    packed = [f"vector[{axis}]" for axis in range(dimensions)]
+    vectors = graph.degrees().selectExpr("id", "1 / ln(2 + degree) AS pull")
+    for step in range(steps):
+        received = zip(axes, packed if step else hashed("sender"), strict=True)
+        merges = {axis: (F.sum, F.expr(f"{value} * pull")) for axis, value in received}
+        merges["pull"] = (F.max, F.expr("if(own, pull, 0)"))
+        sums = spread_aggregate(graph.exchange(vectors), "id", merges, tasks, hot)
         measured = sums.withColumn("length", F.expr(f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)})"))
-        unit = [f"float({axis} / length) AS {axis}" for axis in axes]
-        vectors = state.advance(measured.selectExpr("id", "pull", *unit))
-    return vectors.select(F.col("id").alias("person_id"), F.array(*axes).cast("array<double>").alias("embedding"))
+        unit = ", ".join(f"float({axis} / length)" for axis in axes)
+        vectors = measured.selectExpr("id", "pull", f"array({unit}) AS vector")
+    vector = "vector" if steps > 0 else f"array({', '.join(hashed('id'))})"
+    return vectors.selectExpr("id AS person_id", f"cast({vector} AS array<double>) AS embedding")

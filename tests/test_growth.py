@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from kithlens.analytics.sessions import visit_sessions
 from kithlens.approx.friends import approx_friend_reach
 from kithlens.graph.cores import core_numbers
+from kithlens.models.embeddings import person_embeddings
 from kithlens.operators import groups
 from kithlens.operators.ranking import count_up_to
 from kithlens.operators.skew import hot_keys, spread_aggregate
+from kithlens.session import settings
 from kithlens.storage import scratch
 from tests import plain_graphs
 from tests.networks import friendships_of
@@ -119,3 +121,10 @@ def test_core_numbers_are_not_stored_again_for_every_link_of_a_run_of_falls(spar
     band = [(person, person + ahead) for person in range(60) for ahead in (1, 2, 3)]
     assert dict(core_numbers(friendships_of(spark, band)).collect()) == plain_graphs.core_numbers(band)
     assert sum(standings) < 16
+
+
+def test_embeddings_shuffle_less_than_two_packed_vectors_for_each_link(spark, moved):
+    friendships = spark.range(200_000).selectExpr("id % 10000 AS person_id", "pmod(xxhash64(id), 10000) AS friend_id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert person_embeddings(friendships).where("size(embedding) = 32").count() == 10_000
+    assert sum(exchange.size for exchange in moved if not exchange.is_broadcast) < 2 * 128 * 400_000
