@@ -40,9 +40,10 @@ def page_transitions(access_log: DataFrame, gap: int = defaults.SESSION_GAP) ->
         return moved.selectExpr("before.page_id AS from_page", "page_id AS to_page")
 
     def share_out(rows: DataFrame, pages: Groups) -> DataFrame:
+        rows = rows.groupBy("from_page", "to_page").agg(F.count("*").alias("moves"))
         rows = pages.total(rows, "leaving", F.col("moves"))
         return rows.selectExpr("from_page", "to_page", "moves", "moves / leaving AS share")
 
     complete = visits(access_log, "person_id", "page_id", "access_time").select("person_id", *order)
-    moves = per_group(complete, "person_id", follow).groupBy("from_page", "to_page").agg(F.count("*").alias("moves"))
+    moves = per_group(complete, "person_id", follow)
     return per_group(materialize(moves), "from_page", share_out)

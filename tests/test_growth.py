@@ -7,7 +7,7 @@ from typing import NamedTuple
 import pytest
 from pyspark.sql import functions as F
 
-from kithlens.analytics.sessions import visit_sessions
+from kithlens.analytics.sessions import page_transitions, visit_sessions
 from kithlens.approx.friends import approx_friend_reach
 from kithlens.graph.cores import core_numbers
 from kithlens.models.embeddings import person_embeddings
@@ -128,3 +128,8 @@ def test_embeddings_shuffle_less_than_two_packed_vectors_for_each_link(spark, mo
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert person_embeddings(friendships).where("size(embedding) = 32").count() == 10_000
     assert sum(exchange.size for exchange in moved if not exchange.is_broadcast) < 2 * 128 * 400_000
+
+
+def test_a_task_counts_a_bounded_number_of_moves(long_log):
+    moves = sums_by_task(page_transitions(long_log), "moves")
+    assert sum(moves) == 54_000 and max(moves) < 3000
