@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.graph.links import Adjacency, declared_arcs, everyone
@@ -11,6 +11,9 @@ from kithlens.storage.scratch import RollingState, keeps_only_result
 STEPS_PER_SAVE = 6
 EXTRAPOLATE_AFTER_SAVE = 3
 
+# A person may put off passing on this part of the move at which the steps stop.
+HELD_BACK = 1 / 8
+
 
 @keeps_only_result
 def fame_rank(friendships: DataFrame, profiles: DataFrame, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
@@ -20,44 +23,58 @@ def fame_rank(friendships: DataFrame, profiles: DataFrame, damping: float = 0.85
     once they are scaled, so the share of people who declared nobody is folded into it only when the
     state is saved. If no score moves by more than ``e * base`` in a step, none is further than the
     fraction ``e`` from the solution, so stopping rests on a bound and not on a step count.
+
+    Only changes are sent: everyone remembers what they have ``given`` each friend and ``received`` in all.
+    A change goes out in whole grains, and the rest is owed until it makes one. So settled people fall
+    silent, however large the scores of the famous are. What is owed counts as a move, so the bound holds.
     """
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must be at least 0 and below 1, and tolerance above 0")
     graph = Adjacency.of_arcs(declared_arcs(friendships), everyone(friendships, profiles))
     state = RollingState()
-    scores = graph.degrees().withColumn("score", F.lit(1.0))
+    allowed = tolerance / (2 + tolerance)
+    accounts = graph.degrees().selectExpr("id", "degree", "0D AS given", "0D AS received")
     base = 1 - damping
     for save in count(1):
-        earlier = scores
-        for _ in range(STEPS_PER_SAVE):
-            scores = _step(graph, scores, base, damping)
+        earlier = accounts
+        score = F.lit(base) + damping * F.col("received")
+        for step in range(STEPS_PER_SAVE):
+            is_first = (save, step) == (1, 0)
+            accounts = _step(graph, accounts, F.lit(1.0) if is_first else score, HELD_BACK * base * allowed)
         if save == EXTRAPOLATE_AFTER_SAVE:
-            scores = _extrapolated(scores, earlier, damping**STEPS_PER_SAVE)
-        scores = state.advance(scores)
-        mean, spare, move = scores.selectExpr("avg(score)", "avg(if(degree = 0, score, 0))", "max(move)").first()
-        if mean is None or move <= base * tolerance / (2 + tolerance):
+            accounts = _extrapolated(accounts, earlier, damping**STEPS_PER_SAVE)
+        accounts = state.advance(accounts)
+        scores = accounts.withColumn("score", score)
+        owed = "max(if(degree = 0, 0, abs(score - degree * given)))"
+        mean, spare, move = scores.selectExpr("avg(score)", "avg(if(degree = 0, score, 0))", owed).first()
+        if mean is None or move <= base * allowed:
             return scores.select(F.col("id").alias("person_id"), (F.col("score") / (mean or 1.0)).alias("score"))
         base = max((1 - damping) * mean + damping * spare, 1 - damping)
 
 
-def _step(graph: Adjacency, scores: DataFrame, base: float, damping: float) -> DataFrame:
-    score = f"{base!r}D + {damping!r}D * sum(if(own, 0, score / degree))"
+def _step(graph: Adjacency, accounts: DataFrame, score: Column, held_back: float) -> DataFrame:
+    """Pass on all but at most ``held_back`` of each score. Grains are powers of two, so their sums compress well."""
+    owed = score / F.col("degree") - F.col("given")
+    grain = F.pow(2, F.floor(F.log2(held_back / F.col("degree"))))
+    paying = accounts.withColumn("change", F.when(F.col("degree") > 0, owed - owed % grain).otherwise(0.0))
     return (
-        graph.exchange(scores.select("id", "degree", "score"))
+        graph.exchange(paying, senders="change != 0")
         .groupBy("id")
         .agg(
             F.expr("max(if(own, degree, 0)) AS degree"),
-            F.expr(f"abs({score} - sum(if(own, score, 0))) AS move"),
-            F.expr(f"{score} AS score"),
+            F.expr("sum(if(own, given + change, 0)) AS given"),
+            F.expr("sum(if(own, received, change)) AS received"),
         )
     )
 
 
-def _extrapolated(scores: DataFrame, earlier: DataFrame, decay: float) -> DataFrame:
-    """Cancel the slowest error, that of closed groups, which shrank by exactly ``decay`` (Haveliwala et al., 2003).
+def _extrapolated(accounts: DataFrame, earlier: DataFrame, decay: float) -> DataFrame:
+    """Cancel the slowest error, that of closed groups, which shrank by ``decay`` (Haveliwala et al., 2003).
 
-    This is not a step, so it says nothing about convergence and its ``move`` is infinite.
+    Both sides of the accounts move alike, so everyone has still received just what they were given.
+    They move by a short binary fraction, which keeps them in grains.
     """
-    both = scores.join(earlier.selectExpr("id", "score AS earlier"), "id")
-    limit = (F.col("score") - decay * F.col("earlier")) / (1 - decay)
-    return both.select("id", "degree", F.lit(float("inf")).alias("move"), limit.alias("score"))
+    sides, onward = ("given", "received"), round(64 * decay / (1 - decay)) / 64
+    both = accounts.join(earlier.select("id", F.struct(*sides).alias("earlier")), "id")
+    limits = [F.expr(f"{side} + {onward!r}D * ({side} - earlier.{side}) AS {side}") for side in sides]
+    return both.select("id", "degree", *limits)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from kithlens.analytics.sessions import page_transitions, visit_sessions
 from kithlens.approx.friends import approx_friend_reach
 from kithlens.graph.cores import core_numbers
+from kithlens.graph.fame import STEPS_PER_SAVE, fame_rank
+from kithlens.graph.links import Adjacency
 from kithlens.models.embeddings import person_embeddings
 from kithlens.operators import groups
 from kithlens.operators.ranking import count_up_to
@@ -17,7 +19,7 @@ from kithlens.operators.skew import hot_keys, spread_aggregate
 from kithlens.session import settings
 from kithlens.storage import scratch
 from tests import plain_graphs
-from tests.networks import friendships_of
+from tests.networks import friendships_of, profiles_of
 from tests.support import rows_of
 
 pytestmark = pytest.mark.slow
@@ -133,3 +135,18 @@ def test_embeddings_shuffle_less_than_two_packed_vectors_for_each_link(spark, mo
 def test_a_task_counts_a_bounded_number_of_moves(long_log):
     moves = sums_by_task(page_transitions(long_log), "moves")
     assert sum(moves) == 54_000 and max(moves) < 3000
+
+
+def test_settled_people_stop_passing_on_fame(spark, monkeypatch):
+    def counted(graph, *args, **kwargs):
+        inbox = exchange(graph, *args, **kwargs)
+        if next(steps) == STEPS_PER_SAVE + 2:
+            sent.append(inbox.where("NOT own").count())
+        return inbox
+
+    sent, steps, exchange = [], count(), Adjacency.exchange
+    monkeypatch.setattr(Adjacency, "exchange", counted)
+    pairs = [*((fan, 0) for fan in range(2, 300)), (0, 1), (1, 0)]
+    scores = dict(fame_rank(friendships_of(spark, pairs), profiles_of(spark, [(0, 1)])).collect())
+    assert scores == pytest.approx(plain_graphs.page_ranks(pairs, plain_graphs.people_in(pairs, [0])), rel=0.01)
+    assert sent and sent[0] <= 2
