@@ -12,6 +12,9 @@ from kithlens.storage.scratch import keeps_only_result, materialize
 
 VISIT = ["page_id", "person_id"]
 
+# A person's pages are summed up in two words, in each of which a page sets one bit.
+MARKS = {f"marks_{word}": f"shiftleft(1L, int(xxhash64({word}, page_id) & 63))" for word in range(2)}
+
 
 @keeps_only_result
 def page_cascades(
@@ -32,7 +35,7 @@ def page_cascades(
     )
     is_source = elapsed("friend_time", "first_time").between(1, within) & F.expr("declared_time <= first_time")
     latest = F.expr("min(struct(~friend_time, friend_id)).friend_id AS source_id")
-    followers = _with_origins(_shared_pages(firsts, declared).where(is_source).groupBy(*VISIT).agg(latest))
+    followers = _with_origins(_shared_pages(firsts, declared, within).where(is_source).groupBy(*VISIT).agg(latest))
 
     sizes = followers.groupBy("page_id", "origin_id").agg(F.expr("count(*) + 1 AS cascade_size"))
     origins = sizes.selectExpr("page_id", "origin_id AS person_id", "cascade_size")
@@ -46,18 +49,29 @@ def page_cascades(
     )
 
 
-def _shared_pages(firsts: DataFrame, declared: DataFrame) -> DataFrame:
-    """Each friendship with every page that both opened, and when: ``first_time`` and ``friend_time``.
+def _shared_pages(firsts: DataFrame, declared: DataFrame, within: int) -> DataFrame:
+    """Each friendship with the pages that both opened, and when: ``first_time`` and ``friend_time``.
 
     The pages of whichever opened fewer are listed and looked up for the other, so a crawler's never are.
+    No lookup is shuffled if the other's marks rule the page out, or if the friendship came too late for it.
     """
     hot = hot_ids(declared, "person_id", "friend_id")
-    counts = firsts.groupBy("person_id").count()
+    marks = [F.expr(f"bit_or({bit}) AS {word}") for word, bit in MARKS.items()]
+    counts = firsts.groupBy("person_id").agg(F.count("*").alias("count"), *marks)
     sized = spread_join(declared, counts, "person_id", hot=hot)
-    sized = spread_join(sized, counts.toDF("friend_id", "friend_count"), "friend_id", hot=hot)
-    ends = "if(count <= friend_count, array(person_id, friend_id), array(friend_id, person_id))"
-    pairs = sized.selectExpr(f"{ends}[0] AS lister", f"{ends}[1] AS other", "count <= friend_count AS own", "declared_time")
+    of_friends = counts.toDF(*(f"friend_{name}" for name in ("id", "count", *MARKS)))
+    sized = spread_join(sized, of_friends, "friend_id", hot=hot).withColumn("own", F.expr("count <= friend_count"))
+    pairs = sized.selectExpr(
+        "if(own, person_id, friend_id) AS lister",
+        "if(own, friend_id, person_id) AS other",
+        "own",
+        "declared_time",
+        *(f"if(own, friend_{word}, {word}) AS {word}" for word in MARKS),
+    )
+    is_marked = F.expr(" AND ".join(f"({word} & {bit}) != 0" for word, bit in MARKS.items()))
+    declared_soon_after = ~F.col("own") & (elapsed("lister_time", "declared_time") <= within)
     listed = spread_join(pairs, firsts.toDF("page_id", "lister", "lister_time"), "lister", hot=hot)
+    listed = listed.where(is_marked & (F.expr("declared_time <= lister_time") | declared_soon_after)).drop(*MARKS)
     both = spread_join(listed, firsts.toDF("page_id", "other", "other_time"), "other", hot=hot, also_on=["page_id"])
     return both.selectExpr(
         "page_id",

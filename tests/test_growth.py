@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithlens.analytics.sessions import page_transitions, visit_sessions
 from kithlens.approx.friends import approx_friend_reach
+from kithlens.graph.cascades import page_cascades
 from kithlens.graph.cores import core_numbers
 from kithlens.graph.fame import STEPS_PER_SAVE, fame_rank
 from kithlens.graph.links import Adjacency
@@ -20,7 +21,7 @@ from kithlens.session import settings
 from kithlens.storage import scratch
 from tests import plain_graphs
 from tests.networks import friendships_of, profiles_of
-from tests.support import rows_of
+from tests.support import bag, rows_of
 
 pytestmark = pytest.mark.slow
 
@@ -150,3 +151,15 @@ def test_settled_people_stop_passing_on_fame(spark, monkeypatch):
     scores = dict(fame_rank(friendships_of(spark, pairs), profiles_of(spark, [(0, 1)])).collect())
     assert scores == pytest.approx(plain_graphs.page_ranks(pairs, plain_graphs.people_in(pairs, [0])), rel=0.01)
     assert sent and sent[0] <= 2
+
+
+def test_pages_that_friends_do_not_share_are_not_shuffled_for_each_friendship(spark, moved):
+    log = spark.range(10_000).selectExpr("id div 10 AS by_who", "if(id % 10 = 0, -1, -2 - id) AS what_page", "id")
+    friendships = spark.range(20_000).selectExpr(
+        "id AS friendship_id", "id div 20 AS person_id", "id div 20 - id % 20 - 1 AS friend_id"
+    )
+    times = friendships.selectExpr("friendship_id", "0L AS declared_time")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        traced = page_cascades(log.withColumnRenamed("id", "access_time"), friendships, times, within=5)
+    assert rows_of(traced.groupBy("cascade_size").count()) == bag([(1, 10_000)])
+    assert max(exchange.rows for exchange in moved) < 40_000
