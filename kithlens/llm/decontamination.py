@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithlens.llm.screening import text_hash
-from kithlens.llm.texts import SPACE, chunks, cut_words, folded_bytes, readable_text
+from kithlens.llm.texts import SPACE, chunks, cut_words, folded_bytes, readable_text, small_batches
 from kithlens.operators.screens import split_by_bloom
 from kithlens.operators.skew import hot_keys, spread_join
 from kithlens.storage.scratch import materialize
@@ -87,7 +87,8 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Over
     passages = items.drop("item_id").distinct()
     owned = documents.select(F.struct("doc_id", text_hash().alias("text_hash")).alias("owner"), "text")
     has_short_items = not items.where(f"width < {overlap.window}").isEmpty()
-    hits = materialize(_seeds(owned, overlap, has_short_items, _bloom_filter(items)).drop("width", "for_short"))
+    with small_batches(documents.sparkSession):
+        hits = materialize(_seeds(owned, overlap, has_short_items, _bloom_filter(items)).drop("width", "for_short"))
 
     # Places beyond either text hold 0, and cost so much that no window may include them.
     costs = f"zip_with(context, wanted, (a, b) -> if(a = 0 OR b = 0, {overlap.window}, int(a != b)))"

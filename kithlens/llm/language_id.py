@@ -23,6 +23,7 @@ from kithlens.llm.texts import (
     owners,
     readable_text,
     run_starts,
+    small_batches,
     summed,
     windows,
 )
@@ -34,6 +35,9 @@ LONGEST_GRAM = 5
 GRAM_BITS = 8 * LONGEST_GRAM
 GRAM_MASK = (1 << GRAM_BITS) - 1
 
+# The arrays of n-grams take about a hundred times the bytes of their texts.
+GRAM_CHUNK_BYTES = 1 << 18
+
 # Profiles are sent to every task. More labels than this mean that the column holds no languages.
 MOST_LANGUAGES = 1000
 
@@ -50,11 +54,11 @@ def learn_profiles(labelled: DataFrame, size: int = 1000) -> LanguageProfiles:
     """Count the n-grams of all rows with a ``text`` and a ``lang``, and keep each language's most frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return summed(map(_counts_by_language, chunks(batches)), ["lang", "gram"])
+        return summed(map(_counts_by_language, chunks(batches, GRAM_CHUNK_BYTES)), ["lang", "gram"])
 
     rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), readable_text().alias("text"))
     partial = rows.mapInArrow(count, "lang string, gram bigint, n bigint")
-    with scratch_scope():
+    with scratch_scope(), small_batches(labelled.sparkSession):
         counts = materialize(partial.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
         floors = materialize(_count_floors(counts, size))
         if floors.count() > MOST_LANGUAGES:
@@ -77,7 +81,7 @@ def language_of(profiles: LanguageProfiles, column: str = "text", size: int = 40
     @F.arrow_udf("lang_pred string, score double")
     def nearest_language(texts: pa.Array) -> pa.Array:
         choice, score = np.full(len(texts), len(profiles.grams)), np.zeros(len(texts))
-        for rows in chunk_bounds(texts) if profiles.grams else ():
+        for rows in chunk_bounds(texts, GRAM_CHUNK_BYTES) if profiles.grams else ():
             choice[rows], score[rows] = _nearest(texts[rows], profiles, size)
         return pa.StructArray.from_arrays([names.take(choice), pa.array(score)], ["lang_pred", "score"])
 

@@ -17,7 +17,7 @@ from kithlens.llm.packing import pack
 from kithlens.llm.screening import text_hash
 from kithlens.llm.secret_scan import BASE_RULES, scan_secrets
 from kithlens.llm.sharding import assign_shards, shard_of
-from kithlens.llm.texts import whole_text
+from kithlens.llm.texts import small_batches, whole_text
 from kithlens.llm.tokenization import token_pieces, tokenizer_file
 from kithlens.llm.warc import read_warc, resolve_revisits, write_warc
 from kithlens.session import concurrently
@@ -130,7 +130,8 @@ def document_likelihoods(spark: SparkSession, dataset: str) -> DataFrame:
 def sequence_plan(documents: DataFrame) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = token_pieces(documents, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
+    with small_batches(documents.sparkSession):
+        return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS).pieces
 
 
 def packed_documents(spark: SparkSession, dataset: str) -> DataFrame:

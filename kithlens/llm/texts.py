@@ -2,15 +2,19 @@
 
 import unicodedata
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from kithlens.session import settings
+
 CHUNK_BYTES = 1 << 20
+BATCH_BYTES = 4 * CHUNK_BYTES
 CHUNK_ROWS = 1 << 14
 PENDING_SUMS = 1 << 20
 SPACE = 0x20
@@ -26,6 +30,15 @@ def readable_text(column: str = "text") -> Column:
     return F.make_valid_utf8(whole_text(column))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Jobs that run inside this block send Python about ``BATCH_BYTES`` at a time. A text is never cut.
+
+    Each task holds several copies of its batch outside the Java heap, and Spark's usual batch of
+    documents is tens of megabytes.
+    """
+    return settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
+
 def chunk_bounds(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of at most ``CHUNK_ROWS`` rows and about ``size`` bytes. A text is never cut."""
     weights = np.maximum(pc.binary_length(texts).fill_null(0).to_numpy(), size // CHUNK_ROWS)

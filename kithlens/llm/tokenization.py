@@ -2,7 +2,7 @@
 
 import os
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import batched, chain
 from pathlib import Path
 
@@ -17,6 +17,9 @@ ID_TYPE = np.dtype("<u4")
 REMEMBERED_WORDS = 1 << 20
 WORDS_PER_CALL = 256
 
+# Each lookup hashes the remembered words again, and holds several times the bytes of its chunks.
+CHUNKS_PER_LOOKUP = 4
+
 # A tokenizer is applied word by word only if that gives the same ids for this text.
 PROBE = "A probe's  words,\n\n\tspaced (oddly)... and THEN: café-au-lait; e.g. x=1+22, we'll see?! "
 
@@ -99,6 +102,12 @@ class _WordEncoder(_TextEncoder):
         self.words = words
 
     def encode(self, chunks: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for some in batched(chunks, CHUNKS_PER_LOOKUP):
+            yield from self._look_up(some)
+            # Arrow keeps freed memory for itself, where neither NumPy nor the tokenizer can use it.
+            pa.default_memory_pool().release_unused()
+
+    def _look_up(self, chunks: Iterable[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if len(self.words) > REMEMBERED_WORDS or len(self.ids) > 8 * REMEMBERED_WORDS:
             self._forget()
         split = [_words(texts) for texts in chunks]
