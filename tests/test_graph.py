@@ -7,6 +7,7 @@ from itertools import pairwise
 import pytest
 
 from kithlens.graph import suggestions
+from kithlens.graph import bridges
 from kithlens.graph.bridges import bridge_people
 from kithlens.graph.cascades import page_cascades
 from kithlens.graph.communities import friend_communities
@@ -182,6 +183,21 @@ def test_the_top_hundred_and_all_scores_are_exact_by_default_where_every_share_i
     assert {row.error for row in ranked} == {0}
 
 
+def test_a_group_too_large_for_a_task_is_held_by_none_and_stays_exact(spark, monkeypatch):
+    search_in_task = bridges._group_credits
+
+    def small_groups_only(lists):
+        assert len(lists) <= 3
+        return search_in_task(lists)
+
+    monkeypatch.setattr(bridges, "_group_credits", small_groups_only)
+    monkeypatch.setattr(bridges, "SEARCHES_PER_JOIN", 4)
+    pairs = [(1, 2), (1, 3), (2, 3), (2, 4), (3, 4), (4, 5), (5, 6), (3, 7), (7, 5), (20, 21), (21, 22)]
+    ranked = bridge_people(friendships_of(spark, pairs), links_per_task=2).collect()
+    assert {row.person_id: row.chains for row in ranked} == pytest.approx(plain_graphs.betweenness(pairs), abs=1e-5)
+    assert {row.error for row in ranked} == {0}
+
+
 def test_estimated_betweenness_keeps_its_stated_error_and_finds_the_bridge_between_two_crowds(spark):
     chance = random.Random(0)
     crowds = [(side + chance.randrange(300), side + chance.randrange(300)) for side in (0, 1000) for _ in range(1500)]
