language_id (op1): count short n-grams from the longest ones

Symptom: Language identification took 298 CPU seconds a GB on 0.51 GB of documents, 253 of them in Python.
Evidence: A profile put about three quarters of learning and of scoring into listing and sorting every occurrence of all five n-gram lengths.
Fix: Sort only the longest n-gram at each character, add up shorter ones from shared prefixes (once per task when learning), and rank only those that can reach a text's profile.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 448 -> 330 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2452 -> 1510 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 267 -> 244 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -34,8 +34,12 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 5
 GRAM_BITS = 8 * LONGEST_GRAM
 GRAM_MASK = (1 << GRAM_BITS) - 1
+LONE_SPACE = SPACE << (GRAM_BITS - 8)
 
-# The arrays of n-grams take about a hundred times the bytes of their texts.
+# A text's counts are told apart up to here. Few n-grams can be more frequent, and all of those are ranked.
+COUNT_CLASSES = 16
+
+# The arrays of n-grams take up to about a hundred times the bytes of their texts.
 GRAM_CHUNK_BYTES = 1 << 18
 
 # Profiles are sent to every task. More labels than this mean that the column holds no languages.
@@ -54,7 +58,8 @@ def learn_profiles(labelled: DataFrame, size: int = 1000) -> LanguageProfiles:
     """Count the n-grams of all rows with a ``text`` and a ``lang``, and keep each language's most frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return summed(map(_counts_by_language, chunks(batches, GRAM_CHUNK_BYTES)), ["lang", "gram"])
+        longest = summed(map(_longest_by_language, chunks(batches, GRAM_CHUNK_BYTES)), ["lang", "gram"])
+        return map(_all_by_language, longest)
 
     rows = labelled.where("lang IS NOT NULL").select(F.col("lang").cast("string"), readable_text().alias("text"))
     partial = rows.mapInArrow(count, "lang string, gram bigint, n bigint")
@@ -110,8 +115,11 @@ def _count_floors(counts: DataFrame, size: int) -> DataFrame:
     return needed.groupBy("lang").agg(F.min("least").alias("least"))
 
 
-def _gram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``group, gram, count``, sorted by the first two, where text ``i`` counts for ``groups[i]``."""
+def _longest_gram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``key, count`` of the longest n-gram at each character, sorted by key. Text ``i`` counts for ``groups[i]``.
+
+    A key holds the n-gram in its lowest ``GRAM_BITS``, and the group above them.
+    """
     data, offsets = folded_bytes(texts, "LM")
     keys = counts = np.empty(0, np.int64)
     for window in windows(len(data)):
@@ -119,35 +127,88 @@ def _gram_counts(texts: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.nd
         longest |= byte_grams(data, window, LONGEST_GRAM)
         is_letter = np.append(data[window.start : window.stop + 3] != SPACE, [False] * 3)
         first, second, third, fourth = (is_letter[shift : shift + len(longest)] for shift in range(4))
+        # An n-gram reaches no further than the space after its word.
+        longest &= _prefix_mask(np.uint8(2) + second + (second & third) + (second & third & fourth))
         starts_character = data[window] & 0xC0 != 0x80
-        first, second = first & starts_character, second & starts_character
-        in_one_word = (first, first | second, second, second & third, second & third & fourth)
-        found = np.concatenate([longest[fits] & -1 << GRAM_BITS - 8 * n for n, fits in enumerate(in_one_word, 1)])
+        found = longest[starts_character & (first | second)]
         found.sort()
         starts = run_starts(found)
         keys, counts = np.append(keys, found[starts]), np.append(counts, np.diff(starts, append=len(found)))
         if window.start:
             keys, place = np.unique(keys, return_inverse=True)
             counts = np.bincount(place, counts).astype(np.int64)
-    return keys >> GRAM_BITS, keys & GRAM_MASK, counts
+    return keys, counts
+
 
+def _prefix_mask(length: int | np.ndarray) -> np.int64 | np.ndarray:
+    """What keeps a key's group and the first ``length`` bytes of its n-gram."""
+    return np.int64(-1) << (GRAM_BITS - 8 * length)
 
-def _counts_by_language(chunk: pa.RecordBatch) -> pa.Table:
+
+def _all_gram_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``key, count`` of the n-grams of every length, from the sorted counts of the longest ones.
+
+    An n-gram occurs wherever a longest one begins with it, and those are neighbours in sorted order.
+    """
+    before, total = np.cumsum(counts) - counts, counts.sum()
+    all_keys, all_counts = [], []
+    for length in range(LONGEST_GRAM, 1, -1):
+        prefixes = keys & _prefix_mask(length - 1)
+        of_this_length = np.flatnonzero(keys != prefixes)
+        all_keys.append(keys[of_this_length])
+        all_counts.append(counts[of_this_length])
+        starts = run_starts(prefixes)
+        keys, before = prefixes[starts], before[starts]
+        counts = np.diff(before, append=total)
+    is_letter = keys & GRAM_MASK != LONE_SPACE
+    return np.concatenate([*all_keys, keys[is_letter]]), np.concatenate([*all_counts, counts[is_letter]])
+
+
+def _longest_by_language(chunk: pa.RecordBatch) -> pa.Table:
+    """``lang, gram, n`` of the longest n-grams in rows of ``lang, text``."""
     languages = chunk["lang"].dictionary_encode()
-    language, gram, count = _gram_counts(chunk["text"], languages.indices.to_numpy())
-    return pa.table({"lang": languages.dictionary.take(language), "gram": gram, "n": count})
+    keys, counts = _longest_gram_counts(chunk["text"], languages.indices.to_numpy())
+    return pa.table(_language_rows(languages.dictionary, keys, counts))
+
+
+def _all_by_language(longest: pa.RecordBatch) -> pa.RecordBatch:
+    """``lang, gram, n`` of the n-grams of every length, from such rows of the longest ones, each given once."""
+    languages = longest["lang"].dictionary_encode()
+    keys = languages.indices.to_numpy().astype(np.int64) << GRAM_BITS | longest["gram"].to_numpy()
+    order = np.argsort(keys)
+    return _language_rows(languages.dictionary, *_all_gram_counts(keys[order], longest["n"].to_numpy()[order]))
+
+
+def _language_rows(names: pa.Array, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"lang": names.take(keys >> GRAM_BITS), "gram": keys & GRAM_MASK, "n": counts})
+
+
+def _contenders(keys: np.ndarray, counts: np.ndarray, texts: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """``key, count``, sorted by key, of the n-grams that may be among their text's ``size`` most frequent."""
+    text = keys >> GRAM_BITS
+    grams = np.bincount(np.minimum(counts, COUNT_CLASSES - 1) * texts + text, minlength=COUNT_CLASSES * texts)
+    reaching, least = np.zeros((2, texts), np.int64)
+    # From the highest count down to 1: the floor rises by one for each count that ``size`` n-grams reach.
+    for with_count in grams.reshape(COUNT_CLASSES, texts)[:0:-1]:
+        reaching += with_count
+        least += reaching >= size
+    kept = np.flatnonzero(counts >= least[text])
+    kept = kept[np.argsort(keys[kept], kind="stable")]
+    return keys[kept], counts[kept]
 
 
 def _text_profiles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``text, gram, rank`` of each text's ``size`` most frequent n-grams."""
-    text, gram, count = _gram_counts(texts, np.arange(len(texts)))
+    keys, count = _all_gram_counts(*_longest_gram_counts(texts, np.arange(len(texts))))
+    keys, count = _contenders(keys, count, len(texts), size)
+    text = keys >> GRAM_BITS
     # One plain sort does for three keys: 14 bits of text, 18 for the order of the count, 32 of position.
     greater_counts = np.cumsum(np.bincount(count)[::-1] > 0)[::-1]
-    position = np.arange(len(gram))
+    position = np.arange(len(keys))
     order = np.sort((text << 50 | greater_counts[count] << 32 | position).view(np.uint64))
     rank = position - np.searchsorted(text, np.arange(len(texts)))[text]
-    chosen = np.flatnonzero(rank < size)
-    return text[chosen], gram[order[chosen].astype(np.uint32)], rank[chosen]
+    chosen = rank < size
+    return text[chosen], keys[order[chosen].astype(np.uint32)] & GRAM_MASK, rank[chosen]
 
 
 def _nearest(texts: pa.Array, profiles: LanguageProfiles, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,13 +1,16 @@
 """Language identification against profiles made in plain Python, and on held-out documents."""
 
 import random
+import string
+import tracemalloc
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import regex
 
-from kithlens.llm import queries
+from kithlens.llm import language_id, queries
 from kithlens.llm.language_id import identify_languages, keep_known_languages, learn_profiles
 from tests.llm.corpora import documents, prose
 from tests.support import bag, rows_of
@@ -25,6 +28,10 @@ def profile(texts, size):
     return sorted(counts, key=lambda gram: (-counts[gram], gram))[:size]
 
 
+def as_bytes(gram):
+    return int(gram).to_bytes(language_id.LONGEST_GRAM).rstrip(b"\0")
+
+
 def nearest(text, languages):
     if not regex.search(r"\p{L}", text or ""):
         return "und", 0.0
@@ -50,6 +57,38 @@ def test_matches_plain_rank_order_profiles(odd_documents, rows, profiles):
     assert rows_of(identify_languages(odd_documents, profiles)) == expected
 
 
+@pytest.mark.parametrize("size", [1, 7, 400])
+def test_short_words_ties_and_high_counts_rank_as_in_plain_profiles(size):
+    rng = random.Random(2)
+    # Made-up scraps of text in several scripts.
+    texts = ["".join(rng.choices("abcé日𐐀\u0301  .\x00", k=length)) for length in (*range(40), 300, 5000)]
+    texts += [None, "", "12 34", "a", "a" * 100, "ab " * 15 + "cd " * 16 + "ef " * 17]
+    found = [[] for _ in texts]
+    for text, gram, rank in zip(*language_id._text_profiles(pa.array(texts), size)):
+        found[text].append((rank, as_bytes(gram)))
+    assert found == [list(enumerate(profile([text], size))) for text in texts]
+
+
+def test_learnt_profiles_are_whole_when_a_task_sends_its_sums_in_several_batches(spark):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(f"{string.ascii_lowercase}é    ", k=100_000)) for _ in range(3)]
+    texts += [texts[0], None, "", "1 2"]
+    learnt = learn_profiles(documents(spark, [(1, text, "aa") for text in texts] + [(2, "unlabelled", None)]))
+    assert {name: list(map(as_bytes, grams)) for name, grams in learnt.grams.items()} == {"aa": profile(texts, 1000)}
+
+
+def test_a_text_profile_does_not_list_every_occurrence_of_every_length():
+    rng = random.Random(4)
+    texts = pa.array([prose(rng, 500) for _ in range(50)])
+    language_id._text_profiles(texts[:1], 400)
+    tracemalloc.start()
+    try:
+        language_id._text_profiles(texts, 400)
+        assert tracemalloc.get_traced_memory()[1] < 50 * texts.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_the_whole_of_a_long_text_counts(spark, profiles):
     rng = random.Random(1)
     mostly_later = documents(spark, [(1, f"{prose(rng, 2000, 'aa')} {prose(rng, 30_000, 'cc')}")])
