@@ -6,13 +6,18 @@ from pyspark.sql import functions as F
 from kithlens import defaults
 from kithlens.analytics.activity import idle_at_least, last_access
 from kithlens.analytics.degrees import above_average_users_named, mean_degree_value
-from kithlens.analytics.profiles import attach_profiles, names, profiles_in
+from kithlens.analytics.profiles import attach_profiles, identities, names, profiles_in
 from kithlens.functions.clock import is_idle, latest_time
-from kithlens.operators.skew import hot_ids, spread_join
+from kithlens.operators.sketches import top_values
+from kithlens.operators.skew import NO_HOT_KEYS, hot_ids, spread_join
+from kithlens.session import allows_broadcasts
 from kithlens.storage.scratch import materialize
 
 ID_ROLES = ("as_person", "as_friend", "as_visitor", "as_page")
 
+# At most this many page owners are broadcast, a few megabytes, however large the tables grow.
+POPULAR_PAGES = 1 << 14
+
 
 def engagement_status(now: int, days: float) -> Column:
     """``never``, ``inactive`` or ``active``, going by the column ``last_time``."""
@@ -27,10 +32,29 @@ def inactive_user_profiles(
 
 
 def enriched_access_log(access_log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Every access with the name and nationality of its visitor and of the page's owner."""
-    hot = hot_ids(access_log, "by_who", "what_page")
-    with_visitor = attach_profiles(access_log, profiles, "by_who", "visitor_", hot)
-    return attach_profiles(with_visitor, profiles, "what_page", "owner_", hot)
+    """Every access with the name and nationality of its visitor and of the page's owner.
+
+    Accesses to the ``POPULAR_PAGES`` most visited pages, or to none, are shuffled only by visitor and get
+    their owner from a broadcast afterwards. The rest are joined by page too, and none of their pages is hot.
+    In a session that has switched broadcasts off, all accesses are joined both ways.
+    """
+    if not allows_broadcasts(access_log.sparkSession):
+        hot = hot_ids(access_log, "by_who", "what_page")
+        with_visitor = attach_profiles(access_log, profiles, "by_who", "visitor_", hot)
+        return attach_profiles(with_visitor, profiles, "what_page", "owner_", hot)
+    hot = hot_ids(access_log, "by_who")
+    # Stored, so that every use sees the same pages.
+    popular = materialize(top_values(access_log, F.col("what_page"), POPULAR_PAGES).toDF("page_id"))
+    marks = popular.selectExpr("page_id AS what_page", "true AS _popular")
+    marked = access_log.join(F.broadcast(marks), "what_page", "left")
+    is_rare = F.isnull("_popular") & F.isnotnull("what_page")
+    to_rare, to_popular = (
+        attach_profiles(marked.where(part).select(*access_log.columns), profiles, "by_who", "visitor_", hot)
+        for part in (is_rare, ~is_rare)
+    )
+    owners = identities(profiles.join(F.broadcast(popular), "page_id", "left_semi"), "what_page", "owner_")
+    joined = attach_profiles(to_rare, profiles, "what_page", "owner_", NO_HOT_KEYS)
+    return joined.unionByName(to_popular.join(F.broadcast(owners), "what_page", "left"))
 
 
 def person_summary(

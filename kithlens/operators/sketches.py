@@ -42,6 +42,18 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
     return items.where(F.col("count") >= F.floor(F.col("total") * share))
 
 
+def top_values(rows: DataFrame, value: Column, most: int) -> DataFrame:
+    """``item``: at most ``most`` different non-null values, those that a sketch finds most frequent.
+
+    No value with more than ``2 / most`` of the rows is missed. Rarer ones may differ from run to run.
+    """
+    tracked = max(1024, 4 * most)
+    items = _in_lanes(rows.select(value.alias("item")).where("item IS NOT NULL"))
+    lanes = items.groupBy("_lane").agg(F.expr(f"approx_top_k_accumulate(item, {tracked}) AS sketch"))
+    merged = lanes.groupBy(F.lit(True)).agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
+    return merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {most}))").select("item")
+
+
 def distinct_sketches(rows: DataFrame, keys: Sequence[str], value: str, precision: int) -> DataFrame:
     """One HyperLogLog ``sketch`` of ``2 ** precision`` registers for each of a few large groups."""
     lanes = _in_lanes(rows).groupBy(*keys, "_lane").agg(F.hll_sketch_agg(value, precision).alias("sketch"))

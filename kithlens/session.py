@@ -27,6 +27,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def allows_broadcasts(spark: SparkSession) -> bool:
+    """False if the session has switched broadcast joins off, with a negative size threshold."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Enough tasks to keep every core busy, and to give each no more than ``rows_per_task`` on average."""
     return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
