returned_visits: shuffle the visits once, by pair of people

Symptom: 0.05 GB of access log wrote and read 270 MB of shuffle.
Evidence: One shuffle dropped repeats (81 MB); a second fed the window with 6.6 million rows widened by period columns and borrowed copies (173 MB).
Fix: Shuffle just the two ids and the time, into tasks that follow the row count, and drop repeats in the window's own sort; hot pairs are still deduplicated first and split by period.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 376 s, shuffle 2.88 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.82 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 537 -> 88 MB; at 6 GB of input CPU 2141 -> 1317 s, shuffle 17.73 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 4.90 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 533 -> 456 s, shuffle 2.78 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 1.16 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 537 -> 120 MB.

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from kithlens import defaults
 from kithlens.analytics.activity import idle_at_least, last_access, visits
 from kithlens.functions.clock import DAY
+from kithlens.operators.groups import ROWS_PER_TASK
 from kithlens.operators.periods import in_periods
 from kithlens.operators.relational import pairs_except, without_nulls
-from kithlens.operators.skew import spread_join
+from kithlens.operators.skew import hot_keys, spread_join
+from kithlens.session import tasks_for
+
+# Visits are matched with their returns in periods of this many times the longest wait.
+WAITS_PER_PERIOD = 4
 
 
 def interactions(friendships: DataFrame, access_log: DataFrame) -> DataFrame:
@@ -101,30 +106,50 @@ def friend_attention(
 def returned_visits(access_log: DataFrame, within: int = DAY) -> DataFrame:
     """Per page, the visits it had, how many its owner returned ``within`` seconds, and how fast.
 
-    This is an as-of join, done with a window over the visits between two people in one period of
-    time. Such a group has at most two rows a second, however often the two meet.
+    The visits are shuffled once, by pair of people, and then rid of repeats and matched inside each task.
+    Only a pair that would swamp a task is rid of its repeats first and then shuffled period by period.
     """
+    row_count = access_log.count()
+    # A task also holds the copies that each period borrows from the next.
+    tasks = tasks_for(access_log.sparkSession, row_count + row_count // WAITS_PER_PERIOD, ROWS_PER_TASK)
+    pair = {"low": F.least("person_id", "page_id"), "high": F.greatest("person_id", "page_id")}
     between = visits(access_log, "access_time").where("person_id != page_id")
-    events = between.selectExpr(
-        "least(person_id, page_id) AS low",
-        "greatest(person_id, page_id) AS high",
-        "page_id > person_id AS upward",
-        "access_time",
+    paired = between.select("person_id", "page_id", "access_time").withColumns(pair)
+
+    def by_pair(rows: DataFrame) -> DataFrame:
+        # The pair follows from the two ids, so it does not travel with them.
+        return rows.drop(*pair).repartition(tasks, *pair.values()).withColumns(pair)
+
+    hot = hot_keys(paired, *pair, row_count=row_count, partitions=tasks)
+    if hot:
+        is_hot = hot.contains(list(pair))
+        waits = _waits(by_pair(paired.where(~is_hot)), within).union(_waits(paired.where(is_hot).distinct(), within))
+    else:
+        waits = _waits(by_pair(paired), within)
+    return waits.groupBy("page_id").agg(
+        F.count("*").alias("visits"),
+        F.count("wait").alias("returned_count"),
+        F.avg("wait").alias("mean_wait_seconds"),
     )
-    placed = in_periods(events.distinct(), "access_time", length=4 * within, look_ahead=within)
-    pair_period = Window.partitionBy("low", "high", "period").orderBy(F.desc("second"))
-    later = pair_period.rangeBetween(Window.unboundedPreceding, -1)
+
+
+def _waits(paired: DataFrame, within: int) -> DataFrame:
+    """``page_id, wait`` of each distinct visit between ``low`` and ``high``; null unless it was returned in time.
+
+    This is an as-of join, done with a window over the visits between two people in one period of time.
+    """
+    events = paired.selectExpr("low", "high", "page_id > person_id AS upward", "access_time")
+    placed = in_periods(events, "access_time", length=WAITS_PER_PERIOD * within, look_ahead=within)
+    pair_period = Window.partitionBy("low", "high", "period")
+    # Repeats share the rank of the first of them. The sort that finds them serves the next window too.
+    by_visit = pair_period.orderBy(F.desc("second"), "upward")
+    distinct = placed.withColumn("is_first", F.rank().over(by_visit) == F.row_number().over(by_visit)).where("is_first")
+    later = pair_period.orderBy(F.desc("second")).rangeBetween(Window.unboundedPreceding, -1)
     next_upward = F.expr("min(if(upward, second, null))").over(later)
     next_downward = F.expr("min(if(upward, null, second))").over(later)
     wait = F.when(F.col("upward"), next_downward).otherwise(next_upward) - F.col("second")
     return (
-        placed.withColumn("wait", wait)
+        distinct.withColumn("wait", wait)
         .where("is_own")
         .selectExpr("if(upward, high, low) AS page_id", f"if(wait <= {within}, wait, null) AS wait")
-        .groupBy("page_id")
-        .agg(
-            F.count("*").alias("visits"),
-            F.count("wait").alias("returned_count"),
-            F.avg("wait").alias("mean_wait_seconds"),
-        )
     )
